@@ -1,0 +1,27 @@
+"""Aggregates whose result is missing when any input is missing.
+
+Spark's ``sum``, ``avg`` and ``max`` skip nulls.  The driver metrics follow the
+stricter rule that one missing input voids the result, which a null count
+guard expresses without a second pass.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def null_count(c: Column) -> Column:
+    return F.count_if(c.isNull())
+
+
+def strict_sum(c: Column) -> Column:
+    return F.when(null_count(c) == 0, F.sum(c))
+
+
+def strict_avg(c: Column) -> Column:
+    return F.when(null_count(c) == 0, F.avg(c))
+
+
+def strict_max(c: Column) -> Column:
+    return F.when(null_count(c) == 0, F.max(c))
