@@ -110,6 +110,11 @@ class RideData:
         joined = self.lifetime_value.join(self.weekly.select("driver_id", "weekly_driver_revenue"), "driver_id", "left")
         return joined.select(*FEATURE_COLUMNS)
 
+    def use_features(self, features: DataFrame) -> "RideData":
+        """Serve ``features`` (for example a written feature table) instead of deriving it."""
+        self.__dict__["features"] = features
+        return self
+
     def features_with(self, *extra: str) -> DataFrame:
         """Feature table plus more metric columns of the same drivers."""
         joined = self.lifetime_value.join(self.weekly.select("driver_id", "weekly_driver_revenue"), "driver_id", "left")
