@@ -44,8 +44,25 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_rides.unionByName(orphan_events)
 
 
-def ride_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ride of either table: stages present, repeats, unreadable times and stage order."""
+def ride_event_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per ride of either table: stages present, repeats, unreadable times and stage order.
+
+    Writes the table, and the rides with missing, repeated or unreadable events
+    to a quarantine table, under ``output_dir``.
+    """
+    from ridelens.session import default_output_dir
+    out = output_dir or default_output_dir(spark, data_dir)
+    checks = ride_event_checks(spark, data_dir)
+    checks.write.mode("overwrite").parquet(f"{out}/quality/ride_event_quality")
+    written = spark.read.parquet(f"{out}/quality/ride_event_quality")
+    flagged = written.where((F.size("missing_stages") > 0) | (F.col("n_rows") > F.col("n_distinct"))
+                            | (F.col("n_unreadable") > 0))
+    flagged.write.mode("overwrite").parquet(f"{out}/quality/ride_event_quarantine")
+    return written
+
+
+def ride_event_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-ride event checks, not written."""
     data = RideData(spark, data_dir)
     ev = data.raw("ride_events").withColumn("_t", parse_event_time(F.col("timestamp")))
     aggs = [F.count(F.lit(1)).alias("n_rows")]

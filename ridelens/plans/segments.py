@@ -13,7 +13,10 @@ from ridelens.operators.loess import loess_grid
 from ridelens.plans.context import RideData
 from ridelens.plans.features import complete_features
 
-EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _epoch():
+    return F.lit("1970-01-01").cast("date")
 
 # Trend lines drawn over the feature table: (name, y column, x column).
 TRENDS = (
@@ -93,7 +96,7 @@ def revenue_box_stats_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenure_date_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """30-bin histograms of tenure days and of last-ride dates (days since 1970-01-01)."""
     lv = RideData(spark, data_dir).lifetime_value.select(
-        "tenure_days", F.datediff(F.col("last_ride_date"), EPOCH).alias("last_ride_days"))
+        "tenure_days", F.datediff(F.col("last_ride_date"), _epoch()).alias("last_ride_days"))
     tenure = centred_histogram(lv, "tenure_days", bins, label="tenure_days")
     last = centred_histogram(lv, "last_ride_days", bins, label="last_ride_date")
     return tenure.unionByName(last)
@@ -103,8 +106,8 @@ def retention_density(spark: SparkSession, data_dir: str, points: int = 512) ->
     """Kernel densities of onboarding dates and last-ride dates of revenue drivers."""
     lv = RideData(spark, data_dir).lifetime_value
     long = lv.select(F.inline(F.array(
-        F.struct(F.lit("onboard_date").alias("date_type"), F.datediff("onboard_date", EPOCH).alias("days")),
-        F.struct(F.lit("last_ride_date").alias("date_type"), F.datediff("last_ride_date", EPOCH).alias("days")))))
+        F.struct(F.lit("onboard_date").alias("date_type"), F.datediff("onboard_date", _epoch()).alias("days")),
+        F.struct(F.lit("last_ride_date").alias("date_type"), F.datediff("last_ride_date", _epoch()).alias("days")))))
     return kernel_density(long, "date_type", "days", points)
 
 
