@@ -124,15 +124,30 @@ def studentized_range_upper_p(q: float | None, k: int, df: float) -> float | Non
     return max(0.0, 1.0 - studentized_range_cdf(q, k, df))
 
 
-def studentized_range_quantile(p: float, k: int, df: float) -> float:
-    """q with P(Q <= q) = p, by bisection."""
-    lo, hi = 0.0, 10.0
-    while studentized_range_cdf(hi, k, df) < p:
+def studentized_range_quantile(p: float, k: int, df: float, tol: float = 1e-10) -> float:
+    """q with P(Q <= q) = p, by the Illinois variant of regula falsi."""
+    lo, hi = 0.0, 8.0
+    f_lo = -p
+    f_hi = studentized_range_cdf(hi, k, df) - p
+    while f_hi < 0:
+        lo, f_lo = hi, f_hi
         hi *= 2.0
-    for _ in range(60):
-        mid = (lo + hi) / 2.0
-        if studentized_range_cdf(mid, k, df) < p:
-            lo = mid
+        f_hi = studentized_range_cdf(hi, k, df) - p
+    side = 0
+    mid = hi
+    for _ in range(100):
+        mid = (lo * f_hi - hi * f_lo) / (f_hi - f_lo)
+        f_mid = studentized_range_cdf(mid, k, df) - p
+        if abs(f_mid) < tol or hi - lo < tol:
+            break
+        if f_mid * f_hi > 0:
+            hi, f_hi = mid, f_mid
+            if side == -1:
+                f_lo /= 2.0
+            side = -1
         else:
-            hi = mid
-    return (lo + hi) / 2.0
+            lo, f_lo = mid, f_mid
+            if side == 1:
+                f_hi /= 2.0
+            side = 1
+    return mid

@@ -19,8 +19,22 @@ from ridelens.functions.fares import DEFAULT_RATES, RateCard
 from ridelens.functions.parsing import parse_onboard_date
 from ridelens.operators.drivers import driver_metrics, driver_summary, weekly_revenue, weekly_revenue_weighted
 from ridelens.operators.rides import distinct_drivers, distinct_rides, ride_grain
+from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import read_table
 
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Large inputs come as many files and splits and are left alone; a table
+    stored as a single row group would otherwise be parsed and pre-aggregated
+    by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 # Columns of the wide per-driver feature table, in order.
 FEATURE_COLUMNS = (
     "driver_id", "driver_revenue", "num_rides", "tenure_days",
@@ -49,9 +63,21 @@ class RideData:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = spread(read_table(self.spark, self.data_dir, name))
         return self._tables[name]
 
+    @cached_property
+    def frozen_lifetime_value(self) -> DataFrame:
+        """Lifetime-value drivers with their metrics, checkpointed once for multi-pass statistics."""
+        checkpoint_dir(self.spark)
+        return self.lifetime_value.checkpoint(eager=True)
+
+    @cached_property
+    def frozen_features(self) -> DataFrame:
+        """The feature table computed once and checkpointed, for statistics that take several passes."""
+        checkpoint_dir(self.spark)
+        return self.features.checkpoint(eager=True)
+
     @cached_property
     def drivers(self) -> DataFrame:
         """Distinct drivers with ``onboard_date``."""
@@ -113,6 +139,7 @@ class RideData:
     def use_features(self, features: DataFrame) -> "RideData":
         """Serve ``features`` (for example a written feature table) instead of deriving it."""
         self.__dict__["features"] = features
+        self.__dict__["frozen_features"] = features
         return self
 
     def features_with(self, *extra: str) -> DataFrame:

@@ -95,7 +95,7 @@ def correlation_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _revenue_groups(data: RideData, factor: str) -> list[dict]:
     # The feature table holds revenue and day part of exactly the lifetime-value drivers.
-    source = data.features if factor == "day_part" else data.lifetime_value
+    source = data.frozen_features if factor == "day_part" else data.lifetime_value
     return group_moments(source.select(factor, "driver_revenue"), factor, "driver_revenue")
 
 
@@ -171,6 +171,6 @@ def revenue_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted revenue of every feature-table driver, numbered by actual revenue."""
     data = RideData(spark, data_dir)
     fit, terms, _ = fit_revenue_model(data)
-    scored = data.features.select("driver_id", "driver_revenue", fit.prediction(terms).alias("pred"))
+    scored = data.frozen_features.select("driver_id", "driver_revenue", fit.prediction(terms).alias("pred"))
     scored = scored.withColumn("residual", F.col("driver_revenue") - F.col("pred"))
     return with_position(scored, [F.col("driver_revenue").asc_nulls_last(), F.col("driver_id").asc()], "position")

@@ -156,7 +156,7 @@ def complete_driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_features(data: RideData) -> DataFrame:
     """Rows of the feature table with no null or NaN feature."""
-    feats = data.features
+    feats = data.frozen_features
     return feats.where(missing_count([(c, t) for c, t in feats.dtypes if c != "driver_id"]) == 0)
 
 

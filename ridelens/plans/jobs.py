@@ -122,8 +122,8 @@ def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: flo
         fit_rows.append((name, fit.n, fit.p, fit.sigma, fit.r_squared, fit.adj_r_squared, fit.f_value, fit.f_p_value))
     _write(spark.createDataFrame(coef_rows, tenure.COEF_SCHEMA), f"{out}/tenure/model_ladder")
     _write(spark.createDataFrame(fit_rows, tenure.FIT_SCHEMA), f"{out}/tenure/model_fit")
-    folds = _write(tenure.assign_folds(data.features, seed), f"{out}/tenure/folds")
-    cv = tenure.cross_validation(data.features, folds)
+    folds = _write(tenure.assign_folds(data.frozen_features, seed), f"{out}/tenure/folds")
+    cv = tenure.cross_validation(data.frozen_features, folds)
     _write(spark.createDataFrame(cv, "degree int, average_rmse double, average_se double, best boolean"),
            f"{out}/tenure/cross_validation")
     row = tenure.projection(data, degree, multiplier)

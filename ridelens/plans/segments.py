@@ -81,7 +81,7 @@ def day_part_driver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_box_stats_day_part(spark: SparkSession, data_dir: str, include_night: bool = True) -> DataFrame:
     """Box-plot statistics of lifetime revenue by day part."""
-    lv = RideData(spark, data_dir).lifetime_value.where(F.col("day_part").isNotNull())
+    lv = RideData(spark, data_dir).frozen_lifetime_value.where(F.col("day_part").isNotNull())
     if not include_night:
         lv = lv.where(F.col("day_part") != "night")
     return box_stats(lv.select("day_part", "driver_revenue"), "day_part", "driver_revenue")
@@ -89,13 +89,13 @@ def revenue_box_stats_day_part(spark: SparkSession, data_dir: str, include_night
 
 def revenue_box_stats_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of lifetime revenue by mean active month."""
-    lv = RideData(spark, data_dir).lifetime_value.where(F.col("top_month").isNotNull())
+    lv = RideData(spark, data_dir).frozen_lifetime_value.where(F.col("top_month").isNotNull())
     return box_stats(lv.select("top_month", "driver_revenue"), "top_month", "driver_revenue")
 
 
 def tenure_date_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """30-bin histograms of tenure days and of last-ride dates (days since 1970-01-01)."""
-    lv = RideData(spark, data_dir).lifetime_value.select(
+    lv = RideData(spark, data_dir).frozen_lifetime_value.select(
         "tenure_days", F.datediff(F.col("last_ride_date"), _epoch()).alias("last_ride_days"))
     tenure = centred_histogram(lv, "tenure_days", bins, label="tenure_days")
     last = centred_histogram(lv, "last_ride_days", bins, label="last_ride_date")
@@ -104,7 +104,7 @@ def tenure_date_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -
 
 def retention_density(spark: SparkSession, data_dir: str, points: int = 512) -> DataFrame:
     """Kernel densities of onboarding dates and last-ride dates of revenue drivers."""
-    lv = RideData(spark, data_dir).lifetime_value
+    lv = RideData(spark, data_dir).frozen_lifetime_value
     long = lv.select(F.inline(F.array(
         F.struct(F.lit("onboard_date").alias("date_type"), F.datediff("onboard_date", _epoch()).alias("days")),
         F.struct(F.lit("last_ride_date").alias("date_type"), F.datediff("last_ride_date", _epoch()).alias("days")))))
@@ -113,7 +113,7 @@ def retention_density(spark: SparkSession, data_dir: str, points: int = 512) ->
 
 def smoothed_trends(spark: SparkSession, data_dir: str, points: int = 80, span: float = 0.75) -> DataFrame:
     """Local quadratic trends of driver metrics against each other on an 80-point grid."""
-    feats = RideData(spark, data_dir).features
+    feats = RideData(spark, data_dir).frozen_features
     long = feats.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("trend"), F.col(xc).cast("double").alias("x"), F.col(yc).cast("double").alias("y"))
         for name, yc, xc in TRENDS])))

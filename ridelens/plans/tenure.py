@@ -230,7 +230,7 @@ def cross_validation(features: DataFrame, folds_df: DataFrame, max_degree: int =
 def cross_validate_degree(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Five-fold cross-validated error of the polynomial tenure model for degrees 1..10."""
     data = RideData(spark, data_dir)
-    feats = data.features
+    feats = data.frozen_features
     folds_df = assign_folds(feats, seed)
     rows = cross_validation(feats, folds_df)
     return spark.createDataFrame(rows, "degree int, average_rmse double, average_se double, best boolean")

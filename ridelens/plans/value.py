@@ -85,10 +85,9 @@ def ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, min, quartiles, mean and max of driver lifetime revenue."""
-    lv = RideData(spark, data_dir).lifetime_value.select("driver_revenue").persist()
+    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_revenue")
     n, mean = lv.agg(F.count(F.lit(1)), F.avg("driver_revenue")).first()
     q = exact_quantiles(lv, "driver_revenue", QUARTILES)
-    lv.unpersist()
     row = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
     schema = "n bigint, min double, q1 double, median double, mean double, q3 double, max double"
     return spark.createDataFrame([(n, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], schema)
@@ -96,7 +95,7 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue share with drivers in descending order of ride count."""
-    lv = RideData(spark, data_dir).lifetime_value.select("driver_id", "num_rides", "driver_revenue")
+    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_id", "num_rides", "driver_revenue")
     total = lv.agg(F.sum("driver_revenue")).first()[0]
     ordered = with_position(lv, [F.col("num_rides").desc(), F.col("driver_id").asc()], "position",
                             running_sums={"_cum": F.col("driver_revenue")})
@@ -107,7 +106,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Histogram of driver lifetime revenue with the median on every row."""
-    lv = RideData(spark, data_dir).lifetime_value.select("driver_revenue")
+    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_revenue")
     hist = centred_histogram(lv, "driver_revenue", bins)
     q = exact_quantiles(lv, "driver_revenue", (0.5,))
     median = q[0]["q0"] if q else None
