@@ -37,7 +37,11 @@ class KeyedTable:
         return fs.exists(p)
 
     def exists(self) -> bool:
-        return self._exists(f"{self.path}/_SUCCESS")
+        """True once a merge has written at least one bucket (partition writes leave no root marker)."""
+        p, fs = self._fs_path(self.path)
+        if not fs.exists(p):
+            return False
+        return any(s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(p))
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
