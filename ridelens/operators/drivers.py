@@ -22,49 +22,76 @@ from ridelens.sources.tables import STAGES
 _ACC = "accepted_at"
 
 
-def driver_summary(grain: DataFrame) -> DataFrame:
-    """Counts and sums per driver_id over the distinct rides of the ride grain."""
+def _summary_aggregates() -> list[tuple[str, Column, str]]:
+    """(name, aggregate over rides, how partial results combine) for every summary column."""
     acc = F.col(_ACC)
     speed = ride_speed_mph(F.col("ride_distance"), F.col("ride_duration"))
     weight = F.greatest(F.col("n_events"), F.lit(1))
-    aggs: list[Column] = [
-        F.count(F.lit(1)).alias("num_rides"),
-        F.count_if(F.col("price_per_trip_adj").isNull()).alias("n_null_fare"),
-        F.sum("price_per_trip_adj").alias("revenue_sum"),
-        F.sum(weight).alias("weighted_rows"),
-        F.sum(F.col("price_per_trip_adj") * weight).alias("weighted_revenue_sum"),
-        F.count_if(F.col("n_events") == 0).alias("n_rides_without_events"),
-        F.sum("n_events").alias("n_events"),
-        F.sum("n_unreadable").alias("n_unreadable_events"),
-        F.max("last_event_time").alias("last_event_time"),
-        F.count_if(F.col("ride_distance").isNull()).alias("n_null_distance"),
-        F.sum("ride_distance").alias("distance_sum"),
-        F.sum(F.col("ride_distance") / F.lit(METRES_PER_MILE)).alias("miles_sum"),
-        F.count_if(F.col("ride_duration").isNull()).alias("n_null_duration"),
-        F.sum("ride_duration").alias("duration_sum"),
-        F.sum(F.col("ride_duration") / F.lit(60.0)).alias("minutes_sum"),
-        F.count_if(speed.isNull()).alias("n_null_speed"),
-        F.sum(speed).alias("speed_sum"),
-        F.count_if(F.col("ride_prime_time").isNotNull() & (F.col("ride_prime_time") != 0)).alias("prime_time_counts"),
-        F.sum(F.month(acc)).alias("accepted_month_sum"),
-        F.sum(F.hour(acc)).alias("accepted_hour_sum"),
-        F.count_if(is_weekend(acc)).alias("weekend_rides"),
-        F.count_if(~is_weekend(acc)).alias("weekday_rides"),
+    aggs: list[tuple[str, Column, str]] = [
+        ("num_rides", F.count(F.lit(1)), "sum"),
+        ("n_null_fare", F.count_if(F.col("price_per_trip_adj").isNull()), "sum"),
+        ("revenue_sum", F.sum("price_per_trip_adj"), "sum"),
+        ("weighted_rows", F.sum(weight), "sum"),
+        ("weighted_revenue_sum", F.sum(F.col("price_per_trip_adj") * weight), "sum"),
+        ("n_rides_without_events", F.count_if(F.col("n_events") == 0), "sum"),
+        ("n_events", F.sum("n_events"), "sum"),
+        ("n_unreadable_events", F.sum("n_unreadable"), "sum"),
+        ("last_event_time", F.max("last_event_time"), "max"),
+        ("n_null_distance", F.count_if(F.col("ride_distance").isNull()), "sum"),
+        ("distance_sum", F.sum("ride_distance"), "sum"),
+        ("miles_sum", F.sum(F.col("ride_distance") / F.lit(METRES_PER_MILE)), "sum"),
+        ("n_null_duration", F.count_if(F.col("ride_duration").isNull()), "sum"),
+        ("duration_sum", F.sum("ride_duration"), "sum"),
+        ("minutes_sum", F.sum(F.col("ride_duration") / F.lit(60.0)), "sum"),
+        ("n_null_speed", F.count_if(speed.isNull()), "sum"),
+        ("speed_sum", F.sum(speed), "sum"),
+        ("prime_time_counts", F.count_if(F.col("ride_prime_time").isNotNull() & (F.col("ride_prime_time") != 0)), "sum"),
+        ("accepted_month_sum", F.sum(F.month(acc)), "sum"),
+        ("accepted_hour_sum", F.sum(F.hour(acc)), "sum"),
+        ("weekend_rides", F.count_if(is_weekend(acc)), "sum"),
+        ("weekday_rides", F.count_if(~is_weekend(acc)), "sum"),
     ]
     for s in STAGES:
         aggs += [
-            F.count_if(F.col(f"has_{s}")).alias(f"{s}_count"),
-            F.count_if(F.col(f"bad_{s}")).alias(f"{s}_bad"),
-            F.sum(time_of_day(F.col(s)).cast("double")).alias(f"{s}_tod_sum"),
+            (f"{s}_count", F.count_if(F.col(f"has_{s}")), "sum"),
+            (f"{s}_bad", F.count_if(F.col(f"bad_{s}")), "sum"),
+            (f"{s}_tod_sum", F.sum(time_of_day(F.col(s)).cast("double")), "sum"),
         ]
     for name, a, b in LAPSES:
         both = F.col(f"has_{a}") & F.col(f"has_{b}")
         aggs += [
-            F.count_if(both).alias(f"{name}_count"),
-            F.count_if(both & (F.col(f"bad_{a}") | F.col(f"bad_{b}"))).alias(f"{name}_bad"),
-            F.sum(F.when(both, F.col(name)).cast("double")).alias(f"{name}_sum"),
+            (f"{name}_count", F.count_if(both), "sum"),
+            (f"{name}_bad", F.count_if(both & (F.col(f"bad_{a}") | F.col(f"bad_{b}"))), "sum"),
+            (f"{name}_sum", F.sum(F.when(both, F.col(name)).cast("double")), "sum"),
         ]
-    return grain.groupBy("driver_id").agg(*aggs)
+    return aggs
+
+
+def driver_week_summary(grain: DataFrame) -> DataFrame:
+    """Counts and sums per driver and (year, week) of acceptance; rides never accepted get null weeks.
+
+    This is the only shuffle of the ride grain: both the driver summary and
+    weekly revenue roll up from it, and a driver with many rides is spread
+    over its weeks.
+    """
+    acc = F.col(_ACC)
+    return grain.groupBy("driver_id", F.year(acc).alias("year"), week_from_january_first(acc).alias("week")).agg(
+        *[agg.alias(name) for name, agg, _ in _summary_aggregates()])
+
+
+def driver_summary_from_weeks(weeks: DataFrame) -> DataFrame:
+    """Roll the weekly summary up to one row per driver."""
+    combine = {"sum": F.sum, "max": F.max}
+    active = F.col("week").isNotNull()
+    return weeks.groupBy("driver_id").agg(
+        *[combine[how](name).alias(name) for name, _, how in _summary_aggregates()],
+        F.count_if(active).alias("active_weeks"),
+        F.avg(F.when(active, F.col("revenue_sum"))).alias("weekly_driver_revenue"))
+
+
+def driver_summary(grain: DataFrame) -> DataFrame:
+    """Counts and sums per driver_id over the distinct rides of the ride grain."""
+    return driver_summary_from_weeks(driver_week_summary(grain))
 
 
 def _guarded_mean(total: str, count: str, bad: str) -> Column:
@@ -130,16 +157,27 @@ def weekly_revenue_by_week(grain: DataFrame, with_year: bool = True) -> DataFram
             .agg(F.count(F.lit(1)).alias("rides"), F.sum("price_per_trip_adj").alias("revenue")))
 
 
-def weekly_revenue(grain: DataFrame) -> DataFrame:
+def weekly_revenue_from_weeks(weeks: DataFrame) -> DataFrame:
     """Plain mean of weekly revenue over each driver's active (year, week) pairs."""
-    weeks = weekly_revenue_by_week(grain, with_year=True)
-    return weeks.groupBy("driver_id").agg(F.count(F.lit(1)).alias("active_weeks"),
-                                          F.avg("revenue").alias("weekly_driver_revenue"))
+    active = weeks.where(F.col("week").isNotNull())
+    return active.groupBy("driver_id").agg(F.count(F.lit(1)).alias("active_weeks"),
+                                           F.avg("revenue_sum").alias("weekly_driver_revenue"))
 
 
-def weekly_revenue_weighted(grain: DataFrame) -> DataFrame:
+def weighted_weekly_revenue_from_weeks(weeks: DataFrame) -> DataFrame:
     """Weekly revenue weighted by rides per week, with week numbers that ignore the year."""
-    weeks = weekly_revenue_by_week(grain, with_year=False)
-    return weeks.groupBy("driver_id").agg(
+    by_week = (weeks.where(F.col("week").isNotNull()).groupBy("driver_id", "week")
+               .agg(F.sum("num_rides").alias("rides"), F.sum("revenue_sum").alias("revenue")))
+    return by_week.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("active_weeks"),
         (F.sum(F.col("rides") * F.col("revenue")) / F.sum("rides")).alias("weekly_driver_revenue"))
+
+
+def weekly_revenue(grain: DataFrame) -> DataFrame:
+    """Plain mean of weekly revenue over each driver's active (year, week) pairs."""
+    return weekly_revenue_from_weeks(driver_week_summary(grain))
+
+
+def weekly_revenue_weighted(grain: DataFrame) -> DataFrame:
+    """Weekly revenue weighted by rides per week, with week numbers that ignore the year."""
+    return weighted_weekly_revenue_from_weeks(driver_week_summary(grain))

@@ -25,13 +25,13 @@ LAPSES = (
 
 
 def distinct_drivers(drivers_raw: DataFrame) -> DataFrame:
-    """One row per driver_id (rows equal in driver_id are copies)."""
-    return drivers_raw.dropDuplicates(["driver_id"])
+    """One row per driver_id (rows equal in driver_id are copies, so a hash distinct suffices)."""
+    return drivers_raw.distinct()
 
 
 def distinct_rides(rides_raw: DataFrame) -> DataFrame:
-    """One row per ride_id (rows equal in ride_id are copies)."""
-    return rides_raw.dropDuplicates(["ride_id"])
+    """One row per ride_id (rows equal in ride_id are copies, so a hash distinct suffices)."""
+    return rides_raw.distinct()
 
 
 def parsed_events(events_raw: DataFrame) -> DataFrame:

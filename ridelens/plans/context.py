@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.fares import DEFAULT_RATES, RateCard
 from ridelens.functions.parsing import parse_onboard_date
-from ridelens.operators.drivers import driver_metrics, driver_summary, weekly_revenue, weekly_revenue_weighted
+from ridelens.operators.drivers import (
+    driver_metrics,
+    driver_summary_from_weeks,
+    driver_week_summary,
+    weighted_weekly_revenue_from_weeks,
+)
 from ridelens.operators.rides import distinct_drivers, distinct_rides, ride_grain
 from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import read_table
@@ -93,10 +98,15 @@ class RideData:
         """Distinct rides (of any driver) with fares and stage times."""
         return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates)
 
+    @cached_property
+    def weeks(self) -> DataFrame:
+        """Counts and sums per driver and week of acceptance: the one shuffle of the ride grain."""
+        return driver_week_summary(self.grain)
+
     @cached_property
     def summary(self) -> DataFrame:
         """Driver summary over every driver_id seen in rides."""
-        return driver_summary(self.grain)
+        return driver_summary_from_weeks(self.weeks)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -124,25 +134,20 @@ class RideData:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return weekly_revenue(self.grain)
+        """Active weeks and mean weekly revenue per driver (part of the driver summary)."""
+        return self.summary.select("driver_id", "active_weeks", "weekly_driver_revenue")
 
     @cached_property
     def weekly_weighted(self) -> DataFrame:
-        return weekly_revenue_weighted(self.grain)
+        return weighted_weekly_revenue_from_weeks(self.weeks)
 
     @cached_property
     def features(self) -> DataFrame:
         """Wide per-driver feature table over the lifetime-value drivers."""
-        joined = self.lifetime_value.join(self.weekly.select("driver_id", "weekly_driver_revenue"), "driver_id", "left")
-        return joined.select(*FEATURE_COLUMNS)
+        return self.lifetime_value.select(*FEATURE_COLUMNS)
 
     def use_features(self, features: DataFrame) -> "RideData":
         """Serve ``features`` (for example a written feature table) instead of deriving it."""
         self.__dict__["features"] = features
         self.__dict__["frozen_features"] = features
         return self
-
-    def features_with(self, *extra: str) -> DataFrame:
-        """Feature table plus more metric columns of the same drivers."""
-        joined = self.lifetime_value.join(self.weekly.select("driver_id", "weekly_driver_revenue"), "driver_id", "left")
-        return joined.select(*FEATURE_COLUMNS, *[c for c in extra if c not in FEATURE_COLUMNS])

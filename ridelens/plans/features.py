@@ -106,10 +106,8 @@ def surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean revenue per active (year, week) of acceptance, per revenue driver."""
-    data = RideData(spark, data_dir)
-    return (data.lifetime_value.select("driver_id").join(data.weekly, "driver_id", "left")
-            .select("driver_id", F.coalesce(F.col("active_weeks"), F.lit(0)).cast("long").alias("active_weeks"),
-                    "weekly_driver_revenue"))
+    lv = RideData(spark, data_dir).lifetime_value
+    return lv.select("driver_id", F.col("active_weeks").cast("long").alias("active_weeks"), "weekly_driver_revenue")
 
 
 def weekly_revenue_as_reference(spark: SparkSession, data_dir: str) -> DataFrame:
