@@ -283,3 +283,119 @@ RIDE_STAGE_TIMELINE_SQL = _q("SELECT ride_id, " + ", ".join(STAGES) + ", " + ",
     f"date_diff('second', {a}, {b}) AS {n}" for n, a, b in _LAPSES)
     + ", (" + " + ".join(f"({s} IS NOT NULL)::INTEGER" for s in STAGES) + ") AS n_stages FROM pe")
 
+
+_DAY_PART = """CASE WHEN mh < 6 THEN 'night' WHEN mh < 12 THEN 'morning' WHEN mh < 18 THEN 'afternoon'
+            WHEN mh IS NOT NULL THEN 'evening' END"""
+
+# The wide feature table of the revenue drivers.
+_FEATURES = _WEEKS + f""",
+f AS (
+  SELECT driver_id, revenue_sum AS driver_revenue, num_rides, tenure_days::INTEGER AS tenure_days,
+    {", ".join(f"CASE WHEN {s}_count > 0 AND {s}_bad = 0 THEN {s}_tod / {s}_count END AS {s}_mean" for s in STAGES)},
+    {_DAY_PART} AS day_part,
+    prime_time_counts, prime_time_counts / num_rides AS num_prime_num_rides,
+    {", ".join(f"CASE WHEN {n}_count > 0 AND {n}_bad = 0 THEN {n}_sum / {n}_count END AS {n}" for n, _, _ in _LAPSES)},
+    CASE WHEN null_speed = 0 THEN speed / num_rides END AS mean_mph,
+    wk.weekly_driver_revenue,
+    CASE WHEN tenure_days <> 0 THEN num_rides / (tenure_days / 7.0::DOUBLE) END AS mean_rides_per_week,
+    CASE WHEN null_duration = 0 THEN seconds / num_rides END AS mean_duration,
+    CASE WHEN null_distance = 0 THEN metres / num_rides END AS mean_distance
+  FROM (SELECT *, CASE WHEN accepted_at_count > 0 AND accepted_at_bad = 0 THEN acc_hour / accepted_at_count END AS mh
+        FROM lv) x
+  LEFT JOIN (SELECT driver_id, avg(rev) AS weekly_driver_revenue FROM w GROUP BY driver_id) wk USING (driver_id)),
+fm AS (
+  SELECT *, ({" + ".join(
+      f"({c} IS NULL{' OR isnan(' + c + ')' if c not in ('num_rides', 'tenure_days', 'day_part', 'prime_time_counts') else ''})::INTEGER"
+      for c in ("driver_revenue", "num_rides", "tenure_days", *[f"{s}_mean" for s in STAGES], "day_part",
+                "prime_time_counts", "num_prime_num_rides", *[n for n, _, _ in _LAPSES], "mean_mph",
+                "weekly_driver_revenue", "mean_rides_per_week", "mean_duration", "mean_distance"))}) AS n_missing
+  FROM f)
+"""
+
+DRIVER_FEATURE_TABLE_SQL = _q(_FEATURES + "SELECT * EXCLUDE (n_missing) FROM fm")
+
+COMPLETE_DRIVER_FEATURES_SQL = _q(_FEATURES + "SELECT driver_id, n_missing = 0 AS complete, n_missing FROM fm")
+
+DAY_PART_DRIVER_COUNTS_SQL = _q(_FEATURES + """
+SELECT day_part, count(*) AS n_drivers FROM fm WHERE n_missing = 0 AND day_part <> 'night' GROUP BY day_part""")
+
+NORMALIZED_RIDE_STATS_SQL = _q("""
+SELECT driver_id,
+       CASE WHEN null_distance = 0 AND miles <> 0 THEN (miles / num_rides) / miles END AS distance_norm,
+       CASE WHEN null_duration = 0 AND minutes <> 0 THEN (minutes / num_rides) / minutes END AS duration_norm
+FROM m""")
+
+NORMALIZED_STAGE_LAPSES_SQL = _q("SELECT driver_id, " + ", ".join(
+    f"CASE WHEN {a}_count > 0 AND {a}_bad = 0 AND {b}_count > 0 AND {b}_bad = 0 AND {b}_tod <> {a}_tod "
+    f"THEN ({b}_tod / {b}_count - {a}_tod / {a}_count) / ({b}_tod - {a}_tod)::DOUBLE END AS {n}_norm"
+    for n, a, b in _LAPSES) + " FROM m WHERE n_events > 0")
+
+_BANDS = """,
+bd AS (
+  SELECT *,
+    CASE WHEN num_rides < 200 THEN '0 - 200' WHEN num_rides < 400 THEN '200 - 400' WHEN num_rides < 600 THEN '400 - 600'
+         WHEN num_rides < 800 THEN '600 - 800' ELSE '800+' END AS ride_band,
+    CASE WHEN tenure_days < 20 THEN '0 - 20' WHEN tenure_days < 40 THEN '20 - 40' WHEN tenure_days < 60 THEN '40 - 60'
+         WHEN tenure_days < 80 THEN '60 - 80' WHEN tenure_days IS NOT NULL THEN '80+' END AS tenure_band
+  FROM lv)
+"""
+
+BAND_SUMMARY_SQL = _q(_BANDS + """
+SELECT 'rides' AS band_type, ride_band AS band, count(*) AS n_drivers, avg(revenue_sum) AS mean_revenue,
+       avg(tenure_days) AS mean_tenure_days, avg(num_rides) AS mean_rides FROM bd GROUP BY ride_band
+UNION ALL
+SELECT 'tenure', tenure_band, count(*), avg(revenue_sum), avg(tenure_days), avg(num_rides) FROM bd GROUP BY tenure_band""")
+
+ONBOARD_LAST_RIDE_DATES_SQL = _q("""
+SELECT driver_id, 'driver_onboard_date' AS date_type, onboard_date AS date FROM lv
+UNION ALL
+SELECT driver_id, 'last_ride_date', last_ride_date FROM lv""")
+
+
+def _histogram(values: str, bins: int, label: str | None) -> str:
+    head = f"'{label}' AS variable, " if label else ""
+    return f"""
+SELECT {head}ks.k, ks.k * b.w AS x, (ks.k - 0.5) * b.w AS xmin, (ks.k + 0.5) * b.w AS xmax,
+       coalesce(c.cnt, 0) AS count{{median}}
+FROM (SELECT (max(v) - min(v)) / {float(bins - 1)} AS w, min(v) AS lo, max(v) AS hi, median(v) AS med
+      FROM ({values}) WHERE v IS NOT NULL) b,
+     LATERAL (SELECT unnest(range(ceil(b.lo / b.w - 0.5)::BIGINT, ceil(b.hi / b.w - 0.5)::BIGINT + 1)) AS k) ks
+LEFT JOIN (SELECT ceil(v / (SELECT (max(v) - min(v)) / {float(bins - 1)} FROM ({values}) WHERE v IS NOT NULL) - 0.5)::BIGINT AS k,
+                  count(*) AS cnt
+           FROM ({values}) WHERE v IS NOT NULL GROUP BY 1) c ON c.k = ks.k"""
+
+
+REVENUE_HISTOGRAM_SQL = _q(_histogram("SELECT revenue_sum AS v FROM lv", 20, None).replace("{median}", ", b.med AS median"))
+
+TENURE_DATE_HISTOGRAMS_SQL = _q(
+    _histogram("SELECT tenure_days::DOUBLE AS v FROM lv", 30, "tenure_days").replace("{median}", "")
+    + "\nUNION ALL\n"
+    + _histogram("SELECT date_diff('day', DATE '1970-01-01', last_ride_date)::DOUBLE AS v FROM lv", 30,
+                 "last_ride_date").replace("{median}", ""))
+
+
+def _box(group_expr: str, name: str, where: str) -> str:
+    return f"""
+, v AS (SELECT {group_expr} AS grp, revenue_sum AS y FROM (
+          SELECT *, CASE WHEN accepted_at_count > 0 AND accepted_at_bad = 0 THEN acc_hour / accepted_at_count END AS mh,
+                    CASE WHEN accepted_at_count > 0 AND accepted_at_bad = 0 THEN acc_month / accepted_at_count END AS mm
+          FROM lv) x WHERE {where}),
+q AS (SELECT grp, count(*) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS med,
+             quantile_cont(y, 0.75) AS q3 FROM v GROUP BY grp)
+SELECT q.grp AS {name}, q.n,
+       min(y) FILTER (WHERE y >= q1 - 1.5 * (q3 - q1) AND y <= q3 + 1.5 * (q3 - q1)) AS lower, q.q1, q.med AS median, q.q3,
+       max(y) FILTER (WHERE y >= q1 - 1.5 * (q3 - q1) AND y <= q3 + 1.5 * (q3 - q1)) AS upper,
+       count(*) FILTER (WHERE y < q1 - 1.5 * (q3 - q1) OR y > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN v USING (grp) GROUP BY q.grp, q.n, q.q1, q.med, q.q3"""
+
+
+REVENUE_BOX_STATS_DAY_PART_SQL = _q(_box(_DAY_PART, "day_part", "mh IS NOT NULL"))
+
+REVENUE_BOX_STATS_MONTH_SQL = _q(_box("floor(mm)::INTEGER", "top_month", "mm IS NOT NULL"))
+
+DRIVER_LIFETIME_VALUE_JOB_SQL = _q("""
+SELECT driver_id, num_rides, revenue_sum AS driver_revenue,
+       (2 * rank() OVER (ORDER BY num_rides DESC) + count(*) OVER (PARTITION BY num_rides) - 1) / 2.0 AS rank,
+       sum(revenue_sum) OVER (ORDER BY num_rides DESC, driver_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(revenue_sum) OVER () AS cdf
+FROM lv""")

@@ -38,6 +38,17 @@ CASES = [
     ("onboarding_cohorts", segments.onboarding_cohorts, sql.ONBOARDING_COHORTS_SQL),
     ("orphan_records", quality.orphan_records, sql.ORPHAN_RECORDS_SQL),
     ("column_profile", quality.column_profile, sql.COLUMN_PROFILE_SQL),
+    ("driver_features", features.driver_features, sql.DRIVER_FEATURE_TABLE_SQL),
+    ("complete_driver_features", features.complete_driver_features, sql.COMPLETE_DRIVER_FEATURES_SQL),
+    ("day_part_driver_counts", segments.day_part_driver_counts, sql.DAY_PART_DRIVER_COUNTS_SQL),
+    ("normalized_ride_stats", features.normalized_ride_stats, sql.NORMALIZED_RIDE_STATS_SQL),
+    ("normalized_stage_lapses", features.normalized_stage_lapses, sql.NORMALIZED_STAGE_LAPSES_SQL),
+    ("band_summary", segments.band_summary, sql.BAND_SUMMARY_SQL),
+    ("onboard_last_ride_dates", segments.onboard_last_ride_dates, sql.ONBOARD_LAST_RIDE_DATES_SQL),
+    ("revenue_histogram", value.revenue_histogram, sql.REVENUE_HISTOGRAM_SQL),
+    ("tenure_date_histograms", segments.tenure_date_histograms, sql.TENURE_DATE_HISTOGRAMS_SQL),
+    ("revenue_box_stats_day_part", segments.revenue_box_stats_day_part, sql.REVENUE_BOX_STATS_DAY_PART_SQL),
+    ("revenue_box_stats_month", segments.revenue_box_stats_month, sql.REVENUE_BOX_STATS_MONTH_SQL),
 ]
 
 
