@@ -37,7 +37,7 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = data.rides.select("ride_id", "driver_id")
     orphan_rides = rides.join(data.drivers.select("driver_id"), "driver_id", "left_anti").select(
         F.lit("ride").alias("kind"), "ride_id", F.col("driver_id").alias("parent_id"), F.lit(1).cast("long").alias("n_rows"))
-    events = data.raw("ride_events").dropDuplicates(["ride_id", "event"])
+    events = data.raw("ride_events").distinct()
     per_ride = events.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n_rows"))
     orphan_events = per_ride.join(rides.select("ride_id"), "ride_id", "left_anti").select(
         F.lit("event").alias("kind"), "ride_id", F.lit(None).cast("string").alias("parent_id"), "n_rows")
