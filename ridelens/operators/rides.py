@@ -30,8 +30,13 @@ def distinct_drivers(drivers_raw: DataFrame) -> DataFrame:
 
 
 def distinct_rides(rides_raw: DataFrame) -> DataFrame:
-    """One row per ride_id (rows equal in ride_id are copies, so a hash distinct suffices)."""
-    return rides_raw.distinct()
+    """One row per ride_id (rows equal in ride_id are copies).
+
+    Grouping on the two ids and taking ``max`` of the numeric measures keeps a
+    hash aggregation and lets unused measures be pruned from the scan.
+    """
+    measures = [c for c in rides_raw.columns if c not in ("ride_id", "driver_id")]
+    return rides_raw.groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures])
 
 
 def parsed_events(events_raw: DataFrame) -> DataFrame:
