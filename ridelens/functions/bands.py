@@ -19,13 +19,17 @@ def band_labels(edges: Sequence[float]) -> list[str]:
     return [*labels, f"{_fmt(edges[-1])}+"]
 
 
-def band(value: Column, edges: Sequence[float]) -> Column:
-    """Band of ``value``: below e1 is the first band, at or above ek the last; null stays null."""
+def band(value: Column, edges: Sequence[float], null_in_last: bool = False) -> Column:
+    """Band of ``value``: below e1 is the first band, at or above ek the last.
+
+    Null stays null, unless ``null_in_last`` (a catch-all branch, as the
+    original analysis had) puts it in the last band.
+    """
     labels = band_labels(edges)
     expr = F.when(value < edges[0], F.lit(labels[0]))
     for edge, label in zip(edges[1:], labels[1:-1]):
         expr = expr.when(value < edge, F.lit(label))
-    return expr.when(value.isNotNull(), F.lit(labels[-1]))
+    return expr.otherwise(F.lit(labels[-1])) if null_in_last else expr.when(value.isNotNull(), F.lit(labels[-1]))
 
 
 def _fmt(x: float) -> str:

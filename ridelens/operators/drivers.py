@@ -50,6 +50,9 @@ def _summary_aggregates() -> list[tuple[str, Column, str]]:
         ("accepted_hour_sum", F.sum(F.hour(acc)), "sum"),
         ("weekend_rides", F.count_if(is_weekend(acc)), "sum"),
         ("weekday_rides", F.count_if(~is_weekend(acc)), "sum"),
+        # The original analysis took the 6th and 7th day of the month as the weekend.
+        ("month_day_weekend_rides", F.count_if(F.dayofmonth(acc).isin(6, 7)), "sum"),
+        ("month_day_weekday_rides", F.count_if(~F.dayofmonth(acc).isin(6, 7)), "sum"),
     ]
     for s in STAGES:
         aggs += [

@@ -23,9 +23,16 @@ def event_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("driver_id", *cols)
 
 
-def stage_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean true elapsed seconds between stage pairs, per driver."""
+def stage_lapses(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Mean true elapsed seconds between stage pairs, per driver.
+
+    With ``as_reference`` the lapse is the difference of the two stages' mean
+    clock times, as the original analysis computed it (a ride across midnight
+    then subtracts a day).
+    """
     m = RideData(spark, data_dir).metrics.where(F.col("n_events") > 0)
+    if as_reference:
+        return m.select("driver_id", *[(F.col(f"{b}_mean") - F.col(f"{a}_mean")).alias(name) for name, a, b in LAPSES])
     return m.select("driver_id", *[name for name, _, _ in LAPSES])
 
 
@@ -49,11 +56,17 @@ def driver_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_accepted(spark, data_dir).select("driver_id", "mean_hour", "day_part", "day_part_code")
 
 
-def weekend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rides on Saturday and Sunday against weekday rides."""
+def weekend_ratio(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Accepted rides on Saturday and Sunday against weekday rides.
+
+    With ``as_reference`` the "weekend" is the 6th and 7th day of the month, as
+    in the original analysis.
+    """
+    prefix = "month_day_" if as_reference else ""
+    weekend, weekday = F.col(f"{prefix}weekend_rides"), F.col(f"{prefix}weekday_rides")
     return _with_accepted(spark, data_dir).select(
-        "driver_id", F.col("weekend_rides").cast("long").alias("weekend_rides"),
-        F.col("weekday_rides").cast("long").alias("weekday_rides"), "weekend_ratio")
+        "driver_id", weekend.cast("long").alias("weekend_rides"), weekday.cast("long").alias("weekday_rides"),
+        F.try_divide(weekend.cast("double"), weekday.cast("double")).alias("weekend_ratio"))
 
 
 def rides_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +106,12 @@ def mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return RideData(spark, data_dir).metrics.select("driver_id", "mean_mph")
 
 
-def surge_ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rides with a non-zero surge (0 when none)."""
-    return RideData(spark, data_dir).metrics.select("driver_id", F.col("prime_time_counts").cast("long"))
+def surge_ride_count(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Distinct rides with a non-zero surge (0 when none; null when none with ``as_reference``)."""
+    count = F.col("prime_time_counts").cast("long")
+    if as_reference:
+        count = F.when(count > 0, count)
+    return RideData(spark, data_dir).metrics.select("driver_id", count.alias("prime_time_counts"))
 
 
 def surge_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,11 @@ def ride_count_bands(spark: SparkSession, data_dir: str) -> DataFrame:
                      "tenure_days", "driver_revenue")
 
 
-def tenure_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue drivers in left-closed tenure bands; unknown tenure has no band."""
+def tenure_bands(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Revenue drivers in left-closed tenure bands; unknown tenure has no band (the last with ``as_reference``)."""
     lv = RideData(spark, data_dir).lifetime_value
-    return lv.select("driver_id", band(F.col("tenure_days"), TENURE_BAND_EDGES).alias("tenure_band"), "tenure_days",
+    tenure_band = band(F.col("tenure_days"), TENURE_BAND_EDGES, null_in_last=as_reference)
+    return lv.select("driver_id", tenure_band.alias("tenure_band"), "tenure_days",
                      "num_rides", "driver_revenue")
 
 

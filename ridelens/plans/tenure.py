@@ -200,8 +200,13 @@ def _scale_bounds(rows: DataFrame) -> tuple[float, float]:
     return (lo or 0.0), (hi or 0.0)
 
 
-def cross_validation(features: DataFrame, folds_df: DataFrame, max_degree: int = MAX_DEGREE) -> list[tuple]:
-    """Rows (degree, average_rmse, average_se, best) from one grouped cross-product pass."""
+def cross_validation(features: DataFrame, folds_df: DataFrame, max_degree: int = MAX_DEGREE,
+                     as_reference: bool = False) -> list[tuple]:
+    """Rows (degree, average_rmse, average_se, best) from one grouped cross-product pass.
+
+    The standard error is the folds' sample deviation over sqrt(k); with
+    ``as_reference`` it is over k, as the original analysis divided it.
+    """
     rows = _poly_rows(features.join(folds_df.select("driver_id", "fold"), "driver_id"))
     lo, hi = _scale_bounds(rows)
     terms = polynomial_terms(lo, hi, max_degree)
@@ -219,7 +224,8 @@ def cross_validation(features: DataFrame, folds_df: DataFrame, max_degree: int =
             if rss is not None:
                 rmses.append(math.sqrt(rss / held.n))
         mean = sum(rmses) / len(rmses) if rmses else None
-        se = (math.sqrt(sum((r - mean) ** 2 for r in rmses) / (len(rmses) - 1)) / math.sqrt(FOLDS)
+        divisor = FOLDS if as_reference else math.sqrt(FOLDS)
+        se = (math.sqrt(sum((r - mean) ** 2 for r in rmses) / (len(rmses) - 1)) / divisor
               if len(rmses) > 1 else None)
         out.append([d, mean, se])
     valid = [r for r in out if r[1] is not None]
@@ -227,12 +233,12 @@ def cross_validation(features: DataFrame, folds_df: DataFrame, max_degree: int =
     return [(d, mean, se, d == best) for d, mean, se in out]
 
 
-def cross_validate_degree(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def cross_validate_degree(spark: SparkSession, data_dir: str, seed: int = 42, as_reference: bool = False) -> DataFrame:
     """Five-fold cross-validated error of the polynomial tenure model for degrees 1..10."""
     data = RideData(spark, data_dir)
     feats = data.frozen_features
     folds_df = assign_folds(feats, seed)
-    rows = cross_validation(feats, folds_df)
+    rows = cross_validation(feats, folds_df, as_reference=as_reference)
     return spark.createDataFrame(rows, "degree int, average_rmse double, average_se double, best boolean")
 
 

@@ -115,3 +115,17 @@ def test_anova_on_two_groups(spark, tables):
     # Groups: afternoon {53.249285}, night {400}: all variation is between groups.
     assert rows["day_part"]["df"] == 1 and rows["residuals"]["df"] == 0
     assert rows["day_part"]["f_value"] is None
+
+
+def test_variants_as_originally_computed(spark, tables):
+    lapses = {r["driver_id"]: r for r in features.stage_lapses(spark, tables, as_reference=True).collect()}
+    # a2 crosses midnight, so the difference of mean clock times loses a day over three rides.
+    assert lapses["A"]["requested_arrived"] == pytest.approx(300.0 - 86400.0 / 3)
+    weekend = {r["driver_id"]: r for r in features.weekend_ratio(spark, tables, as_reference=True).collect()}
+    # Accepted on the 6th (a1), the 8th (a2) and the 6th (a3).
+    assert (weekend["A"]["weekend_rides"], weekend["A"]["weekday_rides"]) == (2, 1)
+    assert weekend["A"]["weekend_ratio"] == pytest.approx(2.0)
+    surge = by_driver(features.surge_ride_count(spark, tables, as_reference=True), "prime_time_counts")
+    assert surge == {"A": 1, "B": None, "D": None}
+    bands = by_driver(segments.tenure_bands(spark, tables, as_reference=True), "tenure_band")
+    assert bands == {"A": "20 - 40", "B": "80+", "D": "80+"}
