@@ -22,21 +22,13 @@ from ridelens.sources.tables import STAGES
 _ACC = "accepted_at"
 
 
-def _summary_aggregates() -> list[tuple[str, Column, str]]:
-    """(name, aggregate over rides, how partial results combine) for every summary column."""
-    acc = F.col(_ACC)
+def _ride_aggregates() -> list[tuple[str, Column, str]]:
+    """Summary columns that need only the priced rides, not the event log."""
     speed = ride_speed_mph(F.col("ride_distance"), F.col("ride_duration"))
-    weight = F.greatest(F.col("n_events"), F.lit(1))
-    aggs: list[tuple[str, Column, str]] = [
+    return [
         ("num_rides", F.count(F.lit(1)), "sum"),
         ("n_null_fare", F.count_if(F.col("price_per_trip_adj").isNull()), "sum"),
         ("revenue_sum", F.sum("price_per_trip_adj"), "sum"),
-        ("weighted_rows", F.sum(weight), "sum"),
-        ("weighted_revenue_sum", F.sum(F.col("price_per_trip_adj") * weight), "sum"),
-        ("n_rides_without_events", F.count_if(F.col("n_events") == 0), "sum"),
-        ("n_events", F.sum("n_events"), "sum"),
-        ("n_unreadable_events", F.sum("n_unreadable"), "sum"),
-        ("last_event_time", F.max("last_event_time"), "max"),
         ("n_null_distance", F.count_if(F.col("ride_distance").isNull()), "sum"),
         ("distance_sum", F.sum("ride_distance"), "sum"),
         ("miles_sum", F.sum(F.col("ride_distance") / F.lit(METRES_PER_MILE)), "sum"),
@@ -46,6 +38,20 @@ def _summary_aggregates() -> list[tuple[str, Column, str]]:
         ("n_null_speed", F.count_if(speed.isNull()), "sum"),
         ("speed_sum", F.sum(speed), "sum"),
         ("prime_time_counts", F.count_if(F.col("ride_prime_time").isNotNull() & (F.col("ride_prime_time") != 0)), "sum"),
+    ]
+
+
+def _summary_aggregates() -> list[tuple[str, Column, str]]:
+    """(name, aggregate over rides, how partial results combine) for every summary column."""
+    acc = F.col(_ACC)
+    weight = F.greatest(F.col("n_events"), F.lit(1))
+    aggs: list[tuple[str, Column, str]] = _ride_aggregates() + [
+        ("weighted_rows", F.sum(weight), "sum"),
+        ("weighted_revenue_sum", F.sum(F.col("price_per_trip_adj") * weight), "sum"),
+        ("n_rides_without_events", F.count_if(F.col("n_events") == 0), "sum"),
+        ("n_events", F.sum("n_events"), "sum"),
+        ("n_unreadable_events", F.sum("n_unreadable"), "sum"),
+        ("last_event_time", F.max("last_event_time"), "max"),
         ("accepted_month_sum", F.sum(F.month(acc)), "sum"),
         ("accepted_hour_sum", F.sum(F.hour(acc)), "sum"),
         ("weekend_rides", F.count_if(is_weekend(acc)), "sum"),
@@ -92,6 +98,16 @@ def driver_summary_from_weeks(weeks: DataFrame) -> DataFrame:
         F.avg(F.when(active, F.col("revenue_sum"))).alias("weekly_driver_revenue"))
 
 
+def ride_summary(priced_rides: DataFrame) -> DataFrame:
+    """Counts and sums per driver_id over distinct priced rides, without the event log.
+
+    Revenue, ride counts, distances, durations, speeds and surge counts need
+    only the ride table, so queries of those read neither the event log nor
+    pay for its shuffle.
+    """
+    return priced_rides.groupBy("driver_id").agg(*[agg.alias(name) for name, agg, _ in _ride_aggregates()])
+
+
 def driver_summary(grain: DataFrame) -> DataFrame:
     """Counts and sums per driver_id over the distinct rides of the ride grain."""
     return driver_summary_from_weeks(driver_week_summary(grain))
@@ -101,11 +117,34 @@ def _guarded_mean(total: str, count: str, bad: str) -> Column:
     return F.when((F.col(count) > 0) & (F.col(bad) == 0), F.col(total) / F.col(count))
 
 
+def ride_metrics(summary: DataFrame) -> DataFrame:
+    """Add the metrics that need only ride columns of the summary (see :func:`ride_summary`)."""
+    n = F.col("num_rides")
+    out = summary.withColumns({
+        "driver_revenue": F.when(F.col("n_null_fare") == 0, F.col("revenue_sum")),
+        "total_miles": F.when(F.col("n_null_distance") == 0, F.col("miles_sum")),
+        "total_minutes": F.when(F.col("n_null_duration") == 0, F.col("minutes_sum")),
+        "total_duration_seconds": F.when(F.col("n_null_duration") == 0, F.col("duration_sum")),
+        "total_distance_metres": F.when(F.col("n_null_distance") == 0, F.col("distance_sum")),
+        "mean_mph": F.when(F.col("n_null_speed") == 0, F.col("speed_sum") / n),
+        "num_prime_num_rides": F.col("prime_time_counts") / n,
+    })
+    out = out.withColumns({
+        "mean_miles": F.col("total_miles") / n,
+        "mean_minutes": F.col("total_minutes") / n,
+        "mean_duration": F.col("total_duration_seconds") / n,
+        "mean_distance": F.col("total_distance_metres") / n,
+    })
+    return out.withColumns({
+        "distance_norm": F.try_divide(F.col("mean_miles"), F.col("total_miles")),
+        "duration_norm": F.try_divide(F.col("mean_minutes"), F.col("total_minutes")),
+    })
+
+
 def driver_metrics(summary: DataFrame) -> DataFrame:
     """Add every per-driver metric to the summary as column expressions."""
     n = F.col("num_rides")
     cols: dict[str, Column] = {
-        "driver_revenue": F.when(F.col("n_null_fare") == 0, F.col("revenue_sum")),
         "reference_revenue": F.when(F.col("n_null_fare") == 0, F.col("weighted_revenue_sum")),
         "last_ride_date": F.when((n > 0) & (F.col("n_rides_without_events") == 0)
                                  & (F.col("n_unreadable_events") == 0), F.to_date("last_event_time")),
@@ -119,27 +158,12 @@ def driver_metrics(summary: DataFrame) -> DataFrame:
     cols["month_mean"] = _guarded_mean("accepted_month_sum", f"{_ACC}_count", f"{_ACC}_bad")
     cols["mean_hour"] = _guarded_mean("accepted_hour_sum", f"{_ACC}_count", f"{_ACC}_bad")
     cols["weekend_ratio"] = F.try_divide(F.col("weekend_rides").cast("double"), F.col("weekday_rides").cast("double"))
-    cols["total_miles"] = F.when(F.col("n_null_distance") == 0, F.col("miles_sum"))
-    cols["total_minutes"] = F.when(F.col("n_null_duration") == 0, F.col("minutes_sum"))
-    cols["total_duration_seconds"] = F.when(F.col("n_null_duration") == 0, F.col("duration_sum"))
-    cols["total_distance_metres"] = F.when(F.col("n_null_distance") == 0, F.col("distance_sum"))
-    cols["mean_mph"] = F.when(F.col("n_null_speed") == 0, F.col("speed_sum") / n)
-    cols["num_prime_num_rides"] = F.col("prime_time_counts") / n
-    out = summary.withColumns(cols)
-    derived = {
+    out = ride_metrics(summary).withColumns(cols)
+    out = out.withColumns({
         "top_month": F.floor("month_mean").cast("int"),
         "day_part": day_part(F.col("mean_hour")),
-        "mean_miles": F.col("total_miles") / n,
-        "mean_minutes": F.col("total_minutes") / n,
-        "mean_duration": F.col("total_duration_seconds") / n,
-        "mean_distance": F.col("total_distance_metres") / n,
-    }
-    out = out.withColumns(derived)
-    out = out.withColumns({
-        "day_part_code": day_part_code(F.col("day_part")),
-        "distance_norm": F.try_divide(F.col("mean_miles"), F.col("total_miles")),
-        "duration_norm": F.try_divide(F.col("mean_minutes"), F.col("total_minutes")),
     })
+    out = out.withColumn("day_part_code", day_part_code(F.col("day_part")))
     for name, a, b in (("requested_arrived_norm", "requested_at", "arrived_at"),
                        ("accepted_arrived_norm", "accepted_at", "arrived_at"),
                        ("requested_dropped_off_norm", "requested_at", "dropped_off_at")):

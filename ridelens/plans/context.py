@@ -21,9 +21,11 @@ from ridelens.operators.drivers import (
     driver_metrics,
     driver_summary_from_weeks,
     driver_week_summary,
+    ride_metrics,
+    ride_summary,
     weighted_weekly_revenue_from_weeks,
 )
-from ridelens.operators.rides import distinct_drivers, distinct_rides, ride_grain
+from ridelens.operators.rides import distinct_drivers, distinct_rides, priced_rides, ride_grain
 from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import read_table
 
@@ -77,6 +79,12 @@ class RideData:
         checkpoint_dir(self.spark)
         return self.lifetime_value.checkpoint(eager=True)
 
+    @cached_property
+    def frozen_revenue(self) -> DataFrame:
+        """``revenue`` checkpointed once, for statistics that take several passes over it."""
+        checkpoint_dir(self.spark)
+        return self.revenue.checkpoint(eager=True)
+
     @cached_property
     def frozen_features(self) -> DataFrame:
         """The feature table computed once and checkpointed, for statistics that take several passes."""
@@ -93,6 +101,21 @@ class RideData:
     def rides(self) -> DataFrame:
         return distinct_rides(self.raw("rides"))
 
+    @cached_property
+    def ride_totals(self) -> DataFrame:
+        """Ride-only counts, sums and metrics per driver_id seen in rides; the event log is not read."""
+        return ride_metrics(ride_summary(priced_rides(self.rides, self.rates)))
+
+    @cached_property
+    def ride_metrics(self) -> DataFrame:
+        """``ride_totals`` of roster drivers (a semi-join: roster copies cannot repeat a driver)."""
+        return self.ride_totals.join(self.raw("drivers").select("driver_id"), "driver_id", "left_semi")
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        """Lifetime value from the roster and the rides alone: known drivers with no unpriced ride."""
+        return self.ride_metrics.where(F.col("n_null_fare") == 0).select("driver_id", "num_rides", "driver_revenue")
+
     @cached_property
     def grain(self) -> DataFrame:
         """Distinct rides (of any driver) with fares and stage times."""

@@ -92,18 +92,18 @@ def onboarding_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean ride miles and minutes."""
-    return RideData(spark, data_dir).metrics.select("driver_id", "total_miles", "mean_miles",
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", "total_miles", "mean_miles",
                                                     "total_minutes", "mean_minutes")
 
 
 def normalized_ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over total for miles and minutes."""
-    return RideData(spark, data_dir).metrics.select("driver_id", "distance_norm", "duration_norm")
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", "distance_norm", "duration_norm")
 
 
 def mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each ride's miles per hour."""
-    return RideData(spark, data_dir).metrics.select("driver_id", "mean_mph")
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", "mean_mph")
 
 
 def surge_ride_count(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
@@ -111,12 +111,12 @@ def surge_ride_count(spark: SparkSession, data_dir: str, as_reference: bool = Fa
     count = F.col("prime_time_counts").cast("long")
     if as_reference:
         count = F.when(count > 0, count)
-    return RideData(spark, data_dir).metrics.select("driver_id", count.alias("prime_time_counts"))
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", count.alias("prime_time_counts"))
 
 
 def surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge rides beside all rides and their share."""
-    return RideData(spark, data_dir).metrics.select("driver_id", "num_rides",
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", "num_rides",
                                                     F.col("prime_time_counts").cast("long"), "num_prime_num_rides")
 
 
@@ -141,7 +141,7 @@ def rides_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ride seconds and metres, and each per distinct ride."""
-    return RideData(spark, data_dir).metrics.select("driver_id", "total_duration_seconds", "total_distance_metres",
+    return RideData(spark, data_dir).ride_metrics.select("driver_id", "total_duration_seconds", "total_distance_metres",
                                                     "mean_duration", "mean_distance")
 
 

@@ -39,10 +39,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def value_tables(data: RideData, out: str) -> DataFrame:
     spark = data.spark
-    lv = data.lifetime_value.select("driver_id", "num_rides", "driver_revenue")
-    lv_written = _write(lv, f"{out}/value/lifetime_value_input")
-    staged = RideData(spark, "")
-    staged.__dict__["lifetime_value"] = lv_written
+    lv_written = _write(data.revenue, f"{out}/value/lifetime_value_input")
     total = lv_written.agg(F.sum("driver_revenue")).first()[0]
     from ridelens.operators.order import average_rank, with_position
     ordered = with_position(lv_written, [F.col("num_rides").desc(), F.col("driver_id").asc()], "position",

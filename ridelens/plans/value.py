@@ -40,7 +40,7 @@ def fare_clamp(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULT_RAT
 def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, missing count, mean and exact quartiles of limited fares of known drivers' rides."""
     data = RideData(spark, data_dir)
-    rides = priced_rides(data.rides).join(data.drivers.select("driver_id"), "driver_id", "left_semi")
+    rides = priced_rides(data.rides).join(data.raw("drivers").select("driver_id"), "driver_id", "left_semi")
     fares = rides.select("price_per_trip_adj").persist()
     n, missing, mean = fares.agg(F.count(F.lit(1)), F.count_if(F.col("price_per_trip_adj").isNull()),
                                  F.avg("price_per_trip_adj")).first()
@@ -63,7 +63,7 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def driver_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of limited fares per known driver whose every ride is priced."""
-    return RideData(spark, data_dir).lifetime_value.select("driver_id", "num_rides", "driver_revenue")
+    return RideData(spark, data_dir).revenue
 
 
 def driver_revenue_as_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +77,15 @@ def driver_revenue_as_reference(spark: SparkSession, data_dir: str) -> DataFrame
 def ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per driver_id seen in rides, and whether the roster knows the driver."""
     data = RideData(spark, data_dir)
-    known = data.drivers.select("driver_id", F.lit(True).alias("known"))
-    return (data.summary.select("driver_id", "num_rides")
+    known = data.raw("drivers").select("driver_id").distinct().select("driver_id", F.lit(True).alias("known"))
+    return (data.ride_totals.select("driver_id", "num_rides")
             .join(known, "driver_id", "left")
             .select("driver_id", "num_rides", F.coalesce(F.col("known"), F.lit(False)).alias("known")))
 
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, min, quartiles, mean and max of driver lifetime revenue."""
-    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_revenue")
+    lv = RideData(spark, data_dir).frozen_revenue.select("driver_revenue")
     n, mean = lv.agg(F.count(F.lit(1)), F.avg("driver_revenue")).first()
     q = exact_quantiles(lv, "driver_revenue", QUARTILES)
     row = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
@@ -95,7 +95,7 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue share with drivers in descending order of ride count."""
-    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_id", "num_rides", "driver_revenue")
+    lv = RideData(spark, data_dir).frozen_revenue
     total = lv.agg(F.sum("driver_revenue")).first()[0]
     ordered = with_position(lv, [F.col("num_rides").desc(), F.col("driver_id").asc()], "position",
                             running_sums={"_cum": F.col("driver_revenue")})
@@ -106,7 +106,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Histogram of driver lifetime revenue with the median on every row."""
-    lv = RideData(spark, data_dir).frozen_lifetime_value.select("driver_revenue")
+    lv = RideData(spark, data_dir).frozen_revenue.select("driver_revenue")
     hist = centred_histogram(lv, "driver_revenue", bins)
     q = exact_quantiles(lv, "driver_revenue", (0.5,))
     median = q[0]["q0"] if q else None

@@ -26,3 +26,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_concentration_avoids_single_partition_windows(spark, sf001):
     plan = physical(value.revenue_concentration(spark, sf001))
     assert "SinglePartition" not in plan
+
+
+def test_ride_only_queries_skip_the_event_log(spark, sf001):
+    from ridelens.plans import features
+    for query in (value.driver_lifetime_value, value.ride_count, features.ride_stats, features.normalized_ride_stats,
+                  features.mean_speed, features.surge_ride_count, features.surge_share, features.trip_totals):
+        plan = physical(query(spark, sf001))
+        assert "ride_events" not in plan, query.__name__
+        assert "rides.parquet" in plan, query.__name__
