@@ -12,6 +12,13 @@ DAY_PART_EVENING = "evening"
 DAY_PART_CODES = {"morning": 1, "afternoon": 2, "evening": 3, "night": 4}
 
 
+def shift_seconds(ts: Column, seconds: int | float) -> Column:
+    """Move a timestamp by a fixed number of seconds (a clock offset); 0 leaves it unchanged."""
+    if not seconds:
+        return ts
+    return ts + F.make_dt_interval(secs=F.lit(float(seconds)).cast("decimal(18,6)"))
+
+
 def time_of_day(ts: Column) -> Column:
     """Seconds since midnight of the clock time (0-86399), no zone shift."""
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.calendar import seconds_between
+from ridelens.functions.calendar import seconds_between, shift_seconds
 from ridelens.functions.fares import DEFAULT_RATES, RateCard, clamp_fare, ride_fare
 from ridelens.functions.parsing import parse_event_time
 from ridelens.sources.tables import STAGES
@@ -39,11 +39,12 @@ def distinct_rides(rides_raw: DataFrame) -> DataFrame:
     return rides_raw.groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures])
 
 
-def parsed_events(events_raw: DataFrame) -> DataFrame:
-    return events_raw.withColumn("event_time", parse_event_time(F.col("timestamp")))
+def parsed_events(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataFrame:
+    """Events with ``event_time``, moved by ``clock_offset_seconds`` when the export's clock is off."""
+    return events_raw.withColumn("event_time", shift_seconds(parse_event_time(F.col("timestamp")), clock_offset_seconds))
 
 
-def events_by_ride(events_raw: DataFrame) -> DataFrame:
+def events_by_ride(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataFrame:
     """One row per ride_id of the event log.
 
     For each stage ``s``: ``has_s`` (a row exists), ``s`` (its readable time)
@@ -51,7 +52,7 @@ def events_by_ride(events_raw: DataFrame) -> DataFrame:
     counts raw rows with repeats, ``n_events`` distinct rows and
     ``n_unreadable`` distinct rows without a readable time.
     """
-    ev = parsed_events(events_raw)
+    ev = parsed_events(events_raw, clock_offset_seconds)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for s in STAGES:
         is_s = F.col("event") == F.lit(s)
@@ -71,7 +72,8 @@ def priced_rides(rides: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame
     return rides.withColumn("price_per_trip", fare).withColumn("price_per_trip_adj", clamp_fare(F.col("price_per_trip"), rates))
 
 
-def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame:
+def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DEFAULT_RATES,
+               clock_offset_seconds: int = 0) -> DataFrame:
     """Distinct rides with fares, left-joined to their per-ride event summary.
 
     Rides without events keep null stage columns and ``n_events = 0``.  Both
@@ -79,7 +81,7 @@ def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DE
     join adds no further exchange.
     """
     rides = priced_rides(distinct_rides(rides_raw), rates)
-    joined = rides.join(events_by_ride(events_raw), "ride_id", "left")
+    joined = rides.join(events_by_ride(events_raw, clock_offset_seconds), "ride_id", "left")
     filled = joined.withColumn("n_events", F.coalesce(F.col("n_events"), F.lit(0)))
     filled = filled.withColumn("n_unreadable", F.coalesce(F.col("n_unreadable"), F.lit(0)))
     filled = filled.withColumn("last_event_time", F.greatest(*[F.col(s) for s in STAGES]))

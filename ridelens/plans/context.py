@@ -30,18 +30,6 @@ from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    Large inputs come as many files and splits and are left alone; a table
-    stored as a single row group would otherwise be parsed and pre-aggregated
-    by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 # Columns of the wide per-driver feature table, in order.
 FEATURE_COLUMNS = (
     "driver_id", "driver_revenue", "num_rides", "tenure_days",
@@ -56,11 +44,13 @@ class RideData:
     """Lazily derived frames over ``<data_dir>/{drivers,rides,ride_events}.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, rates: RateCard = DEFAULT_RATES,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, clock_offset_seconds: int = 0):
         self.spark = spark
         self.data_dir = data_dir
         self.rates = rates
         self._tables = tables or {}
+        # Seconds added to every stage time, for exports whose clock is shifted; 0 reads times as written.
+        self.clock_offset_seconds = clock_offset_seconds
 
     @classmethod
     def from_frames(cls, spark: SparkSession, drivers: DataFrame, rides: DataFrame, ride_events: DataFrame,
@@ -70,7 +60,7 @@ class RideData:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = spread(read_table(self.spark, self.data_dir, name))
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
     @cached_property
@@ -119,7 +109,7 @@ class RideData:
     @cached_property
     def grain(self) -> DataFrame:
         """Distinct rides (of any driver) with fares and stage times."""
-        return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates)
+        return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates, self.clock_offset_seconds)
 
     @cached_property
     def weeks(self) -> DataFrame:

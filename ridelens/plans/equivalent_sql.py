@@ -399,3 +399,31 @@ SELECT driver_id, num_rides, revenue_sum AS driver_revenue,
        sum(revenue_sum) OVER (ORDER BY num_rides DESC, driver_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          / sum(revenue_sum) OVER () AS cdf
 FROM lv""")
+
+FARE_CLAMP_BY_DRIVER_SQL = _q("""
+SELECT driver_id, count(*) AS num_rides,
+       count(*) FILTER (WHERE price_per_trip < 5) AS raised,
+       count(*) FILTER (WHERE price_per_trip > 400) AS cut,
+       count(*) FILTER (WHERE price_per_trip IS NULL) AS unpriced,
+       (count(*) FILTER (WHERE price_per_trip < 5)) / count(*)::DOUBLE AS raised_share,
+       (count(*) FILTER (WHERE price_per_trip > 400)) / count(*)::DOUBLE AS cut_share
+FROM cr WHERE driver_id IN (SELECT driver_id FROM d)
+GROUP BY driver_id""")
+
+STAGE_LAPSE_DISTRIBUTION_SQL = _q("""
+, lp AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{n}' AS lapse, CASE WHEN hour(accepted_at) < 6 THEN 'night' WHEN hour(accepted_at) < 12 THEN 'morning'"
+    f" WHEN hour(accepted_at) < 18 THEN 'afternoon' WHEN accepted_at IS NOT NULL THEN 'evening' END AS day_part,"
+    f" date_diff('second', {a}, {b})::DOUBLE AS v FROM pe" for n, a, b in _LAPSES) + """)
+SELECT lapse, day_part, count(*) AS n, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+       quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM lp WHERE v IS NOT NULL GROUP BY lapse, day_part""")
+
+DRIVER_CHURN_FLAGS_SQL = _q("""
+, last AS (SELECT driver_id, CAST(last_t AS DATE) AS last_ride_date FROM s),
+pend AS (SELECT max(last_ride_date) AS period_end FROM last)
+SELECT k.driver_id, last.last_ride_date, pend.period_end,
+       date_diff('day', last.last_ride_date, pend.period_end)::INTEGER AS days_inactive,
+       date_diff('day', last.last_ride_date, pend.period_end) > 14 AS churned
+FROM (SELECT DISTINCT driver_id FROM d) k LEFT JOIN last USING (driver_id) CROSS JOIN pend""")

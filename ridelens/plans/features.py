@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import day_part, week_from_january_first
+from ridelens.operators.quantiles import exact_quantiles
 from ridelens.operators.rides import LAPSES, events_by_ride
 from ridelens.plans.context import FEATURE_COLUMNS, RideData
 from ridelens.sources.tables import STAGES
@@ -16,9 +17,13 @@ def driver_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return RideData(spark, data_dir).tenure.select("driver_id", "onboard_date", "last_ride_date", "tenure_days")
 
 
-def event_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and total clock time (seconds since midnight) of each stage, per driver."""
-    m = RideData(spark, data_dir).metrics.where(F.col("n_events") > 0)
+def event_time_profile(spark: SparkSession, data_dir: str, clock_offset_seconds: int = 0) -> DataFrame:
+    """Mean and total clock time (seconds since midnight) of each stage, per driver.
+
+    Times are read as written; ``clock_offset_seconds`` moves every stage time
+    first, for an export whose clock is off by a fixed amount.
+    """
+    m = RideData(spark, data_dir, clock_offset_seconds=clock_offset_seconds).metrics.where(F.col("n_events") > 0)
     cols = [c for s in STAGES for c in (f"{s}_mean", f"{s}_total")]
     return m.select("driver_id", *cols)
 
@@ -191,4 +196,22 @@ def approx_weekly_active_drivers(spark: SparkSession, data_dir: str, rsd: float
                  F.count(F.lit(1)).alias("rides")))
 
 
+def stage_lapse_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of true elapsed seconds between stage pairs over every ride of the event log.
+
+    Grouped by the part of day of the ride's acceptance (null when the ride
+    has no readable acceptance time).  A lapse is present when both of its
+    stages have a readable time.  Quartiles are exact, from one distributed
+    sort of the lapses (see :func:`exact_quantiles`).
+    """
+    rides = events_by_ride(RideData(spark, data_dir).raw("ride_events"))
+    lapses = rides.select(day_part(F.hour("accepted_at")).alias("day_part"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("lapse"), F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double").alias("seconds"))
+        for name, a, b in LAPSES])))
+    rows = [(r["lapse"], r["day_part"], r["n"], r["min"], r["q0"], r["q1"], r["q2"], r["max"])
+            for r in exact_quantiles(lapses, "seconds", (0.25, 0.5, 0.75), groups=("lapse", "day_part"))]
+    schema = "lapse string, day_part string, n bigint, min double, q1 double, median double, q3 double, max double"
+    return spark.createDataFrame(rows, schema)
+
+
 __all__ = ["FEATURE_COLUMNS"]

@@ -12,7 +12,7 @@ from ridelens.operators.histogram import centred_histogram
 from ridelens.operators.loess import loess_grid
 from ridelens.plans.context import RideData
 from ridelens.plans.features import complete_features
-
+from ridelens.session import checkpoint_dir
 
 
 def _epoch():
@@ -119,3 +119,25 @@ def smoothed_trends(spark: SparkSession, data_dir: str, points: int = 80, span:
         F.struct(F.lit(name).alias("trend"), F.col(xc).cast("double").alias("x"), F.col(yc).cast("double").alias("y"))
         for name, yc, xc in TRENDS])))
     return loess_grid(long, "trend", "x", "y", points, span)
+
+
+def driver_churn_flags(spark: SparkSession, data_dir: str, gap_days: int = 14, period_end: str | None = None) -> DataFrame:
+    """Roster drivers whose last ride lies more than ``gap_days`` before the end of the observed period.
+
+    A driver's last ride date is the date of the latest readable stage time of
+    their rides.  The period ends on the latest such date over all rides,
+    unless ``period_end`` (``YYYY-MM-DD``) is given.  Drivers without a
+    readable ride time get nulls: they cannot be judged.
+    """
+    data = RideData(spark, data_dir)
+    last = data.summary.select("driver_id", F.to_date("last_event_time").alias("last_ride_date"))
+    if period_end is None:
+        # The driver-grain table is read twice (period end, then flags): computed once.
+        checkpoint_dir(spark)
+        last = last.checkpoint(eager=True)
+        period_end = last.agg(F.max("last_ride_date")).first()[0]
+    roster = data.drivers.select("driver_id").join(last, "driver_id", "left")
+    end = F.lit(period_end).cast("date")
+    days = F.datediff(end, F.col("last_ride_date"))
+    return roster.select("driver_id", "last_ride_date", end.alias("period_end"), days.alias("days_inactive"),
+                         (days > gap_days).alias("churned"))

@@ -111,3 +111,22 @@ def revenue_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> Dat
     q = exact_quantiles(lv, "driver_revenue", (0.5,))
     median = q[0]["q0"] if q else None
     return hist.withColumn("median", F.lit(median).cast("double"))
+
+
+def fare_clamp_by_driver(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULT_RATES) -> DataFrame:
+    """Per roster driver with rides: distinct rides the fare limits raised or cut, unpriced rides and shares.
+
+    Shows whom the minimum and maximum fare affect.  Rides are counted per
+    driver first; the roster is applied to that driver-grain result.
+    """
+    data = RideData(spark, data_dir, rates)
+    fare = F.col("price_per_trip")
+    per_driver = priced_rides(data.rides, rates).groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("num_rides"),
+        F.count_if(fare < rates.minimum_fare).alias("raised"),
+        F.count_if(fare > rates.maximum_fare).alias("cut"),
+        F.count_if(fare.isNull()).alias("unpriced"))
+    known = per_driver.join(data.raw("drivers").select("driver_id"), "driver_id", "left_semi")
+    n = F.col("num_rides").cast("double")
+    return known.select("driver_id", "num_rides", "raised", "cut", "unpriced",
+                        (F.col("raised") / n).alias("raised_share"), (F.col("cut") / n).alias("cut_share"))

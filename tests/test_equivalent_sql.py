@@ -49,6 +49,9 @@ CASES = [
     ("tenure_date_histograms", segments.tenure_date_histograms, sql.TENURE_DATE_HISTOGRAMS_SQL),
     ("revenue_box_stats_day_part", segments.revenue_box_stats_day_part, sql.REVENUE_BOX_STATS_DAY_PART_SQL),
     ("revenue_box_stats_month", segments.revenue_box_stats_month, sql.REVENUE_BOX_STATS_MONTH_SQL),
+    ("fare_clamp_by_driver", value.fare_clamp_by_driver, sql.FARE_CLAMP_BY_DRIVER_SQL),
+    ("stage_lapse_distribution", features.stage_lapse_distribution, sql.STAGE_LAPSE_DISTRIBUTION_SQL),
+    ("driver_churn_flags", segments.driver_churn_flags, sql.DRIVER_CHURN_FLAGS_SQL),
 ]
 
 

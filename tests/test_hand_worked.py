@@ -129,3 +129,12 @@ def test_variants_as_originally_computed(spark, tables):
     assert surge == {"A": 1, "B": None, "D": None}
     bands = by_driver(segments.tenure_bands(spark, tables, as_reference=True), "tenure_band")
     assert bands == {"A": "20 - 40", "B": "80+", "D": "80+"}
+
+
+def test_clock_offset_moves_stage_times(spark, tables):
+    plain = {r["driver_id"]: r for r in features.event_time_profile(spark, tables).collect()}
+    assert plain["A"]["accepted_at_total"] == pytest.approx(28810 + 86290 + 43210)
+    shifted = {r["driver_id"]: r for r in features.event_time_profile(spark, tables, clock_offset_seconds=4 * 3600).collect()}
+    # 08:00:10, 23:58:10 and 12:00:10 move to 12:00:10, 03:58:10 (next day) and 16:00:10.
+    assert shifted["A"]["accepted_at_total"] == pytest.approx(43210 + 14290 + 57610)
+    assert shifted["A"]["accepted_at_mean"] == pytest.approx((43210 + 14290 + 57610) / 3)
