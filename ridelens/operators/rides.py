@@ -25,18 +25,27 @@ LAPSES = (
 
 
 def distinct_drivers(drivers_raw: DataFrame) -> DataFrame:
-    """One row per driver_id (rows equal in driver_id are copies, so a hash distinct suffices)."""
-    return drivers_raw.distinct()
+    """One row per driver_id (rows equal in driver_id are copies, so a hash distinct suffices).
+
+    Partitioning on driver_id alone first lets the later joins on driver_id
+    reuse this exchange.
+    """
+    return drivers_raw.repartition("driver_id").distinct()
 
 
 def distinct_rides(rides_raw: DataFrame) -> DataFrame:
     """One row per ride_id (rows equal in ride_id are copies).
 
     Grouping on the two ids and taking ``max`` of the numeric measures keeps a
-    hash aggregation and lets unused measures be pruned from the scan.
+    hash aggregation and lets unused measures be pruned from the scan.  The
+    rides are hash-partitioned on ride_id alone first: that one exchange serves
+    both the grouping and the join with the per-ride event summary, so the
+    ride table is shuffled once.  Copies are rare and scattered, so a map-side
+    partial aggregation would remove almost nothing.
     """
     measures = [c for c in rides_raw.columns if c not in ("ride_id", "driver_id")]
-    return rides_raw.groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures])
+    return (rides_raw.repartition("ride_id")
+            .groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures]))
 
 
 def parsed_events(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataFrame:
@@ -77,8 +86,8 @@ def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DE
     """Distinct rides with fares, left-joined to their per-ride event summary.
 
     Rides without events keep null stage columns and ``n_events = 0``.  Both
-    inputs are hash-partitioned on ``ride_id`` by their aggregations, so the
-    join adds no further exchange.
+    inputs are hash-partitioned on ``ride_id`` by their deduplication and
+    aggregation, so the join adds no further exchange.
     """
     rides = priced_rides(distinct_rides(rides_raw), rates)
     joined = rides.join(events_by_ride(events_raw, clock_offset_seconds), "ride_id", "left")

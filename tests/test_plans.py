@@ -35,3 +35,9 @@ def test_ride_only_queries_skip_the_event_log(spark, sf001):
         plan = physical(query(spark, sf001))
         assert "ride_events" not in plan, query.__name__
         assert "rides.parquet" in plan, query.__name__
+
+
+def test_ride_table_is_shuffled_once_for_dedupe_and_join(spark, sf001):
+    plan = physical(RideData(spark, sf001).grain)
+    ride_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(ride_id" in line]
+    assert ride_exchanges and all("driver_id" not in line for line in ride_exchanges)
