@@ -8,8 +8,8 @@
   (ride, stage); the stream state keeps one row per key, so the file sink
   only ever inserts new keys, exactly once across restarts.
 * ``weekly_revenue_stream``: revenue per driver and week of acceptance from
-  the event stream joined to static priced rides; the first readable
-  acceptance of a ride counts, however late it arrives.
+  the event stream joined to static priced rides (written once per start);
+  the first readable acceptance of a ride counts, however late it arrives.
 * ``FeatureUpsert``: keeps the written feature table equal to the batch
   feature job over all rows received so far, recomputing only the drivers a
   batch touches.
@@ -86,7 +86,11 @@ def weekly_revenue_stream(spark: SparkSession, events_source: str, drivers: Data
                           output_dir: str, rates: RateCard = DEFAULT_RATES, files_per_trigger: int = 1) -> DataFrame:
     """Revenue per revenue driver and (year, week) of acceptance, maintained from the event stream."""
     table = KeyedTable(spark, f"{output_dir}/weekly_revenue_running", ["driver_id", "year", "week"])
-    fares = revenue_drivers_rides(drivers, rides, rates)
+    # The static side is deduplicated, priced and filtered once and written, so
+    # each micro-batch joins a plain table instead of recomputing it.
+    fares_path = f"{output_dir}/weekly_revenue_fares"
+    revenue_drivers_rides(drivers, rides, rates).write.mode("overwrite").parquet(fares_path)
+    fares = spark.read.parquet(fares_path)
     stream = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(events_source)
     accepted = (stream.where(F.col("event") == "accepted_at")
                 .withColumn("event_time", parse_event_time(F.col("timestamp")))
