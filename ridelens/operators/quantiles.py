@@ -1,9 +1,13 @@
 """Exact order statistics and linearly interpolated quantiles, per group.
 
-Values are sorted once across the cluster (see :mod:`ridelens.operators.order`);
-only the rows at the needed ranks (two per quantile and group) reach the
-Spark driver.  Quantiles interpolate between order statistics at position
-1 + p * (n - 1), the usual default of statistics packages.
+Repeated values are first counted (a partially aggregated grouping, so a
+column of few distinct values shrinks to those values), then the distinct
+values are sorted once across the cluster with running counts (see
+:mod:`ridelens.operators.order`).  The k-th order statistic is the value whose
+running-count interval holds k; only those values (two per quantile and
+group) reach the Spark driver.  Quantiles interpolate between order
+statistics at position 1 + p * (n - 1), the usual default of statistics
+packages.
 """
 
 from __future__ import annotations
@@ -33,9 +37,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     """
     groups = list(groups)
     values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
-    positioned = with_position(values, order, "_pos")
-    stats = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"),
+    # _cum: rows up to and including this distinct value, over all groups in order.
+    positioned = (with_position(counted, order, "_pos", running_sums={"_cum": F.col("_c")})
+                  .withColumn("_cum", F.col("_cum").cast("long")))
+    stats = positioned.groupBy(*groups).agg((F.min(F.col("_cum") - F.col("_c")) + 1).alias("_start"),
+                                            F.sum("_c").alias("_n"),
                                             F.min("_v").alias("_min"), F.max("_v").alias("_max")).collect()
     wanted, plans = set(), []
     for row in stats:
@@ -47,9 +55,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     spark = df.sparkSession
     picked = {}
     if wanted:
-        wanted_df = spark.createDataFrame([(int(w),) for w in sorted(wanted)], "_pos long")
-        for r in positioned.join(F.broadcast(wanted_df), "_pos").select("_pos", "_v").collect():
-            picked[r["_pos"]] = r["_v"]
+        # At most two ranks per quantile and group: a small table, broadcast for a range match.
+        wanted_df = spark.createDataFrame([(int(w),) for w in sorted(wanted)], "_rank long")
+        hit = (F.col("_rank") > F.col("_cum") - F.col("_c")) & (F.col("_rank") <= F.col("_cum"))
+        for r in positioned.join(F.broadcast(wanted_df), hit).select("_rank", "_v").collect():
+            picked[r["_rank"]] = r["_v"]
     out = []
     for row, pairs in plans:
         start = row["_start"]

@@ -201,8 +201,9 @@ def stage_lapse_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Grouped by the part of day of the ride's acceptance (null when the ride
     has no readable acceptance time).  A lapse is present when both of its
-    stages have a readable time.  Quartiles are exact, from one distributed
-    sort of the lapses (see :func:`exact_quantiles`).
+    stages have a readable time.  Quartiles are exact: whole-second lapses are
+    counted per distinct value before one distributed sort (see
+    :func:`exact_quantiles`).
     """
     rides = events_by_ride(RideData(spark, data_dir).raw("ride_events"))
     lapses = rides.select(day_part(F.hour("accepted_at")).alias("day_part"), F.inline(F.array(*[

@@ -159,3 +159,20 @@ def test_histogram_counts(spark):
     assert [r["k"] for r in rows] == ks
     assert [r["count"] for r in rows] == [expect.get(k, 0) for k in ks]
     assert sum(r["count"] for r in rows) == 6
+
+
+def test_quantiles_with_null_group_single_row_and_heavy_ties(spark):
+    rng = np.random.default_rng(11)
+    cont = rng.normal(size=97)
+    rows = [("c", float(v)) for v in cont]                         # all distinct
+    rows += [("t", 7.0)] * 500 + [("t", 3.0)] * 5 + [("t", 9.5)]   # one value holds most rows
+    rows += [("one", 4.25)]                                         # a single row
+    rows += [(None, 1.0), (None, 2.0), (None, 2.0), (None, 8.0)]    # the null group
+    rows += [("c", None), ("t", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r["g"]: r for r in exact_quantiles(df, "v", (0.0, 0.1, 0.25, 0.5, 0.75, 1.0), ["g"])}
+    for g in ("c", "t", "one", None):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        want = np.percentile(vals, [0, 10, 25, 50, 75, 100])
+        assert [got[g][f"q{i}"] for i in range(6)] == pytest.approx(list(want), rel=1e-12), g
+        assert got[g]["n"] == len(vals) and got[g]["min"] == vals.min() and got[g]["max"] == vals.max()
