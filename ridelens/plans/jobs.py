@@ -16,12 +16,14 @@ from ridelens.operators.quantiles import exact_quantiles
 from ridelens.plans import factors, tenure, value
 from ridelens.plans.context import RideData
 from ridelens.plans.features import complete_features
-from ridelens.session import default_output_dir
+from ridelens.session import default_output_dir, size_shuffle_partitions
 from ridelens.sources.ingest import ingest_summary, read_clean
-from ridelens.sources.tables import read_table
+from ridelens.sources.tables import RAW_SCHEMAS, read_table
 
 
 def _out(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The job's output folder, after sizing shuffle partitions to the job's input."""
+    size_shuffle_partitions(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in RAW_SCHEMAS])
     return output_dir or default_output_dir(spark, data_dir)
 
 

@@ -31,6 +31,39 @@ def build_session(master: str | None = None, app_name: str = "ridelens",
     return builder.getOrCreate()
 
 
+# Input bytes per shuffle partition that jobs aim for; AQE merges partitions that turn out small.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (missing paths count 0)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str],
+                            bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` to one partition per ``bytes_per_partition`` of input.
+
+    The setting is only ever raised: adaptive execution merges partitions that
+    turn out small, but cannot split a partition that is too large for a task
+    (outside skewed joins).  Returns the setting in force.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-input_bytes(spark, paths) // bytes_per_partition)
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Reliable checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 

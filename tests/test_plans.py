@@ -41,3 +41,18 @@ def test_ride_table_is_shuffled_once_for_dedupe_and_join(spark, sf001):
     plan = physical(RideData(spark, sf001).grain)
     ride_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(ride_id" in line]
     assert ride_exchanges and all("driver_id" not in line for line in ride_exchanges)
+
+
+def test_shuffle_partitions_grow_with_input_and_never_shrink(spark, sf001):
+    from ridelens.session import input_bytes, size_shuffle_partitions
+    paths = [f"{sf001}/{t}.parquet" for t in ("drivers", "rides", "ride_events")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        total = input_bytes(spark, paths)
+        assert total > 0
+        assert size_shuffle_partitions(spark, paths) == int(before)
+        raised = size_shuffle_partitions(spark, paths, bytes_per_partition=max(1, total // 100))
+        assert raised >= 100 and spark.conf.get("spark.sql.shuffle.partitions") == str(raised)
+        assert size_shuffle_partitions(spark, paths) == raised
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
