@@ -427,3 +427,18 @@ SELECT k.driver_id, last.last_ride_date, pend.period_end,
        date_diff('day', last.last_ride_date, pend.period_end)::INTEGER AS days_inactive,
        date_diff('day', last.last_ride_date, pend.period_end) > 14 AS churned
 FROM (SELECT DISTINCT driver_id FROM d) k LEFT JOIN last USING (driver_id) CROSS JOIN pend""")
+
+TOP_ACCOUNT_SHARE_BY_WEEK_SQL = _q("""
+, wk AS (
+  SELECT driver_id, year(accepted_at) AS year, (floor((dayofyear(accepted_at) - 1) / 7) + 1)::INTEGER AS week,
+         count(*) AS n, sum(fare) AS rev
+  FROM g WHERE accepted_at IS NOT NULL GROUP BY ALL),
+tot AS (SELECT year, week, sum(n)::BIGINT AS rides, sum(rev) AS revenue, max(n) AS top_n FROM wk GROUP BY year, week),
+lead AS (
+  SELECT wk.year, wk.week, min(wk.driver_id) AS top_driver_id
+  FROM wk JOIN tot ON wk.year = tot.year AND wk.week = tot.week AND wk.n = tot.top_n
+  GROUP BY wk.year, wk.week)
+SELECT tot.year, tot.week, tot.rides, tot.revenue, lead.top_driver_id, wk.n AS top_rides, wk.rev AS top_revenue,
+       wk.n / tot.rides::DOUBLE AS ride_share, CASE WHEN tot.revenue <> 0 THEN wk.rev / tot.revenue END AS revenue_share
+FROM tot JOIN lead ON tot.year = lead.year AND tot.week = lead.week
+JOIN wk ON wk.year = lead.year AND wk.week = lead.week AND wk.driver_id = lead.top_driver_id""")

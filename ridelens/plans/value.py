@@ -11,6 +11,7 @@ from ridelens.operators.order import average_rank, with_position
 from ridelens.operators.quantiles import exact_quantiles
 from ridelens.operators.rides import priced_rides
 from ridelens.plans.context import RideData
+from ridelens.session import checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -130,3 +131,31 @@ def fare_clamp_by_driver(spark: SparkSession, data_dir: str, rates: RateCard = D
     n = F.col("num_rides").cast("double")
     return known.select("driver_id", "num_rides", "raised", "cut", "unpriced",
                         (F.col("raised") / n).alias("raised_share"), (F.col("cut") / n).alias("cut_share"))
+
+
+def top_account_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (year, week) of acceptance: rides and revenue, and the share held by that week's busiest account.
+
+    Shows how much of each week rests on one account, such as a fleet.  Built
+    on the (driver, year, week) summary of distinct rides with a readable
+    acceptance time, known drivers or not.  The busiest account has the most
+    rides that week (ties: the smallest driver_id); revenue sums priced rides.
+    The top count per week is a partially aggregated maximum and only the
+    accounts that reach it are joined back, so no task holds a whole week.
+    The (driver, week) table is read three times, so it is checkpointed once.
+    """
+    checkpoint_dir(spark)
+    weeks = (RideData(spark, data_dir).weeks.where(F.col("week").isNotNull())
+             .select("driver_id", "year", "week", "num_rides", "revenue_sum")).checkpoint(eager=True)
+    totals = weeks.groupBy("year", "week").agg(
+        F.sum("num_rides").alias("rides"), F.sum("revenue_sum").alias("revenue"), F.max("num_rides").alias("top_rides"))
+    leaders = (weeks.join(totals.select("year", "week", F.col("top_rides").alias("num_rides")),
+                          ["year", "week", "num_rides"], "left_semi")
+               .groupBy("year", "week").agg(F.min("driver_id").alias("top_driver_id")))
+    top = weeks.join(leaders.withColumnRenamed("top_driver_id", "driver_id"), ["year", "week", "driver_id"], "left_semi")
+    out = totals.join(top, ["year", "week"])
+    return out.select("year", "week", F.col("rides").cast("long").alias("rides"), "revenue",
+                      F.col("driver_id").alias("top_driver_id"), F.col("num_rides").cast("long").alias("top_rides"),
+                      F.col("revenue_sum").alias("top_revenue"),
+                      F.try_divide(F.col("num_rides").cast("double"), F.col("rides").cast("double")).alias("ride_share"),
+                      F.try_divide(F.col("revenue_sum"), F.col("revenue")).alias("revenue_share"))

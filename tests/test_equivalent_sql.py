@@ -52,6 +52,7 @@ CASES = [
     ("fare_clamp_by_driver", value.fare_clamp_by_driver, sql.FARE_CLAMP_BY_DRIVER_SQL),
     ("stage_lapse_distribution", features.stage_lapse_distribution, sql.STAGE_LAPSE_DISTRIBUTION_SQL),
     ("driver_churn_flags", segments.driver_churn_flags, sql.DRIVER_CHURN_FLAGS_SQL),
+    ("top_account_share_by_week", value.top_account_share_by_week, sql.TOP_ACCOUNT_SHARE_BY_WEEK_SQL),
 ]
 
 
