@@ -442,3 +442,17 @@ SELECT tot.year, tot.week, tot.rides, tot.revenue, lead.top_driver_id, wk.n AS t
        wk.n / tot.rides::DOUBLE AS ride_share, CASE WHEN tot.revenue <> 0 THEN wk.rev / tot.revenue END AS revenue_share
 FROM tot JOIN lead ON tot.year = lead.year AND tot.week = lead.week
 JOIN wk ON wk.year = lead.year AND wk.week = lead.week AND wk.driver_id = lead.top_driver_id""")
+
+STAGE_LAPSE_OUTLIERS_SQL = _q("""
+, lp AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT ride_id, '{n}' AS lapse, CASE WHEN hour(accepted_at) < 6 THEN 'night' WHEN hour(accepted_at) < 12 THEN 'morning'"
+    f" WHEN hour(accepted_at) < 18 THEN 'afternoon' WHEN accepted_at IS NOT NULL THEN 'evening' END AS day_part,"
+    f" date_diff('second', {a}, {b})::DOUBLE AS v FROM pe" for n, a, b in _LAPSES) + """),
+fq AS (
+  SELECT lapse, day_part, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+  FROM lp WHERE v IS NOT NULL GROUP BY lapse, day_part)
+SELECT lp.ride_id, lp.lapse, lp.day_part, lp.v AS seconds,
+       fq.q1 - 1.5 * (fq.q3 - fq.q1) AS lower_fence, fq.q3 + 1.5 * (fq.q3 - fq.q1) AS upper_fence
+FROM lp JOIN fq ON lp.lapse = fq.lapse AND lp.day_part IS NOT DISTINCT FROM fq.day_part
+WHERE lp.v IS NOT NULL AND (lp.v < fq.q1 - 1.5 * (fq.q3 - fq.q1) OR lp.v > fq.q3 + 1.5 * (fq.q3 - fq.q1))""")

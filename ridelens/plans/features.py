@@ -9,6 +9,7 @@ from ridelens.functions.calendar import day_part, week_from_january_first
 from ridelens.operators.quantiles import exact_quantiles
 from ridelens.operators.rides import LAPSES, events_by_ride
 from ridelens.plans.context import FEATURE_COLUMNS, RideData
+from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import STAGES
 
 
@@ -205,14 +206,48 @@ def stage_lapse_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     counted per distinct value before one distributed sort (see
     :func:`exact_quantiles`).
     """
-    rides = events_by_ride(RideData(spark, data_dir).raw("ride_events"))
-    lapses = rides.select(day_part(F.hour("accepted_at")).alias("day_part"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("lapse"), F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double").alias("seconds"))
-        for name, a, b in LAPSES])))
     rows = [(r["lapse"], r["day_part"], r["n"], r["min"], r["q0"], r["q1"], r["q2"], r["max"])
-            for r in exact_quantiles(lapses, "seconds", (0.25, 0.5, 0.75), groups=("lapse", "day_part"))]
+            for r in _lapse_quartiles(_ride_lapses(spark, data_dir))]
     schema = "lapse string, day_part string, n bigint, min double, q1 double, median double, q3 double, max double"
     return spark.createDataFrame(rows, schema)
 
 
+def _ride_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long table (ride_id, day_part, lapse, seconds) over every ride of the event log."""
+    rides = events_by_ride(RideData(spark, data_dir).raw("ride_events"))
+    return rides.select("ride_id", day_part(F.hour("accepted_at")).alias("day_part"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("lapse"), F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double").alias("seconds"))
+        for name, a, b in LAPSES])))
+
+
+def _lapse_quartiles(lapses: DataFrame) -> list[dict]:
+    return exact_quantiles(lapses, "seconds", (0.25, 0.5, 0.75), groups=("lapse", "day_part"))
+
+
+def stage_lapse_outliers(spark: SparkSession, data_dir: str, coef: float = 1.5) -> DataFrame:
+    """Rides whose elapsed seconds between a stage pair lie outside the box-plot fences of their day part.
+
+    Fences are q1 - coef * IQR and q3 + coef * IQR of the exact quartiles of
+    that lapse and day part (as in :func:`stage_lapse_distribution`), for
+    quarantine review.  The lapse table is checkpointed once: it is read for
+    the quartiles and again for the comparison.  At most 15 (lapse, day part)
+    fence pairs exist, passed to the comparison as a literal map.
+    """
+    checkpoint_dir(spark)
+    lapses = _ride_lapses(spark, data_dir).where(F.col("seconds").isNotNull()).checkpoint(eager=True)
+    fences = {}
+    for r in _lapse_quartiles(lapses):
+        iqr = r["q2"] - r["q0"]
+        fences[f"{r['lapse']}|{r['day_part'] or ''}"] = (r["q0"] - coef * iqr, r["q2"] + coef * iqr)
+    schema = "ride_id string, lapse string, day_part string, seconds double, lower_fence double, upper_fence double"
+    if not fences:
+        return spark.createDataFrame([], schema)
+    key = F.concat_ws("|", F.col("lapse"), F.coalesce(F.col("day_part"), F.lit("")))
+    lo_map = F.create_map(*[x for k, (lo, _) in fences.items() for x in (F.lit(k), F.lit(lo))])
+    hi_map = F.create_map(*[x for k, (_, hi) in fences.items() for x in (F.lit(k), F.lit(hi))])
+    out = lapses.select("ride_id", "lapse", "day_part", "seconds",
+                        F.element_at(lo_map, key).alias("lower_fence"), F.element_at(hi_map, key).alias("upper_fence"))
+    return out.where((F.col("seconds") < F.col("lower_fence")) | (F.col("seconds") > F.col("upper_fence")))
+
+
 __all__ = ["FEATURE_COLUMNS"]

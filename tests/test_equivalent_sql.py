@@ -53,6 +53,7 @@ CASES = [
     ("stage_lapse_distribution", features.stage_lapse_distribution, sql.STAGE_LAPSE_DISTRIBUTION_SQL),
     ("driver_churn_flags", segments.driver_churn_flags, sql.DRIVER_CHURN_FLAGS_SQL),
     ("top_account_share_by_week", value.top_account_share_by_week, sql.TOP_ACCOUNT_SHARE_BY_WEEK_SQL),
+    ("stage_lapse_outliers", features.stage_lapse_outliers, sql.STAGE_LAPSE_OUTLIERS_SQL),
 ]
 
 
