@@ -94,9 +94,23 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], schema)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative revenue share with drivers in descending order of ride count."""
-    lv = RideData(spark, data_dir).frozen_revenue
+def revenue_concentration(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Cumulative revenue share with drivers in descending order of ride count.
+
+    With ``as_reference`` both the ride count and the revenue are counted per
+    event row of each ride (at least once per ride), as the original analysis
+    computed them on its joined table: ``num_rides`` is then the event-row
+    count and ``driver_revenue`` the weighted revenue of
+    :func:`driver_revenue_as_reference`.
+    """
+    data = RideData(spark, data_dir)
+    if as_reference:
+        checkpoint_dir(spark)
+        lv = (data.lifetime_value.where(F.col("reference_revenue").isNotNull())
+              .select("driver_id", F.col("weighted_rows").cast("long").alias("num_rides"),
+                      F.col("reference_revenue").alias("driver_revenue"))).checkpoint(eager=True)
+    else:
+        lv = data.frozen_revenue
     total = lv.agg(F.sum("driver_revenue")).first()[0]
     ordered = with_position(lv, [F.col("num_rides").desc(), F.col("driver_id").asc()], "position",
                             running_sums={"_cum": F.col("driver_revenue")})

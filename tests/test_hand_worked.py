@@ -138,3 +138,15 @@ def test_clock_offset_moves_stage_times(spark, tables):
     # 08:00:10, 23:58:10 and 12:00:10 move to 12:00:10, 03:58:10 (next day) and 16:00:10.
     assert shifted["A"]["accepted_at_total"] == pytest.approx(43210 + 14290 + 57610)
     assert shifted["A"]["accepted_at_mean"] == pytest.approx((43210 + 14290 + 57610) / 3)
+
+
+def test_concentration_as_originally_counted_per_event_row(spark, tables):
+    rows = {r["driver_id"]: r for r in value.revenue_concentration(spark, tables, as_reference=True).collect()}
+    # Distinct event rows: 15 for A's three rides, 5 for b1, none for d1 (counted once).
+    assert {d: rows[d]["num_rides"] for d in rows} == {"A": 15, "B": 5, "D": 1}
+    assert [rows[d]["position"] for d in ("A", "B", "D")] == [1, 2, 3]
+    assert [rows[d]["rank"] for d in ("A", "B", "D")] == [1.0, 2.0, 3.0]
+    total = 266.246427 + 2000.0 + 5.0
+    assert rows["A"]["cdf"] == pytest.approx(266.246427 / total, rel=1e-6)
+    assert rows["B"]["cdf"] == pytest.approx(2266.246427 / total, rel=1e-6)
+    assert rows["D"]["cdf"] == pytest.approx(1.0)
