@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import day_part, week_from_january_first
+from ridelens.functions.fares import miles, minutes
 from ridelens.operators.quantiles import exact_quantiles
 from ridelens.operators.rides import LAPSES, events_by_ride
 from ridelens.plans.context import FEATURE_COLUMNS, RideData
@@ -96,10 +97,30 @@ def onboarding_parts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.dayofmonth("onboard_date").alias("onboard_day"))
 
 
-def ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and mean ride miles and minutes."""
-    return RideData(spark, data_dir).ride_metrics.select("driver_id", "total_miles", "mean_miles",
-                                                    "total_minutes", "mean_minutes")
+def ride_stats(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:
+    """Total and mean ride miles and minutes.
+
+    With ``as_reference`` each ride counts once per event row (at least once),
+    as the original analysis computed these on its joined table: totals are
+    weighted sums and means are weighted means.  This reads the event log.
+    """
+    data = RideData(spark, data_dir)
+    if not as_reference:
+        return data.ride_metrics.select("driver_id", "total_miles", "mean_miles", "total_minutes", "mean_minutes")
+    w = F.greatest(F.col("n_events"), F.lit(1))
+    per_driver = data.grain.groupBy("driver_id").agg(
+        F.sum(w).alias("_w"),
+        F.count_if(F.col("ride_distance").isNull()).alias("_null_distance"),
+        F.count_if(F.col("ride_duration").isNull()).alias("_null_duration"),
+        F.sum(miles(F.col("ride_distance")) * w).alias("_miles"),
+        F.sum(minutes(F.col("ride_duration")) * w).alias("_minutes"))
+    known = per_driver.join(data.raw("drivers").select("driver_id"), "driver_id", "left_semi")
+    miles_ok, minutes_ok = F.col("_null_distance") == 0, F.col("_null_duration") == 0
+    return known.select("driver_id",
+                        F.when(miles_ok, F.col("_miles")).alias("total_miles"),
+                        F.when(miles_ok, F.col("_miles") / F.col("_w")).alias("mean_miles"),
+                        F.when(minutes_ok, F.col("_minutes")).alias("total_minutes"),
+                        F.when(minutes_ok, F.col("_minutes") / F.col("_w")).alias("mean_minutes"))
 
 
 def normalized_ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:

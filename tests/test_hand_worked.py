@@ -150,3 +150,16 @@ def test_concentration_as_originally_counted_per_event_row(spark, tables):
     assert rows["A"]["cdf"] == pytest.approx(266.246427 / total, rel=1e-6)
     assert rows["B"]["cdf"] == pytest.approx(2266.246427 / total, rel=1e-6)
     assert rows["D"]["cdf"] == pytest.approx(1.0)
+
+
+def test_ride_stats_as_originally_counted_per_event_row(spark, tables):
+    plain = {r["driver_id"]: r for r in features.ride_stats(spark, tables).collect()}
+    ref = {r["driver_id"]: r for r in features.ride_stats(spark, tables, as_reference=True).collect()}
+    assert set(ref) == set(plain) == {"A", "B", "D"}
+    # Every ride of A has five event rows: totals are five-fold, means unchanged.
+    assert ref["A"]["total_miles"] == pytest.approx(5 * (2 * 16093 + 200) / 1609.34)
+    assert ref["A"]["mean_miles"] == pytest.approx(plain["A"]["mean_miles"])
+    assert ref["B"]["total_minutes"] == pytest.approx(5 * 7200 / 60)
+    # d1 has no events and counts once.
+    assert ref["D"]["total_miles"] == pytest.approx(200 / 1609.34)
+    assert ref["D"]["mean_minutes"] == pytest.approx(1.0)
