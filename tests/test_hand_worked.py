@@ -163,3 +163,20 @@ def test_ride_stats_as_originally_counted_per_event_row(spark, tables):
     # d1 has no events and counts once.
     assert ref["D"]["total_miles"] == pytest.approx(200 / 1609.34)
     assert ref["D"]["mean_minutes"] == pytest.approx(1.0)
+
+
+def test_churn_flags_from_last_readable_ride_time(spark, tables):
+    import datetime
+    rows = {r["driver_id"]: r for r in segments.driver_churn_flags(spark, tables).collect()}
+    assert set(rows) == {"A", "B", "C", "D"}
+    # A's last ride is 2021-04-06 (the latest of all rides); b1 ends on 2021-03-13 despite its unreadable arrival.
+    assert rows["A"]["period_end"] == datetime.date(2021, 4, 6)
+    assert (rows["A"]["days_inactive"], rows["A"]["churned"]) == (0, False)
+    assert (rows["B"]["last_ride_date"], rows["B"]["days_inactive"], rows["B"]["churned"]) == (
+        datetime.date(2021, 3, 13), 24, True)
+    assert rows["C"]["churned"] is None and rows["D"]["last_ride_date"] is None
+    relaxed = {r["driver_id"]: r["churned"] for r in segments.driver_churn_flags(spark, tables, gap_days=30).collect()}
+    assert relaxed["B"] is False
+    later = {r["driver_id"]: r["days_inactive"] for r in
+             segments.driver_churn_flags(spark, tables, period_end="2021-04-16").collect()}
+    assert (later["A"], later["B"]) == (10, 34)

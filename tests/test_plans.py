@@ -56,3 +56,9 @@ def test_shuffle_partitions_grow_with_input_and_never_shrink(spark, sf001):
         assert size_shuffle_partitions(spark, paths) == raised
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_multi_pass_queries_read_their_checkpoint_not_the_files(spark, sf001):
+    from ridelens.plans import features
+    for query in (value.top_account_share_by_week, features.stage_lapse_outliers):
+        assert "FileScan parquet" not in physical(query(spark, sf001)), query.__name__
