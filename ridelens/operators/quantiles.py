@@ -27,17 +27,23 @@ def _rank_pair(p: float, n: int) -> tuple[int, int, float]:
     return lo, min(n, lo + 1), h - lo
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = ()) -> list[dict]:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
+                    count: str | None = None) -> list[dict]:
     """Quantiles of non-null ``value`` per group.
 
     Returns one dict per group present: the group values, ``n``, ``min``,
     ``max`` and ``q<i>`` for each probability in ``probs`` (in order).
     The number of groups must be small; the values themselves never leave
-    the executors.
+    the executors.  With ``count``, rows are already counted: that column
+    holds how many times each row's value occurs.
     """
     groups = list(groups)
-    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if count is None:
+        values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    else:
+        counted = (df.select(*groups, F.col(value).cast("double").alias("_v"), F.col(count).cast("long").alias("_c"))
+                   .where(F.col("_v").isNotNull() & (F.col("_c") > 0)))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
     # _cum: rows up to and including this distinct value, over all groups in order.
     positioned = (with_position(counted, order, "_pos", running_sums={"_cum": F.col("_c")})

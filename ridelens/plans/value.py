@@ -42,11 +42,16 @@ def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, missing count, mean and exact quartiles of limited fares of known drivers' rides."""
     data = RideData(spark, data_dir)
     rides = priced_rides(data.rides).join(data.raw("drivers").select("driver_id"), "driver_id", "left_semi")
-    fares = rides.select("price_per_trip_adj").persist()
-    n, missing, mean = fares.agg(F.count(F.lit(1)), F.count_if(F.col("price_per_trip_adj").isNull()),
-                                 F.avg("price_per_trip_adj")).first()
-    q = exact_quantiles(fares, "price_per_trip_adj", QUARTILES)
-    fares.unpersist()
+    # One row per distinct fare (null included) with its ride count: read twice, so computed once.
+    checkpoint_dir(spark)
+    counted = rides.groupBy("price_per_trip_adj").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    fare, rides_n = F.col("price_per_trip_adj"), F.col("n")
+    n, missing, total, priced = counted.agg(
+        F.sum(rides_n), F.sum(F.when(fare.isNull(), rides_n)), F.sum(fare * rides_n),
+        F.sum(F.when(fare.isNotNull(), rides_n))).first()
+    n, missing = n or 0, missing or 0
+    mean = total / priced if priced else None
+    q = exact_quantiles(counted, "price_per_trip_adj", QUARTILES, count="n")
     row = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
     schema = "n bigint, missing bigint, min double, q1 double, median double, mean double, q3 double, max double"
     return spark.createDataFrame([(n, missing, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], schema)

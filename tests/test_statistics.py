@@ -176,3 +176,16 @@ def test_quantiles_with_null_group_single_row_and_heavy_ties(spark):
         want = np.percentile(vals, [0, 10, 25, 50, 75, 100])
         assert [got[g][f"q{i}"] for i in range(6)] == pytest.approx(list(want), rel=1e-12), g
         assert got[g]["n"] == len(vals) and got[g]["min"] == vals.min() and got[g]["max"] == vals.max()
+
+
+def test_quantiles_of_counted_values_equal_expanded_values(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 30, size=40).astype(float)
+    counts = rng.integers(0, 6, size=40)
+    # Equal values may repeat across rows; zero and null counts add nothing.
+    rows = [(float(v), int(c)) for v, c in zip(values, counts)] + [(None, 3), (4.0, None)]
+    df = spark.createDataFrame(rows, "v double, c long")
+    got = exact_quantiles(df, "v", (0.1, 0.5, 0.9), count="c")[0]
+    expanded = np.repeat(values, counts)
+    assert [got["q0"], got["q1"], got["q2"]] == pytest.approx(list(np.percentile(expanded, [10, 50, 90])), rel=1e-12)
+    assert got["n"] == len(expanded)
