@@ -51,10 +51,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             own = np.sort(grams[at:at + count - width + 1])
             yield own[np.concatenate(([True], own[1:] != own[:-1]))]
         elif count:
-            short = np.uint64(count)
-            for word in words[at:at + count]:
-                short = mix(np.array([short + word], dtype=np.uint64))[0]
-            yield np.array([short], dtype=np.uint64)
+            whole = np.array([count], dtype=np.uint64)
+            for i in range(at, at + count):
+                whole = mix(whole + words[i:i + 1])
+            yield whole
         else:
             yield np.zeros(0, dtype=np.uint64)
         at += count
@@ -205,3 +205,19 @@ def _set_hash(grams: np.ndarray) -> int:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return group_similar_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """Keep the row with the smallest ``doc_id`` of every group of similar texts, with all its columns.
+
+    Exactly repeated rows count once.  Rows without an id are kept.
+    """
+    groups = group_similar_texts(docs, width, min_percent)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    single = docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    if repeated.isEmpty():
+        return single
+    # Only rows whose id occurs more than once need comparing as a whole.
+    return (single.join(repeated, "doc_id", "left_anti")
+            .unionByName(single.join(repeated, "doc_id", "left_semi").distinct()))
