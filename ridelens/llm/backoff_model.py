@@ -17,6 +17,8 @@ partitions by the word that follows.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -85,10 +87,15 @@ def _binary(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
+def _small(values: np.ndarray, kind: str) -> bytes:
+    """Counts, which are mostly tiny, compressed."""
+    return zlib.compress(_binary(values, kind), 1)
+
+
 def _joined(answers: pa.Table, column: str, kind: str) -> np.ndarray:
     """Answers of all partitions to one chunk, in the order of the partitions."""
     rows = sorted(zip(answers.column("part").to_pylist(), answers.column(column).to_pylist()))
-    return np.frombuffer(b"".join(value for _, value in rows), dtype=kind)
+    return np.frombuffer(b"".join(zlib.decompress(value) for _, value in rows), dtype=kind)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -125,20 +132,20 @@ def _ask_words(rows: pa.Table, partitions: int) -> pa.Table:
     chunk, asker = _Chunk(rows), rows.column("chunk")[0].as_py()
     cuts = np.searchsorted(chunk.words, np.array([(p << 64) // partitions for p in range(partitions)], dtype=np.uint64))
     cuts = np.append(cuts, len(chunk.words))
-    return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _binary(chunk.word_counts[a:b], "<u4"))
+    return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _small(chunk.word_counts[a:b], "<u4"))
                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], _WORDS_ASKED)
 
 
 def _answer_words(asked: pa.Table) -> pa.Table:
     blocks = [np.frombuffer(b, dtype="<u8") for b in asked.column("keys").to_pylist()]
-    counts = np.frombuffer(b"".join(asked.column("counts").to_pylist()), dtype="<u4")
+    counts = np.frombuffer(b"".join(map(zlib.decompress, asked.column("counts").to_pylist())), dtype="<u4")
     keys = np.concatenate(blocks)
     totals, sample, sums = _summed(keys, counts)
     real = (keys[sample] != _START) & (sums > 0)
     facts = int(sums[real].sum()), int(real.sum()), int((sums[real] == 1).sum())
     ends = np.cumsum([len(b) for b in blocks])
     askers, part = asked.column("asker").to_pylist(), asked.column("part")[0].as_py()
-    return _table([(asker, part, _binary(totals[end - len(block):end], "<u8"), *(facts if not i else (0, 0, 0)))
+    return _table([(asker, part, _small(totals[end - len(block):end], "<u8"), *(facts if not i else (0, 0, 0)))
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
@@ -154,14 +161,16 @@ def _ask_pairs(rows: pa.Table, words: pa.Table, partitions: int) -> pa.Table:
         if b > a:
             heads = np.flatnonzero(chunk.group_start[a:b])
             out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"),
-                        _binary(chunk.pair_counts[a:b], "<u4"), _binary(chunk.words[chunk.first[a:b][heads]], "<u8"),
-                        _binary(np.diff(np.append(heads, b - a)), "<u4"), _binary(totals[chunk.second[a:b]], "<u8")))
+                        _small(chunk.pair_counts[a:b], "<u4"), _binary(chunk.words[chunk.first[a:b][heads]], "<u8"),
+                        _small(np.diff(np.append(heads, b - a)), "<u4"), _small(totals[chunk.second[a:b]], "<u8")))
     return _table(out, _PAIRS_ASKED)
 
 
 def _answer_pairs(asked: pa.Table) -> pa.Table:
     def whole(column: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
         blocks = asked.column(column).to_pylist()
+        if column not in ("keys", "heads"):
+            blocks = list(map(zlib.decompress, blocks))
         size = np.dtype(kind).itemsize
         return np.frombuffer(b"".join(blocks), dtype=kind), np.cumsum([len(b) // size for b in blocks])
 
@@ -183,8 +192,8 @@ def _answer_pairs(asked: pa.Table) -> pa.Table:
     out, pair_start, head_start = [], 0, 0
     for i, (asker, pair_end, head_end) in enumerate(zip(askers, pair_ends.tolist(), head_ends.tolist())):
         own = mine[head_start:head_end]
-        out.append((asker, part, _binary(totals[pair_start:pair_end], "<u8"), _binary(followers[own], "<f8"),
-                    _binary(classes[own], "<u4"), *(facts if not i else [0] * len(facts))))
+        out.append((asker, part, _small(totals[pair_start:pair_end], "<u8"), _small(followers[own], "<f8"),
+                    _small(classes[own], "<u4"), *(facts if not i else [0] * len(facts))))
         pair_start, head_start = pair_end, head_end
     return _table(out, _PAIRS_ANSWERED)
 

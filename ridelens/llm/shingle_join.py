@@ -170,19 +170,19 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
         "component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("gram"))
-    placed = placed.join(mixed, "gram").checkpoint()
+    placed = placed.join(mixed, "gram").join(classes.select("node", "rarest"), "node").checkpoint()
     a, b = placed.alias("a"), placed.alias("b")
-    counted = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
-                      & (F.col("a.component") != F.col("b.component"))
-                      & _similar_sizes(F.col("a.size"), F.col("b.size"), min_percent))
-               .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.size").alias("a_size"),
-                        F.col("b.size").alias("b_size"), F.col("a.component").alias("a_group"),
-                        F.col("b.component").alias("b_group"))
-               .agg(F.count(F.lit(1)).alias("overlap")))
-    # Common n-grams outside this block of columns lie past the end of one of the two blocks.
-    outside = F.ceil(F.greatest("a_size", "b_size") * min_percent / 100) - 1
-    needed = (F.col("a_size") + F.col("b_size")) * min_percent
-    possible = counted.where((F.col("overlap") + outside) * (100 + min_percent) >= needed).checkpoint()
+    common = F.array_intersect("a.rarest", "b.rarest")
+    # Common n-grams outside this block of columns lie past the end of one of the two rows.
+    outside = F.ceil(F.greatest("a.size", "b.size") * min_percent / 100) - 1
+    enough = (F.size(common) + outside) * (100 + min_percent) >= (F.col("a.size") + F.col("b.size")) * min_percent
+    # A pair sharing several columns is taken up in the first of them only.
+    possible = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
+                       & (F.col("a.component") != F.col("b.component"))
+                       & _similar_sizes(F.col("a.size"), F.col("b.size"), min_percent)
+                       & (F.array_min(common) == F.col("a.gram")) & enough)
+                .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                        F.col("a.component").alias("a_group"), F.col("b.component").alias("b_group")).checkpoint())
     late = (product(possible.select("a", "b")).join(possible, ["a", "b"])
             .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
     merged = connected_components(late).select(F.col("node").alias("component"), F.col("component").alias("merged"))
