@@ -105,16 +105,17 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
     z, zw = _gauss_legendre(-8.5, 8.5, 240)
     phi_z = np.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
     cdf_z = normal_cdf(z)
-    if df is None or math.isinf(df) or df > 1e6:
+    if df is None or math.isinf(df):
         return float(min(1.0, _range_cdf_given_scale(np.array([q]), k, z, zw, phi_z, cdf_z)[0]))
     spread = math.sqrt(1.0 / (2.0 * df))
-    lo, hi = max(1e-9, 1.0 - 14.0 * spread), 1.0 + 14.0 * spread + (6.0 / df if df < 10 else 0.0)
-    s, sw = _gauss_legendre(lo, hi, 240)
-    log_density = (df / 2.0) * math.log(df) + (df - 1.0) * np.log(s) - df * s * s / 2.0 \
-        - math.lgamma(df / 2.0) - (df / 2.0 - 1.0) * math.log(2.0)
-    density = np.exp(log_density)
-    values = _range_cdf_given_scale(q * s, k, z, zw, phi_z, cdf_z)
-    return float(min(1.0, max(0.0, (values * density * sw).sum())))
+    # The scale is 1 + u.  Its density is written in u and normalised by the same
+    # quadrature, so no large terms cancel however many degrees of freedom there are.
+    lo, hi = max(1e-9 - 1.0, -14.0 * spread), 14.0 * spread + (6.0 / df if df < 10 else 0.0)
+    u, uw = _gauss_legendre(lo, hi, 240)
+    log_density = df * (np.log1p(u) - u - u * u / 2.0) - np.log1p(u)
+    weights = np.exp(log_density - log_density.max()) * uw
+    values = _range_cdf_given_scale(q * (1.0 + u), k, z, zw, phi_z, cdf_z)
+    return float(min(1.0, max(0.0, (values * weights).sum() / weights.sum())))
 
 
 def studentized_range_upper_p(q: float | None, k: int, df: float) -> float | None:

@@ -217,12 +217,16 @@ class Fit:
         return None
 
     def prediction(self, terms: Sequence[Term]) -> Column:
-        """Fitted value as a column expression; null if any used predictor is null."""
+        """Fitted value as a column expression; null if any predictor is null or nothing could be fitted.
+
+        Aliased terms add nothing, but a null in one of them still voids the prediction.
+        """
+        if self.estimate[0] is None:
+            return F.lit(None).cast("double")
         by_name = {t.name: t for t in terms}
-        expr = F.lit(self.estimate[0] or 0.0)
+        expr = F.lit(self.estimate[0])
         for name, est in zip(self.names[1:], self.estimate[1:]):
-            if est is not None:
-                expr = expr + F.lit(est) * by_name[name].expr
+            expr = expr + F.lit(est or 0.0) * by_name[name].expr
         return expr
 
 

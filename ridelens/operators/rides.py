@@ -8,6 +8,8 @@ a separate distinct step; the raw row count is kept for quality checks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +55,20 @@ def parsed_events(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataF
     return events_raw.withColumn("event_time", shift_seconds(parse_event_time(F.col("timestamp")), clock_offset_seconds))
 
 
-def events_by_ride(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataFrame:
+def events_by_ride(events_raw: DataFrame, clock_offset_seconds: int = 0,
+                   stages: Sequence[str] = STAGES) -> DataFrame:
     """One row per ride_id of the event log.
 
+    With fewer ``stages`` only their rows are read: the filter reaches the scan,
+    and the columns of the other stages are empty.
+
     For each stage ``s``: ``has_s`` (a row exists), ``s`` (its readable time)
     and ``bad_s`` (its row has a missing or unreadable time).  ``n_rows``
     counts raw rows with repeats, ``n_events`` distinct rows and
     ``n_unreadable`` distinct rows without a readable time.
     """
+    if set(stages) != set(STAGES):
+        events_raw = events_raw.where(F.col("event").isin(*stages))
     ev = parsed_events(events_raw, clock_offset_seconds)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for s in STAGES:
@@ -82,7 +90,7 @@ def priced_rides(rides: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame
 
 
 def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DEFAULT_RATES,
-               clock_offset_seconds: int = 0) -> DataFrame:
+               clock_offset_seconds: int = 0, stages: Sequence[str] = STAGES) -> DataFrame:
     """Distinct rides with fares, left-joined to their per-ride event summary.
 
     Rides without events keep null stage columns and ``n_events = 0``.  Both
@@ -90,7 +98,7 @@ def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DE
     aggregation, so the join adds no further exchange.
     """
     rides = priced_rides(distinct_rides(rides_raw), rates)
-    joined = rides.join(events_by_ride(events_raw, clock_offset_seconds), "ride_id", "left")
+    joined = rides.join(events_by_ride(events_raw, clock_offset_seconds, stages), "ride_id", "left")
     filled = joined.withColumn("n_events", F.coalesce(F.col("n_events"), F.lit(0)))
     filled = filled.withColumn("n_unreadable", F.coalesce(F.col("n_unreadable"), F.lit(0)))
     filled = filled.withColumn("last_event_time", F.greatest(*[F.col(s) for s in STAGES]))

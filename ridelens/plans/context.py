@@ -25,7 +25,7 @@ from ridelens.operators.drivers import (
     ride_summary,
     weighted_weekly_revenue_from_weeks,
 )
-from ridelens.operators.rides import distinct_drivers, distinct_rides, priced_rides, ride_grain
+from ridelens.operators.rides import STAGES, distinct_drivers, distinct_rides, priced_rides, ride_grain
 from ridelens.session import checkpoint_dir
 from ridelens.sources.tables import read_table
 
@@ -44,11 +44,16 @@ class RideData:
     """Lazily derived frames over ``<data_dir>/{drivers,rides,ride_events}.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, rates: RateCard = DEFAULT_RATES,
-                 tables: dict[str, DataFrame] | None = None, clock_offset_seconds: int = 0):
+                 tables: dict[str, DataFrame] | None = None, clock_offset_seconds: int = 0,
+                 stages: tuple[str, ...] = STAGES):
         self.spark = spark
         self.data_dir = data_dir
         self.rates = rates
         self._tables = tables or {}
+        # Stages of the event log that the query needs; rows of other stages are filtered in the scan.
+        self.stages = stages
+        # Where a job of this run wrote the feature table, once it has.
+        self.features_path: str | None = None
         # Seconds added to every stage time, for exports whose clock is shifted; 0 reads times as written.
         self.clock_offset_seconds = clock_offset_seconds
 
@@ -109,7 +114,8 @@ class RideData:
     @cached_property
     def grain(self) -> DataFrame:
         """Distinct rides (of any driver) with fares and stage times."""
-        return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates, self.clock_offset_seconds)
+        return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates, self.clock_offset_seconds,
+                          self.stages)
 
     @cached_property
     def weeks(self) -> DataFrame:

@@ -49,8 +49,12 @@ def normalized_stage_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("driver_id", "requested_arrived_norm", "accepted_arrived_norm", "requested_dropped_off_norm")
 
 
+# Queries about accepted rides read one stage of the event log.
+ACCEPTED = ("accepted_at",)
+
+
 def _with_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RideData(spark, data_dir).metrics.where(F.col("accepted_at_count") > 0)
+    return RideData(spark, data_dir, stages=ACCEPTED).metrics.where(F.col("accepted_at_count") > 0)
 
 
 def mean_active_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +86,11 @@ def rides_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     Rides are first reduced to (driver, day part) counts, so the join with the
     revenue drivers happens at driver grain.
     """
-    data = RideData(spark, data_dir)
+    data = RideData(spark, data_dir, stages=ACCEPTED)
     per_driver = (data.grain.where(F.col("has_accepted_at"))
                   .groupBy("driver_id", day_part(F.hour("accepted_at")).alias("day_part"))
                   .agg(F.count(F.lit(1)).alias("n")))
-    kept = per_driver.join(data.lifetime_value.select("driver_id"), "driver_id", "left_semi")
+    kept = per_driver.join(data.revenue.select("driver_id"), "driver_id", "left_semi")
     return kept.groupBy("day_part").agg(F.sum("n").cast("long").alias("n_rides"))
 
 
@@ -149,14 +153,14 @@ def surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean revenue per active (year, week) of acceptance, per revenue driver."""
-    lv = RideData(spark, data_dir).lifetime_value
+    lv = RideData(spark, data_dir, stages=ACCEPTED).lifetime_value
     return lv.select("driver_id", F.col("active_weeks").cast("long").alias("active_weeks"), "weekly_driver_revenue")
 
 
 def weekly_revenue_as_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue weighted by rides per week, week numbers without the year."""
-    data = RideData(spark, data_dir)
-    return (data.lifetime_value.select("driver_id").join(data.weekly_weighted, "driver_id", "left")
+    data = RideData(spark, data_dir, stages=ACCEPTED)
+    return (data.revenue.select("driver_id").join(data.weekly_weighted, "driver_id", "left")
             .select("driver_id", F.coalesce(F.col("active_weeks"), F.lit(0)).cast("long").alias("active_weeks"),
                     "weekly_driver_revenue"))
 
@@ -212,7 +216,7 @@ def ride_stage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_active_drivers(spark: SparkSession, data_dir: str, rsd: float = 0.008) -> DataFrame:
     """Distinct drivers (HyperLogLog++ sketch) and exact distinct rides per week of acceptance."""
-    grain = RideData(spark, data_dir).grain.where(F.col("accepted_at").isNotNull())
+    grain = RideData(spark, data_dir, stages=ACCEPTED).grain.where(F.col("accepted_at").isNotNull())
     return (grain.groupBy(F.year("accepted_at").alias("year"), week_from_january_first(F.col("accepted_at")).alias("week"))
             .agg(F.approx_count_distinct("driver_id", rsd).alias("active_drivers"),
                  F.count(F.lit(1)).alias("rides")))

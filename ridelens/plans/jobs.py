@@ -1,13 +1,17 @@
 """End-to-end jobs that write their tables for later jobs and reports.
 
-Every job writes with overwrite, so a rerun replaces its output and never
-duplicates rows.  Outputs go to ``output_dir`` (by default a folder under the
-session's warehouse keyed by the input folder).  Later jobs read the tables
-earlier ones wrote, which also cuts the lineage between stages.
+Every run writes to a new folder under ``output_dir`` (by default a folder under
+the session's warehouse keyed by the input folder) and then names it as the latest,
+so a rerun replaces its output in one step and jobs may run side by side.  A job
+builds all it needs from its own input and reads back the tables it wrote itself,
+which also cuts the lineage between its steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +22,21 @@ from ridelens.operators.quantiles import exact_quantiles
 from ridelens.plans import factors, tenure, value
 from ridelens.plans.context import RideData
 from ridelens.plans.features import complete_features
-from ridelens.session import default_output_dir, size_shuffle_partitions
+from ridelens.session import run_folder, size_shuffle_partitions
 from ridelens.sources.ingest import ingest_summary, read_clean
 from ridelens.sources.tables import RAW_SCHEMAS, read_table
 
 
-def _out(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """The job's output folder, after sizing shuffle partitions to the job's input."""
+@contextmanager
+def _run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> Iterator[str]:
+    """A new output folder, with shuffle partitions sized to the input for as long as the job runs."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     size_shuffle_partitions(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in RAW_SCHEMAS])
-    return output_dir or default_output_dir(spark, data_dir)
+    try:
+        with run_folder(spark, data_dir, output_dir, job) as out:
+            yield out
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -34,13 +44,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 def value_tables(data: RideData, out: str) -> DataFrame:
     spark = data.spark
     lv_written = _write(data.revenue, f"{out}/value/lifetime_value_input")
@@ -63,28 +66,28 @@ def value_tables(data: RideData, out: str) -> DataFrame:
 
 def driver_lifetime_value_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price rides, total revenue per known driver, rank by ride count with the cumulative share; write all."""
-    return value_tables(RideData(spark, data_dir), _out(spark, data_dir, output_dir))
+    with _run(spark, data_dir, output_dir, "lifetime_value") as out:
+        return value_tables(RideData(spark, data_dir), out)
 
 
 def feature_table(data: RideData, out: str) -> DataFrame:
-    return _write(data.features, f"{out}/features/driver_features")
+    """Write the feature table once per run and serve the written one to what follows."""
+    path = f"{out}/features/driver_features"
+    if path != data.features_path:
+        data.use_features(_write(data.features, path))
+        data.features_path = path
+    return data.features
 
 
 def driver_feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the wide per-driver feature table (replaced on rerun)."""
-    return feature_table(RideData(spark, data_dir), _out(spark, data_dir, output_dir))
-
-
-def _written_features(spark: SparkSession, data: RideData, out: str) -> DataFrame:
-    path = f"{out}/features/driver_features"
-    if not _exists(spark, path):
-        feature_table(data, out)
-    return spark.read.parquet(path)
+    with _run(spark, data_dir, output_dir, "features") as out:
+        return feature_table(RideData(spark, data_dir), out)
 
 
 def factor_tables(data: RideData, out: str) -> DataFrame:
     spark = data.spark
-    data.use_features(_written_features(spark, data, out))
+    feature_table(data, out)
     complete = complete_features(data).persist()
     screen = spark.createDataFrame(factors.screen_rows(complete), factors.SCREEN_SCHEMA)
     groups = factors._revenue_groups(data, "day_part")
@@ -107,12 +110,13 @@ def factor_tables(data: RideData, out: str) -> DataFrame:
 
 def driver_factor_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the written feature table: correlation screen, ANOVA, Tukey, correlation matrix and revenue model."""
-    return factor_tables(RideData(spark, data_dir), _out(spark, data_dir, output_dir))
+    with _run(spark, data_dir, output_dir, "factors") as out:
+        return factor_tables(RideData(spark, data_dir), out)
 
 
 def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: float = 180.0, seed: int = 42) -> DataFrame:
     spark = data.spark
-    data.use_features(_written_features(spark, data, out))
+    feature_table(data, out)
     m, models = tenure.ladder_moments(data, [tenure.REPORT_LADDER, tenure.FINAL_LADDER])
     coef_rows, fit_rows = [], []
     for name, terms in models.items():
@@ -132,12 +136,17 @@ def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: flo
 
 def tenure_projection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tenure model ladders, cross-validated degree and the projected mean lifetime; write all."""
-    return projection_tables(RideData(spark, data_dir), _out(spark, data_dir, output_dir))
+    with _run(spark, data_dir, output_dir, "tenure") as out:
+        return projection_tables(RideData(spark, data_dir), out)
 
 
 def driver_value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ingest, value, feature, factor and projection jobs in order and write one headline row."""
-    out = _out(spark, data_dir, output_dir)
+    with _run(spark, data_dir, output_dir, "report") as out:
+        return report_tables(spark, data_dir, out)
+
+
+def report_tables(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     raw = {n: read_table(spark, data_dir, n) for n in ("drivers", "rides", "ride_events")}
     ingest_summary(spark, raw, out)
     clean = read_clean(spark, out)

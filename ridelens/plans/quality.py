@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.parsing import parse_event_time
+from ridelens.operators.rides import events_by_ride
 from ridelens.plans.context import RideData
-from ridelens.session import default_output_dir
+from ridelens.session import run_folder
 from ridelens.sources.tables import RAW_SCHEMAS, STAGES
 
 
@@ -38,8 +38,7 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = data.rides.select("ride_id", "driver_id")
     orphan_rides = rides.join(data.drivers.select("driver_id"), "driver_id", "left_anti").select(
         F.lit("ride").alias("kind"), "ride_id", F.col("driver_id").alias("parent_id"), F.lit(1).cast("long").alias("n_rows"))
-    events = data.raw("ride_events").distinct()
-    per_ride = events.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_ride = events_by_ride(data.raw("ride_events")).select("ride_id", F.col("n_events").cast("long").alias("n_rows"))
     orphan_events = per_ride.join(rides.select("ride_id"), "ride_id", "left_anti").select(
         F.lit("event").alias("kind"), "ride_id", F.lit(None).cast("string").alias("parent_id"), "n_rows")
     return orphan_rides.unionByName(orphan_events)
@@ -51,8 +50,11 @@ def ride_event_quality(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes the table, and the rides with missing, repeated or unreadable events
     to a quarantine table, under ``output_dir``.
     """
-    out = output_dir or default_output_dir(spark, data_dir)
-    checks = ride_event_checks(spark, data_dir)
+    with run_folder(spark, data_dir, output_dir, "ride_event_quality") as out:
+        return _write_event_quality(spark, ride_event_checks(spark, data_dir), out)
+
+
+def _write_event_quality(spark: SparkSession, checks: DataFrame, out: str) -> DataFrame:
     checks.write.mode("overwrite").parquet(f"{out}/quality/ride_event_quality")
     written = spark.read.parquet(f"{out}/quality/ride_event_quality")
     flagged = written.where((F.size("missing_stages") > 0) | (F.col("n_rows") > F.col("n_distinct"))
@@ -64,13 +66,7 @@ def ride_event_quality(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ride_event_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-ride event checks, not written."""
     data = RideData(spark, data_dir)
-    ev = data.raw("ride_events").withColumn("_t", parse_event_time(F.col("timestamp")))
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for s in STAGES:
-        is_s = F.col("event") == F.lit(s)
-        aggs += [F.bool_or(is_s).alias(f"has_{s}"), F.max(F.when(is_s, F.col("_t"))).alias(s),
-                 F.bool_or(is_s & F.col("_t").isNull()).alias(f"bad_{s}")]
-    per_ride = ev.groupBy("ride_id").agg(*aggs)
+    per_ride = events_by_ride(data.raw("ride_events")).drop("n_events", "n_unreadable")
     # Distinct event rows are distinct (ride, stage) pairs, since repeats are identical copies.
     n_distinct = sum(F.coalesce(F.col(f"has_{s}"), F.lit(False)).cast("long") for s in STAGES)
     n_unreadable = sum(F.coalesce(F.col(f"bad_{s}"), F.lit(False)).cast("long") for s in STAGES)

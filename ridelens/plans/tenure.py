@@ -257,3 +257,20 @@ def projected_lifetime(spark: SparkSession, data_dir: str, degree: int = 7, mult
     row = projection(RideData(spark, data_dir), degree, multiplier)
     schema = "degree int, multiplier double, n bigint, mean_predicted_tenure double, projected_lifetime double"
     return spark.createDataFrame([row], schema)
+
+
+def tenure_predictions(spark: SparkSession, data_dir: str, degree: int = 7) -> DataFrame:
+    """Observed and fitted tenure of every feature-table driver, numbered by observed tenure.
+
+    The fit is the polynomial model of ``projected_lifetime``; a driver with a
+    missing predictor has no fitted value.
+    """
+    data = RideData(spark, data_dir)
+    rows = _poly_rows(complete_features(data))
+    terms = polynomial_terms(*_scale_bounds(rows), degree)
+    m, _ = moments(rows, RESPONSE, terms)
+    fit, _ = solve(m, [t.name for t in terms])
+    scored = data.frozen_features.select("driver_id", F.col(RESPONSE).alias("tenure_days"),
+                                         fit.prediction(terms).alias("pred"))
+    scored = scored.withColumn("residual", F.col("tenure_days") - F.col("pred"))
+    return with_position(scored, [F.col("tenure_days").asc_nulls_last(), F.col("driver_id").asc()], "position")

@@ -164,7 +164,7 @@ def top_account_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     The (driver, week) table is read three times, so it is checkpointed once.
     """
     checkpoint_dir(spark)
-    weeks = (RideData(spark, data_dir).weeks.where(F.col("week").isNotNull())
+    weeks = (RideData(spark, data_dir, stages=("accepted_at",)).weeks.where(F.col("week").isNotNull())
              .select("driver_id", "year", "week", "num_rides", "revenue_sum")).checkpoint(eager=True)
     totals = weeks.groupBy("year", "week").agg(
         F.sum("num_rides").alias("rides"), F.sum("revenue_sum").alias("revenue"), F.max("num_rides").alias("top_rides"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream deduplication must remember every ride key ever seen (copies may
     # arrive at any time), so state lives in RocksDB on local disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -90,3 +95,40 @@ def default_output_dir(spark: SparkSession, data_dir: str) -> str:
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{warehouse.rstrip('/')}/ridelens/{key}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> Iterator[str]:
+    """A new folder for the tables of one run of ``job``, named by a pointer once the run is complete.
+
+    Runs never write where another one reads or writes, so jobs may run side by
+    side, and a run that stops half-way leaves the earlier tables as they were.
+    ``latest_run`` tells the folder of the last complete run.
+    """
+    root = output_dir or default_output_dir(spark, data_dir)
+    folder = f"{root}/{job}/run-{uuid.uuid4().hex}"
+    yield folder
+    _replace_file(spark, f"{root}/{job}/latest", folder)
+
+
+def latest_run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str | None:
+    """Folder of the last complete run of ``job``, if there is one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir or default_output_dir(spark, data_dir)}/{job}/latest")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.text(path.toString()).first()[0]
+
+
+def _replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to a small file in one step: readers see the old content or the new, never a part."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target, new = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    conf = spark._jsc.hadoopConfiguration()
+    stream = new.getFileSystem(conf).create(new)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    overwrite = getattr(hadoop, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = overwrite
+    files = hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf)
+    files.rename(new, target, options)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import is_unreadable, parse_event_time, parse_onboard_date
-from ridelens.session import default_output_dir
+from ridelens.session import run_folder
 from ridelens.sources.tables import RAW_SCHEMAS, read_table, text_schema
 
 CLEAN_TABLES = ("drivers", "rides", "ride_events")
@@ -69,9 +69,9 @@ def ingest_summary(spark: SparkSession, raw: dict[str, DataFrame], output_dir: s
 
 def ingest_ride_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the raw Parquet tables with declared schemas and write clean typed tables and a quarantine."""
-    out = output_dir or default_output_dir(spark, data_dir)
     raw = {n: read_table(spark, data_dir, n) for n in CLEAN_TABLES}
-    return ingest_summary(spark, raw, out)
+    with run_folder(spark, data_dir, output_dir, "ingest") as out:
+        return ingest_summary(spark, raw, out)
 
 
 def read_csv_exports(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
