@@ -131,13 +131,11 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
     described = docs.mapInArrow(
         describe, f"doc_id {id_type}, size long, node long, rarest array<long>").checkpoint()
     classes = (described.where("size > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("rarest").alias("rarest")))
-    columns = classes.select(F.explode("rarest").alias("gram"), "node", "size", "first_id")
-    leaders = columns.groupBy("gram").agg(
-        F.min(F.struct("first_id", "node", "size")).alias("leader"), F.count(F.lit(1)).alias("holders"))
-    shared = (columns.join(leaders.where("holders > 1"), "gram")
-              .select("gram", "node", "size", "first_id", F.col("leader.node").alias("leader"),
-                      F.col("leader.size").alias("leader_size")).checkpoint())
+               .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
+               .checkpoint())
+    columns = classes.select(F.explode("rarest").alias("gram"), "node")
+    leaders = columns.groupBy("gram").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("holders"))
+    shared = columns.join(leaders.where("holders > 1").drop("holders"), "gram").checkpoint()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,39 +146,45 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
                     [pa.array([_set_hash(grams) for grams in sets], pa.int64()),
                      pa.array([grams.view(np.int64) for grams in sets], pa.list_(pa.int64()))], names=["node", "grams"])
 
-    members = shared.select("node", F.col("first_id").alias("doc_id")).distinct()
-    rows = (docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-            .mapInArrow(spell, "node long, grams array<long>").checkpoint())
-
     def product(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose overlap over all columns is large enough."""
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ids = classes.select("node", F.col("first_id").alias("doc_id")).join(nodes, "node", "left_semi")
+        rows = (docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+                .mapInArrow(spell, "node long, grams array<long>").checkpoint())
         overlap = F.size(F.array_intersect("a_grams", "b_grams"))
         union = F.size("a_grams") + F.size("b_grams") - overlap
         return (pairs.join(rows.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
                 .join(rows.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
                 .where(overlap * 100 >= union * min_percent).select("a", "b").distinct())
 
-    with_leader = (shared.where((F.col("node") != F.col("leader"))
-                                & _similar_sizes(F.col("size"), F.col("leader_size"), min_percent))
-                   .select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+    def enough(common: Column, a_size: Column, b_size: Column) -> Column:
+        """Whether the overlap in the rarest columns leaves a pair any chance."""
+        # Common n-grams outside this block of columns lie past the end of one of the two rows.
+        outside = F.ceil(F.greatest(a_size, b_size) * min_percent / 100) - 1
+        return (_similar_sizes(a_size, b_size, min_percent)
+                & ((F.size(common) + outside) * (100 + min_percent) >= (a_size + b_size) * min_percent))
+
+    sizes = classes.select("node", "size", "rarest")
+    with_leader = (shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+                   .join(sizes.toDF("a", "a_size", "a_rarest"), "a").join(sizes.toDF("b", "b_size", "b_rarest"), "b")
+                   .where(enough(F.array_intersect("a_rarest", "b_rarest"), F.col("a_size"), F.col("b_size")))
+                   .select("a", "b").checkpoint())
     groups = connected_components(product(with_leader)).checkpoint()
 
     # What is left to compare: columns whose texts are not yet all in one group.
-    placed = shared.select("gram", "node", "size").join(groups, "node", "left").withColumn(
+    placed = shared.select("gram", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("gram"))
-    placed = placed.join(mixed, "gram").join(classes.select("node", "rarest"), "node").checkpoint()
+    placed = placed.join(mixed, "gram").join(sizes, "node").checkpoint()
     a, b = placed.alias("a"), placed.alias("b")
     common = F.array_intersect("a.rarest", "b.rarest")
-    # Common n-grams outside this block of columns lie past the end of one of the two rows.
-    outside = F.ceil(F.greatest("a.size", "b.size") * min_percent / 100) - 1
-    enough = (F.size(common) + outside) * (100 + min_percent) >= (F.col("a.size") + F.col("b.size")) * min_percent
     # A pair sharing several columns is taken up in the first of them only.
     possible = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
                        & (F.col("a.component") != F.col("b.component"))
-                       & _similar_sizes(F.col("a.size"), F.col("b.size"), min_percent)
-                       & (F.array_min(common) == F.col("a.gram")) & enough)
+                       & (F.array_min(common) == F.col("a.gram"))
+                       & enough(common, F.col("a.size"), F.col("b.size")))
                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
                         F.col("a.component").alias("a_group"), F.col("b.component").alias("b_group")).checkpoint())
     late = (product(possible.select("a", "b")).join(possible, ["a", "b"])
