@@ -5,7 +5,9 @@ the matrix with itself holds the size of every overlap.  It is worked out in two
 blocks of columns.  The first holds each text's rarest n-grams, just enough of
 them that two similar texts must share one: those columns are nearly empty, so
 their product is cheap, and the overlap counted there, together with the sizes
-of the two sets, already rules out most pairs.  Only pairs that pass get the
+of the two sets, already rules out most pairs.  So does a map of 512 bits per
+text, the parity of its n-grams in each of 512 hash ranges: two sets differ in at
+least as many n-grams as their maps differ in bits.  Only pairs that pass get the
 product over all their columns.
 
 Rarity comes from a sketch of fixed size that counts the n-grams of all texts.
@@ -33,6 +35,8 @@ from ridelens.session import checkpoint_dir
 #: Counters of the rarity sketch, and how many of them travel in one row.
 SKETCH_BITS = 18
 _SEGMENT = 256
+#: Bits of a text's parity map, kept as 64-bit words.
+PARITY_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,8 +93,19 @@ def rarity_sketch(docs: DataFrame, width: int) -> np.ndarray:
     return sketch.ravel()
 
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY_BITS`` hash ranges hold an odd number of the n-grams, as 64-bit words."""
+    odd = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parity maps of two sets leave the pair any chance; never false for a similar pair."""
+    a_size, b_size = F.col(f"{a}size"), F.col(f"{b}size")
+    differing = sum((F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i]))
+                     for i in range(PARITY_BITS // 64)), F.lit(0))
+    return ((F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent)
+            & (differing * (100 + percent) <= (a_size + b_size) * (100 - percent)))
 
 
 def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90) -> DataFrame:
@@ -115,23 +130,25 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
         for batch in batches:
             texts = batch.column("text")
             for start, end in text_slices(texts):
-                sizes, nodes, rarest = [], [], []
+                sizes, nodes, parities, rarest = [], [], [], []
                 for grams in shingle_sets(texts.slice(start, end - start), width):
                     size = len(grams)
                     columns = size - -(-size * min_percent // 100) + 1 if size else 0
                     order = np.lexsort((grams, sketch[_slots(grams)]))[:columns]
                     sizes.append(size)
                     nodes.append(_set_hash(grams))
+                    parities.append(_parity(grams))
                     rarest.append(grams[order].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
-                    names=["doc_id", "size", "node", "rarest"])
+                     pa.array(nodes, pa.int64()), pa.array(parities, pa.list_(pa.int64())),
+                     pa.array(rarest, pa.list_(pa.int64()))],
+                    names=["doc_id", "size", "node", "parity", "rarest"])
 
     described = docs.mapInArrow(
-        describe, f"doc_id {id_type}, size long, node long, rarest array<long>").checkpoint()
+        describe, f"doc_id {id_type}, size long, node long, parity array<long>, rarest array<long>").checkpoint()
     classes = (described.where("size > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
+               .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("size", "parity", "rarest")))
                .checkpoint())
     columns = classes.select(F.explode("rarest").alias("gram"), "node")
     leaders = columns.groupBy("gram").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("holders"))
@@ -158,17 +175,12 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
                 .join(rows.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
                 .where(overlap * 100 >= union * min_percent).select("a", "b").distinct())
 
-    def enough(common: Column, a_size: Column, b_size: Column) -> Column:
-        """Whether the overlap in the rarest columns leaves a pair any chance."""
-        # Common n-grams outside this block of columns lie past the end of one of the two rows.
-        outside = F.ceil(F.greatest(a_size, b_size) * min_percent / 100) - 1
-        return (_similar_sizes(a_size, b_size, min_percent)
-                & ((F.size(common) + outside) * (100 + min_percent) >= (a_size + b_size) * min_percent))
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
+                              F.col("parity").alias(f"{name}_parity"))
 
-    sizes = classes.select("node", "size", "rarest")
     with_leader = (shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-                   .join(sizes.toDF("a", "a_size", "a_rarest"), "a").join(sizes.toDF("b", "b_size", "b_rarest"), "b")
-                   .where(enough(F.array_intersect("a_rarest", "b_rarest"), F.col("a_size"), F.col("b_size")))
+                   .join(side("a"), "a").join(side("b"), "b").where(_may_be_similar("a_", "b_", min_percent))
                    .select("a", "b").checkpoint())
     groups = connected_components(product(with_leader)).checkpoint()
 
@@ -177,14 +189,18 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
         "component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("gram"))
-    placed = placed.join(mixed, "gram").join(sizes, "node").checkpoint()
+    placed = placed.join(mixed, "gram").join(
+        classes.select("node", "size", "parity", "rarest"), "node").checkpoint()
     a, b = placed.alias("a"), placed.alias("b")
     common = F.array_intersect("a.rarest", "b.rarest")
+    # Common n-grams outside the rarest columns lie past their end in one of the two rows.
+    outside = F.ceil(F.greatest("a.size", "b.size") * min_percent / 100) - 1
+    enough = (F.size(common) + outside) * (100 + min_percent) >= (F.col("a.size") + F.col("b.size")) * min_percent
     # A pair sharing several columns is taken up in the first of them only.
     possible = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
                        & (F.col("a.component") != F.col("b.component"))
-                       & (F.array_min(common) == F.col("a.gram"))
-                       & enough(common, F.col("a.size"), F.col("b.size")))
+                       & _may_be_similar("a.", "b.", min_percent)
+                       & (F.array_min(common) == F.col("a.gram")) & enough)
                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
                         F.col("a.component").alias("a_group"), F.col("b.component").alias("b_group")).checkpoint())
     late = (product(possible.select("a", "b")).join(possible, ["a", "b"])
