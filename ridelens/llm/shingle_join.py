@@ -14,8 +14,9 @@ Rarity comes from a sketch of fixed size that counts the n-grams of all texts.
 The order it gives decides the cost, never the result.
 
 Groups of copies do not turn into all their pairs.  Texts with equal sets are
-one class.  In each column every class is first compared with one leader; only
-classes that this leaves in different groups are then compared with each other.
+one class.  In each column every class is first compared with one leader, in two
+rounds with different leaders; only classes that this leaves in different groups
+are then compared with each other.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SKETCH_BITS = 18
 _SEGMENT = 256
 #: Bits of a text's parity map, kept as 64-bit words.
 PARITY_BITS = 512
+#: Per round, how many bits of an n-gram decide which text of a group of near copies leads its column.
+LEADER_BITS = (2, 4)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -121,7 +124,8 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
     id but different texts keep their own groups.  A null id stays null unless
     its group has an id.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     docs = docs.select("doc_id", "text")
     sketch = rarity_sketch(docs, width)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -150,10 +154,6 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
     classes = (described.where("size > 0").groupBy("node")
                .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("size", "parity", "rarest")))
                .checkpoint())
-    columns = classes.select(F.explode("rarest").alias("gram"), "node")
-    leaders = columns.groupBy("gram").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("holders"))
-    shared = columns.join(leaders.where("holders > 1").drop("holders"), "gram").checkpoint()
-
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
@@ -175,41 +175,36 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
                 .join(rows.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
                 .where(overlap * 100 >= union * min_percent).select("a", "b").distinct())
 
-    def side(name: str) -> DataFrame:
-        return classes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
-                              F.col("parity").alias(f"{name}_parity"))
-
-    with_leader = (shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-                   .join(side("a"), "a").join(side("b"), "b").where(_may_be_similar("a_", "b_", min_percent))
-                   .select("a", "b").checkpoint())
-    groups = connected_components(product(with_leader)).checkpoint()
+    def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """``rows`` with the ``component`` of each ``node``: itself where it has no links yet."""
+        return (rows.drop("component").join(groups, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+
+    members = classes.select("node", F.col("node").alias("component"), "size", "parity")
+    columns = classes.select(F.explode("rarest").alias("gram"), "node", F.col("node").alias("component"))
+    groups = spark.createDataFrame([], "node long, component long")
+    for bits in LEADER_BITS:
+        # Bits of the n-gram turn the order of the nodes, so texts that share many columns meet several leaders.
+        turn = F.shiftleft("gram", 64 - bits)
+        leaders = (_mixed(columns, F.min(F.col("node").bitwiseXOR(turn)).alias("first"))
+                   .select("gram", F.col("first").bitwiseXOR(turn).alias("leader")))
+        columns = columns.join(leaders, "gram").checkpoint()
+        pairs = (columns.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+                 .join(_named(members, "a"), "a").join(_named(members, "b"), "b")
+                 .where((F.col("a_component") != F.col("b_component")) & _may_be_similar("a_", "b_", min_percent))
+                 .select("a", "b").checkpoint())
+        groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b"))).checkpoint()
+        members, columns = grouped(members, groups), grouped(columns.drop("leader"), groups)
 
     # What is left to compare: columns whose texts are not yet all in one group.
-    placed = shared.select("gram", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("gram"))
-    placed = placed.join(mixed, "gram").join(
-        classes.select("node", "size", "parity", "rarest"), "node").checkpoint()
-    a, b = placed.alias("a"), placed.alias("b")
-    common = F.array_intersect("a.rarest", "b.rarest")
-    # Common n-grams outside the rarest columns lie past their end in one of the two rows.
-    outside = F.ceil(F.greatest("a.size", "b.size") * min_percent / 100) - 1
-    enough = (F.size(common) + outside) * (100 + min_percent) >= (F.col("a.size") + F.col("b.size")) * min_percent
-    # A pair sharing several columns is taken up in the first of them only.
-    possible = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
-                       & (F.col("a.component") != F.col("b.component"))
-                       & _may_be_similar("a.", "b.", min_percent)
-                       & (F.array_min(common) == F.col("a.gram")) & enough)
-                .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
-                        F.col("a.component").alias("a_group"), F.col("b.component").alias("b_group")).checkpoint())
-    late = (product(possible.select("a", "b")).join(possible, ["a", "b"])
-            .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-    merged = connected_components(late).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-
-    final = (classes.select("node", "first_id").join(groups, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")).join(merged, "component", "left")
-             .withColumn("component", F.coalesce("merged", "component")).select("node", "first_id", "component"))
+    left = columns.join(_mixed(columns), "gram").join(members.select("node", "size", "parity"), "node").checkpoint()
+    a, b = left.alias("a"), left.alias("b")
+    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
+                    & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a.", "b.", min_percent))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct().checkpoint())
+    groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b")))
+
+    final = grouped(classes.select("node", "first_id"), groups)
     smallest = final.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = final.join(smallest, "component").select("node", "component_id")
     return (described.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
@@ -217,6 +212,16 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _named(members: DataFrame, name: str) -> DataFrame:
+    return members.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "parity")))
+
+
+def _mixed(columns: DataFrame, *more: Column) -> DataFrame:
+    """The n-grams held by more than one group of texts."""
+    return (columns.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)
+            .where("low <> high").drop("low", "high"))
+
+
 def _set_hash(grams: np.ndarray) -> int:
     """One number for a set of n-grams, the same in any order."""
     return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], dtype=np.uint64)).view(np.int64)[0])
