@@ -160,6 +160,15 @@ def test_similar_texts_match_all_pairs(spark, width, percent):
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_parity_maps_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 20_000):
+        grams = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        other = np.concatenate([grams[size // 10:], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64)])
+        differing = sum(int(x).bit_count() for x in (shingle_join._parity(grams) ^ shingle_join._parity(other)).view(np.uint64))
+        assert differing <= len(np.setxor1d(grams, other))
+
+
 def test_backoff_scores_match_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(backoff_model, "HISTORY_SHARE", 200)
     chosen = random.Random(7)
