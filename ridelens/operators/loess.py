@@ -53,7 +53,8 @@ def loess_grid(df: DataFrame, trend: str, x: str, y: str, points: int = 80, span
     q_map = literal_map({t: v[1] for t, v in info.items()})
     grid_map = F.create_map(*[c for t, v in info.items() for c in (F.lit(t), F.array(*[F.lit(g) for g in v[2]]))])
 
-    positioned = with_position(vals.select("_t", "_x"), [F.col("_t").asc(), F.col("_x").asc()], "_gpos")
+    # Sorted by y as well, so that many equal x do not all fall into one partition.
+    positioned = with_position(vals, [F.col("_t").asc(), F.col("_x").asc(), F.col("_y").asc()], "_gpos")
     positioned = positioned.withColumn("_i", F.col("_gpos") - F.element_at(start_map, F.col("_t")))
     left = positioned.select("_t", "_i", F.col("_x").alias("_x_lo"))
     right = positioned.select("_t", (F.col("_i") - F.element_at(q_map, F.col("_t")) + 1).alias("_i"),

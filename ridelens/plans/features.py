@@ -232,17 +232,22 @@ def stage_lapse_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`exact_quantiles`).
     """
     rows = [(r["lapse"], r["day_part"], r["n"], r["min"], r["q0"], r["q1"], r["q2"], r["max"])
-            for r in _lapse_quartiles(_ride_lapses(spark, data_dir))]
+            for r in _lapse_quartiles(_one_row_per_lapse(_ride_lapses(spark, data_dir)))]
     schema = "lapse string, day_part string, n bigint, min double, q1 double, median double, q3 double, max double"
     return spark.createDataFrame(rows, schema)
 
 
 def _ride_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long table (ride_id, day_part, lapse, seconds) over every ride of the event log."""
+    """Day part and true elapsed seconds of each stage pair, one row per ride of the event log."""
     rides = events_by_ride(RideData(spark, data_dir).raw("ride_events"))
-    return rides.select("ride_id", day_part(F.hour("accepted_at")).alias("day_part"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("lapse"), F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double").alias("seconds"))
-        for name, a, b in LAPSES])))
+    return rides.select("ride_id", day_part(F.hour("accepted_at")).alias("day_part"),
+                        *[F.timestamp_diff("SECOND", F.col(a), F.col(b)).alias(name) for name, a, b in LAPSES])
+
+
+def _one_row_per_lapse(rides: DataFrame) -> DataFrame:
+    """Long table (ride_id, day_part, lapse, seconds)."""
+    return rides.select("ride_id", "day_part", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("lapse"), F.col(name).cast("double").alias("seconds")) for name, _, _ in LAPSES])))
 
 
 def _lapse_quartiles(lapses: DataFrame) -> list[dict]:
@@ -254,12 +259,13 @@ def stage_lapse_outliers(spark: SparkSession, data_dir: str, coef: float = 1.5)
 
     Fences are q1 - coef * IQR and q3 + coef * IQR of the exact quartiles of
     that lapse and day part (as in :func:`stage_lapse_distribution`), for
-    quarantine review.  The lapse table is checkpointed once: it is read for
-    the quartiles and again for the comparison.  At most 15 (lapse, day part)
+    quarantine review.  The lapses are checkpointed once, one row per ride: they
+    are read for the quartiles and again for the comparison.  At most 15 (lapse, day part)
     fence pairs exist, passed to the comparison as a literal map.
     """
     checkpoint_dir(spark)
-    lapses = _ride_lapses(spark, data_dir).where(F.col("seconds").isNotNull()).checkpoint(eager=True)
+    rides = _ride_lapses(spark, data_dir).checkpoint(eager=True)
+    lapses = _one_row_per_lapse(rides).where(F.col("seconds").isNotNull())
     fences = {}
     for r in _lapse_quartiles(lapses):
         iqr = r["q2"] - r["q0"]

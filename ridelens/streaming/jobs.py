@@ -76,9 +76,10 @@ def ride_event_stream_ingest(spark: SparkSession, events_source: str, output_dir
 
 def revenue_drivers_rides(drivers: DataFrame, rides: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame:
     """Priced rides (ride_id, driver_id, fare) of known drivers whose every ride is priced."""
-    priced = priced_rides(distinct_rides(rides), rates).join(distinct_drivers(drivers).select("driver_id"), "driver_id")
+    priced = priced_rides(distinct_rides(rides), rates)
+    # Counted before any join, so that the busiest driver's rides are summed up where they lie.
     ok = (priced.groupBy("driver_id").agg(F.count_if(F.col("price_per_trip_adj").isNull()).alias("_nulls"))
-          .where(F.col("_nulls") == 0).select("driver_id"))
+          .where(F.col("_nulls") == 0).join(distinct_drivers(drivers), "driver_id", "left_semi").select("driver_id"))
     return priced.join(ok, "driver_id", "left_semi").select("ride_id", "driver_id", "price_per_trip_adj")
 
 
