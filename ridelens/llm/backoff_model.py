@@ -7,7 +7,7 @@ backoff weight.  The weight hands out exactly the probability that the discounts
 took away, over exactly the words not seen after that history.  A word no training
 text holds takes the probability kept for unseen words.
 
-Texts are dealt into chunks of bounded size.  A chunk asks for the counts of its own
+Texts are packed into chunks of bounded size where they are read.  A chunk asks for the counts of its own
 distinct words, then of its own distinct pairs; the count tables are partitioned by
 hash, and each partition answers every chunk with numbers in the order asked.  So no
 table is ever broadcast or collected, only distinct n-grams travel, and what is
@@ -18,10 +18,12 @@ partitions by the word that follows.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,34 @@ def _joined(answers: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(zlib.decompress(value) for _, value in rows), dtype=kind)
 
 
+def _pack(rows: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(pa.Table.from_batches(rows).combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Runs of the partition's rows with about ``chunk_bytes`` of text (more only if one text is longer), numbered."""
+    number = TaskContext.get().partitionId() << 32
+    rows, size = [], 0
+    for batch in batches:
+        for start, end in text_slices(batch.column("text"), max(chunk_bytes // 8, 1)):
+            piece = batch.slice(start, end - start)
+            more = pc.sum(pc.binary_length(piece.column("text"))).as_py() + len(piece)
+            if rows and size + more > chunk_bytes:
+                yield number, _pack(rows)
+                number, rows, size = number + 1, [], 0
+            rows.append(piece)
+            size += more
+    if rows:
+        yield number, _pack(rows)
+
+
+def _unpack(chunk: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(chunk.column("rows")[0].as_py()).read_all()
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     columns = list(zip(*rows)) or [[] for _ in schema]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -128,8 +158,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return totals, order[new], sums
 
 
-def _ask_words(rows: pa.Table, partitions: int) -> pa.Table:
-    chunk, asker = _Chunk(rows), rows.column("chunk")[0].as_py()
+def _ask_words(asker: int, chunk: _Chunk, partitions: int) -> pa.Table:
     cuts = np.searchsorted(chunk.words, np.array([(p << 64) // partitions for p in range(partitions)], dtype=np.uint64))
     cuts = np.append(cuts, len(chunk.words))
     return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _small(chunk.word_counts[a:b], "<u4"))
@@ -149,10 +178,8 @@ def _answer_words(asked: pa.Table) -> pa.Table:
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
-def _ask_pairs(rows: pa.Table, words: pa.Table, partitions: int) -> pa.Table:
-    if not len(rows):
-        return _table([], _PAIRS_ASKED)
-    chunk, asker = _Chunk(rows), rows.column("chunk")[0].as_py()
+def _ask_pairs(packed: pa.Table, words: pa.Table, partitions: int) -> pa.Table:
+    chunk, asker = _Chunk(_unpack(packed)), packed.column("chunk")[0].as_py()
     totals = _joined(words, "totals", "<u8").astype(np.int64)
     chunk.pairs(totals, partitions)
     cuts = np.searchsorted(chunk.owner, np.arange(partitions + 1))
@@ -254,18 +281,29 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES)
 
     A null or empty text is its end alone.  Repeated rows are counted and scored
     each.  Without any training row every probability is one.
+
+    ``docs`` is read three times and must give its rows in the same order each
+    time, as a stored table does; checkpoint other inputs first.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(1)).alias("bytes")).first()["bytes"] or 0
-    chunks = partitions = int(max(1, -(-size // chunk_bytes)))
-    # Dealt by place, so that neither copies nor repeated ids gather in one chunk.
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunks)))
+    partitions = int(max(1, -(-size // chunk_bytes)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    asked = docs.groupBy("chunk").applyInArrow(lambda rows: _ask_words(rows, partitions), _ddl(_WORDS_ASKED))
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _chunks(batches, chunk_bytes):
+            yield from _ask_words(number, _Chunk(pa.ipc.open_stream(rows).read_all()), partitions).to_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _chunks(batches, chunk_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([rows], pa.binary())],
+                                             names=["chunk", "rows"])
+
+    packed = docs.mapInArrow(pack, "chunk long, rows binary")
+    asked = docs.mapInArrow(ask_words, _ddl(_WORDS_ASKED))
     words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
-    asked = (docs.groupBy("chunk").cogroup(words.groupBy("asker"))
+    asked = (packed.groupBy("chunk").cogroup(words.groupBy("asker"))
              .applyInArrow(lambda rows, found: _ask_pairs(rows, found, partitions), _ddl(_PAIRS_ASKED)))
     pairs = asked.groupBy("part").applyInArrow(_answer_pairs, _ddl(_PAIRS_ANSWERED)).checkpoint()
     facts = (words.agg(*[F.sum(c).alias(c) for c in ("tokens", "types", "singles")]).first().asDict()
@@ -276,14 +314,15 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES)
                          F.lit(None).cast("binary").alias("classes"), F.lit(True).alias("of_words"))
             .unionByName(pairs.select("asker", "part", "totals", "followers", "classes", F.lit(False).alias("of_words"))))
 
-    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        rows = _unpack(chunk)
         of_words = found.column("of_words")
         scores = _score(rows, found.filter(of_words), found.filter(pc.invert(of_words)), facts, partitions)
         return pa.table({"doc_id": rows.column("doc_id"), "learned": rows.column("learns"), "n_tokens": scores["n_tokens"],
                          "n_known": scores["n_known"], "train_tokens": np.full(len(rows), facts["tokens"], dtype=np.int64),
                          "base_score": scores["base_score"], "score": scores["score"]})
 
-    return docs.groupBy("chunk").cogroup(both.groupBy("asker")).applyInArrow(
+    return packed.groupBy("chunk").cogroup(both.groupBy("asker")).applyInArrow(
         score, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
