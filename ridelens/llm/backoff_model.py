@@ -56,7 +56,7 @@ class _Chunk:
         tokens = np.insert(tokens, begins, _START)
         ordered = np.sort(tokens)
         self.words = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
-        place = np.searchsorted(self.words, tokens)
+        place = np.searchsorted(self.words, tokens).astype(np.int32)
         learned = np.repeat(rows.column("learns").to_numpy().astype(bool), self.sizes + 1)
         self.word_counts = np.bincount(place[learned], minlength=len(self.words))
         is_word = tokens != _START
@@ -66,7 +66,7 @@ class _Chunk:
     def pairs(self, totals: np.ndarray, partitions: int) -> None:
         """List distinct pairs by partition, history and word, and find each token's pair."""
         size = len(self.words)
-        key = self.history * size + self.word
+        key = self.history.astype(np.int64) * size + self.word
         ordered = np.sort(key)
         distinct = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
         at = np.searchsorted(distinct, key)
@@ -266,9 +266,8 @@ def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, partit
                            weight[chunk.first] * alone[chunk.second])
 
     begins = np.cumsum(chunk.sizes) - chunk.sizes
-    word_total = totals[chunk.word]
-    base = np.log10((word_total + 1) / (n + types + 1))
-    return {"n_tokens": chunk.sizes, "n_known": np.add.reduceat((word_total > 0).astype(np.int64), begins),
+    base = np.log10((totals + 1) / (n + types + 1))[chunk.word]
+    return {"n_tokens": chunk.sizes, "n_known": np.add.reduceat(known[chunk.word], begins, dtype=np.int64),
             "base_score": np.add.reduceat(base, begins), "score": np.add.reduceat(np.log10(probability)[chunk.pair], begins)}
 
 
