@@ -6,7 +6,8 @@ the posting lists.  A vector near a border is stored in several lists; a list
 longer than the others is cut into equal pieces, each searched in its own task.
 A query finds its nearest centres by walking a neighbour graph that every task
 holds in memory, keeps the lists whose centre is not much farther than the
-nearest, and compares itself with their members exactly.
+nearest, and compares itself with their members exactly.  Where those lists hold too
+few ids, as in a small cluster with a centre of its own, the next nearest are added.
 
 Identical vectors are searched once, each with its smallest ids: no query can
 need more of them, however many copies there are.
@@ -78,6 +79,16 @@ class CentreGraph:
                 distance[row, centre] = np.sqrt(np.maximum(2 - 2 * cosine, 0))
         return np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-12)
 
+    def with_enough(self, points: np.ndarray, row: np.ndarray, centre: np.ndarray, held: np.ndarray,
+                    need: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs given, and for rows whose centres hold fewer than ``need`` ids the nearest ones that hold as many."""
+        size = len(self.centres)
+        short = np.flatnonzero(np.bincount(row, weights=held[centre], minlength=len(points)) < need)
+        order = np.argsort(-(points[short] @ self.centres.T), axis=1, kind="stable")
+        more, place = np.nonzero(np.cumsum(held[order], axis=1) - held[order] < need)
+        pairs = np.unique(np.concatenate((row * size + centre, short[more] * size + order[more, place])))
+        return pairs // size, pairs % size
+
     def _distance(self, points: np.ndarray, centre: np.ndarray) -> np.ndarray:
         cosine = np.einsum("ij,ikj->ik", points, self.centres[centre])
         return np.sqrt(np.maximum(2 - 2 * cosine, 0))
@@ -109,7 +120,7 @@ def search_nearest(vectors: DataFrame, is_query: Column, k: int = 20, lists: int
             .withColumn("node", F.xxhash64("embedding")))
     # k + 1 ids of identical vectors are enough: one of them may be the query itself.
     first = Window.partitionBy("node").orderBy("vec_id")
-    distinct = (rows.select("node", "embedding", "vec_id").withColumn("at", F.row_number().over(first))
+    distinct = (rows.select("node", "embedding", "vec_id").withColumn("at", F.dense_rank().over(first))
                 .where(F.col("at") <= k + 1).groupBy("node")
                 .agg(F.first("embedding").alias("embedding"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
                 .withColumn("dimension", F.size("embedding")).checkpoint())
@@ -130,6 +141,7 @@ def search_nearest(vectors: DataFrame, is_query: Column, k: int = 20, lists: int
                 if asks:
                     points = np.pad(unit(points), ((0, 0), (0, 1)))
                     row, at = graph.reachable(points, search_ratio)
+                    row, at = graph.with_enough(points, row, at, held[dimension], k + 1)
                 else:
                     points = lifted(points, longest)
                     row, at = graph.reachable(points, STORE_RATIO)
@@ -139,6 +151,11 @@ def search_nearest(vectors: DataFrame, is_query: Column, k: int = 20, lists: int
     stored = (distinct.select("node", "embedding", "ids", "dimension")
               .mapInPandas(lambda b: place(b, False),
                            "node long, embedding array<double>, ids array<long>, dimension int, list int").checkpoint())
+    # Each id counts for one of its lists, so that sums over lists never count it twice.
+    held = {dimension: np.zeros(len(graph.centres), dtype=np.int64) for dimension, (_, graph) in graphs.items()}
+    for row in (stored.select("dimension", "list", F.explode("ids").alias("vec_id")).groupBy("dimension", "vec_id")
+                .agg(F.min("list").alias("list")).groupBy("dimension", "list").agg(F.count(F.lit(1)).alias("n")).collect()):
+        held[row["dimension"]][row["list"]] = row["n"]
     wanted = (distinct.join(asking.select("node").distinct(), "node", "left_semi")
               .select("node", "embedding", "dimension")
               .mapInPandas(lambda b: place(b, True), "node long, embedding array<double>, dimension int, list int"))
@@ -179,17 +196,20 @@ def _best_in_list(asked: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.Data
         return pd.DataFrame({"node": [], "vec_id": [], "score": []}).astype({"node": "int64", "vec_id": "int64"})
     members = members.assign(low=members["ids"].str[0]).sort_values("low", kind="stable")
     points, ids = as_matrix(members["embedding"]), members["ids"].to_numpy()
+    # An id may have several vectors; so many members hold k different ids for certain.
+    enough = k * int(np.unique(np.concatenate(ids), return_counts=True)[1].max())
     queries, nodes = as_matrix(asked["asked"]), asked["asked_node"].to_numpy()
     parts = []
     for start in range(0, len(queries), 256):
         scores = queries[start:start + 256] @ points.T
         # Members lie in order of their smallest id, so a stable sort settles equal scores by id.
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :enough]
         for node, row, best in zip(nodes[start:start + 256], scores, top):
             found = [ids[i] for i in best]
             values = np.concatenate(found)
             weights = np.repeat(row[best], [len(f) for f in found])
-            keep = np.lexsort((values, -weights))[:k]
+            keep = np.lexsort((values, -weights))
+            keep = keep[np.sort(np.unique(values[keep], return_index=True)[1])[:k]]
             parts.append((np.full(len(keep), node), values[keep], weights[keep]))
     node, values, weights = (np.concatenate(column) for column in zip(*parts))
     return pd.DataFrame({"node": node, "vec_id": values, "score": weights})

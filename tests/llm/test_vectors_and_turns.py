@@ -52,6 +52,24 @@ def test_search_finds_nine_tenths_of_the_nearest(spark):
     assert hits >= 0.9 * total
 
 
+def test_search_fills_up_from_other_lists(spark):
+    chosen = np.random.default_rng(4)
+    points = chosen.normal(size=(400, 12))
+    points[:, 0] = 0
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    # Five vectors far from all others, which get a centre of their own, and an id with thirty vectors beside them.
+    far = np.eye(12)[0] + chosen.normal(size=(35, 12)) * 1e-4
+    far /= np.linalg.norm(far, axis=1, keepdims=True)
+    rows = [(i, p.tolist(), 0) for i, p in enumerate([*far[:5], *points])]
+    for more in ([], [(1000, p.tolist(), 0) for p in far[5:]]):
+        found = vector_search.search_nearest(spark.createDataFrame(rows + more, SCHEMA), F.col("vec_id") < 5, lists=20).collect()
+        for query in range(5):
+            mine = {r.rank: r.vec_id for r in found if r.query_id == query}
+            assert sorted(mine) == list(range(1, 21)) and len(set(mine.values())) == 20
+            near = {*range(5), *(i for i, _, _ in more)} - {query}
+            assert {mine[rank] for rank in range(1, len(near) + 1)} == near
+
+
 def test_each_speaker_sees_the_dialogue_as_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello é"), (1, 2, "bob", "Hello é"),
              (1, 3, "ann", None), (2, None, "eve", "lost"), (None, 5, None, "stray")]
