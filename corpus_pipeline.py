@@ -39,8 +39,8 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay all documents out in windows of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Lay all documents out in windows of 2048 tokens; each row holds the ids of its piece."""
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [

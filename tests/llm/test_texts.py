@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from ridelens.llm import backoff_model, language_id, packing, personal_data, piece_encoding, shingle_join, token_counts
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -77,6 +78,25 @@ def test_packing_keeps_every_token_once(spark):
     assert len(by_sequence) * 64 <= 1.1 * sum(p.length for p in packed) + 64
 
 
+def test_packed_corpus_holds_the_tokens_of_the_redacted_texts(spark):
+    rows = ["write to a@b.co " + "word " * 3000, "call +1 (499) 555-6503 now", "", "plain text"]
+    docs = corpus_pipeline.redact(spark, table(spark, rows).withColumn("n_chars", F.length("text").cast("long")), "")
+    redacted = {r.doc_id: r.text for r in docs.collect()}
+    assert redacted[1] == "call [phone] now"
+    sequences = collections.defaultdict(list)
+    for piece in corpus_pipeline.pack(spark, docs, "").orderBy("sequence_id", "offset").collect():
+        assert piece.offset == len(sequences[piece.sequence_id])
+        sequences[piece.sequence_id] += piece.ids
+    joined = [i for _, ids in sorted(sequences.items()) for i in ids]
+    library = Tokenizer.from_file(BYTES)
+    wanted = [library.encode(text, add_special_tokens=False).ids + [1] for text in redacted.values()]
+    assert all(len(ids) <= packing.WINDOW for ids in sequences.values())
+    assert collections.Counter(joined) == collections.Counter(i for ids in wanted for i in ids)
+    for ids in wanted:
+        pieces = [ids[at:at + packing.WINDOW] for at in range(0, len(ids), packing.WINDOW)]
+        assert all(any(s[at:at + len(p)] == p for s in sequences.values() for at in range(len(s))) for p in pieces)
+
+
 def test_best_fit_takes_the_tightest_window():
     numbers, offsets = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10)
     assert numbers.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8]
