@@ -12,7 +12,8 @@ distinct words, then of its own distinct pairs; the count tables are partitioned
 hash, and each partition answers every chunk with numbers in the order asked.  So no
 table is ever broadcast or collected, only distinct n-grams travel, and what is
 gathered grows with the corpus.  Histories seen very often are spread over several
-partitions by the word that follows.
+partitions by the word that follows; what those know of such a history is summed for
+all chunks, at most one entry per so many occurrences.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ DISCOUNTED = 5
 #: Occurrences of a history per partition of its pairs.
 HISTORY_SHARE = 1 << 22
 _START, _END = np.uint64(1), np.uint64(2)
+#: What a backoff weight needs to know of a history that is spread over partitions.
+_SPREAD = np.dtype([("history", "<u8"), ("followers", "<f8"), ("classes", "<i8", DISCOUNTED)])
 
 
 class _Chunk:
@@ -63,7 +66,7 @@ class _Chunk:
         self.word, self.history = place[is_word], place[np.flatnonzero(is_word) - 1]
         self.learned = learned[is_word]
 
-    def pairs(self, totals: np.ndarray, partitions: int) -> None:
+    def pairs(self, totals: np.ndarray, partitions: int, history_share: int) -> None:
         """List distinct pairs by partition, history and word, and find each token's pair."""
         size = len(self.words)
         key = self.history.astype(np.int64) * size + self.word
@@ -72,7 +75,7 @@ class _Chunk:
         at = np.searchsorted(distinct, key)
         counts = np.bincount(at[self.learned], minlength=len(distinct))
         first, second = distinct // size, distinct % size
-        spread = (1 + totals[first] // HISTORY_SHARE).astype(np.uint64)
+        spread = (1 + totals[first] // history_share).astype(np.uint64)
         owner = mix(self.words[first] + self.words[second] % spread) % np.uint64(partitions)
         order = np.argsort(owner, kind="stable")
         self.owner, self.first, self.second, self.pair_counts = (
@@ -134,11 +137,12 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 _WORDS_ASKED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_PAIRS_ASKED = pa.schema([*_WORDS_ASKED, ("heads", pa.binary()), ("sizes", pa.binary()), ("seconds", pa.binary())])
+_PAIRS_ASKED = pa.schema([*_WORDS_ASKED, ("heads", pa.binary()), ("spread", pa.binary()), ("sizes", pa.binary()),
+                          ("seconds", pa.binary())])
 _WORDS_ANSWERED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()),
                              ("tokens", pa.int64()), ("types", pa.int64()), ("singles", pa.int64())])
 _PAIRS_ANSWERED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()),
-                             ("followers", pa.binary()), ("classes", pa.binary()),
+                             ("followers", pa.binary()), ("classes", pa.binary()), ("spread", pa.binary()),
                              *[(f"n{r}", pa.int64()) for r in range(1, DISCOUNTED + 2)]])
 
 
@@ -178,10 +182,10 @@ def _answer_words(asked: pa.Table) -> pa.Table:
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
-def _ask_pairs(packed: pa.Table, words: pa.Table, partitions: int) -> pa.Table:
+def _ask_pairs(packed: pa.Table, words: pa.Table, partitions: int, history_share: int) -> pa.Table:
     chunk, asker = _Chunk(_unpack(packed)), packed.column("chunk")[0].as_py()
     totals = _joined(words, "totals", "<u8").astype(np.int64)
-    chunk.pairs(totals, partitions)
+    chunk.pairs(totals, partitions, history_share)
     cuts = np.searchsorted(chunk.owner, np.arange(partitions + 1))
     out = []
     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -189,6 +193,7 @@ def _ask_pairs(packed: pa.Table, words: pa.Table, partitions: int) -> pa.Table:
             heads = np.flatnonzero(chunk.group_start[a:b])
             out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"),
                         _small(chunk.pair_counts[a:b], "<u4"), _binary(chunk.words[chunk.first[a:b][heads]], "<u8"),
+                        _small(totals[chunk.first[a:b][heads]] >= history_share, "u1"),
                         _small(np.diff(np.append(heads, b - a)), "<u4"), _small(totals[chunk.second[a:b]], "<u8")))
     return _table(out, _PAIRS_ASKED)
 
@@ -214,17 +219,31 @@ def _answer_pairs(asked: pa.Table) -> pa.Table:
     followers = np.bincount(owner, weights=whole("seconds", "<u8")[0][sample], minlength=len(distinct))
     classes = np.stack([np.bincount(owner[sums == r], minlength=len(distinct)) for r in range(1, DISCOUNTED + 1)], axis=1)
     mine = np.searchsorted(distinct, heads)
+    shared = np.unique(mine[whole("spread", "u1")[0] > 0])
+    spread = np.zeros(len(shared), dtype=_SPREAD)
+    spread["history"], spread["followers"], spread["classes"] = distinct[shared], followers[shared], classes[shared]
     facts = [int((sums == r).sum()) for r in range(1, DISCOUNTED + 2)]
     askers, part = asked.column("asker").to_pylist(), asked.column("part")[0].as_py()
     out, pair_start, head_start = [], 0, 0
     for i, (asker, pair_end, head_end) in enumerate(zip(askers, pair_ends.tolist(), head_ends.tolist())):
         own = mine[head_start:head_end]
         out.append((asker, part, _small(totals[pair_start:pair_end], "<u8"), _small(followers[own], "<f8"),
-                    _small(classes[own], "<u4"), *(facts if not i else [0] * len(facts))))
+                    _small(classes[own], "<u4"), b"" if i else spread.tobytes(), *(facts if not i else [0] * len(facts))))
         pair_start, head_start = pair_end, head_end
     return _table(out, _PAIRS_ANSWERED)
 
 
+def _spread_histories(parts: list[bytes]) -> np.ndarray:
+    """One entry per history, in order, from those of all partitions."""
+    entries = np.frombuffer(b"".join(parts), dtype=_SPREAD)
+    histories, at = np.unique(entries["history"], return_inverse=True)
+    out = np.zeros(len(histories), dtype=_SPREAD)
+    out["history"] = histories
+    np.add.at(out["followers"], at, entries["followers"])
+    np.add.at(out["classes"], at, entries["classes"])
+    return out
+
+
 def good_turing_discounts(n: list[int]) -> np.ndarray:
     """Katz's discounts for counts 1 to ``DISCOUNTED`` from ``n``, the number of pairs of each count.
 
@@ -240,11 +259,12 @@ def good_turing_discounts(n: list[int]) -> np.ndarray:
     return np.array(out)
 
 
-def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, partitions: int) -> dict[str, np.ndarray]:
+def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, spread: np.ndarray, partitions: int,
+           history_share: int) -> dict[str, np.ndarray]:
     """Scores of the texts of one chunk from the counts it got back."""
     chunk = _Chunk(rows)
     totals = _joined(words, "totals", "<u8").astype(np.int64)
-    chunk.pairs(totals, partitions)
+    chunk.pairs(totals, partitions, history_share)
     n, types = facts["tokens"], facts["types"]
     unseen = max(facts["singles"], 1) / (n + 1) if n else 1.0
     alone = np.where(totals > 0, totals / max(n, 1) * (1 - unseen), unseen)
@@ -252,10 +272,12 @@ def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, partit
 
     count = _joined(pairs, "totals", "<u8").astype(np.int64)
     heads = chunk.first[chunk.group_start]
-    # A frequent history has a group in several partitions; together they describe it.
     followers = np.bincount(heads, weights=_joined(pairs, "followers", "<f8"), minlength=len(totals))
-    taken = _joined(pairs, "classes", "<u4").reshape(-1, DISCOUNTED) @ (np.arange(1, DISCOUNTED + 1) * (1 - discounts))
-    taken = np.bincount(heads, weights=taken, minlength=len(totals))
+    rare = np.arange(1, DISCOUNTED + 1) * (1 - discounts)
+    taken = np.bincount(heads, weights=_joined(pairs, "classes", "<u4").reshape(-1, DISCOUNTED) @ rare, minlength=len(totals))
+    # This chunk may not have asked every partition that holds followers of a frequent history.
+    _, here, there = np.intersect1d(chunk.words, spread["history"], assume_unique=True, return_indices=True)
+    followers[here], taken[here] = spread["followers"][there], spread["classes"][there] @ rare
     known = totals > 0
     # A history without rare pairs gives up one occurrence in all.
     kept = np.where(taken > 0, 1.0, totals / (totals + 1.0))
@@ -271,7 +293,8 @@ def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, partit
             "base_score": np.add.reduceat(base, begins), "score": np.add.reduceat(np.log10(probability)[chunk.pair], begins)}
 
 
-def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
+                history_share: int = HISTORY_SHARE) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) where ``learns`` holds, and score every row.
 
     Returns ``doc_id``, ``learned``, ``n_tokens`` (words and one end), ``n_known``
@@ -303,11 +326,12 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES)
     asked = docs.mapInArrow(ask_words, _ddl(_WORDS_ASKED))
     words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
     asked = (packed.groupBy("chunk").cogroup(words.groupBy("asker"))
-             .applyInArrow(lambda rows, found: _ask_pairs(rows, found, partitions), _ddl(_PAIRS_ASKED)))
+             .applyInArrow(lambda rows, found: _ask_pairs(rows, found, partitions, history_share), _ddl(_PAIRS_ASKED)))
     pairs = asked.groupBy("part").applyInArrow(_answer_pairs, _ddl(_PAIRS_ANSWERED)).checkpoint()
     facts = (words.agg(*[F.sum(c).alias(c) for c in ("tokens", "types", "singles")]).first().asDict()
              | pairs.agg(*[F.sum(f"n{r}").alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first().asDict())
     facts = {name: value or 0 for name, value in facts.items()}
+    spread = _spread_histories([bytes(row[0]) for row in pairs.where(F.octet_length("spread") > 0).select("spread").collect()])
 
     both = (words.select("asker", "part", "totals", F.lit(None).cast("binary").alias("followers"),
                          F.lit(None).cast("binary").alias("classes"), F.lit(True).alias("of_words"))
@@ -316,7 +340,8 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES)
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         rows = _unpack(chunk)
         of_words = found.column("of_words")
-        scores = _score(rows, found.filter(of_words), found.filter(pc.invert(of_words)), facts, partitions)
+        scores = _score(rows, found.filter(of_words), found.filter(pc.invert(of_words)), facts, spread, partitions,
+                        history_share)
         return pa.table({"doc_id": rows.column("doc_id"), "learned": rows.column("learns"), "n_tokens": scores["n_tokens"],
                          "n_known": scores["n_known"], "train_tokens": np.full(len(rows), facts["tokens"], dtype=np.int64),
                          "base_score": scores["base_score"], "score": scores["score"]})

@@ -189,8 +189,8 @@ def test_parity_maps_never_overstate_a_difference():
         assert differing <= len(np.setxor1d(grams, other))
 
 
-def test_backoff_scores_match_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(backoff_model, "HISTORY_SHARE", 200)
+@pytest.mark.parametrize("chunk_bytes,history_share", [(3000, 1 << 22), (3000, 200), (200, 20)])
+def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share):
     chosen = random.Random(7)
     rows = [None, ""] + [" ".join(chosen.choice(["a", "B", "b", "the", f"x{chosen.randint(0, 99)}"])
                                   for _ in range(chosen.randint(0, 50))) for _ in range(200)]
@@ -220,7 +220,7 @@ def test_backoff_scores_match_plain_counting(spark, monkeypatch):
     for h in list(history)[:5]:
         assert sum(probability(h, w) for w in [*count, "never seen"]) == pytest.approx(1)
     docs = table(spark, rows)
-    got = backoff_model.score_texts(docs, F.col("doc_id") % 5 != 0, chunk_bytes=3000).collect()
+    got = backoff_model.score_texts(docs, F.col("doc_id") % 5 != 0, chunk_bytes, history_share).collect()
     assert len(got) == len(rows)
     for row in got:
         t = token_rows[row.doc_id]
