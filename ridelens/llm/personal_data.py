@@ -3,10 +3,12 @@
 Strict patterns with checks (Luhn digits, address parts, digit counts) find the
 certain spans, which are always kept.  Loose generators then propose anything of
 a similar look, overlaps included: addresses written with ``(at)``, numbers
-without a country sign, cards with a mistyped digit.  Gradient-boosted trees learn
-from the corpus itself how often a candidate of a given shape and surrounding is a
-certain one, and a score threshold per kind, calibrated on texts the trees did not
-see, decides which of the others are redacted too.
+without a country sign, cards with a mistyped digit.  Some of them are certainly
+something else: dates, versions, amounts, digits inside a longer word.  Gradient-boosted
+trees learn from the corpus itself to tell the certain spans from those by shape and
+surroundings, without the marks that only the strict patterns ask for.  A score
+threshold per kind, calibrated on texts the trees did not see, decides which of the
+candidates that are neither are redacted too.
 
 Everything is DataFrame functions and Spark ML.  Candidates are described by small
 whole numbers, so training groups all of them into a bounded table of counts and
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from ridelens.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Share of certain spans that candidates above a kind's threshold must reach, and how many it takes to tell.
+#: Share of certain spans among all candidates of known nature above a kind's threshold, and how many it takes to tell.
 MIN_PRECISION = 0.98
 MIN_SUPPORT = 50
 
@@ -50,6 +52,13 @@ _HINTS = {
     "card": r"(?i)card|visa|pay|credit", "phone": r"(?i)phone|tel|call|fax|mobile|whatsapp",
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: Ways to write a sign of an address so that programs do not see it.
+_DISGUISED = {"email": {r"\x20?[(\[]at[)\]]\x20?": "@", r"\x20?[(\[]dot[)\]]\x20?": "."}, "ip": {r"\[\.\]|\(\.\)": "."}}
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+#: Numbers that are no phone or card: dates, spans of years, versions and addresses, amounts and fractions.
+_OTHER_NUMBER = "^(?:" + "|".join([
+    rf"{_YEAR}([-.\x20]?){_MONTH}\1{_DAY}(?:[^0-9].*)?", rf"{_DAY}([-.\x20]){_MONTH}\2{_YEAR}(?:[^0-9].*)?",
+    rf"{_YEAR}\x20?-\x20?{_YEAR}", r"[0-9]+(?:\.[0-9]+){3}", r"[0-9]{1,3}(?:\.[0-9]{3})+", r"[0-9]+\.[0-9]+"]) + ")$"
 #: Levels of each number that describes a candidate.
 _LEVELS = {"digits": 24, "separators": 16, "before": 4, "after": 4, "hint": 2, "varied": 2}
 _SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
@@ -75,6 +84,25 @@ def _strict(kind: str, value: Column) -> Column:
     return value.rlike(f"^(?:{STRICT[kind]})$") & _certain(kind, value)
 
 
+def _plain(kind: str, value: Column) -> Column:
+    """The value with disguised signs written out."""
+    for pattern, sign in _DISGUISED.get(kind, {}).items():
+        value = F.regexp_replace(value, pattern, sign)
+    return value
+
+
+def _refuted(kind: str, span: Column) -> Column:
+    """Whether a candidate is certainly something else than its kind."""
+    value = _plain(kind, span["value"])
+    if kind == "email":
+        return ~value.rlike(r"\.[A-Za-z][A-Za-z0-9-]+$")
+    inside_word = span["before"].rlike("[A-Za-z_]$") | span["after"].rlike("^[A-Za-z_]")
+    if kind == "ip":
+        return inside_word | ~_certain(kind, value)
+    fewest, most = {"card": (13, 19), "phone": (7, 15)}[kind]
+    return inside_word | value.rlike(_OTHER_NUMBER) | ~F.length(_digits(value)).between(fewest, most)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` with their code-point positions and the text around them.
 
@@ -105,7 +133,7 @@ def _neighbour(character: Column) -> Column:
 
 def _description(kind: str, span: Column) -> Column:
     """Shape and surroundings of a candidate as one whole number."""
-    value = span["value"]
+    value = _plain(kind, span["value"])
     digits = _digits(value)
     separators = sum((F.when(F.contains(value, F.lit(sign)), weight).otherwise(0)
                       for sign, weight in ((" ", 1), ("-", 2), (".", 4), ("(", 8))), F.lit(0))
@@ -131,13 +159,16 @@ def _certain_spans(kind: str, matches: Column) -> Column:
 
 def _described_spans(kind: str, matches: Column) -> Column:
     number = F.lit(KINDS.index(kind))
-    return F.transform(matches, lambda s: F.struct(number.alias("kind"), s["start"].alias("start"),
-                                                   s["end"].alias("end"), _description(kind, s).alias("code"),
-                                                   _strict(kind, s["value"]).alias("certain")))
+    return F.transform(matches, lambda s: F.struct(
+        number.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _description(kind, s).alias("code"),
+        F.when(_strict(kind, s["value"]), 1).when(_refuted(kind, s), 0).alias("label")))
 
 
 def with_candidates(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``certain`` (kind, start, end) and ``candidates`` (with code and certain) to every row."""
+    """Add ``certain`` (kind, start, end) and ``candidates`` to every row.
+
+    Candidates also have a code and a label: 1 for a certain span, 0 for something else, null if that is open.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     numeric, named = text.rlike("[0-9]{2}|[0-9][ ().-]"), text.rlike(r"@|[(\[]at[)\]]")
     nothing = F.array().cast(f"array<{_SPAN}>")
@@ -156,16 +187,18 @@ def _overlaps(a: Column, b: Column) -> Column:
 
 def accepted_codes(found: DataFrame, fold: Column, min_precision: float = MIN_PRECISION,
                    min_support: int = MIN_SUPPORT, trees: int = 10) -> list[int]:
-    """Descriptions whose candidates are redacted, learned from all candidates in ``found``.
+    """Descriptions whose open candidates are redacted, learned from the labelled ones in ``found``.
 
     ``fold`` (0 or 1) splits the texts into those the trees learn from and those
-    the thresholds are calibrated on.  Too few candidates, or candidates that are
-    all certain or all not, give an empty list.
+    the thresholds are calibrated on; a kind with fewer than ``min_support``
+    labelled candidates to calibrate on uses both.  A kind without any certain
+    span gives no descriptions.  Where nothing is known to be something else,
+    all descriptions of the other kinds are accepted.
     """
     checkpoint_dir(found.sparkSession)
     seen = found.select(fold.alias("fold"), F.explode(F.transform("candidates", lambda c: F.struct(
-        c["kind"].alias("kind"), c["code"].alias("code"), c["certain"].cast("int").alias("label")))).alias("c"))
-    # At most as many rows as there are descriptions, twice over for folds and labels.
+        c["kind"].alias("kind"), c["code"].alias("code"), c["label"].alias("label")))).alias("c"))
+    # At most as many rows as there are descriptions, for each fold and label.
     counts = (seen.groupBy("fold", "c.kind", "c.code", "c.label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
               .coalesce(1))
     rest = F.col("code")
@@ -173,33 +206,41 @@ def accepted_codes(found: DataFrame, fold: Column, min_precision: float = MIN_PR
         counts = counts.withColumn(name, (rest % levels).cast("double"))
         rest = F.floor(rest / levels)
     counts = VectorAssembler(inputCols=["kind", *_LEVELS], outputCol="features").transform(counts).checkpoint()
-    learned = counts.where("fold = 0")
+    learned = counts.where("fold = 0 and label is not null")
     if learned.select("label").distinct().count() < 2:
-        return []
-    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=4, minInstancesPerNode=1,
-                          seed=3).fit(learned)
-    scored = (model.transform(counts).withColumn("score", vector_to_array("probability")[1])
-              .groupBy("kind", "code").agg(
-                  F.first("score").alias("score"),
-                  F.sum(F.when(F.col("fold") == 1, F.col("weight")).otherwise(0)).alias("n"),
-                  F.sum(F.when((F.col("fold") == 1) & (F.col("label") == 1), F.col("weight")).otherwise(0)).alias("hits")))
+        learned = counts.where("label is not null")
+    labels = {row["label"] for row in learned.select("label").distinct().collect()}
+    if len(labels) == 2:
+        model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=4, minInstancesPerNode=1,
+                              seed=3).fit(learned)
+        scored = model.transform(counts.drop("label")).withColumn("score", vector_to_array("probability")[1])
+        scored = scored.select("kind", "code", "score").distinct()
+    else:
+        scored = counts.select("kind", "code", F.lit(1.0 if labels == {1} else 0.0).alias("score")).distinct()
+    weight = {(row["code"], row["fold"], row["label"]): row["weight"]
+              for row in counts.where("label is not null").select("code", "fold", "label", "weight").collect()}
+    rows = sorted(scored.collect(), key=lambda row: (-row["score"], row["code"]))
     accepted = []
     for kind in range(len(KINDS)):
-        rows = sorted(scored.where(F.col("kind") == kind).collect(), key=lambda row: (-row["score"], row["code"]))
+        codes = [(row["code"], row["score"]) for row in rows if row["kind"] == kind]
+        folds = (1,) if sum(weight.get((code, 1, label), 0) for code, _ in codes for label in (0, 1)) >= min_support else (0, 1)
+        if not any(weight.get((code, fold, 1)) for code, _ in codes for fold in (0, 1)):
+            continue
         total = hits = last = 0
-        for at, row in enumerate(rows, 1):
-            total, hits = total + row["n"], hits + row["hits"]
-            if total >= min_support and hits >= min_precision * total:
+        for at, (code, score) in enumerate(codes, 1):
+            hits += sum(weight.get((code, fold, 1), 0) for fold in folds)
+            total += sum(weight.get((code, fold, label), 0) for fold in folds for label in (0, 1))
+            if score > 0.5 and hits >= min_precision * total:
                 last = at
-        accepted += [row["code"] for row in rows[:last]]
+        accepted += [code for code, _ in codes[:last]]
     return accepted
 
 
 def with_spans(found: DataFrame, codes: list[int]) -> DataFrame:
-    """Replace ``candidates`` by ``spans``: the certain ones and every accepted one apart from them."""
+    """Replace ``candidates`` by ``spans``: the certain ones and every accepted open one apart from them."""
     wanted = F.array(*[F.lit(code) for code in codes]).cast("array<int>")
     added = F.transform(
-        F.filter("candidates", lambda c: ~c["certain"] & F.array_contains(wanted, c["code"])
+        F.filter("candidates", lambda c: c["label"].isNull() & F.array_contains(wanted, c["code"])
                  & ~F.exists("certain", lambda s: _overlaps(s, c))),
         lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     return found.withColumn("spans", F.array_sort(F.concat("certain", added))).drop("candidates")

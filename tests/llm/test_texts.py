@@ -135,6 +135,26 @@ def test_redaction_leaves_the_rest_of_the_text(spark):
     assert got == {1: "é write [email] or [phone] now", 2: "clean 12", 3: None}
 
 
+@pytest.mark.parametrize("n", [30, 400])
+def test_variants_of_personal_data_are_redacted(spark, n):
+    """Three in ten of each kind are written in a way that the strict patterns miss.  All values are made up."""
+    chosen = random.Random(8)
+    digits = lambda k: "".join(chosen.choice("123456789") for _ in range(k))
+    rows, wanted = [], []
+    for i in range(n):
+        odd = i % 10 < 3
+        card = next(c for c in iter(lambda: digits(16), None) if certain("card", c) != odd)
+        phone = f"{'' if odd else '+'}1 ({digits(3)}) 555-{digits(4)}"
+        email = f"ann{digits(2)} (at) example (dot) com" if odd else f"ann{digits(2)}@example.com"
+        ip = ("[.]" if odd else ".").join(str(chosen.randint(1, 255)) for _ in range(4))
+        other = chosen.choice(["2024-03-17", "17.03.2024", "10.0.19041.1", "12.345.678", f"a{digits(9)}f", "1990-2004", "3.14159265"])
+        for kind, value in (("phone", phone), ("email", email), ("ip", ip), ("card", card)):
+            rows.append(f"so {value} and, {other}, end")
+            wanted.append(f"so [{kind}] and, {other}, end")
+    got = {r.doc_id: r.text for r in personal_data.redact_personal_data(table(spark, rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == wanted
+
+
 def test_languages_of_texts_left_out_of_training(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = language_id.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
