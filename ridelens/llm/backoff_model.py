@@ -1,14 +1,15 @@
 """Katz backoff language model: counting, smoothing and scoring of all texts in one job.
 
-The model gives a word after another ``d(c) * c(history, word) / c(history)`` if
-training texts hold the pair, with Good-Turing discounts ``d`` for counts up to
-five, and otherwise falls back to the word's own probability times the history's
-backoff weight.  The weight hands out exactly the probability that the discounts
-took away, over exactly the words not seen after that history.  A word no training
-text holds takes the probability kept for unseen words.
+The model gives a word after a history of words ``d(c) * c(history, word) / c(history)``
+if training texts hold that n-gram, with Good-Turing discounts ``d`` for counts up to
+five, and otherwise falls back to the history without its first word, times the
+history's backoff weight; after no word at all, to the word's own probability.  The
+weight hands out exactly the probability that the discounts took away, over exactly
+the words not seen after that history.  A word no training text holds takes the
+probability kept for unseen words.  Histories do not reach beyond the start of a text.
 
 Texts are packed into chunks of bounded size where they are read.  A chunk asks for the counts of its own
-distinct words, then of its own distinct pairs; the count tables are partitioned by
+distinct words, then of its own distinct pairs, and so on up to the longest n-grams; the count tables are partitioned by
 hash, and each partition answers every chunk with numbers in the order asked.  So no
 table is ever broadcast or collected, only distinct n-grams travel, and what is
 gathered grows with the corpus.  Histories seen very often are spread over several
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +34,27 @@ from ridelens.llm.hashing import mix, text_slices, word_hashes
 from ridelens.session import checkpoint_dir
 
 CHUNK_BYTES = 16 << 20
-#: Pair counts up to this one are discounted.
+#: Words of the longest n-grams.
+ORDER = 3
+#: Counts of longer n-grams up to this one are discounted.
 DISCOUNTED = 5
-#: Occurrences of a history per partition of its pairs.
+#: Occurrences of a history per partition of its followers.
 HISTORY_SHARE = 1 << 22
 _START, _END = np.uint64(1), np.uint64(2)
 #: What a backoff weight needs to know of a history that is spread over partitions.
 _SPREAD = np.dtype([("history", "<u8"), ("followers", "<f8"), ("classes", "<i8", DISCOUNTED)])
 
 
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
+
+
 class _Chunk:
-    """Tokens of some texts as places in the sorted list of their distinct words."""
+    """Tokens of some texts as places in lists of their distinct n-grams, first of single words.
+
+    ``gram`` has the place of the n-gram that ends at each token, or -1 before the
+    text is long enough, and ``keys`` the hash of each n-gram.
+    """
 
     def __init__(self, rows: pa.Table):
         texts = rows.column("text").combine_chunks()
@@ -57,32 +69,39 @@ class _Chunk:
         self.sizes = counts + 1
         begins = np.cumsum(self.sizes) - self.sizes
         tokens = np.insert(tokens, begins, _START)
-        ordered = np.sort(tokens)
-        self.words = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
-        place = np.searchsorted(self.words, tokens).astype(np.int32)
-        learned = np.repeat(rows.column("learns").to_numpy().astype(bool), self.sizes + 1)
-        self.word_counts = np.bincount(place[learned], minlength=len(self.words))
-        is_word = tokens != _START
-        self.word, self.history = place[is_word], place[np.flatnonzero(is_word) - 1]
-        self.learned = learned[is_word]
-
-    def pairs(self, totals: np.ndarray, partitions: int, history_share: int) -> None:
-        """List distinct pairs by partition, history and word, and find each token's pair."""
+        self.words = self.keys = _distinct(np.sort(tokens))
+        self.word = self.gram = np.searchsorted(self.words, tokens).astype(np.int32)
+        self.learned = np.repeat(rows.column("learns").to_numpy().astype(bool), self.sizes + 1)
+        self.counts = np.bincount(self.word[self.learned], minlength=len(self.words))
+        self.is_word = tokens != _START
+
+    def lengthen(self, totals: np.ndarray, partitions: int, history_share: int) -> None:
+        """Go on to n-grams of one more word, listed by partition, history and word.
+
+        ``totals`` has the count of each n-gram so far; these become the histories.
+        """
         size = len(self.words)
-        key = self.history.astype(np.int64) * size + self.word
-        ordered = np.sort(key)
-        distinct = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+        ends = np.flatnonzero(self.is_word[1:] & (self.gram[:-1] >= 0)) + 1
+        key = self.gram[ends - 1].astype(np.int64) * size + self.word[ends]
+        distinct = _distinct(np.sort(key))
         at = np.searchsorted(distinct, key)
-        counts = np.bincount(at[self.learned], minlength=len(distinct))
+        del key
+        counts = np.bincount(at[self.learned[ends]], minlength=len(distinct))
         first, second = distinct // size, distinct % size
         spread = (1 + totals[first] // history_share).astype(np.uint64)
-        owner = mix(self.words[first] + self.words[second] % spread) % np.uint64(partitions)
+        owner = mix(self.keys[first] + self.words[second] % spread) % np.uint64(partitions)
         order = np.argsort(owner, kind="stable")
-        self.owner, self.first, self.second, self.pair_counts = (
+        self.owner, self.first, self.second, self.counts = (
             a[order] for a in (owner.astype(np.int64), first, second, counts))
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
-        self.pair = rank[at]
+        rank = np.empty(len(order), dtype=np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        at = rank[at]
+        # The same words without the first.
+        self.shorter = np.empty(len(order), dtype=np.int32)
+        self.shorter[at] = self.gram[ends]
+        self.gram = np.full(len(self.word), -1, dtype=np.int32)
+        self.gram[ends] = at
+        self.histories, self.keys = self.keys, mix(self.keys[self.first] * np.uint64(3)) + self.words[self.second]
         # Each history begins a group within its partition.
         self.group_start = np.ones(len(order), dtype=bool)
         self.group_start[1:] = (self.owner[1:] != self.owner[:-1]) | (self.first[1:] != self.first[:-1])
@@ -137,13 +156,13 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 _WORDS_ASKED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_PAIRS_ASKED = pa.schema([*_WORDS_ASKED, ("heads", pa.binary()), ("spread", pa.binary()), ("sizes", pa.binary()),
-                          ("seconds", pa.binary())])
+_LONGER_ASKED = pa.schema([*_WORDS_ASKED, ("heads", pa.binary()), ("spread", pa.binary()), ("sizes", pa.binary()),
+                           ("shorter", pa.binary())])
 _WORDS_ANSWERED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()),
                              ("tokens", pa.int64()), ("types", pa.int64()), ("singles", pa.int64())])
-_PAIRS_ANSWERED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()),
-                             ("followers", pa.binary()), ("classes", pa.binary()), ("spread", pa.binary()),
-                             *[(f"n{r}", pa.int64()) for r in range(1, DISCOUNTED + 2)]])
+_LONGER_ANSWERED = pa.schema([("asker", pa.int64()), ("part", pa.int64()), ("totals", pa.binary()), ("rare", pa.binary()),
+                              ("followers", pa.binary()), ("classes", pa.binary()), ("spread", pa.binary()),
+                              *[(f"n{r}", pa.int64()) for r in range(1, DISCOUNTED + 2)]])
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -165,7 +184,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _ask_words(asker: int, chunk: _Chunk, partitions: int) -> pa.Table:
     cuts = np.searchsorted(chunk.words, np.array([(p << 64) // partitions for p in range(partitions)], dtype=np.uint64))
     cuts = np.append(cuts, len(chunk.words))
-    return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _small(chunk.word_counts[a:b], "<u4"))
+    return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _small(chunk.counts[a:b], "<u4"))
                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], _WORDS_ASKED)
 
 
@@ -182,23 +201,26 @@ def _answer_words(asked: pa.Table) -> pa.Table:
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
-def _ask_pairs(packed: pa.Table, words: pa.Table, partitions: int, history_share: int) -> pa.Table:
+def _ask_longer(packed: pa.Table, found: pa.Table, facts: list[dict], partitions: int, history_share: int) -> pa.Table:
+    """Ask for n-grams of one more word than ``facts`` has lengths."""
     chunk, asker = _Chunk(_unpack(packed)), packed.column("chunk")[0].as_py()
-    totals = _joined(words, "totals", "<u8").astype(np.int64)
-    chunk.pairs(totals, partitions, history_share)
+    for totals, probability in _climb(chunk, found, facts, partitions, history_share):
+        pass
+    chunk.lengthen(totals, partitions, history_share)
     cuts = np.searchsorted(chunk.owner, np.arange(partitions + 1))
     out = []
     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         if b > a:
             heads = np.flatnonzero(chunk.group_start[a:b])
-            out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"),
-                        _small(chunk.pair_counts[a:b], "<u4"), _binary(chunk.words[chunk.first[a:b][heads]], "<u8"),
-                        _small(totals[chunk.first[a:b][heads]] >= history_share, "u1"),
-                        _small(np.diff(np.append(heads, b - a)), "<u4"), _small(totals[chunk.second[a:b]], "<u8")))
-    return _table(out, _PAIRS_ASKED)
+            history = chunk.first[a:b][heads]
+            out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"), _small(chunk.counts[a:b], "<u4"),
+                        _binary(chunk.histories[history], "<u8"), _small(totals[history] >= history_share, "u1"),
+                        _small(np.diff(np.append(heads, b - a)), "<u4"),
+                        _small(probability[chunk.shorter[a:b]], "<f8")))
+    return _table(out, _LONGER_ASKED)
 
 
-def _answer_pairs(asked: pa.Table) -> pa.Table:
+def _answer_longer(asked: pa.Table) -> pa.Table:
     def whole(column: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
         blocks = asked.column(column).to_pylist()
         if column not in ("keys", "heads"):
@@ -208,29 +230,33 @@ def _answer_pairs(asked: pa.Table) -> pa.Table:
 
     words, pair_ends = whole("keys", "<u8")
     heads, head_ends = whole("heads", "<u8")
-    history = np.repeat(heads, whole("sizes", "<u4")[0])
+    sizes = whole("sizes", "<u4")[0]
+    history = np.repeat(heads, sizes)
     totals, sample, sums = _summed(mix(history * np.uint64(3)) + words, whole("counts", "<u4")[0])
     seen = sums > 0
     sample, sums = sample[seen], sums[seen]
-    # What the backoff weight needs to know about each history: its followers' counts and how many pairs are rare.
-    ordered = np.sort(heads)
-    distinct = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+    # What the backoff weight needs to know about each history: its followers' probabilities after the
+    # shorter history, and how many of them are rare.
+    distinct = _distinct(np.sort(heads))
     owner = np.searchsorted(distinct, history[sample])
-    followers = np.bincount(owner, weights=whole("seconds", "<u8")[0][sample], minlength=len(distinct))
+    followers = np.bincount(owner, weights=whole("shorter", "<f8")[0][sample], minlength=len(distinct))
     classes = np.stack([np.bincount(owner[sums == r], minlength=len(distinct)) for r in range(1, DISCOUNTED + 1)], axis=1)
     mine = np.searchsorted(distinct, heads)
     shared = np.unique(mine[whole("spread", "u1")[0] > 0])
     spread = np.zeros(len(shared), dtype=_SPREAD)
     spread["history"], spread["followers"], spread["classes"] = distinct[shared], followers[shared], classes[shared]
     facts = [int((sums == r).sum()) for r in range(1, DISCOUNTED + 2)]
+    # Only a chunk with an n-gram that no training text holds needs the weight of its history.
+    wanted = np.logical_or.reduceat(totals == 0, np.cumsum(sizes, dtype=np.int64) - sizes)
     askers, part = asked.column("asker").to_pylist(), asked.column("part")[0].as_py()
     out, pair_start, head_start = [], 0, 0
     for i, (asker, pair_end, head_end) in enumerate(zip(askers, pair_ends.tolist(), head_ends.tolist())):
         own = mine[head_start:head_end]
-        out.append((asker, part, _small(totals[pair_start:pair_end], "<u8"), _small(followers[own], "<f8"),
-                    _small(classes[own], "<u4"), b"" if i else spread.tobytes(), *(facts if not i else [0] * len(facts))))
+        weighed = own[wanted[head_start:head_end]]
+        out.append((asker, part, _small(totals[pair_start:pair_end], "<u8"), _small(classes[own].any(axis=1), "u1"),
+                    _small(followers[weighed], "<f8"), _small(classes[weighed], "<u4"), b"" if i else spread.tobytes(), *(facts if not i else [0] * len(facts))))
         pair_start, head_start = pair_end, head_end
-    return _table(out, _PAIRS_ANSWERED)
+    return _table(out, _LONGER_ANSWERED)
 
 
 def _spread_histories(parts: list[bytes]) -> np.ndarray:
@@ -245,7 +271,7 @@ def _spread_histories(parts: list[bytes]) -> np.ndarray:
 
 
 def good_turing_discounts(n: list[int]) -> np.ndarray:
-    """Katz's discounts for counts 1 to ``DISCOUNTED`` from ``n``, the number of pairs of each count.
+    """Katz's discounts for counts 1 to ``DISCOUNTED`` from ``n``, the number of n-grams of each count.
 
     Where counts are too sparse for a discount between 0 and 1, half an occurrence is taken off.
     """
@@ -259,52 +285,95 @@ def good_turing_discounts(n: list[int]) -> np.ndarray:
     return np.array(out)
 
 
-def _score(rows: pa.Table, words: pa.Table, pairs: pa.Table, facts: dict, spread: np.ndarray, partitions: int,
-           history_share: int) -> dict[str, np.ndarray]:
-    """Scores of the texts of one chunk from the counts it got back."""
-    chunk = _Chunk(rows)
-    totals = _joined(words, "totals", "<u8").astype(np.int64)
-    chunk.pairs(totals, partitions, history_share)
-    n, types = facts["tokens"], facts["types"]
-    unseen = max(facts["singles"], 1) / (n + 1) if n else 1.0
-    alone = np.where(totals > 0, totals / max(n, 1) * (1 - unseen), unseen)
-    discounts = good_turing_discounts([facts[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
-
-    count = _joined(pairs, "totals", "<u8").astype(np.int64)
-    heads = chunk.first[chunk.group_start]
-    followers = np.bincount(heads, weights=_joined(pairs, "followers", "<f8"), minlength=len(totals))
-    rare = np.arange(1, DISCOUNTED + 1) * (1 - discounts)
-    taken = np.bincount(heads, weights=_joined(pairs, "classes", "<u4").reshape(-1, DISCOUNTED) @ rare, minlength=len(totals))
+def _climb(chunk: _Chunk, found: pa.Table, facts: list[dict], partitions: int,
+           history_share: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Count and probability of each n-gram of the chunk, for one length after the other that ``facts`` has."""
+    answers = found.filter(pc.equal(found.column("length"), 1))
+    totals, n = _joined(answers, "totals", "<u8").astype(np.int64), facts[0]["tokens"]
+    unseen = max(facts[0]["singles"], 1) / (n + 1) if n else 1.0
+    probability = np.where(totals > 0, totals / max(n, 1) * (1 - unseen), unseen)
+    yield totals, probability
+    for length, known in enumerate(facts[1:], 2):
+        chunk.lengthen(totals, partitions, history_share)
+        answers = found.filter(pc.equal(found.column("length"), length))
+        count = _joined(answers, "totals", "<u8").astype(np.int64)
+        probability = _backed_off(chunk, answers, known, totals, count, probability[chunk.shorter])
+        totals = count
+        yield totals, probability
+
+
+def _backed_off(chunk: _Chunk, answers: pa.Table, known: dict, totals: np.ndarray, count: np.ndarray,
+                shorter: np.ndarray) -> np.ndarray:
+    """Probability of each n-gram's last word from its ``count``, its history's and that after the ``shorter`` history."""
+    discounts = good_turing_discounts([known[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
+    lost = np.arange(1, DISCOUNTED + 1) * (1 - discounts)
+    starts = np.flatnonzero(chunk.group_start)
+    heads = chunk.first[starts]
+    weighed = heads[np.logical_or.reduceat(count == 0, starts)] if len(starts) else heads
+    rare = np.zeros(len(totals), dtype=bool)
+    rare[heads] = _joined(answers, "rare", "u1") > 0
+    followers, taken = np.zeros(len(totals)), np.zeros(len(totals))
+    followers[weighed] = _joined(answers, "followers", "<f8")
+    taken[weighed] = _joined(answers, "classes", "<u4").reshape(-1, DISCOUNTED) @ lost
     # This chunk may not have asked every partition that holds followers of a frequent history.
-    _, here, there = np.intersect1d(chunk.words, spread["history"], assume_unique=True, return_indices=True)
-    followers[here], taken[here] = spread["followers"][there], spread["classes"][there] @ rare
-    known = totals > 0
-    # A history without rare pairs gives up one occurrence in all.
-    kept = np.where(taken > 0, 1.0, totals / (totals + 1.0))
-    left = np.where(taken > 0, taken / np.maximum(totals, 1), 1 / (totals + 1.0))
-    weight = np.where(known, left / (1 - followers / max(n, 1) * (1 - unseen)), 1.0)
+    spread = known["spread"]
+    if len(spread):
+        _, here, there = np.intersect1d(chunk.histories, spread["history"], return_indices=True)
+        followers[here], taken[here] = spread["followers"][there], spread["classes"][there] @ lost
+        rare[here] = taken[here] > 0
+    # A history without rare followers gives up one occurrence in all.
+    kept = np.where(rare, 1.0, totals / (totals + 1.0))
+    left = np.where(rare, taken / np.maximum(totals, 1), 1 / (totals + 1.0))
+    weight = np.where(totals > 0, left / (1 - followers), 1.0)
     discount = np.where(count <= DISCOUNTED, discounts[np.clip(count, 1, DISCOUNTED) - 1], 1.0)
-    probability = np.where(count > 0, discount * count * kept[chunk.first] / np.maximum(totals[chunk.first], 1),
-                           weight[chunk.first] * alone[chunk.second])
+    return np.where(count > 0, discount * count * kept[chunk.first] / np.maximum(totals[chunk.first], 1),
+                    weight[chunk.first] * shorter)
+
 
-    begins = np.cumsum(chunk.sizes) - chunk.sizes
-    base = np.log10((totals + 1) / (n + types + 1))[chunk.word]
-    return {"n_tokens": chunk.sizes, "n_known": np.add.reduceat(known[chunk.word], begins, dtype=np.int64),
-            "base_score": np.add.reduceat(base, begins), "score": np.add.reduceat(np.log10(probability)[chunk.pair], begins)}
+def _score(rows: pa.Table, found: pa.Table, facts: list[dict], partitions: int, history_share: int) -> dict[str, np.ndarray]:
+    """Scores of the texts of one chunk from the counts it got back."""
+    chunk = _Chunk(rows)
+    score, word_totals = np.zeros(len(chunk.word)), None
+    for totals, probability in _climb(chunk, found, facts, partitions, history_share):
+        word_totals = totals if word_totals is None else word_totals
+        # The longest n-gram that the text has room for decides.
+        there = chunk.gram >= 0
+        score[there] = np.log10(probability)[chunk.gram[there]]
+    begins, word = np.cumsum(chunk.sizes) - chunk.sizes, chunk.word[chunk.is_word]
+    base = np.log10((word_totals + 1) / (facts[0]["tokens"] + facts[0]["types"] + 1))[word]
+    return {"n_tokens": chunk.sizes, "n_known": np.add.reduceat((word_totals > 0)[word], begins, dtype=np.int64),
+            "base_score": np.add.reduceat(base, begins), "score": np.add.reduceat(score[chunk.is_word], begins)}
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends, as nothing reads them after a checkpoint."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _summary(answers: DataFrame, names: list[str]) -> dict:
+    return {name: value or 0 for name, value in answers.agg(*[F.sum(c).alias(c) for c in names]).first().asDict().items()}
 
 
 def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
-                history_share: int = HISTORY_SHARE) -> DataFrame:
+                history_share: int = HISTORY_SHARE, order: int = ORDER) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) where ``learns`` holds, and score every row.
 
-    Returns ``doc_id``, ``learned``, ``n_tokens`` (words and one end), ``n_known``
+    Each word is scored from up to ``order - 1`` words before it.  Returns
+    ``doc_id``, ``learned``, ``n_tokens`` (words and one end), ``n_known``
     (tokens that training texts hold), ``train_tokens``, ``base_score`` (log10
     probability under add-one word counts) and ``score`` (under the backoff model).
 
     A null or empty text is its end alone.  Repeated rows are counted and scored
     each.  Without any training row every probability is one.
 
-    ``docs`` is read three times and must give its rows in the same order each
+    ``docs`` is read ``order + 1`` times and must give its rows in the same order each
     time, as a stored table does; checkpoint other inputs first.
     """
     checkpoint_dir(docs.sparkSession)
@@ -324,33 +393,39 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
 
     packed = docs.mapInArrow(pack, "chunk long, rows binary")
     asked = docs.mapInArrow(ask_words, _ddl(_WORDS_ASKED))
-    words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
-    asked = (packed.groupBy("chunk").cogroup(words.groupBy("asker"))
-             .applyInArrow(lambda rows, found: _ask_pairs(rows, found, partitions, history_share), _ddl(_PAIRS_ASKED)))
-    pairs = asked.groupBy("part").applyInArrow(_answer_pairs, _ddl(_PAIRS_ANSWERED)).checkpoint()
-    facts = (words.agg(*[F.sum(c).alias(c) for c in ("tokens", "types", "singles")]).first().asDict()
-             | pairs.agg(*[F.sum(f"n{r}").alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first().asDict())
-    facts = {name: value or 0 for name, value in facts.items()}
-    spread = _spread_histories([bytes(row[0]) for row in pairs.where(F.octet_length("spread") > 0).select("spread").collect()])
-
-    both = (words.select("asker", "part", "totals", F.lit(None).cast("binary").alias("followers"),
-                         F.lit(None).cast("binary").alias("classes"), F.lit(True).alias("of_words"))
-            .unionByName(pairs.select("asker", "part", "totals", "followers", "classes", F.lit(False).alias("of_words"))))
-
-    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+    with _dropping_shuffles(docs.sparkSession):
+        words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
+    facts = [_summary(words, ["tokens", "types", "singles"])]
+    details = ["rare", "followers", "classes"]
+    found = words.select(F.lit(1).alias("length"), "asker", "part", "totals",
+                         *[F.lit(None).cast("binary").alias(c) for c in details])
+    for length in range(2, order + 1):
+        asked = (packed.groupBy("chunk").cogroup(found.groupBy("asker"))
+                 .applyInArrow(_asking(list(facts), partitions, history_share), _ddl(_LONGER_ASKED)))
+        with _dropping_shuffles(docs.sparkSession):
+            longer = asked.groupBy("part").applyInArrow(_answer_longer, _ddl(_LONGER_ANSWERED)).checkpoint()
+        spread = longer.where(F.octet_length("spread") > 0).select("spread").collect()
+        facts.append(_summary(longer, [f"n{r}" for r in range(1, DISCOUNTED + 2)])
+                     | {"spread": _spread_histories([bytes(row[0]) for row in spread])})
+        found = found.unionByName(longer.select(F.lit(length).alias("length"), "asker", "part", "totals", *details))
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _unpack(chunk)
-        of_words = found.column("of_words")
-        scores = _score(rows, found.filter(of_words), found.filter(pc.invert(of_words)), facts, spread, partitions,
-                        history_share)
+        scores = _score(rows, answers, facts, partitions, history_share)
         return pa.table({"doc_id": rows.column("doc_id"), "learned": rows.column("learns"), "n_tokens": scores["n_tokens"],
-                         "n_known": scores["n_known"], "train_tokens": np.full(len(rows), facts["tokens"], dtype=np.int64),
+                         "n_known": scores["n_known"],
+                         "train_tokens": np.full(len(rows), facts[0]["tokens"], dtype=np.int64),
                          "base_score": scores["base_score"], "score": scores["score"]})
 
-    return packed.groupBy("chunk").cogroup(both.groupBy("asker")).applyInArrow(
+    return packed.groupBy("chunk").cogroup(found.groupBy("asker")).applyInArrow(
         score, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
 
+def _asking(facts: list[dict], partitions: int, history_share: int):
+    return lambda rows, found: _ask_longer(rows, found, facts, partitions, history_share)
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model learned from six of seven parts of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

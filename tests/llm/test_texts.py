@@ -1,6 +1,7 @@
 """Text operators against brute-force versions and the tokenizer libraries.  All texts and personal data are made up."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -209,43 +210,57 @@ def test_parity_maps_never_overstate_a_difference():
         assert differing <= len(np.setxor1d(grams, other))
 
 
-@pytest.mark.parametrize("chunk_bytes,history_share", [(3000, 1 << 22), (3000, 200), (200, 20)])
-def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share):
+@pytest.mark.parametrize("chunk_bytes,history_share,order", [(3000, 1 << 22, 3), (3000, 200, 2), (200, 20, 2), (200, 20, 4)])
+def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share, order):
     chosen = random.Random(7)
     rows = [None, ""] + [" ".join(chosen.choice(["a", "B", "b", "the", f"x{chosen.randint(0, 99)}"])
                                   for _ in range(chosen.randint(0, 50))) for _ in range(200)]
     token_rows = [words(r) + ["</s>"] for r in rows]
     learned = [i % 5 != 0 for i in range(len(rows))]
-    pairs = collections.Counter((h, w) for t, on in zip(token_rows, learned) if on for h, w in zip(["<s>"] + t, t))
+    grams = collections.Counter()
+    for t in [["<s>"] + t for t, on in zip(token_rows, learned) if on]:
+        grams.update((tuple(t[i - m:i]), t[i]) for i in range(1, len(t)) for m in range(1, min(i, order - 1) + 1))
     count, history, after = collections.Counter(), collections.Counter(), collections.defaultdict(list)
-    for (h, w), c in pairs.items():
-        count[w] += c
+    for (h, w), c in grams.items():
+        count[w] += c * (len(h) == 1)
         history[h] += c
         after[h].append((w, c))
     n = sum(count.values())
     unseen = max(sum(c == 1 for c in count.values()), 1) / (n + 1)
-    discounts = backoff_model.good_turing_discounts([sum(c == r for c in pairs.values()) for r in range(1, 7)])
-    alone = lambda w: count[w] / n * (1 - unseen) if count[w] else unseen
+    discounts = {m: backoff_model.good_turing_discounts([sum(c == r and len(h) == m for (h, _), c in grams.items())
+                                                         for r in range(1, 7)]) for m in range(1, order)}
+
+    @functools.cache
+    def facts(h):
+        taken = sum(c * (1 - discounts[len(h)][c - 1]) for _, c in after[h] if c <= 5)
+        kept, left = (1, taken / history[h]) if taken else (history[h] / (history[h] + 1), 1 / (history[h] + 1))
+        return kept, left / (1 - sum(probability(h[1:], x) for x, _ in after[h]))
 
     def probability(h, w):
+        if not h:
+            return count[w] / n * (1 - unseen) if count[w] else unseen
         if not history[h]:
-            return alone(w)
-        taken = sum(c * (1 - discounts[c - 1]) for _, c in after[h] if c <= 5)
-        kept, left = (1, taken / history[h]) if taken else (history[h] / (history[h] + 1), 1 / (history[h] + 1))
-        c = pairs[h, w]
-        if c:
-            return (discounts[c - 1] if c <= 5 else 1) * c * kept / history[h]
-        return left / (1 - sum(alone(x) for x, _ in after[h])) * alone(w)
+            return probability(h[1:], w)
+        kept, weight = facts(h)
+        c = grams[h, w]
+        return (discounts[len(h)][c - 1] if c <= 5 else 1) * c * kept / history[h] if c else weight * probability(h[1:], w)
 
-    for h in list(history)[:5]:
+    for h in list(history)[:9]:
         assert sum(probability(h, w) for w in [*count, "never seen"]) == pytest.approx(1)
     docs = table(spark, rows)
-    got = backoff_model.score_texts(docs, F.col("doc_id") % 5 != 0, chunk_bytes, history_share).collect()
+    got = backoff_model.score_texts(docs, F.col("doc_id") % 5 != 0, chunk_bytes, history_share, order).collect()
     assert len(got) == len(rows)
     for row in got:
         t = token_rows[row.doc_id]
+        marked = ["<s>"] + t
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(t), sum(count[w] > 0 for w in t), n)
-        assert row.score == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip(["<s>"] + t, t)))
+        assert row.score == pytest.approx(sum(math.log10(probability(tuple(marked[max(0, i - order + 1):i]), marked[i]))
+                                              for i in range(1, len(marked))))
+
+
+def test_backoff_scores_of_texts_without_words(spark):
+    got = backoff_model.score_texts(table(spark, ["", None]), F.lit(True)).collect()
+    assert [(r.n_tokens, r.n_known) for r in got] == [(1, 1)] * 2
 
 
 def test_empty_tables_give_no_rows(spark):
