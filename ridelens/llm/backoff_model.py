@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.hashing import mix, text_slices, word_hashes
-from ridelens.session import checkpoint_dir
+from ridelens.session import checkpoint_dir, dropping_shuffles
 
 CHUNK_BYTES = 16 << 20
 #: Words of the longest n-grams.
@@ -345,18 +344,6 @@ def _score(rows: pa.Table, found: pa.Table, facts: list[dict], partitions: int,
             "base_score": np.add.reduceat(base, begins), "score": np.add.reduceat(score[chunk.is_word], begins)}
 
 
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each query's shuffle files when it ends, as nothing reads them after a checkpoint."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _summary(answers: DataFrame, names: list[str]) -> dict:
     return {name: value or 0 for name, value in answers.agg(*[F.sum(c).alias(c) for c in names]).first().asDict().items()}
 
@@ -393,7 +380,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
 
     packed = docs.mapInArrow(pack, "chunk long, rows binary")
     asked = docs.mapInArrow(ask_words, _ddl(_WORDS_ASKED))
-    with _dropping_shuffles(docs.sparkSession):
+    with dropping_shuffles(docs.sparkSession):
         words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
     facts = [_summary(words, ["tokens", "types", "singles"])]
     details = ["rare", "followers", "classes"]
@@ -402,7 +389,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     for length in range(2, order + 1):
         asked = (packed.groupBy("chunk").cogroup(found.groupBy("asker"))
                  .applyInArrow(_asking(list(facts), partitions, history_share), _ddl(_LONGER_ASKED)))
-        with _dropping_shuffles(docs.sparkSession):
+        with dropping_shuffles(docs.sparkSession):
             longer = asked.groupBy("part").applyInArrow(_answer_longer, _ddl(_LONGER_ANSWERED)).checkpoint()
         spread = longer.where(F.octet_length("spread") > 0).select("spread").collect()
         facts.append(_summary(longer, [f"n{r}" for r in range(1, DISCOUNTED + 2)])

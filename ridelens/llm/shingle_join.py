@@ -28,10 +28,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.hashing import mix, text_slices, word_hashes
-from ridelens.session import checkpoint_dir
+from ridelens.session import checkpoint_dir, dropping_shuffles
 
 #: Counters of the rarity sketch, and how many of them travel in one row.
 SKETCH_BITS = 18
@@ -124,6 +125,12 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
     id but different texts keep their own groups.  A null id stays null unless
     its group has an id.
     """
+    with dropping_shuffles(docs.sparkSession):
+        return _groups(docs, width, min_percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Groups with the ``node`` of each row's set, null if empty, and the smallest one of its group, ``low_node``."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select("doc_id", "text")
@@ -168,7 +175,11 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         ids = classes.select("node", F.col("first_id").alias("doc_id")).join(nodes, "node", "left_semi")
         rows = (docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-                .mapInArrow(spell, "node long, grams array<long>").checkpoint())
+                .mapInArrow(spell, "node long, grams array<long>"))
+        # Sets that only texts without an id have are found by their hash.
+        nameless = (docs.where("doc_id is null").select("text").mapInArrow(spell, "node long, grams array<long>")
+                    .join(ids.where("doc_id is null").select("node"), "node", "left_semi").dropDuplicates(["node"]))
+        rows = rows.unionByName(nameless).checkpoint()
         overlap = F.size(F.array_intersect("a_grams", "b_grams"))
         union = F.size("a_grams") + F.size("b_grams") - overlap
         return (pairs.join(rows.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
@@ -205,11 +216,11 @@ def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90)
     groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b")))
 
     final = grouped(classes.select("node", "first_id"), groups)
-    smallest = final.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = final.join(smallest, "component").select("node", "component_id")
+    smallest = final.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("node").alias("low_node"))
+    named = final.join(smallest, "component").select("node", "component_id", "low_node")
     return (described.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
             .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "node", "low_node"))
 
 
 def _named(members: DataFrame, name: str) -> DataFrame:
@@ -235,14 +246,34 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
     """Keep the row with the smallest ``doc_id`` of every group of similar texts, with all its columns.
 
-    Exactly repeated rows count once.  Rows without an id are kept.
+    Exactly repeated rows count once.  A group without any id keeps one of its rows.
     """
-    groups = group_similar_texts(docs, width, min_percent)
+    with dropping_shuffles(docs.sparkSession):
+        groups = _groups(docs, width, min_percent)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
-    single = docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    single = docs.join(kept, "doc_id", "left_semi")
+    nameless = docs.where("doc_id is null")
+    if not nameless.isEmpty():
+        single = single.unionByName(_one_of_each_nameless_group(nameless, groups, width))
     if repeated.isEmpty():
         return single
     # Only rows whose id occurs more than once need comparing as a whole.
     return (single.join(repeated, "doc_id", "left_anti")
             .unionByName(single.join(repeated, "doc_id", "left_semi").distinct()))
+
+
+def _one_of_each_nameless_group(docs: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    """One row of every group in which no row has an id, and different rows without words."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            nodes = [_set_hash(grams) if len(grams) else None for start, end in text_slices(texts)
+                     for grams in shingle_sets(texts.slice(start, end - start), width)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nodes, pa.int64())],
+                                             names=[*batch.schema.names, "set_node"])
+
+    marked = docs.mapInArrow(mark, StructType([*docs.schema.fields, StructField("set_node", LongType())]))
+    chosen = groups.where("component_id is null and node = low_node").select(F.col("node").alias("set_node")).distinct()
+    return (marked.join(chosen, "set_node", "left_semi").dropDuplicates(["set_node"]).drop("set_node")
+            .unionByName(marked.where("set_node is null").drop("set_node").distinct()))

@@ -132,3 +132,15 @@ def _replace_file(spark: SparkSession, path: str, text: str) -> None:
     options[0] = overwrite
     files = hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf)
     files.rename(new, target, options)
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends, as nothing reads them after a checkpoint."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -201,6 +201,19 @@ def test_similar_texts_match_all_pairs(spark, width, percent):
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_copies_without_an_id_are_compared(spark):
+    base = [f"w{i}" for i in range(100)]
+    # The middle text is similar to both others, which are too different from each other.
+    first, middle, last = base, ["x"] * 6 + base[6:], ["x"] * 6 + base[6:94] + ["y"] * 6
+    alone = [f"v{i}" for i in range(100)]
+    rows = [(1, first), (None, middle), (3, last), (None, alone), (None, alone), (None, alone[:-3]), (None, []), (8, ["other"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.group_similar_texts(docs, 3, 88).where("doc_id is not null").collect()}
+    assert got == {1: 1, 3: 1, 8: 8}
+    kept = [(r.doc_id, r.text[:2]) for r in shingle_join.keep_one_of_each_group(docs, 3, 88).collect()]
+    assert sorted(kept, key=str) == [(1, "w0"), (8, "ot"), (None, ""), (None, "v0")]
+
+
 def test_parity_maps_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for size in (1, 40, 900, 20_000):
