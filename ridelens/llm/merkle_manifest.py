@@ -9,10 +9,10 @@ each child's place.  To see which root follows from a changed child, the state
 kept before its place is resumed with the new child and the siblings to its
 right only; what lies to the left is never hashed again.
 
-The tree is built in blocks of a few levels (five by default).  A block is one
-group of at most 8**5 nodes on an executor and gives a single node to the blocks
+The tree is built in blocks of a few levels (four by default).  A block is one
+group of at most 8**4 nodes on an executor and gives a single node to the blocks
 above it, so a tree over any number of rows takes a handful of passes, each over
-32,768 times fewer rows than the one before.  On the way back every block receives the
+4,096 times fewer rows than the one before.  On the way back every block receives the
 siblings above its top and folds all of its leaves up to the root.
 """
 
@@ -31,7 +31,7 @@ from ridelens.session import checkpoint_dir
 
 FAN_OUT = 8
 #: Levels of the tree that one group builds.
-BLOCK_LEVELS = 5
+BLOCK_LEVELS = 4
 #: The columns of a document that its leaf covers, in this order.
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
