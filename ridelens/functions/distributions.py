@@ -67,6 +67,17 @@ def t_two_sided_p(t: float | None, df: float | None) -> float | None:
     return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
 
 
+def t_critical(confidence: float, df: float) -> float:
+    """The t with P(|T| <= t) = ``confidence`` for Student t with ``df`` degrees of freedom."""
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > 1.0 - confidence:
+        low, high = high, 2.0 * high
+    for _ in range(60):
+        middle = (low + high) / 2.0
+        low, high = (middle, high) if t_two_sided_p(middle, df) > 1.0 - confidence else (low, middle)
+    return high
+
+
 def f_upper_p(f: float | None, df1: float | None, df2: float | None) -> float | None:
     """P(F >= f) for the F distribution with (df1, df2) degrees of freedom."""
     if not _finite(f, df1, df2) or df1 <= 0 or df2 <= 0:

@@ -167,10 +167,14 @@ def revenue_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([model_fit_row(fit, q[0] if q else None)], schema)
 
 
-def revenue_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_revenue(data: RideData) -> DataFrame:
     """Actual and predicted revenue of every feature-table driver, numbered by actual revenue."""
-    data = RideData(spark, data_dir)
     fit, terms, _ = fit_revenue_model(data)
     scored = data.frozen_features.select("driver_id", "driver_revenue", fit.prediction(terms).alias("pred"))
     scored = scored.withColumn("residual", F.col("driver_revenue") - F.col("pred"))
     return with_position(scored, [F.col("driver_revenue").asc_nulls_last(), F.col("driver_id").asc()], "position")
+
+
+def revenue_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted revenue of every feature-table driver, numbered by actual revenue."""
+    return predicted_revenue(RideData(spark, data_dir))

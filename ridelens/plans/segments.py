@@ -9,9 +9,11 @@ from ridelens.functions.bands import RIDE_BAND_EDGES, TENURE_BAND_EDGES, band
 from ridelens.operators.boxplot import box_stats
 from ridelens.operators.density import kernel_density
 from ridelens.operators.histogram import centred_histogram
-from ridelens.operators.loess import loess_grid
+from ridelens.operators.loess import loess_bands, loess_grid
 from ridelens.plans.context import RideData
+from ridelens.plans.factors import predicted_revenue
 from ridelens.plans.features import complete_features
+from ridelens.plans.tenure import predicted_tenure
 from ridelens.session import checkpoint_dir
 
 
@@ -112,13 +114,26 @@ def retention_density(spark: SparkSession, data_dir: str, points: int = 512) ->
     return kernel_density(long, "date_type", "days", points)
 
 
-def smoothed_trends(spark: SparkSession, data_dir: str, points: int = 80, span: float = 0.75) -> DataFrame:
-    """Local quadratic trends of driver metrics against each other on an 80-point grid."""
-    feats = RideData(spark, data_dir).frozen_features
-    long = feats.select(F.inline(F.array(*[
+def _metric_trends(data: RideData) -> DataFrame:
+    """Observations (trend, x, y) of all metric trends."""
+    return data.frozen_features.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("trend"), F.col(xc).cast("double").alias("x"), F.col(yc).cast("double").alias("y"))
         for name, yc, xc in TRENDS])))
-    return loess_grid(long, "trend", "x", "y", points, span)
+
+
+def smoothed_trends(spark: SparkSession, data_dir: str, points: int = 80, span: float = 0.75) -> DataFrame:
+    """Local quadratic trends of driver metrics against each other on an 80-point grid."""
+    return loess_grid(_metric_trends(RideData(spark, data_dir)), "trend", "x", "y", points, span)
+
+
+def trend_confidence_bands(spark: SparkSession, data_dir: str, points: int = 80, span: float = 0.75) -> DataFrame:
+    """The smoothed trends with 95% confidence bands, and those of predicted revenue and tenure over driver rank."""
+    data = RideData(spark, data_dir)
+    observations = _metric_trends(data)
+    for name, scored in (("revenue_prediction", predicted_revenue(data)), ("tenure_prediction", predicted_tenure(data))):
+        observations = observations.unionByName(scored.select(
+            F.lit(name).alias("trend"), F.col("position").cast("double").alias("x"), F.col("pred").alias("y")))
+    return loess_bands(observations, "trend", "x", "y", points, span)
 
 
 def driver_churn_flags(spark: SparkSession, data_dir: str, gap_days: int = 14, period_end: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,11 +182,17 @@ def polynomial_terms(lo: float, hi: float, degree: int) -> list[Term]:
 
     Weekly revenue is scaled to [-1, 1] and expanded in Chebyshev polynomials,
     which span the same space as raw powers (so fits and predictions are the
-    same) but keep the cross-product matrix well conditioned.
+    same) but keep the cross-product matrix well conditioned.  The polynomials
+    go on outside that range, where they equal hyperbolic cosines.
     """
     width = (hi - lo) if hi > lo else 1.0
-    u = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), (F.col(WREV) * 2.0 - (lo + hi)) / width))
-    powers = [Term(f"{WREV}^{k}", F.cos(F.lit(float(k)) * F.acos(u)), WREV, (WREV,)) for k in range(1, degree + 1)]
+    u = (F.col(WREV) * 2.0 - (lo + hi)) / width
+
+    def chebyshev(k: int) -> Column:
+        beyond = F.cosh(k * F.acosh(F.abs(u))) * (F.signum(u) if k % 2 else F.lit(1.0))
+        return F.when(F.abs(u) > 1.0, beyond).otherwise(F.cos(k * F.acos(u)))
+
+    powers = [Term(f"{WREV}^{k}", chebyshev(k), WREV, (WREV,)) for k in range(1, degree + 1)]
     return powers + [numeric(RPW), *interaction(RA, AA)]
 
 
@@ -259,18 +265,28 @@ def projected_lifetime(spark: SparkSession, data_dir: str, degree: int = 7, mult
     return spark.createDataFrame([row], schema)
 
 
-def tenure_predictions(spark: SparkSession, data_dir: str, degree: int = 7) -> DataFrame:
+def predicted_tenure(data: RideData, degree: int = 7) -> DataFrame:
     """Observed and fitted tenure of every feature-table driver, numbered by observed tenure.
 
     The fit is the polynomial model of ``projected_lifetime``; a driver with a
     missing predictor has no fitted value.
     """
-    data = RideData(spark, data_dir)
     rows = _poly_rows(complete_features(data))
     terms = polynomial_terms(*_scale_bounds(rows), degree)
     m, _ = moments(rows, RESPONSE, terms)
     fit, _ = solve(m, [t.name for t in terms])
     scored = data.frozen_features.select("driver_id", F.col(RESPONSE).alias("tenure_days"),
                                          fit.prediction(terms).alias("pred"))
-    scored = scored.withColumn("residual", F.col("tenure_days") - F.col("pred"))
     return with_position(scored, [F.col("tenure_days").asc_nulls_last(), F.col("driver_id").asc()], "position")
+
+
+def tenure_model_predictions(spark: SparkSession, data_dir: str, degree: int = 7) -> DataFrame:
+    """Observed and fitted tenure of every feature-table driver, numbered by observed tenure."""
+    return predicted_tenure(RideData(spark, data_dir), degree)
+
+
+def tenure_predictions(spark: SparkSession, data_dir: str, degree: int = 7) -> DataFrame:
+    """As :func:`tenure_model_predictions`, with the residual."""
+    scored = predicted_tenure(RideData(spark, data_dir), degree)
+    return scored.select("driver_id", "tenure_days", "pred", (F.col("tenure_days") - F.col("pred")).alias("residual"),
+                         "position")

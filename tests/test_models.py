@@ -128,3 +128,16 @@ def test_revenue_by_day_part(spark, tables):
     for r in pairs:
         assert r["diff"] == pytest.approx(groups[r["level_hi"]].mean() - groups[r["level_lo"]].mean(), rel=1e-6)
         assert r["lwr"] < r["diff"] < r["upr"]
+
+
+def test_polynomials_go_on_outside_the_fitted_range(spark):
+    values = [-3.0, 0.0, 4.0, 10.0, 12.5, 40.0]
+    rows = spark.createDataFrame([(v, 1.0, 2.0, 3.0) for v in values],
+                                 "weekly_driver_revenue double, mean_rides_per_week double, requested_arrived double, "
+                                 "accepted_arrived double")
+    terms = tenure.polynomial_terms(0.0, 10.0, 7)[:7]
+    got = rows.select("weekly_driver_revenue", *[t.expr.alias(f"p{k}") for k, t in enumerate(terms, 1)]).collect()
+    for row in got:
+        scaled = (2 * row[0] - 10) / 10
+        for k in range(1, 8):
+            assert row[k] == pytest.approx(np.polynomial.chebyshev.chebval(scaled, [0] * k + [1]))
