@@ -245,6 +245,11 @@ SELECT count(*) AS n, min(revenue_sum) AS min, quantile_cont(revenue_sum, 0.25)
        max(revenue_sum) AS max
 FROM lv""")
 
+REVENUE_SUMMARY_AS_REFERENCE_SQL = _q("""
+SELECT count(*) AS n, min(r) AS min, quantile_cont(r, 0.25) AS q1, quantile_cont(r, 0.5) AS median, avg(r) AS mean,
+       quantile_cont(r, 0.75) AS q3, max(r) AS max
+FROM (SELECT weighted_revenue AS r, unnest(range(weighted_rows::BIGINT)) FROM lv)""")
+
 FARE_SUMMARY_SQL = _q("""
 SELECT count(*) AS n, count(*) FILTER (WHERE fare IS NULL) AS missing, min(fare) AS min, quantile_cont(fare, 0.25) AS q1,
        quantile_cont(fare, 0.5) AS median, avg(fare) AS mean, quantile_cont(fare, 0.75) AS q3, max(fare) AS max

@@ -227,12 +227,13 @@ def stage_lapse_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Grouped by the part of day of the ride's acceptance (null when the ride
     has no readable acceptance time).  A lapse is present when both of its
-    stages have a readable time.  Quartiles are exact: whole-second lapses are
-    counted per distinct value before one distributed sort (see
-    :func:`exact_quantiles`).
+    stages have a readable time.  Quartiles are exact (see :func:`exact_quantiles`)
+    and take a few passes over the lapses, which are checkpointed once.
     """
+    checkpoint_dir(spark)
+    rides = _ride_lapses(spark, data_dir).checkpoint(eager=True)
     rows = [(r["lapse"], r["day_part"], r["n"], r["min"], r["q0"], r["q1"], r["q2"], r["max"])
-            for r in _lapse_quartiles(_one_row_per_lapse(_ride_lapses(spark, data_dir)))]
+            for r in _lapse_quartiles(_one_row_per_lapse(rides))]
     schema = "lapse string, day_part string, n bigint, min double, q1 double, median double, q3 double, max double"
     return spark.createDataFrame(rows, schema)
 

@@ -14,6 +14,7 @@ from ridelens.plans.context import RideData
 from ridelens.session import checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
+SUMMARY_SCHEMA = "n bigint, min double, q1 double, median double, mean double, q3 double, max double"
 
 
 def ride_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +43,21 @@ def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, missing count, mean and exact quartiles of limited fares of known drivers' rides."""
     data = RideData(spark, data_dir)
     rides = priced_rides(data.rides).join(data.raw("drivers").select("driver_id"), "driver_id", "left_semi")
-    # One row per distinct fare (null included) with its ride count: read twice, so computed once.
+    # The quartiles take a few passes over the fares: one number per ride, priced once.
     checkpoint_dir(spark)
-    counted = rides.groupBy("price_per_trip_adj").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    fare, rides_n = F.col("price_per_trip_adj"), F.col("n")
-    n, missing, total, priced = counted.agg(
-        F.sum(rides_n), F.sum(F.when(fare.isNull(), rides_n)), F.sum(fare * rides_n),
-        F.sum(F.when(fare.isNotNull(), rides_n))).first()
-    n, missing = n or 0, missing or 0
-    mean = total / priced if priced else None
-    q = exact_quantiles(counted, "price_per_trip_adj", QUARTILES, count="n")
-    row = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
+    fares = rides.select("price_per_trip_adj").checkpoint(eager=True)
+    n, missing, mean = fares.agg(F.count(F.lit(1)), F.count_if(F.col("price_per_trip_adj").isNull()),
+                                 F.avg("price_per_trip_adj")).first()
+    row = _quartiles(fares, "price_per_trip_adj")
     schema = "n bigint, missing bigint, min double, q1 double, median double, mean double, q3 double, max double"
     return spark.createDataFrame([(n, missing, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], schema)
 
 
+def _quartiles(values: DataFrame, column: str, count: str | None = None) -> dict:
+    found = exact_quantiles(values, column, QUARTILES, count=count)
+    return found[0] if found else dict.fromkeys(("n", "min", "q0", "q1", "q2", "max"))
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Percentiles 1..99 of limited fares from a mergeable sketch (rank error about n / accuracy)."""
     fares = priced_rides(RideData(spark, data_dir).rides).where(F.col("price_per_trip_adj").isNotNull())
@@ -93,10 +94,19 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, min, quartiles, mean and max of driver lifetime revenue."""
     lv = RideData(spark, data_dir).frozen_revenue.select("driver_revenue")
     n, mean = lv.agg(F.count(F.lit(1)), F.avg("driver_revenue")).first()
-    q = exact_quantiles(lv, "driver_revenue", QUARTILES)
-    row = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
-    schema = "n bigint, min double, q1 double, median double, mean double, q3 double, max double"
-    return spark.createDataFrame([(n, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], schema)
+    row = _quartiles(lv, "driver_revenue")
+    return spark.createDataFrame([(n, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], SUMMARY_SCHEMA)
+
+
+def revenue_summary_as_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of driver revenue over the event rows of all rides, so that busy drivers weigh more."""
+    checkpoint_dir(spark)
+    drivers = driver_revenue_as_reference(spark, data_dir).checkpoint(eager=True)
+    n, total = drivers.agg(F.coalesce(F.sum("weighted_rows"), F.lit(0)),
+                           F.sum(F.col("driver_revenue") * F.col("weighted_rows"))).first()
+    row = _quartiles(drivers, "driver_revenue", count="weighted_rows")
+    mean = total / n if n else None
+    return spark.createDataFrame([(n, row["min"], row["q0"], row["q1"], mean, row["q2"], row["max"])], SUMMARY_SCHEMA)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, as_reference: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     ("driver_revenue_as_reference", value.driver_revenue_as_reference, sql.DRIVER_REVENUE_AS_REFERENCE_SQL),
     ("ride_count", value.ride_count, sql.RIDE_COUNT_SQL),
     ("revenue_summary", value.revenue_summary, sql.REVENUE_SUMMARY_SQL),
+    ("revenue_summary_as_reference", value.revenue_summary_as_reference, sql.REVENUE_SUMMARY_AS_REFERENCE_SQL),
     ("fare_summary", value.fare_summary, sql.FARE_SUMMARY_SQL),
     ("revenue_concentration", value.revenue_concentration, sql.REVENUE_CONCENTRATION_SQL),
     ("driver_tenure", features.driver_tenure, sql.DRIVER_TENURE_SQL),

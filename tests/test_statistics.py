@@ -146,6 +146,23 @@ def test_quantiles_positions_and_running_sums(spark):
     assert [r["cum"] for r in ordered] == pytest.approx(list(np.cumsum([e[0] for e in expect])))
 
 
+@pytest.mark.parametrize("few_rows", [0, 40, 100_000])
+def test_quantiles_by_selection_match_sorting(spark, few_rows):
+    rng = np.random.default_rng(12)
+    groups = {"a": rng.lognormal(0, 3, 9000), "b": np.repeat([1.0, 2.0, 1e300], [4000, 4001, 7]), None: np.array([5.0]),
+              "c": rng.integers(0, 4000, 6000).astype(float)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    probs = (0.0, 0.001, 0.25, 0.5, 0.77, 0.9999, 1.0)
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], few_rows=few_rows)}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
+    counted = df.where("g = 'c'").groupBy("v").count()
+    by_count = exact_quantiles(counted, "v", probs, count="count", few_rows=few_rows)[0]
+    assert [by_count[f"q{i}"] for i in range(len(probs))] == [got["c"][f"q{i}"] for i in range(len(probs))]
+
+
 def test_histogram_counts(spark):
     vals = [1.0, 2.0, 2.0, 3.5, 10.0, 10.0, None]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
