@@ -35,7 +35,7 @@ def distinct_drivers(drivers_raw: DataFrame) -> DataFrame:
     return drivers_raw.repartition("driver_id").distinct()
 
 
-def distinct_rides(rides_raw: DataFrame) -> DataFrame:
+def distinct_rides(rides_raw: DataFrame, by_ride: bool = False) -> DataFrame:
     """One row per ride_id (rows equal in ride_id are copies).
 
     Grouping on the two ids and taking ``max`` of the numeric measures keeps a
@@ -43,11 +43,12 @@ def distinct_rides(rides_raw: DataFrame) -> DataFrame:
     rides are hash-partitioned on ride_id alone first: that one exchange serves
     both the grouping and the join with the per-ride event summary, so the
     ride table is shuffled once.  Copies are rare and scattered, so a map-side
-    partial aggregation would remove almost nothing.
+    partial aggregation would remove almost nothing.  A table stored in buckets
+    by ride (``by_ride``) needs no exchange at all.
     """
     measures = [c for c in rides_raw.columns if c not in ("ride_id", "driver_id")]
-    return (rides_raw.repartition("ride_id")
-            .groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures]))
+    placed = rides_raw if by_ride else rides_raw.repartition("ride_id")
+    return placed.groupBy("ride_id", "driver_id").agg(*[F.max(c).alias(c) for c in measures])
 
 
 def parsed_events(events_raw: DataFrame, clock_offset_seconds: int = 0) -> DataFrame:
@@ -90,14 +91,15 @@ def priced_rides(rides: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame
 
 
 def ride_grain(rides_raw: DataFrame, events_raw: DataFrame, rates: RateCard = DEFAULT_RATES,
-               clock_offset_seconds: int = 0, stages: Sequence[str] = STAGES) -> DataFrame:
+               clock_offset_seconds: int = 0, stages: Sequence[str] = STAGES, by_ride: bool = False) -> DataFrame:
     """Distinct rides with fares, left-joined to their per-ride event summary.
 
     Rides without events keep null stage columns and ``n_events = 0``.  Both
     inputs are hash-partitioned on ``ride_id`` by their deduplication and
-    aggregation, so the join adds no further exchange.
+    aggregation, so the join adds no further exchange.  If both are stored in
+    buckets by ride (``by_ride``) there is none.
     """
-    rides = priced_rides(distinct_rides(rides_raw), rates)
+    rides = priced_rides(distinct_rides(rides_raw, by_ride), rates)
     joined = rides.join(events_by_ride(events_raw, clock_offset_seconds, stages), "ride_id", "left")
     filled = joined.withColumn("n_events", F.coalesce(F.col("n_events"), F.lit(0)))
     filled = filled.withColumn("n_unreadable", F.coalesce(F.col("n_unreadable"), F.lit(0)))

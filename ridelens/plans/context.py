@@ -52,6 +52,8 @@ class RideData:
         self._tables = tables or {}
         # Stages of the event log that the query needs; rows of other stages are filtered in the scan.
         self.stages = stages
+        # Whether rides and events are stored in buckets by ride.
+        self.by_ride = False
         # Where a job of this run wrote the feature table, once it has.
         self.features_path: str | None = None
         # Seconds added to every stage time, for exports whose clock is shifted; 0 reads times as written.
@@ -59,9 +61,11 @@ class RideData:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, drivers: DataFrame, rides: DataFrame, ride_events: DataFrame,
-                    rates: RateCard = DEFAULT_RATES) -> "RideData":
-        """Build from already loaded raw frames (for example CSV reads or stream batches)."""
-        return cls(spark, "", rates, {"drivers": drivers, "rides": rides, "ride_events": ride_events})
+                    rates: RateCard = DEFAULT_RATES, by_ride: bool = False) -> "RideData":
+        """Build from already loaded raw frames (for example CSV reads, stream batches or bucketed tables)."""
+        data = cls(spark, "", rates, {"drivers": drivers, "rides": rides, "ride_events": ride_events})
+        data.by_ride = by_ride
+        return data
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -94,7 +98,7 @@ class RideData:
 
     @cached_property
     def rides(self) -> DataFrame:
-        return distinct_rides(self.raw("rides"))
+        return distinct_rides(self.raw("rides"), self.by_ride)
 
     @cached_property
     def ride_totals(self) -> DataFrame:
@@ -115,7 +119,7 @@ class RideData:
     def grain(self) -> DataFrame:
         """Distinct rides (of any driver) with fares and stage times."""
         return ride_grain(self.raw("rides"), self.raw("ride_events"), self.rates, self.clock_offset_seconds,
-                          self.stages)
+                          self.stages, self.by_ride)
 
     @cached_property
     def weeks(self) -> DataFrame:

@@ -150,7 +150,7 @@ def report_tables(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     raw = {n: read_table(spark, data_dir, n) for n in ("drivers", "rides", "ride_events")}
     ingest_summary(spark, raw, out)
     clean = read_clean(spark, out)
-    data = RideData.from_frames(spark, clean["drivers"], clean["rides"], clean["ride_events"])
+    data = RideData.from_frames(spark, clean["drivers"], clean["rides"], clean["ride_events"], by_ride=True)
     value_tables(data, out)
     feature_table(data, out)
     screen = factor_tables(data, out).collect()

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import is_unreadable, parse_event_time, parse_onboard_date
 from ridelens.session import run_folder
+from ridelens.sources.bucketed import KEY, read_bucketed, write_bucketed
 from ridelens.sources.tables import RAW_SCHEMAS, read_table, text_schema
 
 CLEAN_TABLES = ("drivers", "rides", "ride_events")
 
 
-def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Identical repeats removed and date and time text parsed (unreadable text becomes null)."""
+def clean_tables(raw: dict[str, DataFrame], buckets: int) -> dict[str, DataFrame]:
+    """Identical repeats removed and date and time text parsed (unreadable text becomes null).
+
+    Rides and events come in ``buckets`` partitions by ride: one shuffle serves
+    the removal of repeats and the bucketed files.
+    """
     drivers = raw["drivers"].distinct().withColumn("onboard_date", parse_onboard_date(F.col("driver_onboard_date")))
-    rides = raw["rides"].distinct()
-    events = raw["ride_events"].distinct().withColumn("event_time", parse_event_time(F.col("timestamp")))
+    rides = raw["rides"].repartition(buckets, KEY).distinct()
+    events = raw["ride_events"].repartition(buckets, KEY).distinct().withColumn("event_time", parse_event_time(F.col("timestamp")))
     return {"drivers": drivers, "rides": rides, "ride_events": events}
 
 
@@ -31,29 +36,30 @@ def quarantine(clean: dict[str, DataFrame]) -> DataFrame:
     return orphan_rides.unionByName(orphan_events)
 
 
-def write_clean(clean: dict[str, DataFrame], output_dir: str) -> dict[str, str]:
-    """Write the clean tables and the quarantine table, replacing earlier output."""
-    paths = {}
-    for name in CLEAN_TABLES:
-        paths[name] = f"{output_dir}/clean/{name}"
-        clean[name].write.mode("overwrite").parquet(paths[name])
-    paths["quarantine"] = f"{output_dir}/clean/quarantine"
-    spark = clean["rides"].sparkSession
-    written = {n: spark.read.parquet(paths[n]) for n in CLEAN_TABLES}
-    quarantine(written).write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+def write_clean(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Write the clean tables and the quarantine table; rides and events are stored in buckets by ride."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = clean_tables(raw, buckets)
+    drivers_path = f"{output_dir}/clean/drivers"
+    clean["drivers"].write.mode("overwrite").parquet(drivers_path)
+    written = {"drivers": spark.read.parquet(drivers_path)}
+    for name in ("rides", "ride_events"):
+        written[name] = write_bucketed(clean[name], f"{output_dir}/clean/{name}", buckets)
+    quarantine(written).write.mode("overwrite").parquet(f"{output_dir}/clean/quarantine")
+    return written
 
 
 def read_clean(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The written clean tables, with only the raw columns (as the analysis reads them)."""
-    return {n: spark.read.parquet(f"{output_dir}/clean/{n}").select(*RAW_SCHEMAS[n].fieldNames()) for n in CLEAN_TABLES}
+    tables = {"drivers": spark.read.parquet(f"{output_dir}/clean/drivers")}
+    tables |= {name: read_bucketed(spark, f"{output_dir}/clean/{name}") for name in ("rides", "ride_events")}
+    return {name: table.select(*RAW_SCHEMAS[name].fieldNames()) for name, table in tables.items()}
 
 
 def ingest_summary(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str) -> DataFrame:
     """Rows read, distinct rows, unreadable date/time values and orphans per table."""
-    paths = write_clean(clean_tables(raw), output_dir)
-    written = {n: spark.read.parquet(paths[n]) for n in CLEAN_TABLES}
-    q = spark.read.parquet(paths["quarantine"]).groupBy("kind").count().collect()
+    written = write_clean(spark, raw, output_dir)
+    q = spark.read.parquet(f"{output_dir}/clean/quarantine").groupBy("kind").count().collect()
     orphans = {r["kind"]: r["count"] for r in q}
     unreadable = {
         "drivers": written["drivers"].where(is_unreadable(F.col("driver_onboard_date"), F.col("onboard_date"))).count(),

@@ -2,6 +2,7 @@
 
 from ridelens.plans import value
 from ridelens.plans.context import RideData
+from ridelens.session import latest_run
 
 
 def physical(df) -> str:
@@ -62,3 +63,23 @@ def test_multi_pass_queries_read_their_checkpoint_not_the_files(spark, sf001):
     from ridelens.plans import features
     for query in (value.top_account_share_by_week, features.stage_lapse_outliers):
         assert "FileScan parquet" not in physical(query(spark, sf001)), query.__name__
+
+
+def test_bucketed_rides_join_their_events_without_a_shuffle(spark, sf001, workdir):
+    from ridelens.sources import bucketed, ingest
+    ingest.ingest_ride_tables(spark, sf001, workdir)
+    run = latest_run(spark, sf001, workdir, "ingest")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for first_session in (True, False):
+            if not first_session:
+                # A session that has not seen the tables registers them again.
+                for name in ("rides", "ride_events"):
+                    spark.sql(f"DROP TABLE {bucketed._table_name(f'{run}/clean/{name}')}")
+            clean = ingest.read_clean(spark, run)
+            data = RideData.from_frames(spark, *[clean[n] for n in ("drivers", "rides", "ride_events")], by_ride=True)
+            plan = physical(data.grain)
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            assert data.grain.count() == RideData(spark, sf001).grain.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
