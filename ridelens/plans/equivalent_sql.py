@@ -461,3 +461,63 @@ SELECT lp.ride_id, lp.lapse, lp.day_part, lp.v AS seconds,
        fq.q1 - 1.5 * (fq.q3 - fq.q1) AS lower_fence, fq.q3 + 1.5 * (fq.q3 - fq.q1) AS upper_fence
 FROM lp JOIN fq ON lp.lapse = fq.lapse AND lp.day_part IS NOT DISTINCT FROM fq.day_part
 WHERE lp.v IS NOT NULL AND (lp.v < fq.q1 - 1.5 * (fq.q3 - fq.q1) OR lp.v > fq.q3 + 1.5 * (fq.q3 - fq.q1))""")
+
+DRIVER_SHIFTS_SQL = PRELUDE + """,
+x AS (
+  SELECT driver_id, accepted_at AS a, dropped_off_at AS b, coalesce(fare, 0) AS fare FROM g
+  WHERE accepted_at <= dropped_off_at AND driver_id IN (SELECT driver_id FROM d)),
+mo AS (SELECT driver_id, a, max(b) AS b, count(*) AS n, sum(fare) AS fare FROM x GROUP BY ALL),
+pv AS (
+  SELECT *, max(b) OVER (PARTITION BY driver_id ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy,
+    (SELECT count(*) FROM x WHERE x.driver_id = mo.driver_id AND x.a <= mo.a AND x.b > mo.a) AS at_once
+  FROM mo),
+sh AS (
+  SELECT *, sum(CASE WHEN busy IS NULL OR a > busy + INTERVAL 4 HOUR THEN 1 ELSE 0 END)
+    OVER (PARTITION BY driver_id ORDER BY a) AS shift_no
+  FROM pv)
+SELECT driver_id, shift_no::INTEGER AS shift_no, min(a) AS started_at, max(b) AS ended_at, sum(n)::BIGINT AS n_rides,
+  sum(fare) AS revenue, sum(greatest(0, date_diff('second', greatest(a, busy), b)))::BIGINT AS busy_seconds,
+  max(at_once) AS max_at_once,
+  CASE WHEN max(b) > min(a) THEN sum(fare) / (date_diff('second', min(a), max(b)) / 3600.0::DOUBLE) END AS revenue_per_hour
+FROM sh GROUP BY driver_id, shift_no"""
+
+DRIVER_SURVIVAL_SQL = PRELUDE + """,
+dp AS (
+  SELECT driver_id, onboard_date, last_t::DATE AS last_date,
+    CASE WHEN accepted_at_count > 0 AND accepted_at_bad = 0 THEN acc_hour / accepted_at_count END AS h
+  FROM m WHERE onboard_date IS NOT NULL AND last_t IS NOT NULL),
+st AS (
+  SELECT unnest(['all', CASE WHEN h < 6 THEN 'night' WHEN h < 12 THEN 'morning' WHEN h < 18 THEN 'afternoon'
+                             WHEN h IS NOT NULL THEN 'evening' END]) AS driver_group,
+    date_diff('day', onboard_date, last_date) AS day,
+    date_diff('day', last_date, (SELECT max(last_date) FROM dp)) > 14 AS has_left
+  FROM dp),
+dy AS (
+  SELECT driver_group, day, count(*) FILTER (WHERE has_left) AS n_left, count(*) FILTER (WHERE NOT has_left) AS n_active
+  FROM st WHERE driver_group IS NOT NULL AND day >= 0 GROUP BY ALL),
+rk AS (
+  SELECT dy.*, (SELECT count(*) FROM st WHERE st.driver_group = dy.driver_group AND st.day >= dy.day) AS at_risk FROM dy),
+sv AS (
+  SELECT rk.*, (SELECT product(1 - o.n_left / o.at_risk) FROM rk o
+                WHERE o.driver_group = rk.driver_group AND o.day <= rk.day) AS survival
+  FROM rk)
+SELECT driver_group, day::INTEGER AS day, at_risk, n_left, n_active, survival,
+  sum(part) OVER (PARTITION BY driver_group ORDER BY day) AS mean_days
+FROM (SELECT *, (day - lag(day, 1, 0) OVER w) * lag(survival, 1, 1) OVER w AS part
+      FROM sv WINDOW w AS (PARTITION BY driver_group ORDER BY day))"""
+
+COHORT_VALUE_SQL = PRELUDE + """,
+co AS (SELECT driver_id, onboard_date, year(onboard_date) AS y, (dayofyear(onboard_date) - 1) // 7 + 1 AS w
+       FROM k WHERE onboard_date IS NOT NULL),
+rd AS (SELECT co.*, accepted_at::DATE AS ride_date, coalesce(fare, 0) AS fare,
+         date_diff('day', onboard_date, accepted_at::DATE) // 7 AS age
+       FROM g JOIN co USING (driver_id) WHERE accepted_at::DATE >= onboard_date),
+gr AS (SELECT y, w, unnest(range(2000)) AS age, min(onboard_date) AS first, max(onboard_date) AS last, count(*) AS n
+       FROM co GROUP BY y, w),
+tb AS (SELECT gr.*, (SELECT count(DISTINCT driver_id) FROM rd WHERE rd.y = gr.y AND rd.w = gr.w AND rd.age = gr.age) AS active,
+         (SELECT coalesce(sum(fare), 0) FROM rd WHERE rd.y = gr.y AND rd.w = gr.w AND rd.age = gr.age) AS revenue
+       FROM gr WHERE first + (7 * age)::INTEGER <= (SELECT max(ride_date) FROM rd))
+SELECT y::INTEGER AS onboard_year, w::INTEGER AS onboard_week, age::INTEGER AS age_week, n AS n_drivers, active AS active_drivers,
+  revenue, sum(revenue) OVER (PARTITION BY y, w ORDER BY age) / n AS revenue_per_driver,
+  last + (7 * age + 6)::INTEGER <= (SELECT max(ride_date) FROM rd) AS fully_observed
+FROM tb"""

@@ -28,7 +28,7 @@ from ridelens.sources.tables import RAW_SCHEMAS, read_table
 
 
 @contextmanager
-def _run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> Iterator[str]:
+def job_run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> Iterator[str]:
     """A new output folder, with shuffle partitions sized to the input for as long as the job runs."""
     before = spark.conf.get("spark.sql.shuffle.partitions")
     size_shuffle_partitions(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in RAW_SCHEMAS])
@@ -39,34 +39,34 @@ def _run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def value_tables(data: RideData, out: str) -> DataFrame:
     spark = data.spark
-    lv_written = _write(data.revenue, f"{out}/value/lifetime_value_input")
+    lv_written = write_table(data.revenue, f"{out}/value/lifetime_value_input")
     total = lv_written.agg(F.sum("driver_revenue")).first()[0]
     ordered = with_position(lv_written, [F.col("num_rides").desc(), F.col("driver_id").asc()], "position",
                             running_sums={"_cum": F.col("driver_revenue")})
     ranked = average_rank(ordered, "position", "num_rides").select(
         "driver_id", "num_rides", "driver_revenue", "rank", (F.col("_cum") / F.lit(total)).alias("cdf"))
-    table = _write(ranked, f"{out}/value/driver_value")
+    table = write_table(ranked, f"{out}/value/driver_value")
     n, mean = lv_written.agg(F.count(F.lit(1)), F.avg("driver_revenue")).first()
     q = exact_quantiles(lv_written, "driver_revenue", value.QUARTILES)
     r = q[0] if q else {"min": None, "max": None, "q0": None, "q1": None, "q2": None}
     summary = spark.createDataFrame([(n, r["min"], r["q0"], r["q1"], mean, r["q2"], r["max"])],
                                     "n bigint, min double, q1 double, median double, mean double, q3 double, max double")
-    _write(summary, f"{out}/value/revenue_summary")
+    write_table(summary, f"{out}/value/revenue_summary")
     hist = centred_histogram(lv_written, "driver_revenue", 20).withColumn("median", F.lit(r["q1"]).cast("double"))
-    _write(hist, f"{out}/value/revenue_histogram")
+    write_table(hist, f"{out}/value/revenue_histogram")
     return table
 
 
 def driver_lifetime_value_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price rides, total revenue per known driver, rank by ride count with the cumulative share; write all."""
-    with _run(spark, data_dir, output_dir, "lifetime_value") as out:
+    with job_run(spark, data_dir, output_dir, "lifetime_value") as out:
         return value_tables(RideData(spark, data_dir), out)
 
 
@@ -74,14 +74,14 @@ def feature_table(data: RideData, out: str) -> DataFrame:
     """Write the feature table once per run and serve the written one to what follows."""
     path = f"{out}/features/driver_features"
     if path != data.features_path:
-        data.use_features(_write(data.features, path))
+        data.use_features(write_table(data.features, path))
         data.features_path = path
     return data.features
 
 
 def driver_feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the wide per-driver feature table (replaced on rerun)."""
-    with _run(spark, data_dir, output_dir, "features") as out:
+    with job_run(spark, data_dir, output_dir, "features") as out:
         return feature_table(RideData(spark, data_dir), out)
 
 
@@ -91,26 +91,26 @@ def factor_tables(data: RideData, out: str) -> DataFrame:
     complete = complete_features(data).persist()
     screen = spark.createDataFrame(factors.screen_rows(complete), factors.SCREEN_SCHEMA)
     groups = factors._revenue_groups(data, "day_part")
-    _write(spark.createDataFrame(anova_table(groups, "day_part"), factors.ANOVA_SCHEMA), f"{out}/factors/anova_day_part")
-    _write(spark.createDataFrame(tukey_hsd(groups), factors.TUKEY_SCHEMA), f"{out}/factors/tukey_day_part")
+    write_table(spark.createDataFrame(anova_table(groups, "day_part"), factors.ANOVA_SCHEMA), f"{out}/factors/anova_day_part")
+    write_table(spark.createDataFrame(tukey_hsd(groups), factors.TUKEY_SCHEMA), f"{out}/factors/tukey_day_part")
     matrix = spark.createDataFrame(factors.matrix_rows(complete), factors.MATRIX_SCHEMA).withColumn("r", F.bround("r", 2))
-    _write(matrix, f"{out}/factors/correlation_matrix")
+    write_table(matrix, f"{out}/factors/correlation_matrix")
     fit, terms, _ = factors.fit_revenue_model(data)
-    _write(spark.createDataFrame(fit.coefficient_rows(), factors.COEF_SCHEMA), f"{out}/factors/revenue_model")
+    write_table(spark.createDataFrame(fit.coefficient_rows(), factors.COEF_SCHEMA), f"{out}/factors/revenue_model")
     resid = complete.select((F.col("driver_revenue") - fit.prediction(terms)).alias("residual"))
     q = exact_quantiles(resid, "residual", (0.25, 0.5, 0.75))
     fit_schema = ("n bigint, p int, residual_min double, residual_q1 double, residual_median double, "
                   "residual_q3 double, residual_max double, sigma double, r_squared double, adj_r_squared double, "
                   "f_value double, f_p_value double")
-    _write(spark.createDataFrame([factors.model_fit_row(fit, q[0] if q else None)], fit_schema),
+    write_table(spark.createDataFrame([factors.model_fit_row(fit, q[0] if q else None)], fit_schema),
            f"{out}/factors/revenue_model_fit")
     complete.unpersist()
-    return _write(screen.select("feature", "r_squared", "p_value", "n"), f"{out}/factors/feature_screen")
+    return write_table(screen.select("feature", "r_squared", "p_value", "n"), f"{out}/factors/feature_screen")
 
 
 def driver_factor_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the written feature table: correlation screen, ANOVA, Tukey, correlation matrix and revenue model."""
-    with _run(spark, data_dir, output_dir, "factors") as out:
+    with job_run(spark, data_dir, output_dir, "factors") as out:
         return factor_tables(RideData(spark, data_dir), out)
 
 
@@ -123,26 +123,26 @@ def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: flo
         fit, _ = tenure.solve(m, [t.name for t in terms])
         coef_rows += [(name, *r) for r in fit.coefficient_rows()]
         fit_rows.append((name, fit.n, fit.p, fit.sigma, fit.r_squared, fit.adj_r_squared, fit.f_value, fit.f_p_value))
-    _write(spark.createDataFrame(coef_rows, tenure.COEF_SCHEMA), f"{out}/tenure/model_ladder")
-    _write(spark.createDataFrame(fit_rows, tenure.FIT_SCHEMA), f"{out}/tenure/model_fit")
-    folds = _write(tenure.assign_folds(data.frozen_features, seed), f"{out}/tenure/folds")
+    write_table(spark.createDataFrame(coef_rows, tenure.COEF_SCHEMA), f"{out}/tenure/model_ladder")
+    write_table(spark.createDataFrame(fit_rows, tenure.FIT_SCHEMA), f"{out}/tenure/model_fit")
+    folds = write_table(tenure.assign_folds(data.frozen_features, seed), f"{out}/tenure/folds")
     cv = tenure.cross_validation(data.frozen_features, folds)
-    _write(spark.createDataFrame(cv, "degree int, average_rmse double, average_se double, best boolean"),
+    write_table(spark.createDataFrame(cv, "degree int, average_rmse double, average_se double, best boolean"),
            f"{out}/tenure/cross_validation")
     row = tenure.projection(data, degree, multiplier)
     schema = "degree int, multiplier double, n bigint, mean_predicted_tenure double, projected_lifetime double"
-    return _write(spark.createDataFrame([row], schema), f"{out}/tenure/projection")
+    return write_table(spark.createDataFrame([row], schema), f"{out}/tenure/projection")
 
 
 def tenure_projection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tenure model ladders, cross-validated degree and the projected mean lifetime; write all."""
-    with _run(spark, data_dir, output_dir, "tenure") as out:
+    with job_run(spark, data_dir, output_dir, "tenure") as out:
         return projection_tables(RideData(spark, data_dir), out)
 
 
 def driver_value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ingest, value, feature, factor and projection jobs in order and write one headline row."""
-    with _run(spark, data_dir, output_dir, "report") as out:
+    with job_run(spark, data_dir, output_dir, "report") as out:
         return report_tables(spark, data_dir, out)
 
 
@@ -165,4 +165,4 @@ def report_tables(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
            anova["p_value"] if anova else None, best["degree"] if best else None, proj["projected_lifetime"])
     schema = ("n_drivers bigint, total_revenue double, median_revenue double, top_feature string, "
               "top_r_squared double, day_part_p_value double, best_degree int, projected_lifetime double")
-    return _write(spark.createDataFrame([row], schema), f"{out}/report/headline")
+    return write_table(spark.createDataFrame([row], schema), f"{out}/report/headline")

@@ -3,7 +3,7 @@
 import pytest
 
 from ridelens.plans import equivalent_sql as sql
-from ridelens.plans import features, quality, segments, value
+from ridelens.plans import careers, features, quality, segments, value
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     ("stage_lapse_distribution", features.stage_lapse_distribution, sql.STAGE_LAPSE_DISTRIBUTION_SQL),
     ("driver_churn_flags", segments.driver_churn_flags, sql.DRIVER_CHURN_FLAGS_SQL),
     ("top_account_share_by_week", value.top_account_share_by_week, sql.TOP_ACCOUNT_SHARE_BY_WEEK_SQL),
+    ("driver_shifts_job", careers.driver_shifts_job, sql.DRIVER_SHIFTS_SQL),
+    ("driver_survival_job", careers.driver_survival_job, sql.DRIVER_SURVIVAL_SQL),
+    ("cohort_value_job", careers.cohort_value_job, sql.COHORT_VALUE_SQL),
     ("stage_lapse_outliers", features.stage_lapse_outliers, sql.STAGE_LAPSE_OUTLIERS_SQL),
 ]
 
