@@ -121,3 +121,39 @@ def csv_ingest(spark: SparkSession, paths: dict[str, str], originals: dict[str,
             matching = written.join(orig.distinct(), cond, "left_semi").count()
         rows.append((name, n, int(bad), matching))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, bad_numbers bigint, rows_matching bigint")
+
+
+_QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
+
+
+def read_records(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a CSV export record by record, damaged ones included.
+
+    Whole records have their fields as text.  A record with another number of
+    fields than the table keeps its text as it is in ``record``; ``n_fields`` tells
+    how many it has (commas and line breaks inside quotes separate nothing).  A line
+    that breaks in two gives two damaged records and leaves its neighbours alone.
+    Empty lines are no records.  Each file is read by one task, since only reading
+    from its start tells which line breaks are quoted; exports come as many files.
+    """
+    schema = text_schema(name).add("record", "string")
+    rows = (spark.read.schema(schema).option("header", True).option("nullValue", "NA").option("emptyValue", "")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "record").option("multiLine", True).csv(path))
+    commas = F.length(F.regexp_replace(F.regexp_replace("record", _QUOTED, ""), "[^,]", ""))
+    return (rows.withColumn("record", F.regexp_replace("record", r"[\r\n]+\z", ""))
+            .withColumn("n_fields", F.coalesce(commas + 1, F.lit(len(RAW_SCHEMAS[name])))))
+
+
+def damaged_csv_ingest(spark: SparkSession, name: str, path: str, output_dir: str) -> DataFrame:
+    """Load the whole records of an export into a typed table and set the damaged ones aside.
+
+    One pass writes both: the typed table to ``loaded/whole=true`` and the damaged
+    records, with their text and number of fields, to ``loaded/whole=false``.
+    Returns the number of records and of loaded ones per number of fields.
+    """
+    records = read_records(spark, name, path)
+    columns = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name]]
+    (records.select(*columns, "record", "n_fields", F.col("record").isNull().alias("whole"))
+     .write.mode("overwrite").partitionBy("whole").parquet(f"{output_dir}/loaded"))
+    return (spark.read.parquet(f"{output_dir}/loaded").groupBy("n_fields")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("whole").alias("n_loaded")))
