@@ -1,14 +1,19 @@
 """Exact Jaccard join of texts on word n-grams, as a blocked sparse matrix product.
 
 Think of a matrix with a row per text and a column per n-gram.  The product of
-the matrix with itself holds the size of every overlap.  It is worked out in two
-blocks of columns.  The first holds each text's rarest n-grams, just enough of
-them that two similar texts must share one: those columns are nearly empty, so
-their product is cheap, and the overlap counted there, together with the sizes
-of the two sets, already rules out most pairs.  So does a map of 512 bits per
-text, the parity of its n-grams in each of 512 hash ranges: two sets differ in at
-least as many n-grams as their maps differ in bits.  Only pairs that pass get the
-product over all their columns.
+the matrix with itself holds the size of every overlap.  It is worked out in
+blocks of columns.  The first block holds each text's rarest n-grams, just enough
+of them that two similar texts must share one: those columns are nearly empty, so
+their product is cheap and names the pairs to look at.  The other blocks are
+ranges of n-gram hashes.  The overlap of a pair is added up over them, and what
+the two sets do not share so far is held against the most that their sizes allow;
+a pair beyond that bound is dropped before the next blocks are read.
+
+Most pairs do not get that far.  Every text has a map of bits, the parity of its
+n-grams in as many hash ranges: two sets differ in at least as many n-grams as
+their maps differ in bits, which is held against the same bound.  A map of 512
+bits goes with every pair, one of about a bit per n-gram only with what that
+leaves of long texts.
 
 Rarity comes from a sketch of fixed size that counts the n-grams of all texts.
 The order it gives decides the cost, never the result.
@@ -37,8 +42,11 @@ from ridelens.session import checkpoint_dir, dropping_shuffles
 #: Counters of the rarity sketch, and how many of them travel in one row.
 SKETCH_BITS = 18
 _SEGMENT = 256
-#: Bits of a text's parity map, kept as 64-bit words.
+#: Bits of a text's small parity map, kept as 64-bit words.
 PARITY_BITS = 512
+#: Hash ranges of the product over all columns, and how many of them are counted before pairs are dropped.
+BLOCKS = 8
+BLOCK_STEPS = ((0, 1), (1, BLOCKS))
 #: Per round, how many bits of an n-gram decide which text of a group of near copies leads its column.
 LEADER_BITS = (2, 4)
 
@@ -97,19 +105,38 @@ def rarity_sketch(docs: DataFrame, width: int) -> np.ndarray:
     return sketch.ravel()
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
-    """Which of ``PARITY_BITS`` hash ranges hold an odd number of the n-grams, as 64-bit words."""
-    odd = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+def _parity(grams: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """Which of ``bits`` hash ranges (a power of two) hold an odd number of the n-grams, as 64-bit words."""
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and parity maps of two sets leave the pair any chance; never false for a similar pair."""
-    a_size, b_size = F.col(f"{a}size"), F.col(f"{b}size")
-    differing = sum((F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i]))
+def _fine_parity(grams: np.ndarray) -> np.ndarray | None:
+    """A parity map of at least a bit per n-gram; none if the small map has as many."""
+    return _parity(grams, 1 << (len(grams) - 1).bit_length()) if len(grams) > PARITY_BITS else None
+
+
+def _fits(differing: Column, percent: int) -> Column:
+    """Whether sets of ``a_size`` and ``b_size`` n-grams may differ in so many and still be similar."""
+    return differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and small parity maps leave the pair any chance; never false for a similar pair."""
+    differing = sum((F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i]))
                      for i in range(PARITY_BITS // 64)), F.lit(0))
-    return ((F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent)
-            & (differing * (100 + percent) <= (a_size + b_size) * (100 - percent)))
+    return (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent) & _fits(differing, percent)
+
+
+def _fine_difference(a: Column, b: Column) -> Column:
+    """Differing bits of two fine parity maps (0 if one is missing); the longer one is folded to the other's length."""
+    def folded(long: Column, short: Column) -> Column:
+        half = F.size(short)
+        return F.when(F.size(long) > half, F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half),
+                                                      lambda x, y: x.bitwiseXOR(y))).otherwise(long)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.when(a.isNull() | b.isNull(), 0).otherwise(F.aggregate(bits, F.lit(0), lambda total, n: total + n))
 
 
 def group_similar_texts(docs: DataFrame, width: int = 3, min_percent: int = 90) -> DataFrame:
@@ -141,7 +168,7 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         for batch in batches:
             texts = batch.column("text")
             for start, end in text_slices(texts):
-                sizes, nodes, parities, rarest = [], [], [], []
+                sizes, nodes, parities, fine, rarest = [], [], [], [], []
                 for grams in shingle_sets(texts.slice(start, end - start), width):
                     size = len(grams)
                     columns = size - -(-size * min_percent // 100) + 1 if size else 0
@@ -149,42 +176,60 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
                     sizes.append(size)
                     nodes.append(_set_hash(grams))
                     parities.append(_parity(grams))
+                    fine.append(_fine_parity(grams))
                     rarest.append(grams[order].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start), pa.array(sizes, pa.int64()),
                      pa.array(nodes, pa.int64()), pa.array(parities, pa.list_(pa.int64())),
-                     pa.array(rarest, pa.list_(pa.int64()))],
-                    names=["doc_id", "size", "node", "parity", "rarest"])
+                     pa.array(fine, pa.list_(pa.int64())), pa.array(rarest, pa.list_(pa.int64()))],
+                    names=["doc_id", "size", "node", "parity", "fine", "rarest"])
 
     described = docs.mapInArrow(
-        describe, f"doc_id {id_type}, size long, node long, parity array<long>, rarest array<long>").checkpoint()
+        describe, f"doc_id {id_type}, size long, node long, parity array<long>, fine array<long>, "
+                  "rarest array<long>").checkpoint()
     classes = (described.where("size > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("size", "parity", "rarest")))
+               .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("size", "parity", "fine", "rarest")))
                .checkpoint())
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The n-grams of each set, one row per hash range."""
         for batch in batches:
             texts = batch.column("text")
             for start, end in text_slices(texts):
-                sets = list(shingle_sets(texts.slice(start, end - start), width))
+                nodes, parts = [], []
+                for grams in shingle_sets(texts.slice(start, end - start), width):
+                    nodes += [_set_hash(grams)] * BLOCKS
+                    # Sets are sorted, so each range is one stretch.
+                    edges = np.arange(1, BLOCKS, dtype=np.uint64) << np.uint64(64 - BLOCKS.bit_length() + 1)
+                    parts += [part.view(np.int64) for part in np.split(grams, np.searchsorted(grams, edges))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_hash(grams) for grams in sets], pa.int64()),
-                     pa.array([grams.view(np.int64) for grams in sets], pa.list_(pa.int64()))], names=["node", "grams"])
+                    [pa.array(nodes, pa.int64()), pa.array(list(range(BLOCKS)) * (len(nodes) // BLOCKS), pa.int32()),
+                     pa.array(parts, pa.list_(pa.int64()))], names=["node", "block", "grams"])
 
     def product(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) whose overlap over all columns is large enough."""
+        """Pairs (a, b, a_size, b_size) whose overlap over all columns is large enough."""
+        fine = classes.select("node", "fine")
+        pairs = (pairs.join(fine.toDF("a", "a_fine"), "a").join(fine.toDF("b", "b_fine"), "b")
+                 .where(_fits(_fine_difference(F.col("a_fine"), F.col("b_fine")), min_percent))
+                 .select("a", "b", "a_size", "b_size", F.lit(0).cast("long").alias("differing")).checkpoint())
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         ids = classes.select("node", F.col("first_id").alias("doc_id")).join(nodes, "node", "left_semi")
-        rows = (docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-                .mapInArrow(spell, "node long, grams array<long>"))
+        schema = "node long, block int, grams array<long>"
+        rows = (docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(spell, schema))
         # Sets that only texts without an id have are found by their hash.
-        nameless = (docs.where("doc_id is null").select("text").mapInArrow(spell, "node long, grams array<long>")
-                    .join(ids.where("doc_id is null").select("node"), "node", "left_semi").dropDuplicates(["node"]))
-        rows = rows.unionByName(nameless).checkpoint()
-        overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-        union = F.size("a_grams") + F.size("b_grams") - overlap
-        return (pairs.join(rows.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
-                .join(rows.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
-                .where(overlap * 100 >= union * min_percent).select("a", "b").distinct())
+        nameless = (docs.where("doc_id is null").select("text").mapInArrow(spell, schema)
+                    .join(ids.where("doc_id is null").select("node"), "node", "left_semi"))
+        rows = rows.unionByName(nameless.dropDuplicates(["node", "block"])).checkpoint()
+        for first, end in BLOCK_STEPS:
+            part = rows.where((F.col("block") >= first) & (F.col("block") < end))
+            shared = F.size(F.array_intersect("a_grams", "b_grams"))
+            pairs = (pairs.join(part.toDF("a", "block", "a_grams"), "a").join(part.toDF("b", "block", "b_grams"), ["b", "block"])
+                     .select("a", "b", "a_size", "b_size", "differing", "block",
+                             (F.size("a_grams") + F.size("b_grams") - 2 * shared).alias("more"))
+                     .groupBy("a", "b", "a_size", "b_size", "differing", "block").agg(F.min("more").alias("more"))
+                     .groupBy("a", "b", "a_size", "b_size").agg((F.first("differing") + F.sum("more")).alias("differing"))
+                     .where(_fits(F.col("differing"), min_percent)).checkpoint())
+        return pairs.select("a", "b")
 
     def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
         """``rows`` with the ``component`` of each ``node``: itself where it has no links yet."""
@@ -202,17 +247,16 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         columns = columns.join(leaders, "gram").checkpoint()
         pairs = (columns.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
                  .join(_named(members, "a"), "a").join(_named(members, "b"), "b")
-                 .where((F.col("a_component") != F.col("b_component")) & _may_be_similar("a_", "b_", min_percent))
-                 .select("a", "b").checkpoint())
+                 .where((F.col("a_component") != F.col("b_component")) & _may_be_similar(min_percent))
+                 .select("a", "b", "a_size", "b_size"))
         groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b"))).checkpoint()
         members, columns = grouped(members, groups), grouped(columns.drop("leader"), groups)
 
     # What is left to compare: columns whose texts are not yet all in one group.
     left = columns.join(_mixed(columns), "gram").join(members.select("node", "size", "parity"), "node").checkpoint()
-    a, b = left.alias("a"), left.alias("b")
-    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
-                    & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a.", "b.", min_percent))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct().checkpoint())
+    pairs = (_named(left, "a", "gram").join(_named(left, "b", "gram"), "gram")
+             .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _may_be_similar(min_percent))
+             .select("a", "b", "a_size", "b_size").distinct())
     groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b")))
 
     final = grouped(classes.select("node", "first_id"), groups)
@@ -223,8 +267,8 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "node", "low_node"))
 
 
-def _named(members: DataFrame, name: str) -> DataFrame:
-    return members.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "parity")))
+def _named(members: DataFrame, name: str, *more: str) -> DataFrame:
+    return members.select(*more, F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "parity")))
 
 
 def _mixed(columns: DataFrame, *more: Column) -> DataFrame:

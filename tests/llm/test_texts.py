@@ -223,6 +223,20 @@ def test_parity_maps_never_overstate_a_difference():
         assert differing <= len(np.setxor1d(grams, other))
 
 
+def test_fine_parity_maps_fold_to_the_shorter_length(spark):
+    rng = np.random.default_rng(8)
+    rows, differing = [], []
+    for a_size, b_size in ((600, 700), (1000, 1040), (1040, 1000), (5000, 5000), (100, 600)):
+        a = rng.integers(0, 1 << 63, a_size, dtype=np.uint64)
+        b = np.concatenate([a[:b_size - 9], rng.integers(0, 1 << 63, max(b_size - min(a_size, b_size - 9), 0), dtype=np.uint64)])
+        maps = [None if m is None else m.tolist() for m in map(shingle_join._fine_parity, (a, b))]
+        rows.append(maps)
+        differing.append(len(np.setxor1d(a, b)))
+    got = [r[0] for r in spark.createDataFrame(rows, "a array<long>, b array<long>").coalesce(1).select(
+        shingle_join._fine_difference(F.col("a"), F.col("b"))).collect()]
+    assert got[-1] == 0 and all(0 < found <= most for found, most in zip(got[:-1], differing))
+
+
 @pytest.mark.parametrize("chunk_bytes,history_share,order", [(3000, 1 << 22, 3), (3000, 200, 2), (200, 20, 2), (200, 20, 4)])
 def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share, order):
     chosen = random.Random(7)
