@@ -33,6 +33,9 @@ from ridelens.llm.words import WordCache, spaced_words, text_blocks
 WINDOW = 2048
 END_OF_TEXT = 1
 PIECES_PER_BIN = 4096
+#: Distinct words whose ids a worker remembers, and characters of text that it treats at a time.
+REMEMBERED_WORDS = 250_000
+BLOCK_CHARS = 500_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -56,7 +59,7 @@ class ByteVocabulary:
                  if piece not in added}
         self.special = set(added)
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache(self._encode_words, max_words=REMEMBERED_WORDS)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encode = self.encoding.encode_ordinary
@@ -158,7 +161,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, window: int = WINDOW, en
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = byte_vocabulary(vocabulary_path)
         for batch in batches:
-            for first, texts in text_blocks(batch, "text"):
+            for first, texts in text_blocks(batch, "text", BLOCK_CHARS):
                 rows: list[tuple] = []
                 for row, ids in enumerate(vocabulary.encode_all(texts), first):
                     ids += end
@@ -180,7 +183,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, window: int = WINDOW, en
 def pack(pieces: DataFrame, n_pieces: int, window: int = WINDOW, pieces_per_bin: int = PIECES_PER_BIN) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``window`` tokens.
 
-    ``n_pieces`` (roughly the number of rows) sets the number of bins.  Rows are
+    ``n_pieces`` (at least the number of rows) sets the number of bins.  Rows are
     dealt by their place in the input, not by a key, so repeated documents or ids
     cannot fill one bin.
     """
@@ -207,7 +210,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW,
     """
     pieces = token_pieces(docs, vocabulary_path, window, id_column=id_column, text_column=text_column,
                           keep_ids=keep_ids)
-    return pack(pieces, docs.count(), window)
+    # A token takes a byte at least, so there are no more full windows than this.
+    windows = F.floor(F.octet_length(text_column) / window)
+    n_docs, n_windows = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(windows), F.lit(0))).first()
+    return pack(pieces, n_docs + n_windows, window)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -79,6 +79,27 @@ def test_packing_keeps_every_token_once(spark):
     assert len(by_sequence) * 64 <= 1.1 * sum(p.length for p in packed) + 64
 
 
+def test_few_long_texts_fill_many_bins(spark):
+    rows = ["word " * 100_000, "other " * 50_000]
+    packed = packing.pack_documents(table(spark, rows), BYTES, window=16).select("sequence_id", "length").collect()
+    assert len({piece.sequence_id >> 32 for piece in packed}) > 5
+    assert len({piece.sequence_id for piece in packed}) * 16 <= 1.01 * sum(piece.length for piece in packed)
+
+
+def test_the_whole_corpus_pipeline(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
+    known = corpus_pipeline.keep_known_languages(spark, table(spark, ["12 34", None]).withColumn("lang", F.lit("en")), data_dir)
+    assert known.count() == 0
+    pieces = corpus_pipeline.run(spark, data_dir).collect()
+    kept = {piece.doc_id for piece in pieces}
+    assert kept <= docs.keys() and len(kept) > len(docs) / 2
+    copies = collections.Counter(" ".join(words(docs[i].text)) for i in kept)
+    assert max(copies.values()) == 1
+    assert all(sum(p.length for p in of_doc) == of_doc[0].doc_tokens for of_doc in
+               [[p for p in pieces if p.doc_id == i] for i in kept])
+
+
 def test_packed_corpus_holds_the_tokens_of_the_redacted_texts(spark):
     rows = ["write to a@b.co " + "word " * 3000, "call +1 (499) 555-6503 now", "", "plain text"]
     docs = corpus_pipeline.redact(spark, table(spark, rows).withColumn("n_chars", F.length("text").cast("long")), "")
