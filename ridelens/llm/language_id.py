@@ -71,7 +71,7 @@ class LanguageModel:
     cache: WordCache = field(init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
-        self.cache = WordCache(lambda words: [row.tobytes() for row in self.evidence(words)])
+        self.cache = WordCache(lambda words: [row.tobytes() for row in self.evidence(words)], max_words=200_000)
 
     def __getstate__(self) -> dict:
         return {"languages": self.languages, "weights": self.weights, "transitions": self.transitions}
@@ -218,7 +218,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_column: str
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_blocks(batch, text_column, max_chars=4_000_000):
+            for start, texts in text_blocks(batch, text_column, max_chars=1_000_000):
                 best = np.full(len(texts), len(languages) - 1)
                 score = np.zeros(len(texts))
                 lettered = [i for i, text in enumerate(texts) if model and _has_letter(text)]

@@ -5,9 +5,9 @@ the matrix with itself holds the size of every overlap.  It is worked out in
 blocks of columns.  The first block holds each text's rarest n-grams, just enough
 of them that two similar texts must share one: those columns are nearly empty, so
 their product is cheap and names the pairs to look at.  The other blocks are
-ranges of n-gram hashes.  The overlap of a pair is added up over them, and what
-the two sets do not share so far is held against the most that their sizes allow;
-a pair beyond that bound is dropped before the next blocks are read.
+ranges of n-gram hashes, which keeps every row small however long a text is.  The
+overlap of a pair is added up over them, and what the two sets do not share is
+held against the most that their sizes allow; pairs beyond that bound are dropped.
 
 Most pairs do not get that far.  Every text has a map of bits, the parity of its
 n-grams in as many hash ranges: two sets differ in at least as many n-grams as
@@ -44,9 +44,8 @@ SKETCH_BITS = 18
 _SEGMENT = 256
 #: Bits of a text's small parity map, kept as 64-bit words.
 PARITY_BITS = 512
-#: Hash ranges of the product over all columns, and how many of them are counted before pairs are dropped.
+#: Hash ranges of the product over all columns (a power of two).
 BLOCKS = 8
-BLOCK_STEPS = ((0, 1), (1, BLOCKS))
 #: Per round, how many bits of an n-gram decide which text of a group of near copies leads its column.
 LEADER_BITS = (2, 4)
 
@@ -207,11 +206,11 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
                      pa.array(parts, pa.list_(pa.int64()))], names=["node", "block", "grams"])
 
     def product(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b, a_size, b_size) whose overlap over all columns is large enough."""
+        """Those of ``pairs`` (a, b, a_size, b_size) whose overlap over all columns is large enough."""
         fine = classes.select("node", "fine")
         pairs = (pairs.join(fine.toDF("a", "a_fine"), "a").join(fine.toDF("b", "b_fine"), "b")
                  .where(_fits(_fine_difference(F.col("a_fine"), F.col("b_fine")), min_percent))
-                 .select("a", "b", "a_size", "b_size", F.lit(0).cast("long").alias("differing")).checkpoint())
+                 .select("a", "b", "a_size", "b_size").checkpoint())
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         ids = classes.select("node", F.col("first_id").alias("doc_id")).join(nodes, "node", "left_semi")
         schema = "node long, block int, grams array<long>"
@@ -220,16 +219,13 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         nameless = (docs.where("doc_id is null").select("text").mapInArrow(spell, schema)
                     .join(ids.where("doc_id is null").select("node"), "node", "left_semi"))
         rows = rows.unionByName(nameless.dropDuplicates(["node", "block"])).checkpoint()
-        for first, end in BLOCK_STEPS:
-            part = rows.where((F.col("block") >= first) & (F.col("block") < end))
-            shared = F.size(F.array_intersect("a_grams", "b_grams"))
-            pairs = (pairs.join(part.toDF("a", "block", "a_grams"), "a").join(part.toDF("b", "block", "b_grams"), ["b", "block"])
-                     .select("a", "b", "a_size", "b_size", "differing", "block",
-                             (F.size("a_grams") + F.size("b_grams") - 2 * shared).alias("more"))
-                     .groupBy("a", "b", "a_size", "b_size", "differing", "block").agg(F.min("more").alias("more"))
-                     .groupBy("a", "b", "a_size", "b_size").agg((F.first("differing") + F.sum("more")).alias("differing"))
-                     .where(_fits(F.col("differing"), min_percent)).checkpoint())
-        return pairs.select("a", "b")
+        shared = F.size(F.array_intersect("a_grams", "b_grams"))
+        return (pairs.join(rows.toDF("a", "block", "a_grams"), "a").join(rows.toDF("b", "block", "b_grams"), ["b", "block"])
+                .select("a", "b", "a_size", "b_size", "block",
+                        (F.size("a_grams") + F.size("b_grams") - 2 * shared).alias("differing"))
+                # A set whose text occurs in several rows of one id comes more than once.
+                .distinct().groupBy("a", "b", "a_size", "b_size").agg(F.sum("differing").alias("differing"))
+                .where(_fits(F.col("differing"), min_percent)).select("a", "b"))
 
     def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
         """``rows`` with the ``component`` of each ``node``: itself where it has no links yet."""
