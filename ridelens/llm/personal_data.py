@@ -8,7 +8,8 @@ something else: dates, versions, amounts, digits inside a longer word.  Gradient
 trees learn from the corpus itself to tell the certain spans from those by shape and
 surroundings, without the marks that only the strict patterns ask for.  A score
 threshold per kind, calibrated on texts the trees did not see, decides which of the
-candidates that are neither are redacted too.
+candidates that are neither are redacted too: each half of the texts is scored by
+trees that learned from the other half.
 
 Everything is DataFrame functions and Spark ML.  Candidates are described by small
 whole numbers, so training groups all of them into a bounded table of counts and
@@ -18,6 +19,8 @@ shuffle, only the row itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,9 +30,8 @@ from pyspark.sql import functions as F
 from ridelens.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Share of certain spans among all candidates of known nature above a kind's threshold, and how many it takes to tell.
+#: Share of certain spans among all candidates of known nature above a kind's threshold.
 MIN_PRECISION = 0.98
-MIN_SUPPORT = 50
 
 # A run of characters is only tried from its first one or from the end of the last match:
 # later starts would meet the same end, and long runs would take quadratic time.
@@ -103,6 +105,31 @@ def _refuted(kind: str, span: Column) -> Column:
     return inside_word | value.rlike(_OTHER_NUMBER) | ~F.length(_digits(value)).between(fewest, most)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once: a one-element array binds it to a name."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """A bound array cut into about as many blocks as each has elements.
+
+    Going through blocks keeps work on a text with very many spans far below the square of their number.
+    """
+    width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), width),
+                       lambda at: F.slice(values, at + 1, width))
+
+
+def _running_sums(lengths: Column) -> Column:
+    """Sums of the first 0, 1, 2 ... elements."""
+    def add_block(done: Column, block: Column) -> Column:
+        return F.concat(done, F.aggregate(
+            block, F.array(F.element_at(done, -1)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)),
+            lambda sums: F.slice(sums, 2, F.size(sums))))
+
+    return _bound(lengths, lambda bound: F.aggregate(_blocks(bound), F.array(F.lit(0)), add_block))
+
+
 def located(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` with their code-point positions and the text around them.
 
@@ -113,17 +140,14 @@ def located(text: Column, pattern: str) -> Column:
 
     def spans(both: Column) -> Column:
         # Where each match ends: a running sum over the lengths of gaps and matches.
-        ends = F.aggregate(
-            F.transform(both["values"], lambda value, i: F.length(value) + F.length(both["gaps"][i])),
-            F.array(F.lit(0)), lambda done, length: F.concat(done, F.array(F.element_at(done, -1) + length)))
+        ends = _running_sums(F.transform(both["values"], lambda value, i: F.length(value) + F.length(both["gaps"][i])))
         placed = F.struct(both["values"].alias("values"), both["gaps"].alias("gaps"), ends.alias("ends"))
-        return F.transform(F.array(placed), lambda all_: F.transform(all_["values"], lambda value, i: F.struct(
+        return _bound(placed, lambda all_: F.transform(all_["values"], lambda value, i: F.struct(
             (all_["ends"][i + 1] - F.length(value)).alias("start"), all_["ends"][i + 1].alias("end"),
             value.alias("value"), F.substring(all_["gaps"][i], -16, 16).alias("before"),
-            F.substring(all_["gaps"][i + 1], 1, 2).alias("after"))))[0]
+            F.substring(all_["gaps"][i + 1], 1, 2).alias("after"))))
 
-    # A one-element array binds a value to a name, so that it is worked out once.
-    return F.transform(F.array(pair), spans)[0]
+    return _bound(pair, spans)
 
 
 def _neighbour(character: Column) -> Column:
@@ -185,15 +209,41 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def accepted_codes(found: DataFrame, fold: Column, min_precision: float = MIN_PRECISION,
-                   min_support: int = MIN_SUPPORT, trees: int = 10) -> list[int]:
+def _scores(counts: DataFrame, fold: int, labels: set[int], trees: int) -> dict[int, float]:
+    """Score of every description by trees that learned from the labelled candidates of one half of the texts."""
+    codes = counts.select("code", "features").dropDuplicates(["code"])
+    if len(labels) < 2:
+        return {row["code"]: float(1 in labels) for row in codes.select("code").collect()}
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=4, minInstancesPerNode=1,
+                          seed=3).fit(counts.where((F.col("fold") == fold) & F.col("label").isNotNull()))
+    scored = model.transform(codes).select("code", vector_to_array("probability")[1].alias("score"))
+    return {row["code"]: row["score"] for row in scored.collect()}
+
+
+def _lowest_score(known: list[tuple[float, int, float]], min_precision: float) -> float:
+    """Score above which enough of the ``known`` candidates (score, label, weight) are certain spans; at least a half."""
+    by_score: dict[float, list[float]] = {}
+    for score, label, weight in known:
+        by_score.setdefault(score, [0.0, 0.0])[label] += weight
+    scores = sorted((score for score in by_score if score > 0.5), reverse=True)
+    others = hits = 0.0
+    reached = 0
+    for at, score in enumerate(scores, 1):
+        others, hits = others + by_score[score][0], hits + by_score[score][1]
+        if hits >= min_precision * (hits + others):
+            reached = at
+    return scores[reached] if reached < len(scores) else 0.5
+
+
+def accepted_codes(found: DataFrame, fold: Column, min_precision: float = MIN_PRECISION, trees: int = 10) -> list[int]:
     """Descriptions whose open candidates are redacted, learned from the labelled ones in ``found``.
 
-    ``fold`` (0 or 1) splits the texts into those the trees learn from and those
-    the thresholds are calibrated on; a kind with fewer than ``min_support``
-    labelled candidates to calibrate on uses both.  A kind without any certain
-    span gives no descriptions.  Where nothing is known to be something else,
-    all descriptions of the other kinds are accepted.
+    ``fold`` (0 or 1) splits the texts into halves.  Trees that learned from one half
+    score the labelled candidates of the other, which gives each kind its threshold;
+    a description counts with the mean of both scores.  A half without labelled
+    candidates has no say.  A kind without any certain span gives no descriptions.
+    Where nothing is known to be something else, all descriptions of the other kinds
+    are accepted.
     """
     checkpoint_dir(found.sparkSession)
     seen = found.select(fold.alias("fold"), F.explode(F.transform("candidates", lambda c: F.struct(
@@ -206,43 +256,29 @@ def accepted_codes(found: DataFrame, fold: Column, min_precision: float = MIN_PR
         counts = counts.withColumn(name, (rest % levels).cast("double"))
         rest = F.floor(rest / levels)
     counts = VectorAssembler(inputCols=["kind", *_LEVELS], outputCol="features").transform(counts).checkpoint()
-    learned = counts.where("fold = 0 and label is not null")
-    if learned.select("label").distinct().count() < 2:
-        learned = counts.where("label is not null")
-    labels = {row["label"] for row in learned.select("label").distinct().collect()}
-    if len(labels) == 2:
-        model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=4, minInstancesPerNode=1,
-                              seed=3).fit(learned)
-        scored = model.transform(counts.drop("label")).withColumn("score", vector_to_array("probability")[1])
-        scored = scored.select("kind", "code", "score").distinct()
-    else:
-        scored = counts.select("kind", "code", F.lit(1.0 if labels == {1} else 0.0).alias("score")).distinct()
-    weight = {(row["code"], row["fold"], row["label"]): row["weight"]
-              for row in counts.where("label is not null").select("code", "fold", "label", "weight").collect()}
-    rows = sorted(scored.collect(), key=lambda row: (-row["score"], row["code"]))
+    known = counts.where("label is not null").select("fold", "kind", "code", "label", "weight").collect()
+    labels = {half: {row["label"] for row in known if row["fold"] == half} for half in (0, 1)}
+    scores = {half: _scores(counts, half, labels[half], trees) for half in (0, 1) if labels[half]}
     accepted = []
-    for kind in range(len(KINDS)):
-        codes = [(row["code"], row["score"]) for row in rows if row["kind"] == kind]
-        folds = (1,) if sum(weight.get((code, 1, label), 0) for code, _ in codes for label in (0, 1)) >= min_support else (0, 1)
-        if not any(weight.get((code, fold, 1)) for code, _ in codes for fold in (0, 1)):
-            continue
-        total = hits = last = 0
-        for at, (code, score) in enumerate(codes, 1):
-            hits += sum(weight.get((code, fold, 1), 0) for fold in folds)
-            total += sum(weight.get((code, fold, label), 0) for fold in folds for label in (0, 1))
-            if score > 0.5 and hits >= min_precision * total:
-                last = at
-        accepted += [code for code, _ in codes[:last]]
+    for kind in sorted({row["kind"] for row in known if row["label"] == 1}):
+        lowest = _lowest_score([(scores[1 - row["fold"]][row["code"]], row["label"], row["weight"]) for row in known
+                                if row["kind"] == kind and 1 - row["fold"] in scores], min_precision)
+        codes = [row["code"] for row in counts.where(F.col("kind") == kind).select("code").distinct().collect()]
+        accepted += [code for code in sorted(codes) if sum(s[code] for s in scores.values()) / len(scores) > lowest]
     return accepted
 
 
 def with_spans(found: DataFrame, codes: list[int]) -> DataFrame:
     """Replace ``candidates`` by ``spans``: the certain ones and every accepted open one apart from them."""
     wanted = F.array(*[F.lit(code) for code in codes]).cast("array<int>")
-    added = F.transform(
+    blocks = _bound(F.col("certain"), lambda certain: F.transform(_blocks(certain), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda s: s["end"])).alias("end"), block.alias("spans"))))
+    added = _bound(blocks, lambda certain: F.transform(
         F.filter("candidates", lambda c: c["label"].isNull() & F.array_contains(wanted, c["code"])
-                 & ~F.exists("certain", lambda s: _overlaps(s, c))),
-        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+                 & ~F.exists(certain, lambda b: F.coalesce(_overlaps(b, c), F.lit(False))
+                             & F.exists(b["spans"], lambda s: _overlaps(s, c)))),
+        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"))))
     return found.withColumn("spans", F.array_sort(F.concat("certain", added))).drop("candidates")
 
 
@@ -277,28 +313,44 @@ def _fold(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(2))
 
 
-def redact_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Replace every span of personal data in the text by its kind in brackets; other columns stay.
-
-    Where spans overlap, the first one's kind stands for all of them.
-    """
-    codes = accepted_codes(with_candidates(docs, text_column), _fold(id_column))
-    found = with_spans(with_candidates(docs, text_column), codes)
-    text = F.col(text_column)
+def _redacted(text: Column, spans: Column) -> Column:
+    """``text`` with the kind in place of each span; ``spans`` (start, end, kind) are in order of their start."""
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def replace(done: Column, span: Column) -> Column:
-        inside = span["start"] < done["at"]
-        kept = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), names[span["kind"]])
+        # ``part`` is the text from ``begin`` on as far as the block of spans goes.
+        kept = F.concat(done["text"], F.substring(done["part"], done["at"] - done["begin"] + 1, span["start"] - done["at"]),
+                        names[span["kind"]])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(inside, done["text"]).otherwise(kept).alias("text"))
+                        F.when(span["start"] < done["at"], done["text"]).otherwise(kept).alias("text"),
+                        done["begin"].alias("begin"), done["part"].alias("part"))
+
+    def replace_block(done: Column, block: Column) -> Column:
+        last = F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0))
+        begin = F.struct(done["at"].alias("at"), F.lit("").alias("text"), done["at"].alias("begin"),
+                         F.substring(text, done["at"] + 1, F.greatest(last - done["at"], F.lit(0))).alias("part"))
+        return F.aggregate(block, begin, replace, lambda part: F.struct(
+            part["at"].alias("at"), F.concat(done["text"], part["text"]).alias("text")))
+
+    return _bound(spans, lambda bound: F.aggregate(
+        _blocks(bound), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace_block,
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))))
+
 
-    redacted = F.aggregate(by_start, begin, replace, lambda done: F.concat(
-        done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return (found.withColumn(text_column, F.when(F.size("spans") > 0, redacted).otherwise(text))
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+def redact_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Replace every span of personal data in the text by its kind in brackets; other columns stay, whatever their names.
+
+    Where spans overlap, the first one's kind stands for all of them.
+    """
+    columns = {name: F.col(f"`{name}`") for name in docs.columns}
+    texts = docs.select(columns[id_column].alias("id"), columns[text_column].alias("text"))
+    codes = accepted_codes(with_candidates(texts), _fold("id"))
+    # The caller's columns travel in one struct, apart from the ones added here.
+    rows = docs.select(F.struct(*columns.values()).alias("row"), columns[text_column].alias("text"))
+    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), by_start)).otherwise(F.col("text"))
+    return with_spans(with_candidates(rows), codes).select(
+        *[(redacted if name == text_column else F.col("row").getField(name)).alias(name) for name in columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -157,6 +158,26 @@ def test_redaction_leaves_the_rest_of_the_text(spark):
     assert got == {1: "é write [email] or [phone] now", 2: "clean 12", 3: None}
 
 
+def test_redaction_keeps_columns_of_any_name(spark):
+    docs = table(spark, ["write a@b.co"]).selectExpr("doc_id", "text", "1 as spans", "2 as certain", "3 as candidates", "4 as row",
+                                                    "5 as `a.b`")
+    got = personal_data.redact_personal_data(docs)
+    assert got.columns == docs.columns
+    assert tuple(got.first()) == (0, "write [email]", 1, 2, 3, 4, 5)
+
+
+def test_texts_with_very_many_spans(spark):
+    """One text with 20,000 made-up addresses of two kinds, and overlapping ones at its end."""
+    parts = [(f"user{i}@mail{i % 7}.org", "email") if i % 2 else (f"10.0.{i % 250}.7", "ip") for i in range(20_000)]
+    text = "é" + " ".join(value for value, _ in parts) + " +1.22.33.44555"
+    began = time.monotonic()
+    row = personal_data.redact_personal_data(table(spark, [text])).first()
+    assert row.text.startswith("é" + " ".join(f"[{kind}]" for _, kind in parts) + " ")
+    found = personal_data.find_personal_data(table(spark, [text])).first()
+    assert found.n_email == 10_000 and found.n_ip >= 10_000
+    assert time.monotonic() - began < 90
+
+
 @pytest.mark.parametrize("n", [30, 400])
 def test_variants_of_personal_data_are_redacted(spark, n):
     """Three in ten of each kind are written in a way that the strict patterns miss.  All values are made up."""
