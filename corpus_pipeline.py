@@ -22,7 +22,7 @@ MIN_LANGUAGE_SHARE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and documents that no language holds a fair share of."""
-    labelled = language_id.label_languages(docs, language_id.fit_on(docs.select("text", "lang")))
+    labelled = language_id.label_languages(docs, language_id.fit_on(docs.select("doc_id", "text", "lang")))
     return (labelled.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE))
             .select(*docs.columns))
 

@@ -6,7 +6,7 @@ learned transitions make neighbouring words agree unless the evidence says that
 the text switched language.  Forward-backward gives every word a probability per
 language; a text's language is the one with the largest share of its words.
 
-The model is fitted on a bounded random sample of labelled texts, spliced into
+The model is fitted on a bounded sample of labelled texts, spliced into
 code-switched training sequences.  Prediction is one pass over all texts where
 they lie, without a shuffle: the evidence of a distinct word is worked out once
 per Python worker, and the recursions run for many texts at a time.
@@ -63,7 +63,7 @@ def word_features(words: list[str], buckets: int = BUCKETS) -> tuple[np.ndarray,
 
 @dataclass
 class LanguageModel:
-    """Fitted weights: feature by language, and transition probabilities between languages."""
+    """Fitted weights: feature by language, and potentials of transitions between languages."""
 
     languages: list[str]
     weights: np.ndarray
@@ -95,8 +95,12 @@ class LanguageModel:
         return np.add.reduceat(marginals, begins, axis=0) / lengths[:, None]
 
 
-def word_marginals(evidence: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over sequences lying end to end; all sequences advance together, longest first."""
+def word_marginals(evidence: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
+                   pairs: np.ndarray | None = None) -> np.ndarray:
+    """Forward-backward over sequences lying end to end; all sequences advance together, longest first.
+
+    The expected number of each pair of neighbouring labels is added to ``pairs``, if given.
+    """
     potential = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     order = np.argsort(-lengths, kind="stable")
     begins = (np.cumsum(lengths) - lengths)[order]
@@ -115,6 +119,10 @@ def word_marginals(evidence: np.ndarray, lengths: np.ndarray, transitions: np.nd
         n = active[step]
         at = begins[:n] + step
         ahead = back[:n]
+        if pairs is not None and step:
+            before, after = forward[at - 1], potential[at] * ahead
+            total = np.sum((before @ transitions) * after, axis=1, keepdims=True)
+            pairs += (before / total).T @ after * transitions
         joint = forward[at] * ahead
         forward[at] = joint / joint.sum(axis=1, keepdims=True)
         message = (potential[at] * ahead) @ transitions.T
@@ -122,9 +130,22 @@ def word_marginals(evidence: np.ndarray, lengths: np.ndarray, transitions: np.nd
     return forward
 
 
+def likelihood_gradient(evidence: np.ndarray, labels: np.ndarray, sizes: np.ndarray,
+                        potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope of the log-likelihood of ``labels`` by each word's evidence and by each transition's log-potential."""
+    k = len(potentials)
+    inner = np.ones(len(labels), dtype=bool)
+    inner[np.cumsum(sizes) - sizes] = False
+    at = np.flatnonzero(inner)
+    observed, expected = np.zeros((k, k)), np.zeros((k, k))
+    np.add.at(observed, (labels[at - 1], labels[at]), 1.0)
+    marginals = word_marginals(evidence, sizes, np.exp(potentials), expected)
+    return np.eye(k)[labels] - marginals, observed - expected
+
+
 def fit_model(samples: list[tuple[str, str]], languages: list[str], rounds: int = 30,
               rate: float = 0.2, decay: float = 1e-4, seed: int = 5) -> LanguageModel:
-    """Fit by gradient steps on the likelihood of spliced training sequences.
+    """Fit features and transitions together, by gradient steps on the likelihood of spliced training sequences.
 
     ``samples`` are (text, language) pairs.  Each text is cut into stretches and
     stretches of different texts are chained, so transitions are learned from
@@ -150,23 +171,11 @@ def fit_model(samples: list[tuple[str, str]], languages: list[str], rounds: int
     features, begins = word_features(distinct)
     owner = np.repeat(np.arange(len(distinct)), np.diff(np.append(begins, len(features))))
     k = len(languages)
-    truth = np.eye(k)[labels]
-    starts = np.zeros(len(words), dtype=bool)
-    starts[np.cumsum(sizes) - sizes] = True
-    inner = np.flatnonzero(~starts)
-    steps = np.zeros((k, k))
-    np.add.at(steps, (labels[inner - 1], labels[inner]), 1.0)
-    # Transition potentials of a chain whose labels are all known: smoothed relative frequencies.
-    transitions = (steps + 1.0) / (steps + 1.0).sum(axis=1, keepdims=True)
-    weights = np.zeros((BUCKETS, k))
-    moment = np.zeros((BUCKETS, k))
+    weights, moment = np.zeros((BUCKETS, k)), np.zeros((BUCKETS, k))
+    potentials, potentials_moment = np.zeros((k, k)), np.zeros((k, k))
     for _ in range(rounds):
         evidence = np.add.reduceat(weights[features], begins, axis=0)
-        marginals = word_marginals(evidence[of_word], sizes, transitions)
-        # Half of the pull comes from each word alone; sure neighbours would otherwise hide weak words.
-        alone = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        alone /= alone.sum(axis=1, keepdims=True)
-        error = truth - 0.5 * (marginals + alone[of_word])
+        error, steps = likelihood_gradient(evidence[of_word], labels, sizes, potentials)
         gradient = np.empty((BUCKETS, k))
         for column in range(k):
             by_word = np.bincount(of_word, weights=error[:, column], minlength=len(distinct))
@@ -174,6 +183,10 @@ def fit_model(samples: list[tuple[str, str]], languages: list[str], rounds: int
         gradient = gradient / len(words) - decay * weights
         moment += gradient ** 2
         weights += rate * gradient / (np.sqrt(moment) + 1e-12)
+        steps = steps / len(words) - decay * potentials
+        potentials_moment += steps ** 2
+        potentials += rate * steps / (np.sqrt(potentials_moment) + 1e-12)
+    transitions = np.exp(potentials)
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
 
@@ -184,10 +197,12 @@ def held_out(id_column: Column, folds: int = 4, fold: int = 2) -> Column:
 
 def training_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
                     words_per_text: int = WORDS_PER_TEXT, seed: int = 5) -> list[tuple[str, str]]:
-    """About ``texts_per_language`` random rows of each label, a random stretch of words from each.
+    """About ``texts_per_language`` rows of each label, a stretch of words from each.
 
-    ``docs`` has the columns text and lang.  The counts per label cover all rows;
-    only the sample, bounded by the two parameters, reaches the driver.
+    ``docs`` has the columns doc_id, text and lang.  Rows and stretches are chosen by
+    a hash of id and text, so the sample does not depend on how the rows are laid out.
+    Repeated rows count once.  The counts per label cover all rows; only the sample,
+    bounded by the two parameters, reaches the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -197,9 +212,11 @@ def training_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
     for language, count in sorted(sizes.items()):
         share = F.when(F.col("lang") == language, F.lit(min(1.0, texts_per_language / count))).otherwise(share)
     words = F.split("text", r"\s+")
-    start = F.floor(F.rand(seed + 1) * F.greatest(F.lit(1), F.size("words") - words_per_text + 1)).cast("int") + 1
-    chosen = (labelled.where(F.rand(seed) < share).select("lang", words.alias("words"))
-              .select("lang", F.array_join(F.slice("words", start, words_per_text), " ").alias("text")))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.lit(1), F.size("words") - words_per_text + 1)).cast("int") + 1
+    chosen = (labelled.where(F.pmod(draw, F.lit(1 << 30)) < share * (1 << 30))
+              .select("lang", draw.alias("draw"), words.alias("words"))
+              .select("lang", F.array_join(F.slice("words", start, words_per_text), " ").alias("text")).distinct())
     return sorted((row["text"], row["lang"]) for row in chosen.collect())
 
 
@@ -239,7 +256,7 @@ def _has_letter(text: str) -> bool:
 
 
 def fit_on(docs: DataFrame) -> LanguageModel | None:
-    """Fit a model on a bounded sample of ``docs`` (text, lang); null if no row has a label."""
+    """Fit a model on a bounded sample of ``docs`` (doc_id, text, lang); null if no row has a label."""
     samples = [(text, language) for text, language in training_sample(docs) if text.split()]
     if not samples:
         return None
@@ -250,6 +267,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three of four parts of the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     out = held_out(F.col("doc_id"))
-    model = fit_on(docs.where(~out).select("text", "lang"))
+    model = fit_on(docs.where(~out).select("doc_id", "text", "lang"))
     return label_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", out.alias("held_out"), "lang_pred", "score")

@@ -218,6 +218,37 @@ def test_forward_backward_matches_enumeration():
     assert np.allclose(got[:4], weight / weight.sum(axis=1, keepdims=True))
 
 
+def test_gradient_of_the_chain_matches_differences():
+    chosen = np.random.default_rng(6)
+    evidence, potentials = chosen.normal(size=(7, 3)), chosen.normal(size=(3, 3))
+    labels, sizes = chosen.integers(0, 3, 7), np.array([4, 1, 2])
+
+    def likelihood(evidence, potentials):
+        total, at = 0.0, 0
+        for size in sizes:
+            def log_weight(path):
+                return (sum(evidence[at + i, y] for i, y in enumerate(path))
+                        + sum(potentials[a, b] for a, b in zip(path, path[1:])))
+            total += log_weight(labels[at:at + size])
+            total -= np.log(sum(np.exp(log_weight(path)) for path in np.ndindex(*[3] * size)))
+            at += size
+        return total
+
+    slopes = language_id.likelihood_gradient(evidence, labels, sizes, potentials)
+    for values, slope, use in ((evidence, slopes[0], lambda v: likelihood(v, potentials)),
+                               (potentials, slopes[1], lambda v: likelihood(evidence, v))):
+        for place in np.ndindex(values.shape):
+            step = np.zeros(values.shape)
+            step[place] = 1e-5
+            assert slope[place] == pytest.approx((use(values + step) - use(values - step)) / 2e-5, abs=1e-6)
+
+
+def test_the_training_sample_does_not_depend_on_the_partitions(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    sample = language_id.training_sample(docs, 20)
+    assert sample and sample == language_id.training_sample(docs.repartition(7), 20)
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
 def test_similar_texts_match_all_pairs(spark, width, percent):
     chosen = random.Random(6)
