@@ -54,8 +54,8 @@ class RideData:
         self.stages = stages
         # Whether rides and events are stored in buckets by ride.
         self.by_ride = False
-        # Where a job of this run wrote the feature table, once it has.
-        self.features_path: str | None = None
+        # Whether ``features`` is a written table.
+        self.features_written = False
         # Seconds added to every stage time, for exports whose clock is shifted; 0 reads times as written.
         self.clock_offset_seconds = clock_offset_seconds
 

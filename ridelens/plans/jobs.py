@@ -3,8 +3,9 @@
 Every run writes to a new folder under ``output_dir`` (by default a folder under
 the session's warehouse keyed by the input folder) and then names it as the latest,
 so a rerun replaces its output in one step and jobs may run side by side.  A job
-builds all it needs from its own input and reads back the tables it wrote itself,
-which also cuts the lineage between its steps.
+reads back the tables it wrote itself, which also cuts the lineage between its steps.
+Jobs that start from the feature table read the last one written for their input, or
+have a new one written if the input's files have changed since.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ridelens.operators.quantiles import exact_quantiles
 from ridelens.plans import factors, tenure, value
 from ridelens.plans.context import RideData
 from ridelens.plans.features import complete_features
-from ridelens.session import run_folder, size_shuffle_partitions
+from ridelens.session import latest_run, run_folder, size_shuffle_partitions
 from ridelens.sources.ingest import ingest_summary, read_clean
 from ridelens.sources.tables import RAW_SCHEMAS, read_table
 
@@ -71,20 +72,41 @@ def driver_lifetime_value_job(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def feature_table(data: RideData, out: str) -> DataFrame:
-    """Write the feature table once per run and serve the written one to what follows."""
-    path = f"{out}/features/driver_features"
-    if path != data.features_path:
-        data.use_features(write_table(data.features, path))
-        data.features_path = path
+    """Write the feature table, unless it is a written one already, and serve the written one to what follows."""
+    if not data.features_written:
+        data.use_features(write_table(data.features, f"{out}/features/driver_features"))
+        data.features_written = True
     return data.features
 
 
+def input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that changes when a file of the ride tables is added, removed, rewritten or moved; no file is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{data_dir.rstrip('/')}/{name}.parquet" for name in RAW_SCHEMAS]))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return files.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.sum(mark).alias("marks"))
+
+
 def driver_feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the wide per-driver feature table (replaced on rerun)."""
     with job_run(spark, data_dir, output_dir, "features") as out:
+        # Noted before the input is read: a change during the run makes the table an outdated one.
+        write_table(input_files(spark, data_dir), f"{out}/features/input_files")
         return feature_table(RideData(spark, data_dir), out)
 
 
+def with_written_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> RideData:
+    """The input with its feature table as last written, or written anew if there is none for the present files."""
+    folder = latest_run(spark, data_dir, output_dir, "features")
+    if folder and spark.read.parquet(f"{folder}/features/input_files").first() == input_files(spark, data_dir).first():
+        features = spark.read.parquet(f"{folder}/features/driver_features")
+    else:
+        features = driver_feature_table_job(spark, data_dir, output_dir)
+    data = RideData(spark, data_dir).use_features(features)
+    data.features_written = True
+    return data
+
+
 def factor_tables(data: RideData, out: str) -> DataFrame:
     spark = data.spark
     feature_table(data, out)
@@ -111,7 +133,7 @@ def factor_tables(data: RideData, out: str) -> DataFrame:
 def driver_factor_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the written feature table: correlation screen, ANOVA, Tukey, correlation matrix and revenue model."""
     with job_run(spark, data_dir, output_dir, "factors") as out:
-        return factor_tables(RideData(spark, data_dir), out)
+        return factor_tables(with_written_features(spark, data_dir, output_dir), out)
 
 
 def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: float = 180.0, seed: int = 42) -> DataFrame:
@@ -137,7 +159,7 @@ def projection_tables(data: RideData, out: str, degree: int = 7, multiplier: flo
 def tenure_projection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tenure model ladders, cross-validated degree and the projected mean lifetime; write all."""
     with job_run(spark, data_dir, output_dir, "tenure") as out:
-        return projection_tables(RideData(spark, data_dir), out)
+        return projection_tables(with_written_features(spark, data_dir, output_dir), out)
 
 
 def driver_value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -35,6 +35,17 @@ def test_a_job_reads_its_present_input(spark, sf001, workdir):
     assert half == factors.correlation_test(spark, source).agg(F.max("n")).first()[0]
 
 
+def test_jobs_read_the_written_features(spark, sf001, workdir, monkeypatch):
+    jobs.driver_feature_table_job(spark, sf001, workdir)
+
+    def unread(self, name):
+        raise AssertionError(f"{name} is read again")
+
+    monkeypatch.setattr(RideData, "raw", unread)
+    assert jobs.driver_factor_analysis_job(spark, sf001, workdir).count() > 0
+    assert jobs.tenure_projection_job(spark, sf001, workdir).count() == 1
+
+
 def test_a_stopped_run_leaves_the_last_tables(spark, sf001, workdir):
     with run_folder(spark, sf001, workdir, "trial") as first:
         spark.range(3).write.parquet(f"{first}/t")
