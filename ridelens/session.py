@@ -108,7 +108,7 @@ def run_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job:
     root = output_dir or default_output_dir(spark, data_dir)
     folder = f"{root}/{job}/run-{uuid.uuid4().hex}"
     yield folder
-    _replace_file(spark, f"{root}/{job}/latest", folder)
+    replace_file(spark, f"{root}/{job}/latest", folder)
 
 
 def latest_run(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str | None:
@@ -119,7 +119,7 @@ def latest_run(spark: SparkSession, data_dir: str, output_dir: str | None, job:
     return spark.read.text(path.toString()).first()[0]
 
 
-def _replace_file(spark: SparkSession, path: str, text: str) -> None:
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to a small file in one step: readers see the old content or the new, never a part."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     target, new = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")

@@ -1,32 +1,39 @@
-"""A Parquet table kept current by key, rewriting only the partitions a change touches.
-
-Rows are partitioned by a hash bucket of the key.  A merge reads the touched
-buckets, replaces the rows of changed keys, marks deleted keys with a
-tombstone row (so a bucket never empties and is always overwritten), stages
-the new bucket contents and swaps them in with dynamic partition overwrite.
-Merges are idempotent, and a commit marker per batch id lets a restarted job
-skip batches it already merged.
+"""A Parquet table kept current by key, rewriting only the buckets a change touches.
+
+Rows lie in buckets by a hash of the key.  A merge writes the new content of the
+touched buckets to a new folder and then replaces one small file that names the
+folder of every bucket.  Readers see the table before the merge or after it, and a
+merge that stops half-way changes nothing.  Merges are idempotent, and a commit
+marker per batch id lets a restarted job skip batches it already merged.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridelens.session import replace_file
 
 BUCKET = "_bucket"
-DELETED = "_deleted"
 
 
 class KeyedTable:
+    """``buckets`` counts for a new table; one that exists keeps the number it was made with."""
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
         self._jvm = spark._jvm
+        # Bucket folders that this object wrote, and those among them that its last merge replaced.
+        self._written: set[str] = set()
+        self._replaced: list[str] = []
 
     def _fs_path(self, path: str):
         p = self._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,18 +44,22 @@ class KeyedTable:
         return fs.exists(p)
 
     def exists(self) -> bool:
-        """True once a merge has written at least one bucket (partition writes leave no root marker)."""
-        p, fs = self._fs_path(self.path)
-        if not fs.exists(p):
-            return False
-        return any(s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(p))
+        """True once a merge is complete."""
+        return self._exists(f"{self.path}/current")
+
+    def _current(self) -> dict:
+        """Number of buckets, schema, and the folder of each bucket that has rows."""
+        return json.loads(self.spark.read.text(f"{self.path}/current").first()[0])
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def read(self) -> DataFrame:
-        """Current rows (tombstones removed)."""
-        return self.spark.read.parquet(self.path).where(~F.col(DELETED)).drop(BUCKET, DELETED)
+        """Current rows."""
+        current = self._current()
+        return self._rows(list(current["folders"].values()), StructType.fromJson(current["schema"]))
 
     def committed(self, batch_id: int) -> bool:
         return self._exists(f"{self.path}__commits/{int(batch_id)}")
@@ -65,28 +76,33 @@ class KeyedTable:
         fs.create(p, True).close()
 
     def merge(self, changes: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Upsert ``changes`` (full rows) and delete ``deleted_keys`` (key columns only)."""
-        value_cols = [c for c in changes.columns if c not in self.keys]
-        upserts = changes.withColumn(DELETED, F.lit(False))
+        """Upsert ``changes`` (full rows) and delete ``deleted_keys`` (key columns only; a key in both is kept)."""
+        current = self._current() if self.exists() else {"buckets": self.buckets, "schema": changes.schema.jsonValue(),
+                                                         "folders": {}}
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(current["buckets"])).cast("int")
+        keys = changes.select(*self.keys)
         if deleted_keys is not None:
-            tomb = deleted_keys.select(*self.keys).join(changes.select(*self.keys), self.keys, "left_anti")
-            schema = dict(changes.dtypes)
-            tomb = tomb.select(*self.keys, *[F.lit(None).cast(schema[c]).alias(c) for c in value_cols],
-                               F.lit(True).alias(DELETED))
-            upserts = upserts.unionByName(tomb)
-        upserts = upserts.withColumn(BUCKET, self._bucket())
-        if self.exists():
-            touched = [r[0] for r in upserts.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            kept = current.join(upserts.select(*self.keys), self.keys, "left_anti")
-            new = kept.unionByName(upserts.select(*kept.columns))
-        else:
-            new = upserts
-        staging = f"{self.path}__staging/{uuid.uuid4().hex}"
-        new.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        p, fs = self._fs_path(staging)
-        fs.delete(p, True)
+            keys = keys.unionByName(deleted_keys.select(*self.keys))
+        touched = {str(row[0]) for row in keys.select(bucket).distinct().collect()}
+        old = {name: folder for name, folder in current["folders"].items() if name in touched}
+        rows = changes
+        if old:
+            schema = StructType.fromJson(current["schema"])
+            rows = self._rows(list(old.values()), schema).join(keys, self.keys, "left_anti").unionByName(changes)
+        folder = f"merge-{uuid.uuid4().hex}"
+        # Small buckets become one file each; large ones are split over tasks.
+        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        p, fs = self._fs_path(f"{self.path}/{folder}")
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        new = {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
+        kept = {name: at for name, at in current["folders"].items() if name not in touched}
+        replace_file(self.spark, f"{self.path}/current", json.dumps({**current, "folders": {**kept, **new}}))
+        self._forget(old.values(), new.values())
+
+    def _forget(self, old: Sequence[str], new: Sequence[str]) -> None:
+        """Delete what this object wrote and replaced one merge ago; readers may still be at the last one's."""
+        for folder in self._replaced:
+            p, fs = self._fs_path(f"{self.path}/{folder}")
+            fs.delete(p, True)
+        self._replaced = [folder for folder in old if folder in self._written]
+        self._written = (self._written | set(new)) - set(self._replaced)

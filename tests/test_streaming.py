@@ -1,10 +1,13 @@
 """Streams resume from their checkpoints without losing or double-counting rows; keyed merges update in place."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from ridelens.plans import value
 from ridelens.sources.tables import RAW_SCHEMAS
+from ridelens.streaming import keyed_table
 from ridelens.streaming.jobs import FeatureUpsert, driver_revenue_stream
 from ridelens.streaming.keyed_table import KeyedTable
 from tests.tables import events_for, write_tables
@@ -44,6 +47,39 @@ def test_keyed_table_updates_inserts_and_deletes(spark, workdir):
     assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 1), ("b", 20), ("c", 30), ("d", 4)]
 
 
+def test_a_stopped_merge_changes_nothing(spark, workdir, monkeypatch):
+    table = KeyedTable(spark, f"{workdir}/kt", ["k"], buckets=2)
+    rows = [(f"k{i}", i) for i in range(20)]
+    table.merge(spark.createDataFrame(rows, "k string, v int"))
+    before = table.read()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    change = spark.createDataFrame([("k3", 300), ("new", 1)], "k string, v int")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(keyed_table, "replace_file", stop)
+        table.merge(change)
+    # A restarted job sees the old rows and merges the batch again; who reads the old table may go on.
+    restarted = KeyedTable(spark, f"{workdir}/kt", ["k"])
+    assert sorted(tuple(r) for r in restarted.read().collect()) == sorted(rows)
+    restarted.merge(change)
+    want = sorted({**dict(rows), "k3": 300, "new": 1}.items())
+    assert sorted(tuple(r) for r in restarted.read().collect()) == want
+    assert sorted(tuple(r) for r in before.collect()) == sorted(rows)
+
+
+def test_a_keyed_table_may_lose_all_rows_and_drops_replaced_buckets(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/kt", ["k"], buckets=1)
+    for value in range(4):
+        table.merge(spark.createDataFrame([("a", value)], "k string, v int"))
+    assert len(glob.glob(f"{workdir}/kt/merge-*/_bucket=0")) == 2
+    table.merge(spark.createDataFrame([], "k string, v int"), spark.createDataFrame([("a",)], "k string"))
+    assert table.read().columns == ["k", "v"] and table.read().count() == 0
+    table.merge(spark.createDataFrame([("b", 1)], "k string, v int"))
+    assert [tuple(r) for r in table.read().collect()] == [("b", 1)]
+
+
 def test_feature_upsert_tracks_batches_and_resumes(spark, workdir):
     events = events_for("a1", "2021-03-06 08:00:00", 300) + events_for("b1", "2021-03-07 09:00:00", 600)
     batches = [
