@@ -28,6 +28,7 @@ from ridelens.functions.fares import DEFAULT_RATES, RateCard
 from ridelens.functions.parsing import parse_event_time
 from ridelens.operators.rides import distinct_drivers, distinct_rides, priced_rides
 from ridelens.plans.context import RideData
+from ridelens.session import dropping_shuffles
 from ridelens.sources.tables import RIDE_EVENTS_SCHEMA, RIDES_SCHEMA
 from ridelens.streaming.keyed_table import KeyedTable
 
@@ -46,6 +47,13 @@ def _merge_into(table: KeyedTable):
     return merge
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write what belongs to one batch to its own folder under ``path`` and read it back."""
+    folder = f"{path}/batch={int(batch_id)}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def driver_revenue_stream(spark: SparkSession, rides_source: str, drivers: DataFrame, output_dir: str,
                           rates: RateCard = DEFAULT_RATES, files_per_trigger: int = 1) -> DataFrame:
     """Consume a folder of ride files as a stream and return the running totals table."""
@@ -130,22 +138,35 @@ class FeatureUpsert:
         """Record a batch's rows and bring the affected drivers' feature rows up to date."""
         if self.table.committed(batch_id):
             return
-        for name in self.TABLES:
-            (batch[name].withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._raw_path(name)))
+        with dropping_shuffles(self.spark):
+            for name in self.TABLES:
+                (batch[name].withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._raw_path(name)))
+            # Written before they are used: a merge reads the changed rows and the affected drivers several times.
+            affected = write_batch(self._affected(batch_id), f"{self.output_dir}/merging/affected_drivers", batch_id)
+            new_rows = write_batch(self._features_of(affected, batch_id), f"{self.output_dir}/merging/changed_features",
+                                   batch_id)
+            self.table.merge(new_rows, affected)
+        self.table.mark(batch_id)
+
+    def _affected(self, batch_id: int) -> DataFrame:
+        """Drivers with a row of their own, a ride or a ride's event in the batch."""
+        drivers, rides, events = (self.spark.read.parquet(self._raw_path(n)) for n in self.TABLES)
+        in_batch = F.col("batch") == batch_id
+        by_event = (rides.where(F.col("batch") <= batch_id).select("driver_id", "ride_id")
+                    .join(events.where(in_batch).select("ride_id"), "ride_id", "left_semi"))
+        return (drivers.where(in_batch).select("driver_id")
+                .unionByName(rides.where(in_batch).select("driver_id"))
+                .unionByName(by_event.select("driver_id"))
+                .distinct())
+
+    def _features_of(self, affected: DataFrame, batch_id: int) -> DataFrame:
+        """Feature rows of the affected drivers over all rows received up to the batch."""
         drivers, rides, events = (self._received(n, batch_id) for n in self.TABLES)
-        touched_rides = rides.join(batch["ride_events"].select("ride_id").distinct(), "ride_id", "left_semi")
-        affected = (batch["drivers"].select("driver_id")
-                    .unionByName(batch["rides"].select("driver_id"))
-                    .unionByName(touched_rides.select("driver_id"))
-                    .distinct())
         sub_rides = rides.join(affected, "driver_id", "left_semi")
-        sub = RideData.from_frames(self.spark, drivers.join(affected, "driver_id", "left_semi"), sub_rides,
-                                   events.join(sub_rides.select("ride_id").distinct(), "ride_id", "left_semi"),
-                                   self.rates)
-        new_rows = sub.features
-        self.table.merge(new_rows, affected)
-        self.table.mark(batch_id)
+        return RideData.from_frames(self.spark, drivers.join(affected, "driver_id", "left_semi"), sub_rides,
+                                    events.join(sub_rides.select("ride_id"), "ride_id", "left_semi"),
+                                    self.rates).features
 
     def current(self) -> DataFrame:
         return self.table.read()

@@ -103,3 +103,16 @@ def test_feature_upsert_tracks_batches_and_resumes(spark, workdir):
     for k in want:
         for col, v in want[k].items():
             assert got[k][col] == (pytest.approx(v) if isinstance(v, float) else v), (k, col)
+
+
+def shuffle_files(spark):
+    return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
+
+
+def test_feature_upsert_leaves_no_shuffle_files(spark, workdir):
+    events = events_for("a1", "2021-03-06 08:00:00", 300)
+    batch = {"drivers": DRIVERS, "rides": RIDES, "ride_events": events}
+    upsert = FeatureUpsert(spark, f"{workdir}/features")
+    before = shuffle_files(spark)
+    upsert.merge_batch(0, {n: spark.createDataFrame(rows, RAW_SCHEMAS[n]) for n, rows in batch.items()})
+    assert shuffle_files(spark) <= before
