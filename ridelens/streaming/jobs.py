@@ -20,6 +20,8 @@ job resumes without losing or double-counting rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,29 @@ def _merge_into(table: KeyedTable):
     return merge
 
 
+def add_first_deliveries(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> DataFrame:
+    """Write the rows of ``batch`` whose keys no earlier batch had to ``path`` and return them.
+
+    Each batch has its own folder, so that a batch that is run again after a stop
+    replaces its rows.  Hashes of the keys are compared first: only rows that share
+    one with an earlier row are compared by the keys themselves.  Rows stay together
+    by the first key, which keeps the stages of a ride side by side and the files small.
+    """
+    spark = batch.sparkSession
+    fresh = batch.repartition(keys[0]).dropDuplicates(list(keys))
+    if batch_id > 0:
+        key_hash = F.xxhash64(*keys).alias("_hash")
+        seen = spark.read.parquet(f"{path}/rows").where(F.col("batch") < batch_id).select(*keys)
+        # Written, so that Spark knows how few they are before it plans the join of full keys.
+        shared = write_batch(seen.select(key_hash).join(batch.select(key_hash), "_hash", "left_semi").distinct(),
+                             f"{path}/shared_hashes", batch_id)
+        repeats = (seen.withColumn("_hash", key_hash).join(shared, "_hash", "left_semi")
+                   .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        fresh = fresh.join(repeats, same, "left_anti")
+    return write_batch(fresh, f"{path}/rows", batch_id)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Write what belongs to one batch to its own folder under ``path`` and read it back."""
     folder = f"{path}/batch={int(batch_id)}"
@@ -75,11 +100,14 @@ def ride_event_stream_ingest(spark: SparkSession, events_source: str, output_dir
     """Consume a folder of stage-log files as a stream into a typed table keyed by (ride_id, event)."""
     target = f"{output_dir}/ride_events_typed"
     stream = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(events_source)
-    clean = (stream.dropDuplicates(["ride_id", "event"])
-             .select("ride_id", "event", parse_event_time(F.col("timestamp")).alias("event_time")))
-    _run(clean.writeStream.outputMode("append").format("parquet").option("path", target),
-         f"{output_dir}/_checkpoints/ride_events")
-    return spark.read.schema("ride_id string, event string, event_time timestamp_ntz").parquet(target)
+    clean = stream.select("ride_id", "event", parse_event_time(F.col("timestamp")).alias("event_time"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        add_first_deliveries(batch, batch_id, target, ["ride_id", "event"])
+
+    with dropping_shuffles(spark):
+        _run(clean.writeStream.foreachBatch(merge), f"{output_dir}/_checkpoints/ride_events")
+    return spark.read.parquet(f"{target}/rows").select("ride_id", "event", "event_time")
 
 
 def revenue_drivers_rides(drivers: DataFrame, rides: DataFrame, rates: RateCard = DEFAULT_RATES) -> DataFrame:

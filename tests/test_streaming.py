@@ -1,6 +1,7 @@
 """Streams resume from their checkpoints without losing or double-counting rows; keyed merges update in place."""
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelens.plans import value
 from ridelens.sources.tables import RAW_SCHEMAS
 from ridelens.streaming import keyed_table
-from ridelens.streaming.jobs import FeatureUpsert, driver_revenue_stream
+from ridelens.streaming.jobs import FeatureUpsert, driver_revenue_stream, ride_event_stream_ingest
 from ridelens.streaming.keyed_table import KeyedTable
 from tests.tables import events_for, write_tables
 
@@ -116,3 +117,15 @@ def test_feature_upsert_leaves_no_shuffle_files(spark, workdir):
     before = shuffle_files(spark)
     upsert.merge_batch(0, {n: spark.createDataFrame(rows, RAW_SCHEMAS[n]) for n, rows in batch.items()})
     assert shuffle_files(spark) <= before
+
+
+def test_event_stream_finds_repeats_in_files_and_keeps_no_state(spark, workdir):
+    first = events_for("a1", "2021-03-06 08:00:00", 300)
+    second = events_for("b1", "2021-03-07 09:00:00", 600)
+    source, out = f"{workdir}/events_in", f"{workdir}/out"
+    for rows in (first + first[:2], first[2:] + second, second[:1] + [("c1", "accepted_at", "no time")]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["ride_events"]).coalesce(1).write.mode("append").parquet(source)
+    got = ride_event_stream_ingest(spark, source, out).collect()
+    assert sorted((r["ride_id"], r["event"]) for r in got) == sorted((r, e) for r, e, _ in first + second + [("c1", "accepted_at", "")])
+    assert [r["ride_id"] for r in got if r["event_time"] is None] == ["c1"]
+    assert not os.path.exists(f"{out}/_checkpoints/ride_events/state")
