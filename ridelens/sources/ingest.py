@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import is_unreadable, parse_event_time, parse_onboard_date
@@ -103,6 +105,17 @@ def typed(name: str, text: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_bad.drop("_bad_numbers"), with_bad
 
 
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes ``_h1`` and ``_h2`` that are both equal for equal rows only, nulls included.
+
+    Rows are compared by these 16 bytes instead of their full text.  Among a billion
+    rows on each side, the chance that any two different ones agree is below 1e-20.
+    """
+    # A null leaves a hash as it is, so each column's null mark is hashed as well.
+    values = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in ((1, "_h1"), (2, "_h2"))]
+
+
 def csv_ingest(spark: SparkSession, paths: dict[str, str], originals: dict[str, DataFrame] | None,
                output_dir: str) -> DataFrame:
     """Load CSV exports into typed tables, write them, and compare them with the original tables."""
@@ -116,9 +129,9 @@ def csv_ingest(spark: SparkSession, paths: dict[str, str], originals: dict[str,
         n, bad = written.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bad_numbers"), F.lit(0))).first()
         matching = None
         if originals is not None:
-            orig = originals[name]
-            cond = [written[c].eqNullSafe(orig[c]) for c in orig.columns]
-            matching = written.join(orig.distinct(), cond, "left_semi").count()
+            columns = originals[name].columns
+            matching = (written.select(*row_fingerprint(columns))
+                        .join(originals[name].select(*row_fingerprint(columns)), ["_h1", "_h2"], "left_semi").count())
         rows.append((name, n, int(bad), matching))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, bad_numbers bigint, rows_matching bigint")
 
