@@ -1,12 +1,9 @@
 """Streaming and incremental jobs over the ride tables.
 
 * ``driver_revenue_stream``: running lifetime revenue per driver as ride
-  records arrive; rides are deduplicated by id in the stream state, totals
-  are a streaming aggregation, and each micro-batch upserts the changed
-  drivers into a keyed table.
+  records arrive; each micro-batch adds its new rides to a keyed table.
 * ``ride_event_stream_ingest``: the stage log as a clean typed table keyed by
-  (ride, stage); the stream state keeps one row per key, so the file sink
-  only ever inserts new keys, exactly once across restarts.
+  (ride, stage); each micro-batch adds the keys that the table does not have.
 * ``weekly_revenue_stream``: revenue per driver and week of acceptance from
   the event stream joined to static priced rides (written once per start);
   the first readable acceptance of a ride counts, however late it arrives.
@@ -14,6 +11,10 @@
   feature job over all rows received so far, recomputing only the drivers a
   batch touches.
 
+Copies of a row may arrive at any time, so every key ever received must be
+remembered.  The streams keep them as Parquet files, one folder per micro-batch,
+and find repeats by a join: memory stays bounded and no key is looked up by itself.
+
 Progress lives in checkpoint folders under the output folder, so a stopped
 job resumes without losing or double-counting rows.
 """
@@ -79,18 +80,39 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def add_to_totals(table: KeyedTable, new: DataFrame, batch_id: int) -> None:
+    """Add the sums in ``new`` to those of the same keys in ``table``; a batch that is run again adds nothing twice."""
+    if table.committed(batch_id):
+        return
+    totals = new
+    if table.exists():
+        sums = [c for c in new.columns if c not in table.keys]
+        old = table.read().select(*table.keys, "batch", *[F.col(c).alias(f"_{c}") for c in sums])
+        merged = F.col("batch") == batch_id
+        # ``sum`` of a driver without any fare is null; it counts as nothing until there is one.
+        added = [F.when(merged, F.col(f"_{c}")).otherwise(
+            F.coalesce(F.col(f"_{c}") + F.col(c), F.col(f"_{c}"), F.col(c))).alias(c) for c in sums]
+        totals = new.join(old, table.keys, "left").select(*table.keys, *added)
+    table.merge(totals.withColumn("batch", F.lit(int(batch_id))))
+    table.mark(batch_id)
+
+
 def driver_revenue_stream(spark: SparkSession, rides_source: str, drivers: DataFrame, output_dir: str,
                           rates: RateCard = DEFAULT_RATES, files_per_trigger: int = 1) -> DataFrame:
     """Consume a folder of ride files as a stream and return the running totals table."""
     table = KeyedTable(spark, f"{output_dir}/driver_revenue_running", ["driver_id"])
     known = distinct_drivers(drivers).select("driver_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rides = add_first_deliveries(batch, batch_id, f"{output_dir}/rides_received", ["ride_id"])
+        totals = priced_rides(rides, rates).groupBy("driver_id").agg(
+            F.count(F.lit(1)).alias("num_rides"), F.sum("price_per_trip_adj").alias("revenue_sum"),
+            F.count_if(F.col("price_per_trip_adj").isNull()).alias("n_null_fare"))
+        add_to_totals(table, totals.join(known, "driver_id", "left_semi"), batch_id)
+
     stream = spark.readStream.schema(RIDES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(rides_source)
-    rides = priced_rides(stream.dropDuplicates(["ride_id"]), rates).join(known, "driver_id")
-    totals = rides.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("num_rides"), F.sum("price_per_trip_adj").alias("revenue_sum"),
-        F.count_if(F.col("price_per_trip_adj").isNull()).alias("n_null_fare"))
-    _run(totals.writeStream.outputMode("update").foreachBatch(_merge_into(table)),
-         f"{output_dir}/_checkpoints/driver_revenue")
+    with dropping_shuffles(spark):
+        _run(stream.writeStream.foreachBatch(merge), f"{output_dir}/_checkpoints/driver_revenue")
     return (table.read().where(F.col("n_null_fare") == 0)
             .select("driver_id", "num_rides", F.col("revenue_sum").alias("driver_revenue")))
 

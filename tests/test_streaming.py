@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ridelens.plans import value
 from ridelens.sources.tables import RAW_SCHEMAS
 from ridelens.streaming import keyed_table
-from ridelens.streaming.jobs import FeatureUpsert, driver_revenue_stream, ride_event_stream_ingest
+from ridelens.streaming.jobs import (FeatureUpsert, add_first_deliveries, add_to_totals, driver_revenue_stream,
+                                      ride_event_stream_ingest)
 from ridelens.streaming.keyed_table import KeyedTable
 from tests.tables import events_for, write_tables
 
@@ -129,3 +130,17 @@ def test_event_stream_finds_repeats_in_files_and_keeps_no_state(spark, workdir):
     assert sorted((r["ride_id"], r["event"]) for r in got) == sorted((r, e) for r, e, _ in first + second + [("c1", "accepted_at", "")])
     assert [r["ride_id"] for r in got if r["event_time"] is None] == ["c1"]
     assert not os.path.exists(f"{out}/_checkpoints/ride_events/state")
+
+
+def test_a_batch_that_runs_again_after_a_stop_counts_once(spark, workdir):
+    batches = [spark.createDataFrame(rows, "k string, v double") for rows in
+               ([("a", 1.0), ("b", 2.0), (None, 5.0)], [("b", 2.0), ("c", None), (None, 5.0)])]
+    table = KeyedTable(spark, f"{workdir}/totals", ["g"])
+    for batch_id in (0, 1, 1):
+        new = add_first_deliveries(batches[batch_id], batch_id, f"{workdir}/received", ["k"])
+        sums = new.groupBy(F.lit("all").alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
+        add_to_totals(table, sums, batch_id)
+        # The job stops before the batch is noted as merged.
+        if batch_id == 1:
+            os.remove(f"{workdir}/totals__commits/1")
+    assert [(r["n"], r["v"]) for r in table.read().collect()] == [(4, 8.0)]
