@@ -41,15 +41,6 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _merge_into(table: KeyedTable):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        table.merge(batch)
-        table.mark(batch_id)
-    return merge
-
-
 def add_first_deliveries(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> DataFrame:
     """Write the rows of ``batch`` whose keys no earlier batch had to ``path`` and return them.
 
@@ -152,15 +143,19 @@ def weekly_revenue_stream(spark: SparkSession, events_source: str, drivers: Data
     fares = spark.read.parquet(fares_path)
     stream = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(events_source)
     accepted = (stream.where(F.col("event") == "accepted_at")
-                .withColumn("event_time", parse_event_time(F.col("timestamp")))
-                .where(F.col("event_time").isNotNull())
-                .dropDuplicates(["ride_id"]))
-    weekly = (accepted.join(fares, "ride_id")
-              .groupBy("driver_id", F.year("event_time").alias("year"),
-                       week_from_january_first(F.col("event_time")).alias("week"))
-              .agg(F.count(F.lit(1)).alias("rides"), F.sum("price_per_trip_adj").alias("revenue")))
-    _run(weekly.writeStream.outputMode("update").foreachBatch(_merge_into(table)),
-         f"{output_dir}/_checkpoints/weekly_revenue")
+                .select("ride_id", parse_event_time(F.col("timestamp")).alias("event_time"))
+                .where(F.col("event_time").isNotNull()))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = add_first_deliveries(batch, batch_id, f"{output_dir}/acceptances_received", ["ride_id"])
+        weekly = (new.join(fares, "ride_id")
+                  .groupBy("driver_id", F.year("event_time").alias("year"),
+                           week_from_january_first(F.col("event_time")).alias("week"))
+                  .agg(F.count(F.lit(1)).alias("rides"), F.sum("price_per_trip_adj").alias("revenue")))
+        add_to_totals(table, weekly, batch_id)
+
+    with dropping_shuffles(spark):
+        _run(accepted.writeStream.foreachBatch(merge), f"{output_dir}/_checkpoints/weekly_revenue")
     return table.read().select("driver_id", "year", "week", "rides", "revenue")
 
 

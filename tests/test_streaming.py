@@ -10,7 +10,7 @@ from ridelens.plans import value
 from ridelens.sources.tables import RAW_SCHEMAS
 from ridelens.streaming import keyed_table
 from ridelens.streaming.jobs import (FeatureUpsert, add_first_deliveries, add_to_totals, driver_revenue_stream,
-                                      ride_event_stream_ingest)
+                                      ride_event_stream_ingest, weekly_revenue_stream)
 from ridelens.streaming.keyed_table import KeyedTable
 from tests.tables import events_for, write_tables
 
@@ -132,6 +132,20 @@ def test_event_stream_finds_repeats_in_files_and_keeps_no_state(spark, workdir):
     assert not os.path.exists(f"{out}/_checkpoints/ride_events/state")
 
 
+def test_revenue_streams_keep_no_state(spark, workdir):
+    drivers, rides = (spark.createDataFrame(rows, RAW_SCHEMAS[n]) for n, rows in (("drivers", DRIVERS), ("rides", RIDES)))
+    write_rides(spark, f"{workdir}/rides_in", RIDES)
+    driver_revenue_stream(spark, f"{workdir}/rides_in", drivers, f"{workdir}/out")
+    assert not os.path.exists(f"{workdir}/out/_checkpoints/driver_revenue/state")
+    source = f"{workdir}/events_in"
+    for rows in (events_for("a1", "2021-03-06 08:00:00", 300), events_for("a1", "2021-03-06 08:00:00", 300)
+                 + events_for("a2", "2021-03-06 10:00:00", 300)):
+        spark.createDataFrame(rows, RAW_SCHEMAS["ride_events"]).coalesce(1).write.mode("append").parquet(source)
+    weeks = weekly_revenue_stream(spark, source, drivers, rides, f"{workdir}/out").collect()
+    assert [(r["driver_id"], r["rides"]) for r in weeks] == [("A", 2)]
+    assert not os.path.exists(f"{workdir}/out/_checkpoints/weekly_revenue/state")
+
+
 def test_a_batch_that_runs_again_after_a_stop_counts_once(spark, workdir):
     batches = [spark.createDataFrame(rows, "k string, v double") for rows in
                ([("a", 1.0), ("b", 2.0), (None, 5.0)], [("b", 2.0), ("c", None), (None, 5.0)])]
