@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.words import WordCache, text_blocks
+from ridelens.session import bound_text_batches
 
 UNDETERMINED = "und"
 #: Expected number of labelled texts per language in the training sample, and the words read from each.
@@ -229,6 +230,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_column: str
     learned are ``und`` with score 0.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    bound_text_batches(docs.sparkSession)
     source = docs.select(*[F.col(f"`{c}`") for c in kept])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
     languages = [*(model.languages if model else []), UNDETERMINED]

@@ -12,8 +12,8 @@ held against the most that their sizes allow; pairs beyond that bound are droppe
 Most pairs do not get that far.  Every text has a map of bits, the parity of its
 n-grams in as many hash ranges: two sets differ in at least as many n-grams as
 their maps differ in bits, which is held against the same bound.  A map of 512
-bits goes with every pair, one of about a bit per n-gram only with what that
-leaves of long texts.
+bits goes with every pair, one of at least two bits per n-gram only with what that
+leaves of longer texts.
 
 Rarity comes from a sketch of fixed size that counts the n-grams of all texts.
 The order it gives decides the cost, never the result.
@@ -21,7 +21,8 @@ The order it gives decides the cost, never the result.
 Groups of copies do not turn into all their pairs.  Texts with equal sets are
 one class.  In each column every class is first compared with one leader, in two
 rounds with different leaders; only classes that this leaves in different groups
-are then compared with each other.
+are then compared with each other.  Two texts that share many columns are paired in
+the first of them only: each entry knows the few columns before it.
 """
 
 from __future__ import annotations
@@ -31,13 +32,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.hashing import mix, text_slices, word_hashes
-from ridelens.session import checkpoint_dir, dropping_shuffles
+from ridelens.session import bound_text_batches, checkpoint_dir, dropping_shuffles
 
 #: Counters of the rarity sketch, and how many of them travel in one row.
 SKETCH_BITS = 18
@@ -48,6 +49,8 @@ PARITY_BITS = 512
 BLOCKS = 8
 #: Per round, how many bits of an n-gram decide which text of a group of near copies leads its column.
 LEADER_BITS = (2, 4)
+#: How many of a text's earlier columns an entry knows, to leave out pairs that one of those already gave.
+EARLIER_COLUMNS = 12
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -111,8 +114,8 @@ def _parity(grams: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
 
 
 def _fine_parity(grams: np.ndarray) -> np.ndarray | None:
-    """A parity map of at least a bit per n-gram; none if the small map has as many."""
-    return _parity(grams, 1 << (len(grams) - 1).bit_length()) if len(grams) > PARITY_BITS else None
+    """A parity map of at least two bits per n-gram; none if the small map has as many."""
+    return _parity(grams, 2 << (len(grams) - 1).bit_length()) if 2 * len(grams) > PARITY_BITS else None
 
 
 def _fits(differing: Column, percent: int) -> Column:
@@ -159,6 +162,7 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Groups with the ``node`` of each row's set, null if empty, and the smallest one of its group, ``low_node``."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    bound_text_batches(spark)
     docs = docs.select("doc_id", "text")
     sketch = rarity_sketch(docs, width)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -249,10 +253,9 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         members, columns = grouped(members, groups), grouped(columns.drop("leader"), groups)
 
     # What is left to compare: columns whose texts are not yet all in one group.
-    left = columns.join(_mixed(columns), "gram").join(members.select("node", "size", "parity"), "node").checkpoint()
-    pairs = (_named(left, "a", "gram").join(_named(left, "b", "gram"), "gram")
-             .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _may_be_similar(min_percent))
-             .select("a", "b", "a_size", "b_size").distinct())
+    left = (_with_earlier_columns(columns.join(_mixed(columns), "gram"))
+            .join(members.select("node", "size", "parity"), "node").checkpoint())
+    pairs = _column_pairs(left, min_percent).distinct()
     groups = connected_components(product(pairs).unionByName(groups.toDF("a", "b")))
 
     final = grouped(classes.select("node", "first_id"), groups)
@@ -263,10 +266,29 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "node", "low_node"))
 
 
-def _named(members: DataFrame, name: str, *more: str) -> DataFrame:
+def _named(members: DataFrame, name: str, *more: str | Column) -> DataFrame:
     return members.select(*more, F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "parity")))
 
 
+def _with_earlier_columns(columns: DataFrame) -> DataFrame:
+    """Add ``earlier``, the n-grams of the same text that come just before, to each entry."""
+    before = Window.partitionBy("node").orderBy("gram").rowsBetween(-EARLIER_COLUMNS, -1)
+    return columns.withColumn("earlier", F.collect_list("gram").over(before))
+
+
+def _column_pairs(left: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of texts of different groups that share a column and may be similar.
+
+    A column leaves out pairs that also share one of the columns just before it.  The
+    first column that two texts share never does, so every pair comes at least once.
+    """
+    a, b = (_named(left, name, "gram", F.col("earlier").alias(f"{name}_earlier")) for name in "ab")
+    return (a.join(b, "gram")
+            .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _may_be_similar(min_percent)
+                   & ~F.arrays_overlap("a_earlier", "b_earlier"))
+            .select("a", "b", "a_size", "b_size"))
+
+
 def _mixed(columns: DataFrame, *more: Column) -> DataFrame:
     """The n-grams held by more than one group of texts."""
     return (columns.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)

@@ -274,6 +274,19 @@ def test_similar_texts_match_all_pairs(spark, width, percent):
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_texts_that_share_many_columns_are_paired_about_once(spark):
+    chosen = random.Random(4)
+    texts = {node: set(chosen.sample(range(200), 120)) for node in range(30)} | {30: {5}, 31: {5, 900}, 32: {900}}
+    columns = spark.createDataFrame([(gram, node, node) for node, grams in texts.items() for gram in grams],
+                                    "gram long, node long, component long")
+    left = (shingle_join._with_earlier_columns(columns).withColumn("size", F.lit(100))
+            .withColumn("parity", F.array_repeat(F.lit(0), shingle_join.PARITY_BITS // 64)))
+    pairs = [(r.a, r.b) for r in shingle_join._column_pairs(left, 80).collect()]
+    wanted = {(a, b) for a in texts for b in texts if a < b and texts[a] & texts[b]}
+    assert set(pairs) == wanted
+    assert len(pairs) < 2 * len(wanted)
+
+
 def test_near_copies_without_an_id_are_compared(spark):
     base = [f"w{i}" for i in range(100)]
     # The middle text is similar to both others, which are too different from each other.
@@ -358,6 +371,18 @@ def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share,
                                               for i in range(1, len(marked))))
 
 
+def test_rows_sent_to_workers_at_a_time_are_only_lowered(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        for given, expected in (("10000", "1000"), ("0", "1000"), ("50", "50")):
+            spark.conf.set(name, given)
+            shingle_join.group_similar_texts(table(spark, []))
+            assert spark.conf.get(name) == expected
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_backoff_scores_of_texts_without_words(spark):
     got = backoff_model.score_texts(table(spark, ["", None]), F.lit(True)).collect()
     assert [(r.n_tokens, r.n_known) for r in got] == [(1, 1)] * 2
