@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.hashing import mix, text_slices, word_hashes
-from ridelens.session import checkpoint_dir, dropping_shuffles
+from ridelens.session import bound_text_batches, checkpoint_dir, dropping_shuffles
 
 CHUNK_BYTES = 16 << 20
 #: Words of the longest n-grams.
@@ -44,8 +44,15 @@ _START, _END = np.uint64(1), np.uint64(2)
 _SPREAD = np.dtype([("history", "<u8"), ("followers", "<f8"), ("classes", "<i8", DISCOUNTED)])
 
 
-def _distinct(ordered: np.ndarray) -> np.ndarray:
-    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), dtype=np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], place
 
 
 class _Chunk:
@@ -68,8 +75,8 @@ class _Chunk:
         self.sizes = counts + 1
         begins = np.cumsum(self.sizes) - self.sizes
         tokens = np.insert(tokens, begins, _START)
-        self.words = self.keys = _distinct(np.sort(tokens))
-        self.word = self.gram = np.searchsorted(self.words, tokens).astype(np.int32)
+        self.words, self.word = _numbered(tokens)
+        self.keys, self.gram = self.words, self.word
         self.learned = np.repeat(rows.column("learns").to_numpy().astype(bool), self.sizes + 1)
         self.counts = np.bincount(self.word[self.learned], minlength=len(self.words))
         self.is_word = tokens != _START
@@ -82,16 +89,19 @@ class _Chunk:
         size = len(self.words)
         ends = np.flatnonzero(self.is_word[1:] & (self.gram[:-1] >= 0)) + 1
         key = self.gram[ends - 1].astype(np.int64) * size + self.word[ends]
-        distinct = _distinct(np.sort(key))
-        at = np.searchsorted(distinct, key)
+        distinct, at = _numbered(key)
         del key
         counts = np.bincount(at[self.learned[ends]], minlength=len(distinct))
-        first, second = distinct // size, distinct % size
-        spread = (1 + totals[first] // history_share).astype(np.uint64)
-        owner = mix(self.keys[first] + self.words[second] % spread) % np.uint64(partitions)
+        first, second = (distinct // size).astype(np.int32), (distinct % size).astype(np.int32)
+        del distinct
+        # Small numbers sort fastest.
+        owner = (mix(self.keys) % np.uint64(partitions)).astype(np.uint16 if partitions <= 1 << 16 else np.int64)[first]
+        spread = (1 + totals // history_share).astype(np.uint64)
+        wide = np.flatnonzero((spread > 1)[first])
+        owner[wide] = mix(self.keys[first[wide]] + self.words[second[wide]] % spread[first[wide]]) % np.uint64(partitions)
         order = np.argsort(owner, kind="stable")
-        self.owner, self.first, self.second, self.counts = (
-            a[order] for a in (owner.astype(np.int64), first, second, counts))
+        self.owner, self.first, self.second, self.counts = (a[order] for a in (owner, first, second, counts))
+        del owner, first, second, counts
         rank = np.empty(len(order), dtype=np.int32)
         rank[order] = np.arange(len(order), dtype=np.int32)
         at = rank[at]
@@ -236,11 +246,10 @@ def _answer_longer(asked: pa.Table) -> pa.Table:
     sample, sums = sample[seen], sums[seen]
     # What the backoff weight needs to know about each history: its followers' probabilities after the
     # shorter history, and how many of them are rare.
-    distinct = _distinct(np.sort(heads))
-    owner = np.searchsorted(distinct, history[sample])
+    distinct, mine = _numbered(heads)
+    owner = np.repeat(mine, sizes)[sample]
     followers = np.bincount(owner, weights=whole("shorter", "<f8")[0][sample], minlength=len(distinct))
     classes = np.stack([np.bincount(owner[sums == r], minlength=len(distinct)) for r in range(1, DISCOUNTED + 1)], axis=1)
-    mine = np.searchsorted(distinct, heads)
     shared = np.unique(mine[whole("spread", "u1")[0] > 0])
     spread = np.zeros(len(shared), dtype=_SPREAD)
     spread["history"], spread["followers"], spread["classes"] = distinct[shared], followers[shared], classes[shared]
@@ -364,6 +373,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     time, as a stored table does; checkpoint other inputs first.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(1)).alias("bytes")).first()["bytes"] or 0
     partitions = int(max(1, -(-size // chunk_bytes)))

@@ -8,9 +8,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -371,6 +373,19 @@ def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share,
                                               for i in range(1, len(marked))))
 
 
+def test_backoff_counting_holds_few_copies_of_its_tokens():
+    words_drawn = np.random.default_rng(2).zipf(1.3, 300_000) % 50_000
+    texts = [" ".join(map(str, part)) for part in np.split(words_drawn, 300)]
+    rows = pa.table({"text": texts, "learns": [True] * 300})
+    chunk = backoff_model._Chunk(rows)
+    tracemalloc.start()
+    for _ in range(2):
+        chunk.lengthen(np.ones(len(chunk.keys), dtype=np.int64), 50, 1 << 22)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75 * len(chunk.word)
+
+
 def test_rows_sent_to_workers_at_a_time_are_only_lowered(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
