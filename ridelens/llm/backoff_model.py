@@ -12,7 +12,8 @@ Texts are packed into chunks of bounded size where they are read.  A chunk asks
 distinct words, then of its own distinct pairs, and so on up to the longest n-grams; the count tables are partitioned by
 hash, and each partition answers every chunk with numbers in the order asked.  So no
 table is ever broadcast or collected, only distinct n-grams travel, and what is
-gathered grows with the corpus.  Histories seen very often are spread over several
+gathered grows with the corpus.  The partitions take turns, so that the n-grams of
+all are never on disk together.  Histories seen very often are spread over several
 partitions by the word that follows; what those know of such a history is summed for
 all chunks, at most one entry per so many occurrences.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,12 @@ from pyspark.sql import functions as F
 from ridelens.llm.hashing import mix, text_slices, word_hashes
 from ridelens.session import bound_text_batches, checkpoint_dir, dropping_shuffles
 
-CHUNK_BYTES = 16 << 20
+#: Text of a chunk; the work on one takes some twenty times as much memory.
+CHUNK_BYTES = 8 << 20
 #: Words of the longest n-grams.
 ORDER = 3
+#: Turns in which n-grams of three words or more are counted; only those of one turn are on disk at a time.
+TURNS = 2
 #: Counts of longer n-grams up to this one are discounted.
 DISCOUNTED = 5
 #: Occurrences of a history per partition of its followers.
@@ -46,8 +51,16 @@ _SPREAD = np.dtype([("history", "<u8"), ("followers", "<f8"), ("classes", "<i8",
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the place of each value among them."""
-    order = np.argsort(values)
-    ordered = values[order]
+    bits = len(values).bit_length()
+    if values.dtype == np.int64 and len(values) and int(values.max()) < 1 << (63 - bits):
+        # Small values are sorted together with where they stand, which is faster than sorting by reference.
+        ordered = (values << bits) | np.arange(len(values))
+        ordered.sort()
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
+    else:
+        order = np.argsort(values)
+        ordered = values[order]
     new = np.ones(len(values), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
     place = np.empty(len(values), dtype=np.int32)
@@ -81,13 +94,18 @@ class _Chunk:
         self.counts = np.bincount(self.word[self.learned], minlength=len(self.words))
         self.is_word = tokens != _START
 
-    def lengthen(self, totals: np.ndarray, partitions: int, history_share: int) -> None:
+    def lengthen(self, totals: np.ndarray, partitions: int, history_share: int, turn: int = 0, turns: int = 1) -> None:
         """Go on to n-grams of one more word, listed by partition, history and word.
 
         ``totals`` has the count of each n-gram so far; these become the histories.
+        Histories that only partitions of other turns hold are left out.
         """
         size = len(self.words)
         ends = np.flatnonzero(self.is_word[1:] & (self.gram[:-1] >= 0)) + 1
+        home = (mix(self.keys) % np.uint64(partitions)).astype(np.uint16 if partitions <= 1 << 16 else np.int64)
+        spread = (1 + totals // history_share).astype(np.uint64)
+        if turns > 1:
+            ends = ends[((home % turns == turn) | (spread > 1))[self.gram[ends - 1]]]
         key = self.gram[ends - 1].astype(np.int64) * size + self.word[ends]
         distinct, at = _numbered(key)
         del key
@@ -95,8 +113,7 @@ class _Chunk:
         first, second = (distinct // size).astype(np.int32), (distinct % size).astype(np.int32)
         del distinct
         # Small numbers sort fastest.
-        owner = (mix(self.keys) % np.uint64(partitions)).astype(np.uint16 if partitions <= 1 << 16 else np.int64)[first]
-        spread = (1 + totals // history_share).astype(np.uint64)
+        owner = home[first]
         wide = np.flatnonzero((spread > 1)[first])
         owner[wide] = mix(self.keys[first[wide]] + self.words[second[wide]] % spread[first[wide]]) % np.uint64(partitions)
         order = np.argsort(owner, kind="stable")
@@ -210,16 +227,17 @@ def _answer_words(asked: pa.Table) -> pa.Table:
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
-def _ask_longer(packed: pa.Table, found: pa.Table, facts: list[dict], partitions: int, history_share: int) -> pa.Table:
-    """Ask for n-grams of one more word than ``facts`` has lengths."""
+def _ask_longer(packed: pa.Table, found: pa.Table, facts: list[dict], partitions: int, history_share: int,
+                turn: int = 0, turns: int = 1) -> pa.Table:
+    """Ask the partitions whose ``turn`` it is for n-grams of one more word than ``facts`` has lengths."""
     chunk, asker = _Chunk(_unpack(packed)), packed.column("chunk")[0].as_py()
     for totals, probability in _climb(chunk, found, facts, partitions, history_share):
         pass
-    chunk.lengthen(totals, partitions, history_share)
+    chunk.lengthen(totals, partitions, history_share, turn, turns)
     cuts = np.searchsorted(chunk.owner, np.arange(partitions + 1))
     out = []
     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if b > a:
+        if b > a and part % turns == turn:
             heads = np.flatnonzero(chunk.group_start[a:b])
             history = chunk.first[a:b][heads]
             out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"), _small(chunk.counts[a:b], "<u4"),
@@ -369,7 +387,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     A null or empty text is its end alone.  Repeated rows are counted and scored
     each.  Without any training row every probability is one.
 
-    ``docs`` is read ``order + 1`` times and must give its rows in the same order each
+    ``docs`` is read up to ``3 + TURNS * (order - 2)`` times and must give its rows in the same order each
     time, as a stored table does; checkpoint other inputs first.
     """
     checkpoint_dir(docs.sparkSession)
@@ -397,10 +415,13 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     found = words.select(F.lit(1).alias("length"), "asker", "part", "totals",
                          *[F.lit(None).cast("binary").alias(c) for c in details])
     for length in range(2, order + 1):
-        asked = (packed.groupBy("chunk").cogroup(found.groupBy("asker"))
-                 .applyInArrow(_asking(list(facts), partitions, history_share), _ddl(_LONGER_ASKED)))
-        with dropping_shuffles(docs.sparkSession):
-            longer = asked.groupBy("part").applyInArrow(_answer_longer, _ddl(_LONGER_ANSWERED)).checkpoint()
+        answers, turns = [], min(TURNS, partitions) if length > 2 else 1
+        for turn in range(turns):
+            asked = (packed.groupBy("chunk").cogroup(found.groupBy("asker"))
+                     .applyInArrow(_asking(list(facts), partitions, history_share, turn, turns), _ddl(_LONGER_ASKED)))
+            with dropping_shuffles(docs.sparkSession):
+                answers.append(asked.groupBy("part").applyInArrow(_answer_longer, _ddl(_LONGER_ANSWERED)).checkpoint())
+        longer = reduce(DataFrame.unionByName, answers)
         spread = longer.where(F.octet_length("spread") > 0).select("spread").collect()
         facts.append(_summary(longer, [f"n{r}" for r in range(1, DISCOUNTED + 2)])
                      | {"spread": _spread_histories([bytes(row[0]) for row in spread])})
@@ -419,8 +440,8 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
                "base_score double, score double")
 
 
-def _asking(facts: list[dict], partitions: int, history_share: int):
-    return lambda rows, found: _ask_longer(rows, found, facts, partitions, history_share)
+def _asking(facts: list[dict], partitions: int, history_share: int, turn: int, turns: int):
+    return lambda rows, found: _ask_longer(rows, found, facts, partitions, history_share, turn, turns)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -386,6 +386,38 @@ def test_backoff_counting_holds_few_copies_of_its_tokens():
     assert peak < 75 * len(chunk.word)
 
 
+def test_backoff_counting_of_a_full_chunk_takes_turns_and_little_memory():
+    # Made-up words, as many as one chunk may hold.
+    drawn = np.random.default_rng(3).zipf(1.3, backoff_model.CHUNK_BYTES // 4) % 200_000
+    text = " ".join(map(str, drawn.tolist()))[:backoff_model.CHUNK_BYTES]
+    texts = [text[at:at + 4000] for at in range(0, len(text), 4000)]
+    rows = pa.record_batch({"text": texts, "learns": [True] * len(texts)})
+    packed = pa.table({"chunk": [0], "rows": [backoff_model._pack([rows])]})
+    found, facts, parts = None, [], 8
+
+    def answered(asked, answer, length):
+        answers = pa.concat_tables([answer(asked.slice(i, 1)) for i in range(len(asked))])
+        for column in {"rare", "followers", "classes"} - set(answers.column_names):
+            answers = answers.append_column(column, pa.nulls(len(answers), pa.binary()))
+        answers = answers.append_column("length", pa.array([length] * len(answers)))
+        facts.append({n: sum(answers[n].to_pylist()) for n in answers.column_names if pa.types.is_integer(answers[n].type)}
+                     | {"spread": backoff_model._spread_histories([])})
+        return answers.select(["length", "asker", "part", "totals", "rare", "followers", "classes"])
+
+    found = answered(backoff_model._ask_words(0, backoff_model._Chunk(pa.Table.from_batches([rows])), parts),
+                     backoff_model._answer_words, 1)
+    pairs = backoff_model._ask_longer(packed, found, facts, parts, 1 << 22)
+    found = pa.concat_tables([found, answered(pairs, backoff_model._answer_longer, 2)])
+    whole = backoff_model._ask_longer(packed, found, facts, parts, 1 << 22)
+    tracemalloc.start()
+    turns = [backoff_model._ask_longer(packed, found, facts, parts, 1 << 22, turn, 2) for turn in range(2)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [t["part"].to_pylist() for t in turns] == [[0, 2, 4, 6], [1, 3, 5, 7]]
+    assert pa.concat_tables(turns).sort_by("part").equals(whole)
+    assert peak < 200e6, peak
+
+
 def test_rows_sent_to_workers_at_a_time_are_only_lowered(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
