@@ -13,7 +13,6 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.tokenizer_files import tokenizer_path
-from ridelens.llm.words import text_blocks
+from ridelens.llm.words import kept_by_worker, text_blocks
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,7 +70,7 @@ class ByteEncoder:
         return self.encoding.decode_bytes(ids)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def byte_encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
 

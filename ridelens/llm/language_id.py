@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.words import WordCache, text_blocks
+from ridelens.llm.words import WordCache, release_kept, text_blocks
 from ridelens.session import bound_text_batches
 
 UNDETERMINED = "und"
@@ -236,6 +236,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_column: str
     languages = [*(model.languages if model else []), UNDETERMINED]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             for start, texts in text_blocks(batch, text_column, max_chars=1_000_000):
                 best = np.full(len(texts), len(languages) - 1)

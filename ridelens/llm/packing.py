@@ -18,7 +18,6 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.tokenizer_files import tokenizer_path
-from ridelens.llm.words import WordCache, spaced_words, text_blocks
+from ridelens.llm.words import WordCache, kept_by_worker, spaced_words, text_blocks
 
 WINDOW = 2048
 END_OF_TEXT = 1
@@ -79,7 +78,7 @@ class ByteVocabulary:
         return out
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def byte_vocabulary(path: str) -> ByteVocabulary:
     return ByteVocabulary(path)
 

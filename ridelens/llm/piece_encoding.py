@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.tokenizer_files import tokenizer_path
-from ridelens.llm.words import SPACE_MARK, WordCache, marked_words, text_blocks
+from ridelens.llm.words import SPACE_MARK, WordCache, kept_by_worker, marked_words, text_blocks
 
 _NO_PAIR = np.int32(2**31 - 1)
 _MAX_CODE_POINT = 0x110000
@@ -169,12 +168,12 @@ class PieceModel:
         return out
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _described_words(path: str) -> WordCache:
     return WordCache(piece_model(path).describe_words)
 

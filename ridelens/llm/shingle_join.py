@@ -38,6 +38,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.hashing import mix, text_slices, word_hashes
+from ridelens.llm.words import release_kept
 from ridelens.session import bound_text_batches, checkpoint_dir, dropping_shuffles
 
 #: Counters of the rarity sketch, and how many of them travel in one row.
@@ -85,6 +86,7 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 def rarity_sketch(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts hold an n-gram of each hash range, over all rows of ``docs`` (text)."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for batch in batches:
             texts = batch.column("text")
@@ -168,6 +170,7 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             texts = batch.column("text")
             for start, end in text_slices(texts):
@@ -196,6 +199,7 @@ def _groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The n-grams of each set, one row per hash range."""
+        release_kept()
         for batch in batches:
             texts = batch.column("text")
             for start, end in text_slices(texts):

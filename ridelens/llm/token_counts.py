@@ -13,7 +13,6 @@ law, ``-log(place)``, unless scores are given.  Counting needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.tokenizer_files import tokenizer_path
-from ridelens.llm.words import SPACE_MARK, WordCache, marked_words, text_blocks
+from ridelens.llm.words import SPACE_MARK, WordCache, kept_by_worker, marked_words, text_blocks
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_PENALTY = 10.0
@@ -117,7 +116,7 @@ def zipf_scores(vocabulary_path: str) -> dict[str, float]:
     return {piece: -float(np.log(place)) for place, piece in enumerate(pieces, 2)}
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _cached_counts(vocabulary_path: str) -> WordCache:
     return WordCache(UnigramCounter(zipf_scores(vocabulary_path)).counts)
 

@@ -7,8 +7,10 @@ worker and look the rest up.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 
@@ -18,6 +20,26 @@ BATCH = 8192
 _SPACE_RUN = re.compile(r" \s")
 _MARKED_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
 _WORD_START = re.compile(r" (?=\S)")
+_kept: list[Callable] = []
+
+
+def kept_by_worker(load: Callable) -> Callable:
+    """Remember the last two results of ``load`` for the life of the Python worker, or until ``release_kept``."""
+    remembered = lru_cache(maxsize=2)(load)
+    _kept.append(remembered)
+    return remembered
+
+
+def release_kept() -> None:
+    """Free what earlier work left in this Python worker.
+
+    Spark hands its workers on from one query to the next, so vocabularies and the
+    words remembered with them would otherwise lie beside work that has no use for them.
+    """
+    for remembered in _kept:
+        remembered.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache:

@@ -9,7 +9,9 @@ import random
 import re
 import time
 import tracemalloc
+import weakref
 import zlib
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -418,6 +420,16 @@ def test_backoff_counting_of_a_full_chunk_takes_turns_and_little_memory():
     assert peak < 200e6, peak
 
 
+def test_workers_free_vocabularies_before_other_work():
+    vocabulary = weakref.ref(packing.byte_vocabulary(BYTES))
+    assert vocabulary()
+    docs = MagicMock()
+    shingle_join.rarity_sketch(docs, 3)
+    tally = docs.select().mapInArrow.call_args.args[0]
+    list(tally(iter([])))
+    assert not vocabulary()
+
+
 def test_rows_sent_to_workers_at_a_time_are_only_lowered(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
