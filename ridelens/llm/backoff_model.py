@@ -12,7 +12,8 @@ Texts are packed into chunks of bounded size where they are read.  A chunk asks
 distinct words, then of its own distinct pairs, and so on up to the longest n-grams; the count tables are partitioned by
 hash, and each partition answers every chunk with numbers in the order asked.  So no
 table is ever broadcast or collected, only distinct n-grams travel, and what is
-gathered grows with the corpus.  The partitions take turns, so that the n-grams of
+gathered grows with the corpus.  The partitions that count words also rank them,
+frequent ones first, so that the words of longer n-grams travel as small numbers.  The partitions take turns, so that the n-grams of
 all are never on disk together.  Histories seen very often are spread over several
 partitions by the word that follows; what those know of such a history is summed for
 all chunks, at most one entry per so many occurrences.
@@ -47,6 +48,8 @@ HISTORY_SHARE = 1 << 22
 _START, _END = np.uint64(1), np.uint64(2)
 #: What a backoff weight needs to know of a history that is spread over partitions.
 _SPREAD = np.dtype([("history", "<u8"), ("followers", "<f8"), ("classes", "<i8", DISCOUNTED)])
+#: What a chunk gets to know of each of its words.
+_WORD = np.dtype([("total", "<u8"), ("rank", "<u8")])
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +71,16 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], place
 
 
+def _bounds(partitions: int) -> np.ndarray:
+    """The least word hash of each partition."""
+    return np.array([(p << 64) // partitions for p in range(partitions)], dtype=np.uint64)
+
+
 class _Chunk:
     """Tokens of some texts as places in lists of their distinct n-grams, first of single words.
 
     ``gram`` has the place of the n-gram that ends at each token, or -1 before the
-    text is long enough, and ``keys`` the hash of each n-gram.
+    text is long enough, and ``keys`` the hash of each n-gram, worked out when asked for.
     """
 
     def __init__(self, rows: pa.Table):
@@ -89,20 +97,32 @@ class _Chunk:
         begins = np.cumsum(self.sizes) - self.sizes
         tokens = np.insert(tokens, begins, _START)
         self.words, self.word = _numbered(tokens)
-        self.keys, self.gram = self.words, self.word
+        self._keys, self.gram = self.words, self.word
         self.learned = np.repeat(rows.column("learns").to_numpy().astype(bool), self.sizes + 1)
         self.counts = np.bincount(self.word[self.learned], minlength=len(self.words))
         self.is_word = tokens != _START
 
+    def number_words(self, ranks: np.ndarray, partitions: int) -> None:
+        """Tell words apart by numbers for the whole corpus, from their ``ranks`` in their partitions, not by hashes."""
+        part = np.searchsorted(_bounds(partitions), self.words, side="right") - 1
+        self.numbers = ranks * np.uint64(partitions) + part.astype(np.uint64)
+        self.words = self._keys = mix(self.numbers)
+
+    @property
+    def keys(self) -> np.ndarray:
+        if self._keys is None:
+            self._keys = mix(self.histories[self.first] * np.uint64(3)) + self.words[self.second]
+        return self._keys
+
     def lengthen(self, totals: np.ndarray, partitions: int, history_share: int, turn: int = 0, turns: int = 1) -> None:
         """Go on to n-grams of one more word, listed by partition, history and word.
 
         ``totals`` has the count of each n-gram so far; these become the histories.
         Histories that only partitions of other turns hold are left out.
         """
-        size = len(self.words)
+        size, keys = len(self.words), self.keys
         ends = np.flatnonzero(self.is_word[1:] & (self.gram[:-1] >= 0)) + 1
-        home = (mix(self.keys) % np.uint64(partitions)).astype(np.uint16 if partitions <= 1 << 16 else np.int64)
+        home = (mix(keys) % np.uint64(partitions)).astype(np.uint16 if partitions <= 1 << 16 else np.int64)
         spread = (1 + totals // history_share).astype(np.uint64)
         if turns > 1:
             ends = ends[((home % turns == turn) | (spread > 1))[self.gram[ends - 1]]]
@@ -115,7 +135,7 @@ class _Chunk:
         # Small numbers sort fastest.
         owner = home[first]
         wide = np.flatnonzero((spread > 1)[first])
-        owner[wide] = mix(self.keys[first[wide]] + self.words[second[wide]] % spread[first[wide]]) % np.uint64(partitions)
+        owner[wide] = mix(keys[first[wide]] + self.words[second[wide]] % spread[first[wide]]) % np.uint64(partitions)
         order = np.argsort(owner, kind="stable")
         self.owner, self.first, self.second, self.counts = (a[order] for a in (owner, first, second, counts))
         del owner, first, second, counts
@@ -127,7 +147,7 @@ class _Chunk:
         self.shorter[at] = self.gram[ends]
         self.gram = np.full(len(self.word), -1, dtype=np.int32)
         self.gram[ends] = at
-        self.histories, self.keys = self.keys, mix(self.keys[self.first] * np.uint64(3)) + self.words[self.second]
+        self.histories, self._keys = keys, None
         # Each history begins a group within its partition.
         self.group_start = np.ones(len(order), dtype=bool)
         self.group_start[1:] = (self.owner[1:] != self.owner[:-1]) | (self.first[1:] != self.first[:-1])
@@ -137,15 +157,28 @@ def _binary(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
-def _small(values: np.ndarray, kind: str) -> bytes:
-    """Counts, which are mostly tiny, compressed."""
-    return zlib.compress(_binary(values, kind), 1)
+def _small(values: np.ndarray, kind: str | np.dtype) -> bytes:
+    """Numbers, which are mostly tiny, compressed: the lowest bytes of all, then the next ones, up to the highest in use."""
+    values = values.astype(kind)
+    size = values.dtype.itemsize
+    used = max(1, -(-int(values.max(initial=0)).bit_length() // 8)) if values.dtype.kind == "u" else size
+    # Such bytes hold runs but no longer repeats worth a search.
+    runs = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return bytes([used]) + runs.compress(values.view("u1").reshape(-1, size)[:, :used].T.tobytes()) + runs.flush()
+
 
+def _restored(block: bytes, kind: str | np.dtype) -> np.ndarray:
+    """The numbers that ``_small`` compressed."""
+    by_place = np.frombuffer(zlib.decompress(block[1:]), dtype="u1").reshape(block[0], -1)
+    values = np.zeros((by_place.shape[1], np.dtype(kind).itemsize), dtype="u1")
+    values[:, :block[0]] = by_place.T
+    return values.reshape(-1).view(kind)
 
-def _joined(answers: pa.Table, column: str, kind: str) -> np.ndarray:
+
+def _joined(answers: pa.Table, column: str, kind: str | np.dtype) -> np.ndarray:
     """Answers of all partitions to one chunk, in the order of the partitions."""
     rows = sorted(zip(answers.column("part").to_pylist(), answers.column(column).to_pylist()))
-    return np.frombuffer(b"".join(zlib.decompress(value) for _, value in rows), dtype=kind)
+    return np.concatenate([np.zeros(0, dtype=kind), *(_restored(value, kind) for _, value in rows)])
 
 
 def _pack(rows: list[pa.RecordBatch]) -> bytes:
@@ -208,22 +241,24 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _ask_words(asker: int, chunk: _Chunk, partitions: int) -> pa.Table:
-    cuts = np.searchsorted(chunk.words, np.array([(p << 64) // partitions for p in range(partitions)], dtype=np.uint64))
-    cuts = np.append(cuts, len(chunk.words))
+    cuts = np.append(np.searchsorted(chunk.words, _bounds(partitions)), len(chunk.words))
     return _table([(asker, p, _binary(chunk.words[a:b], "<u8"), _small(chunk.counts[a:b], "<u4"))
                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], _WORDS_ASKED)
 
 
 def _answer_words(asked: pa.Table) -> pa.Table:
     blocks = [np.frombuffer(b, dtype="<u8") for b in asked.column("keys").to_pylist()]
-    counts = np.frombuffer(b"".join(map(zlib.decompress, asked.column("counts").to_pylist())), dtype="<u4")
-    keys = np.concatenate(blocks)
-    totals, sample, sums = _summed(keys, counts)
-    real = (keys[sample] != _START) & (sums > 0)
+    counts = np.concatenate([_restored(b, "<u4") for b in asked.column("counts").to_pylist()])
+    distinct, place = _numbered(np.concatenate(blocks))
+    sums = np.bincount(place, weights=counts).astype(np.int64)
+    real = (distinct != _START) & (sums > 0)
     facts = int(sums[real].sum()), int(real.sum()), int((sums[real] == 1).sum())
     ends = np.cumsum([len(b) for b in blocks])
     askers, part = asked.column("asker").to_pylist(), asked.column("part")[0].as_py()
-    return _table([(asker, part, _small(totals[end - len(block):end], "<u8"), *(facts if not i else (0, 0, 0)))
+    known = np.zeros(len(distinct), dtype=_WORD)
+    known["total"] = sums
+    known["rank"][np.argsort(-sums, kind="stable")] = np.arange(1, len(distinct) + 1)
+    return _table([(asker, part, _small(known[place[end - len(block):end]], _WORD), *(facts if not i else (0, 0, 0)))
                    for i, (asker, block, end) in enumerate(zip(askers, blocks, ends.tolist()))], _WORDS_ANSWERED)
 
 
@@ -231,7 +266,7 @@ def _ask_longer(packed: pa.Table, found: pa.Table, facts: list[dict], partitions
                 turn: int = 0, turns: int = 1) -> pa.Table:
     """Ask the partitions whose ``turn`` it is for n-grams of one more word than ``facts`` has lengths."""
     chunk, asker = _Chunk(_unpack(packed)), packed.column("chunk")[0].as_py()
-    for totals, probability in _climb(chunk, found, facts, partitions, history_share):
+    for totals in _totals(chunk, found, len(facts), partitions, history_share):
         pass
     chunk.lengthen(totals, partitions, history_share, turn, turns)
     cuts = np.searchsorted(chunk.owner, np.arange(partitions + 1))
@@ -240,33 +275,32 @@ def _ask_longer(packed: pa.Table, found: pa.Table, facts: list[dict], partitions
         if b > a and part % turns == turn:
             heads = np.flatnonzero(chunk.group_start[a:b])
             history = chunk.first[a:b][heads]
-            out.append((asker, part, _binary(chunk.words[chunk.second[a:b]], "<u8"), _small(chunk.counts[a:b], "<u4"),
+            out.append((asker, part, _small(chunk.numbers[chunk.second[a:b]], "<u8"), _small(chunk.counts[a:b], "<u4"),
                         _binary(chunk.histories[history], "<u8"), _small(totals[history] >= history_share, "u1"),
                         _small(np.diff(np.append(heads, b - a)), "<u4"),
-                        _small(probability[chunk.shorter[a:b]], "<f8")))
+                        _small(totals[chunk.shorter[a:b]], "<u8")))
     return _table(out, _LONGER_ASKED)
 
 
-def _answer_longer(asked: pa.Table) -> pa.Table:
+def _answer_longer(asked: pa.Table, discounts: np.ndarray = np.ones(DISCOUNTED)) -> pa.Table:
+    """Answer all chunks; ``discounts`` are those of n-grams of one word less."""
     def whole(column: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
-        blocks = asked.column(column).to_pylist()
-        if column not in ("keys", "heads"):
-            blocks = list(map(zlib.decompress, blocks))
-        size = np.dtype(kind).itemsize
-        return np.frombuffer(b"".join(blocks), dtype=kind), np.cumsum([len(b) // size for b in blocks])
+        read = np.frombuffer if column == "heads" else _restored
+        blocks = [read(b, kind) for b in asked.column(column).to_pylist()]
+        return np.concatenate(blocks), np.cumsum([len(b) for b in blocks])
 
     words, pair_ends = whole("keys", "<u8")
     heads, head_ends = whole("heads", "<u8")
     sizes = whole("sizes", "<u4")[0]
     history = np.repeat(heads, sizes)
-    totals, sample, sums = _summed(mix(history * np.uint64(3)) + words, whole("counts", "<u4")[0])
+    totals, sample, sums = _summed(mix(history * np.uint64(3)) + mix(words), whole("counts", "<u4")[0])
     seen = sums > 0
     sample, sums = sample[seen], sums[seen]
-    # What the backoff weight needs to know about each history: its followers' probabilities after the
-    # shorter history, and how many of them are rare.
+    # What the backoff weight needs to know about each history: its followers' discounted counts after the
+    # shorter history, which are in proportion to their probabilities there, and how many of them are rare.
     distinct, mine = _numbered(heads)
     owner = np.repeat(mine, sizes)[sample]
-    followers = np.bincount(owner, weights=whole("shorter", "<f8")[0][sample], minlength=len(distinct))
+    followers = np.bincount(owner, weights=_discounted(whole("shorter", "<u8")[0][sample], discounts), minlength=len(distinct))
     classes = np.stack([np.bincount(owner[sums == r], minlength=len(distinct)) for r in range(1, DISCOUNTED + 1)], axis=1)
     shared = np.unique(mine[whole("spread", "u1")[0] > 0])
     spread = np.zeros(len(shared), dtype=_SPREAD)
@@ -311,27 +345,50 @@ def good_turing_discounts(n: list[int]) -> np.ndarray:
     return np.array(out)
 
 
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts * np.where(counts <= DISCOUNTED, discounts[np.clip(counts, 1, DISCOUNTED).astype(np.int64) - 1], 1.0)
+
+
+def _discounts(known: dict) -> np.ndarray:
+    return good_turing_discounts([known[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
+
+
+def _totals(chunk: _Chunk, found: pa.Table, lengths: int, partitions: int, history_share: int) -> Iterator[np.ndarray]:
+    """Count of each n-gram of the chunk, for one length after the other."""
+    words = _joined(found.filter(pc.equal(found.column("length"), 1)), "totals", _WORD)
+    chunk.number_words(words["rank"], partitions)
+    totals = words["total"].astype(np.int64)
+    yield totals
+    for length in range(2, lengths + 1):
+        chunk.lengthen(totals, partitions, history_share)
+        totals = _joined(found.filter(pc.equal(found.column("length"), length)), "totals", "<u8").astype(np.int64)
+        yield totals
+
+
 def _climb(chunk: _Chunk, found: pa.Table, facts: list[dict], partitions: int,
            history_share: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count and probability of each n-gram of the chunk, for one length after the other that ``facts`` has."""
-    answers = found.filter(pc.equal(found.column("length"), 1))
-    totals, n = _joined(answers, "totals", "<u8").astype(np.int64), facts[0]["tokens"]
+    counted = _totals(chunk, found, len(facts), partitions, history_share)
+    totals, n = next(counted), facts[0]["tokens"]
     unseen = max(facts[0]["singles"], 1) / (n + 1) if n else 1.0
     probability = np.where(totals > 0, totals / max(n, 1) * (1 - unseen), unseen)
+    # What one occurrence adds to a word's probability after each history without its first word.
+    share = np.full(len(totals), (1 - unseen) / max(n, 1))
     yield totals, probability
-    for length, known in enumerate(facts[1:], 2):
-        chunk.lengthen(totals, partitions, history_share)
+    for length, (known, count) in enumerate(zip(facts[1:], counted), 2):
         answers = found.filter(pc.equal(found.column("length"), length))
-        count = _joined(answers, "totals", "<u8").astype(np.int64)
-        probability = _backed_off(chunk, answers, known, totals, count, probability[chunk.shorter])
-        totals = count
+        probability, after = _backed_off(chunk, answers, known, totals, count, probability[chunk.shorter], share)
+        totals, share = count, after[chunk.shorter]
         yield totals, probability
 
 
 def _backed_off(chunk: _Chunk, answers: pa.Table, known: dict, totals: np.ndarray, count: np.ndarray,
-                shorter: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last word from its ``count``, its history's and that after the ``shorter`` history."""
-    discounts = good_turing_discounts([known[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
+                shorter: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each n-gram's last word from its ``count``, its history's and that after the ``shorter`` history.
+
+    Also what one occurrence adds to it after each history; ``share`` has the same for the shorter histories.
+    """
+    discounts = _discounts(known)
     lost = np.arange(1, DISCOUNTED + 1) * (1 - discounts)
     starts = np.flatnonzero(chunk.group_start)
     heads = chunk.first[starts]
@@ -350,21 +407,21 @@ def _backed_off(chunk: _Chunk, answers: pa.Table, known: dict, totals: np.ndarra
     # A history without rare followers gives up one occurrence in all.
     kept = np.where(rare, 1.0, totals / (totals + 1.0))
     left = np.where(rare, taken / np.maximum(totals, 1), 1 / (totals + 1.0))
-    weight = np.where(totals > 0, left / (1 - followers), 1.0)
-    discount = np.where(count <= DISCOUNTED, discounts[np.clip(count, 1, DISCOUNTED) - 1], 1.0)
-    return np.where(count > 0, discount * count * kept[chunk.first] / np.maximum(totals[chunk.first], 1),
-                    weight[chunk.first] * shorter)
+    weight = np.where(totals > 0, left / (1 - followers * share), 1.0)
+    after = kept / np.maximum(totals, 1)
+    return np.where(count > 0, _discounted(count, discounts) * after[chunk.first], weight[chunk.first] * shorter), after
 
 
 def _score(rows: pa.Table, found: pa.Table, facts: list[dict], partitions: int, history_share: int) -> dict[str, np.ndarray]:
     """Scores of the texts of one chunk from the counts it got back."""
     chunk = _Chunk(rows)
     score, word_totals = np.zeros(len(chunk.word)), None
-    for totals, probability in _climb(chunk, found, facts, partitions, history_share):
+    starts = np.flatnonzero(~chunk.is_word)
+    for length, (totals, probability) in enumerate(_climb(chunk, found, facts, partitions, history_share), 1):
         word_totals = totals if word_totals is None else word_totals
-        # The longest n-gram that the text has room for decides.
-        there = chunk.gram >= 0
-        score[there] = np.log10(probability)[chunk.gram[there]]
+        # The longest n-gram that the text has room for decides; only a text's first words have shorter ones.
+        there = np.flatnonzero(chunk.gram >= 0) if length == len(facts) else starts[chunk.sizes >= length - 1] + length - 1
+        score[there] = np.log10(probability[chunk.gram[there]])
     begins, word = np.cumsum(chunk.sizes) - chunk.sizes, chunk.word[chunk.is_word]
     base = np.log10((word_totals + 1) / (facts[0]["tokens"] + facts[0]["types"] + 1))[word]
     return {"n_tokens": chunk.sizes, "n_known": np.add.reduceat((word_totals > 0)[word], begins, dtype=np.int64),
@@ -416,11 +473,13 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
                          *[F.lit(None).cast("binary").alias(c) for c in details])
     for length in range(2, order + 1):
         answers, turns = [], min(TURNS, partitions) if length > 2 else 1
+        answer = _answering(_discounts(facts[-1]) if length > 2 else np.ones(DISCOUNTED))
+        counts = found.select("length", "asker", "part", "totals")
         for turn in range(turns):
-            asked = (packed.groupBy("chunk").cogroup(found.groupBy("asker"))
+            asked = (packed.groupBy("chunk").cogroup(counts.groupBy("asker"))
                      .applyInArrow(_asking(list(facts), partitions, history_share, turn, turns), _ddl(_LONGER_ASKED)))
             with dropping_shuffles(docs.sparkSession):
-                answers.append(asked.groupBy("part").applyInArrow(_answer_longer, _ddl(_LONGER_ANSWERED)).checkpoint())
+                answers.append(asked.groupBy("part").applyInArrow(answer, _ddl(_LONGER_ANSWERED)).checkpoint())
         longer = reduce(DataFrame.unionByName, answers)
         spread = longer.where(F.octet_length("spread") > 0).select("spread").collect()
         facts.append(_summary(longer, [f"n{r}" for r in range(1, DISCOUNTED + 2)])
@@ -444,6 +503,10 @@ def _asking(facts: list[dict], partitions: int, history_share: int, turn: int, t
     return lambda rows, found: _ask_longer(rows, found, facts, partitions, history_share, turn, turns)
 
 
+def _answering(discounts: np.ndarray):
+    return lambda asked: _answer_longer(asked, discounts)
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model learned from six of seven parts of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -420,6 +420,20 @@ def test_backoff_counting_of_a_full_chunk_takes_turns_and_little_memory():
     assert peak < 200e6, peak
 
 
+def test_backoff_counting_asks_for_each_pair_in_few_bytes():
+    # Made-up words, some of them frequent.
+    drawn = [str(n) for n in np.random.default_rng(4).zipf(1.3, 200_000) % 50_000]
+    rows = pa.record_batch({"text": [" ".join(drawn)], "learns": [True]})
+    asked = backoff_model._ask_words(0, backoff_model._Chunk(pa.Table.from_batches([rows])), 4)
+    words = pa.concat_tables([backoff_model._answer_words(asked.slice(i, 1)) for i in range(4)])
+    facts = [{n: sum(words[n].to_pylist()) for n in ("tokens", "types", "singles")}]
+    found = words.select(["asker", "part", "totals"]).append_column("length", pa.array([1] * 4))
+    packed = pa.table({"chunk": [0], "rows": [backoff_model._pack([rows])]})
+    pairs = backoff_model._ask_longer(packed, found, facts, 4, 1 << 22)
+    sent = sum(len(value) for row in pairs.to_pylist() for value in row.values() if isinstance(value, bytes))
+    assert sent < 9 * len(set(zip(drawn, drawn[1:])))
+
+
 def test_workers_free_vocabularies_before_other_work():
     vocabulary = weakref.ref(packing.byte_vocabulary(BYTES))
     assert vocabulary()
