@@ -198,7 +198,8 @@ class FeatureUpsert:
         """Drivers with a row of their own, a ride or a ride's event in the batch."""
         drivers, rides, events = (self.spark.read.parquet(self._raw_path(n)) for n in self.TABLES)
         in_batch = F.col("batch") == batch_id
-        by_event = (rides.where(F.col("batch") <= batch_id).select("driver_id", "ride_id")
+        # Rides of the batch itself count in any case; only earlier ones are looked up by its events.
+        by_event = (rides.where(F.col("batch") < batch_id).select("driver_id", "ride_id")
                     .join(events.where(in_batch).select("ride_id"), "ride_id", "left_semi"))
         return (drivers.where(in_batch).select("driver_id")
                 .unionByName(rides.where(in_batch).select("driver_id"))
@@ -208,10 +209,10 @@ class FeatureUpsert:
     def _features_of(self, affected: DataFrame, batch_id: int) -> DataFrame:
         """Feature rows of the affected drivers over all rows received up to the batch."""
         drivers, rides, events = (self._received(n, batch_id) for n in self.TABLES)
-        sub_rides = rides.join(affected, "driver_id", "left_semi")
-        return RideData.from_frames(self.spark, drivers.join(affected, "driver_id", "left_semi"), sub_rides,
-                                    events.join(sub_rides.select("ride_id"), "ride_id", "left_semi"),
-                                    self.rates).features
+        # Events need no filter of their own: they are summed up per ride before they are shuffled,
+        # and joined to the rides that are left.
+        return RideData.from_frames(self.spark, drivers.join(affected, "driver_id", "left_semi"),
+                                    rides.join(affected, "driver_id", "left_semi"), events, self.rates).features
 
     def current(self) -> DataFrame:
         return self.table.read()

@@ -5,8 +5,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ridelens.plans import value
+from ridelens.plans.context import RideData
 from ridelens.sources.tables import RAW_SCHEMAS
 from ridelens.streaming import keyed_table
 from ridelens.streaming.jobs import (FeatureUpsert, add_first_deliveries, add_to_totals, driver_revenue_stream,
@@ -98,7 +100,6 @@ def test_feature_upsert_tracks_batches_and_resumes(spark, workdir):
     resumed.merge_batch(0, frames[0])
     resumed.merge_batch(1, frames[1])
     batch_dir = write_tables(spark, f"{workdir}/all", DRIVERS, RIDES, events)
-    from ridelens.plans.context import RideData
     want = {r["driver_id"]: r.asDict() for r in RideData(spark, batch_dir).features.collect()}
     got = {r["driver_id"]: r.asDict() for r in resumed.current().collect()}
     assert set(got) == set(want) == {"A", "C"}
@@ -107,6 +108,27 @@ def test_feature_upsert_tracks_batches_and_resumes(spark, workdir):
             assert got[k][col] == (pytest.approx(v) if isinstance(v, float) else v), (k, col)
 
 
+def test_feature_upsert_reads_received_rows_once_and_counts_late_ones(spark, workdir):
+    a1, a2 = events_for("a1", "2021-03-06 08:00:00", 300), events_for("a2", "2021-03-08 09:00:00", 900)
+    # Events come before their ride (a2), after it (a1), twice, without a ride (x9) and without an id.
+    batches = [
+        {"drivers": DRIVERS, "rides": RIDES[:1] + RIDES[4:], "ride_events": a1[:3] + a2 + [("x9", "accepted_at", None)]},
+        {"drivers": [], "rides": RIDES[1:2], "ride_events": [(None, "accepted_at", "2021-03-09 10:00:00")]},
+        {"drivers": DRIVERS[:1], "rides": [], "ride_events": a1[2:] + a2[:1]},
+    ]
+    schemas = {n: StructType([StructField(f.name, f.dataType) for f in schema]) for n, schema in RAW_SCHEMAS.items()}
+    upsert, received = FeatureUpsert(spark, f"{workdir}/features"), {n: [] for n in RAW_SCHEMAS}
+    for k, batch in enumerate(batches):
+        upsert.merge_batch(k, {n: spark.createDataFrame(rows, schemas[n]) for n, rows in batch.items()})
+        for n, rows in batch.items():
+            received[n] += rows
+        want = RideData.from_frames(spark, *[spark.createDataFrame(received[n], schemas[n]) for n in RAW_SCHEMAS]).features
+        assert sorted(map(str, upsert.current().collect())) == sorted(map(str, want.collect()))
+    affected = spark.createDataFrame([("A",)], "driver_id string")
+    plan = upsert._features_of(affected, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+
+
 def shuffle_files(spark):
     return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
 
