@@ -86,21 +86,20 @@ def _links(distinct: DataFrame, min_cosine: float, cells: int | None,
                 cosine = points @ centre.T
                 home = cosine.argmax(axis=1)
                 # Distance to the border between two cells, against how far the angle can carry a vector.
-                between = np.linalg.norm(centre[home][:, None, :] - centre[None, :, :], axis=2)
+                homes, at = np.unique(home, return_inverse=True)
+                between = np.stack([np.linalg.norm(centre - centre[cell], axis=1) for cell in homes])[at]
                 near = cosine[np.arange(len(part)), home][:, None] - cosine <= reach * between + 1e-9
                 near &= np.arange(len(centre)) >= home[:, None]
                 near[np.arange(len(part)), home] = True
-                row, cell = np.nonzero(near)
-                yield pd.DataFrame({
-                    "node": part["node"].to_numpy()[row], "label": part["label"].to_numpy()[row],
-                    "copies": part["copies"].to_numpy()[row], "embedding": part["embedding"].to_numpy()[row],
-                    "dimension": dimension, "cell": cell, "home": home[row] == cell})
+                yield part.assign(dimension=dimension, cells=[np.flatnonzero(row) for row in near], home=home)
 
     label = distinct.schema["label"].dataType.simpleString()
     placed = distinct.select("node", "label", "copies", "embedding").mapInPandas(
-        assign, f"node long, label {label}, copies long, embedding array<double>, dimension int, cell int, home boolean")
+        assign, f"node long, label {label}, copies long, embedding array<double>, dimension int, cells array<int>, home int")
     key = ["label", "dimension", "cell"]
-    placed = placed.checkpoint()
+    # A vector leaves Python once, however many cells it visits.
+    placed = placed.checkpoint().select("*", F.explode("cells").alias("cell")).drop("cells")
+    placed = placed.withColumn("home", F.col("cell") == F.col("home"))
     blocks = placed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks"))
     placed = placed.join(blocks, key).withColumn("block", F.pmod("node", "blocks"))
     # Each pair of blocks is one comparison; a row takes part in as many as its cell has blocks.
@@ -119,23 +118,29 @@ def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links among the rows of one pair of blocks: partners counted with their copies, and a tree root each."""
     rows = rows.sort_values("node", kind="stable")
     points = unit(as_matrix(rows["embedding"]))
-    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    home, block = rows["home"].to_numpy(), rows["block"].to_numpy()
-    size = len(rows)
-    linked = np.zeros((size, size), dtype=bool)
+    block, home = rows["block"].to_numpy(), np.flatnonzero(rows["home"].to_numpy())
     across = rows["low"].iat[0] != rows["high"].iat[0]
-    for start in range(0, size, 512):
-        part = slice(start, start + 512)
-        close = points[part] @ points.T >= min_cosine
-        close &= home[part, None] | home[None, :]
+    # Two visitors of a cell meet elsewhere, so only the rows at home are held against all.
+    close = np.empty((len(home), len(rows)), dtype=bool)
+    for start in range(0, len(home), 512):
+        part = home[start:start + 512]
+        close[start:start + 512] = points[part] @ points.T >= min_cosine
         if across:
-            close &= block[part, None] != block[None, :]
-        linked[part] = close
-    np.fill_diagonal(linked, False)
+            close[start:start + 512] &= block[part, None] != block[None, :]
+    close[np.arange(len(home)), home] = False
+    # Rows without a partner take no further part.
+    partnered = close.any(axis=0)
+    partnered[home] |= close.any(axis=1)
+    some, near_home = np.flatnonzero(partnered), partnered[home]
+    size = len(some)
+    linked = np.zeros((size, size), dtype=bool)
+    linked[np.searchsorted(some, home[near_home])] = close[np.ix_(near_home, partnered)]
+    del close
     linked |= linked.T
+    node, copies = rows["node"].to_numpy()[some], rows["copies"].to_numpy()[some]
     counts = linked @ copies
     root = np.arange(size)
-    waiting = counts > 0
+    waiting = np.ones(size, dtype=bool)
     for first in range(size):
         if not waiting[first]:
             continue
@@ -145,8 +150,7 @@ def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
             border = np.flatnonzero(linked[border].any(axis=0) & waiting)
             waiting[border] = False
             root[border] = first
-    out = pd.DataFrame({"node": node, "n": counts, "root": node[root]})
-    return out[out["n"] > 0]
+    return pd.DataFrame({"node": node, "n": counts, "root": node[root]})
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Vector and dialogue operators against brute-force versions.  All vectors and chat turns are made up."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ridelens.llm import near_vectors, perspectives, vector_search
@@ -36,6 +39,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert sum(links.values()) > 100
 
 
+def test_visitors_of_a_cell_are_held_only_against_rows_at_home():
+    angle = np.linspace(0, 3, 3000)
+    rows = pd.DataFrame({"node": np.arange(3000), "copies": 1, "embedding": list(np.column_stack([np.cos(angle), np.sin(angle)])),
+                         "home": angle == 0, "block": 0, "low": 0, "high": 0})
+    tracemalloc.start()
+    found = near_vectors._compare(rows, 0.9999)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    partners = int((np.cos(angle) >= 0.9999).sum()) - 1
+    assert found["n"].tolist() == [partners] + [1] * partners and set(found["root"]) == {0}
+    # A table of all pairs would take a byte for each.
+    assert peak < len(rows) ** 2 / 4
+
+
 def test_search_finds_nine_tenths_of_the_nearest(spark):
     rows = vectors(1500, seed=2)
     points = {i: np.array(v) for i, v, _ in rows if v and len(v) == 12 and None not in v and np.isfinite(v).all() and any(v)}
