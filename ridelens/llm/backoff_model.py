op1_backoff_scores: write texts and counts by chunk once instead of shuffling them for every n-gram length

Symptom: Scoring texts shuffled eight times as much as it read.
Evidence: On 0.51 GB of documents, all texts were read, packed and shuffled again for pairs, for both turns of longer n-grams and for the scores, each time together with all counts found so far: 4,168 MB.
Fix: Texts are packed once and written partitioned by chunk, and so are the counts each chunk gets back. Later steps read both where they lie, without a shuffle or a sort of the texts. The number of partitions follows the size of the text. Nothing is broadcast.
Effect: at 0.6 GB of input CPU 1157 -> 1160 s, shuffle 4.71 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.21 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 11336 -> 12086 s, shuffle 52.16 -> 33.10 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 12.07 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 136 -> 135 MB; with hot keys, at 0.6 GB of input CPU 496 -> 555 s, shuffle 1.26 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -432,6 +432,21 @@ def _summary(answers: DataFrame, names: list[str]) -> dict:
     return {name: value or 0 for name, value in answers.agg(*[F.sum(c).alias(c) for c in names]).first().asDict().items()}
 
 
+def _written_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``rows`` written in ``partitions`` by ``key``, so that grouping by it shuffles them no more.
+
+    Spark knows how written rows are partitioned only if their plan was not adaptive.
+    """
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        with dropping_shuffles(spark):
+            return rows.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
+    finally:
+        spark.conf.set(adaptive, before)
+
+
 def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
                 history_share: int = HISTORY_SHARE, order: int = ORDER) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) where ``learns`` holds, and score every row.
@@ -444,8 +459,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     A null or empty text is its end alone.  Repeated rows are counted and scored
     each.  Without any training row every probability is one.
 
-    ``docs`` is read up to ``3 + TURNS * (order - 2)`` times and must give its rows in the same order each
-    time, as a stored table does; checkpoint other inputs first.
+    ``docs`` is read twice.
     """
     checkpoint_dir(docs.sparkSession)
     bound_text_batches(docs.sparkSession)
@@ -454,19 +468,19 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
     partitions = int(max(1, -(-size // chunk_bytes)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in _chunks(batches, chunk_bytes):
-            yield from _ask_words(number, _Chunk(pa.ipc.open_stream(rows).read_all()), partitions).to_batches()
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in _chunks(batches, chunk_bytes):
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([rows], pa.binary())],
                                              names=["chunk", "rows"])
 
-    packed = docs.mapInArrow(pack, "chunk long, rows binary")
-    asked = docs.mapInArrow(ask_words, _ddl(_WORDS_ASKED))
-    with dropping_shuffles(docs.sparkSession):
-        words = asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)).checkpoint()
+    def ask_words(chunk: pa.Table) -> pa.Table:
+        return _ask_words(chunk.column("chunk")[0].as_py(), _Chunk(_unpack(chunk)), partitions)
+
+    # A task gets about two chunks, one after the other, so that few tasks go without.
+    tasks = -(-partitions // 2)
+    packed = _written_by(docs.mapInArrow(pack, "chunk long, rows binary"), "chunk", tasks)
+    asked = packed.groupBy("chunk").applyInArrow(ask_words, _ddl(_WORDS_ASKED))
+    words = _written_by(asked.groupBy("part").applyInArrow(_answer_words, _ddl(_WORDS_ANSWERED)), "asker", tasks)
     facts = [_summary(words, ["tokens", "types", "singles"])]
     details = ["rare", "followers", "classes"]
     found = words.select(F.lit(1).alias("length"), "asker", "part", "totals",
@@ -478,8 +492,7 @@ def score_texts(docs: DataFrame, learns: Column, chunk_bytes: int = CHUNK_BYTES,
         for turn in range(turns):
             asked = (packed.groupBy("chunk").cogroup(counts.groupBy("asker"))
                      .applyInArrow(_asking(list(facts), partitions, history_share, turn, turns), _ddl(_LONGER_ASKED)))
-            with dropping_shuffles(docs.sparkSession):
-                answers.append(asked.groupBy("part").applyInArrow(answer, _ddl(_LONGER_ANSWERED)).checkpoint())
+            answers.append(_written_by(asked.groupBy("part").applyInArrow(answer, _ddl(_LONGER_ANSWERED)), "asker", tasks))
         longer = reduce(DataFrame.unionByName, answers)
         spread = longer.where(F.octet_length("spread") > 0).select("spread").collect()
         facts.append(_summary(longer, [f"n{r}" for r in range(1, DISCOUNTED + 2)])

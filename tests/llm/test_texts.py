@@ -375,6 +375,17 @@ def test_backoff_scores_match_plain_counting(spark, chunk_bytes, history_share,
                                               for i in range(1, len(marked))))
 
 
+def test_backoff_scoring_shuffles_texts_and_answers_only_once(spark):
+    texts = [(i, None if i == 7 else f"made up words number {i % 9} and {i}") for i in range(60)]
+    docs = spark.createDataFrame([*texts, *texts[:5], (None, "")], "doc_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    scored = backoff_model.score_texts(docs, F.col("doc_id") % 5 != 0, chunk_bytes=200)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    # Repeated rows, null texts and null ids are all scored.
+    assert sorted(str(r.doc_id) for r in scored.collect()) == sorted(str(r.doc_id) for r in docs.collect())
+
+
 def test_backoff_counting_holds_few_copies_of_its_tokens():
     words_drawn = np.random.default_rng(2).zipf(1.3, 300_000) % 50_000
     texts = [" ".join(map(str, part)) for part in np.split(words_drawn, 300)]
